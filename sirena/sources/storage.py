@@ -1,0 +1,112 @@
+"""Shared storage: scratch space, lineage cuts and small files, on any Hadoop file system."""
+
+import tempfile
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_GLOB_CHARACTERS = str.maketrans({character: "\\" + character for character in "\\*?[]{}"})
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors reach. Only a local session may go without naming one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="sirena-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder on shared storage that lasts as long as the application."""
+    folder = f"{shared_folder(spark)}/sirena-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return file_system.makeQualified(location).toString()
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute once and keep the partitions, in their order, where they outlive any executor."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute once into a scratch Parquet table.
+
+    Unlike a checkpoint, the table can be read by column and has a measured size. So Spark broadcasts
+    it in a join if it is under ``spark.sql.autoBroadcastJoinThreshold``, and shuffles otherwise.
+    """
+    path = f"{scratch_folder(df.sparkSession)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
+
+
+def literal_path(path: str) -> str:
+    """Escape a path for Spark's readers, which take every path as a glob pattern."""
+    return path.translate(_GLOB_CHARACTERS)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern, sorted."""
+    file_system, location = _locate(spark, f"{literal_path(folder)}/{pattern}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_text(spark: SparkSession, path: str, text: str, followed_by: Iterable[str] = ()) -> None:
+    """Write a small UTF-8 file: the text, then the content of the files in ``followed_by``."""
+    file_system, location = _locate(spark, path)
+    target = file_system.create(location, True)
+    try:
+        target.write(text.encode("utf-8"))
+        for other in followed_by:
+            other_system, other_location = _locate(spark, other)
+            source = other_system.open(other_location)
+            try:
+                source.transferTo(target)
+            finally:
+                source.close()
+    finally:
+        target.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small UTF-8 file, or None if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    source = file_system.open(location)
+    try:
+        return bytes(source.readAllBytes()).decode("utf-8")
+    finally:
+        source.close()
