@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sirena.functions.text import WHITE_SPACE, as_column
+from sirena.functions.expressions import as_column, built_once
+from sirena.functions.text import WHITE_SPACE
 
 # A parish code is two digits each for province, canton and parish.
 CODE_WIDTH = 6
@@ -33,11 +34,13 @@ def _unless_plain(code: Column | str, repaired: Column) -> Column:
     return F.when(plain, F.lpad(F.substring_index(code, ".", 1), CODE_WIDTH, "0")).otherwise(repaired)
 
 
+@built_once
 def repair_code(code: Column | str) -> Column:
     """The code as cleaning leaves it: without ``.0``, trimmed, and padded if numeric."""
     return _unless_plain(code, pad_digits(clean_code(code)))
 
 
+@built_once
 def join_key(code: Column | str) -> Column:
     """The form in which codes are compared: cleaned, then padded whatever it holds, and never cut."""
     cleaned = clean_code(code)

@@ -7,7 +7,8 @@ time zone or locale, so a time in a daylight-saving gap stays as it was written.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sirena.functions.text import as_column, non_empty
+from sirena.functions.expressions import as_column, built_once
+from sirena.functions.text import non_empty
 
 # Spanish labels, from Monday and from January.
 WEEKDAY_NAMES = ("Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado", "Domingo")
@@ -19,6 +20,7 @@ _DAY_FIRST = rf"(\d{{1,2}})([/-])(\d{{1,2}})\2({_YEAR})( {_TIME})?"
 _ISO = rf"({_YEAR}-\d\d-\d\d(?:[ T]{_TIME})?)"
 
 
+@built_once
 def parse_incident_date(text: Column | str) -> Column:
     """Parse ``d/m/yyyy``, ``d-m-yyyy`` or ``yyyy-mm-dd`` with an optional time; null for anything else.
 
@@ -40,6 +42,7 @@ def date_outcome(text: Column | str, parsed: Column | str) -> Column:
     )
 
 
+@built_once
 def parse_iso_date(text: Column | str) -> Column:
     """Parse the ``yyyy-mm-dd[ hh:mm:ss]`` dates of monthly and yearly outputs; null for anything else."""
     text = as_column(text)
@@ -76,11 +79,13 @@ def month_key(moment: Column | str) -> Column:
     return F.substring(day_of(moment).cast("string"), 1, 7)
 
 
+@built_once
 def weekday_name(weekday: Column | str) -> Column:
     """The Spanish name of a weekday number, Monday being 0."""
     return F.get(F.lit(list(WEEKDAY_NAMES)), as_column(weekday))
 
 
+@built_once
 def month_abbreviation(month: Column | str) -> Column:
     """The Spanish abbreviation of a month number, January being 1."""
     return F.get(F.lit(list(MONTH_ABBREVIATIONS)), as_column(month) - 1)

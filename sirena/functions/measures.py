@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sirena.functions.text import as_column
+from sirena.functions.expressions import as_column
 
 
 def total(count: Column | str = "cantidad", where: Column | None = None) -> Column:

@@ -5,6 +5,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sirena.functions.expressions import as_column, built_once
+
 # Normalized values that stand for "no province".
 ZERO_PLACEHOLDER = "0"
 UNDELIMITED_PLACEHOLDER = "zona no delimitada"
@@ -29,27 +31,30 @@ def _folding_table() -> dict[str, str]:
 
 
 _FOLDING = _folding_table()
+# The accented letters of Spanish, the no-break space and all white space within ASCII.
+_COMMON_FOLDING = {c: plain for c, plain in _FOLDING.items() if c.isascii() or c in "ÁÉÍÓÚÜÑáéíóúüñ\xa0"}
 
 
-def as_column(value: Column | str) -> Column:
-    """A column given by name or as an expression."""
-    return F.col(value) if isinstance(value, str) else value
+def _fold(text: Column | str, table: dict[str, str]) -> Column:
+    return F.trim(F.translate(text, "".join(table), "".join(table.values())))
 
 
+@built_once
 def normalize_name(text: Column | str) -> Column:
     """Collapse and trim white space, drop accents and lower-case. Null stays null; blank becomes ''.
 
-    One ``translate`` settles nearly every value. Only those that still hold a double space or a
-    non-ASCII character afterwards pay for regular expressions.
+    A short translation settles nearly every value. Only those that still hold a double space or a
+    non-ASCII character afterwards pay for the full table and a regular expression.
     """
-    folded = F.trim(F.translate(text, "".join(_FOLDING), "".join(_FOLDING.values())))
+    folded = _fold(text, _COMMON_FOLDING)
     settled = (F.octet_length(folded) == F.length(folded)) & ~folded.contains("  ")
-    thorough = F.regexp_replace(F.regexp_replace(folded, " {2,}", " "), r"\p{M}+", "")
+    thorough = F.regexp_replace(_fold(folded, _FOLDING), r"(?<= ) +|\p{M}+", "")
     for ligature, letters in _LIGATURES.items():
         thorough = F.replace(thorough, F.lit(ligature), F.lit(letters))
     return F.lower(F.when(settled, folded).otherwise(thorough))
 
 
+@built_once
 def is_usable_name(text: Column | str) -> Column:
     """Whether a raw name is neither null nor a placeholder. Never null.
 

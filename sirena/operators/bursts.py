@@ -1,8 +1,6 @@
 """Runs of calls to one service in one parish that follow each other closely."""
 
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirena.functions.dates import has_time_of_day, seconds_between
@@ -15,20 +13,19 @@ RUN_GROUP = ("dpa_parroq", "servicio")
 RUN_SCHEMA = "dpa_parroq string, servicio string, started_at timestamp_ntz, ended_at timestamp_ntz, cantidad bigint"
 
 
-def _span(first: str, last: str, calls: Column) -> list[Column]:
-    return [F.min(first).alias("started_at"), F.max(last).alias("ended_at"), calls.alias("cantidad")]
-
-
 def call_spans(georeferenced: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
     """Collapse the matched calls with a service and a recorded time into one span per slot of the clock.
 
     A slot is as long as the largest gap, so its calls always belong to one run. However busy a parish
     is, it has no more spans than the calendar has slots.
     """
-    calls = georeferenced.where(is_matched() & F.col("servicio").isNotNull() & has_time_of_day("fecha"))
-    origin = F.lit(datetime.min.isoformat()).cast("timestamp_ntz")
-    slot = F.floor(seconds_between(origin, "fecha") / (max_gap_minutes * 60)).alias("slot")
-    return calls.groupBy(*RUN_GROUP, slot).agg(*_span("fecha", "fecha", F.count("*"))).drop("slot")
+    time = F.when(F.col("servicio").isNotNull() & has_time_of_day("fecha"), F.col("fecha"))
+    calls = georeferenced.where(is_matched()).select(*RUN_GROUP, time.alias("time"))
+    slot = F.floor(seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), "time") / (max_gap_minutes * 60))
+    spans = calls.groupBy(*RUN_GROUP, slot.alias("slot")).agg(
+        F.min("time").alias("started_at"), F.max("time").alias("ended_at"), F.count("time").alias("cantidad")
+    )
+    return spans.where(F.col("cantidad") > 0).drop("slot")
 
 
 def with_runs(spans: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:

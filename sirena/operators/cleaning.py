@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirena.functions import codes
 from sirena.functions.dates import date_outcome, parse_incident_date
+from sirena.functions.expressions import compiled_apart
 from sirena.functions.measures import total
 from sirena.functions.text import is_usable_name, normalize_name, usable_name
 from sirena.operators.columns import require_columns, with_text_columns
@@ -30,10 +31,16 @@ def located(raw: DataFrame) -> DataFrame:
     return raw.where(is_usable_name("provincia"))
 
 
+def located_counts(raw: DataFrame, *columns: Column | str) -> DataFrame:
+    """The same rows, counted by raw province and ``columns``. A province is judged per group, not per row."""
+    count = F.when(is_usable_name("provincia"), F.count("*")).alias("cantidad")
+    return raw.groupBy("provincia", *columns).agg(count).where(F.col("cantidad").isNotNull())
+
+
 def clean_fields(df: DataFrame, fields: Iterable[str] = INCIDENT_FIELDS) -> DataFrame:
     """Parse the date, normalize names and repair the code, for those of ``fields`` that the table has."""
     present = {column.lower() for column in df.columns}
-    return df.withColumns({field: _CLEANERS[field](field) for field in fields if field in present})
+    return df.withColumns({field: compiled_apart(_CLEANERS[field](field)) for field in fields if field in present})
 
 
 def with_place_copies(cleaned: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sirena.functions.expressions import named
+
 # What readers call a column whose header is blank.
 _STRAY_NAME = re.compile(r"(?i)(unnamed(: |_)|_c)\d+")
 
@@ -19,11 +21,6 @@ class MissingColumnsError(ValueError):
         self.missing = list(missing)
 
 
-def named(column: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + column.replace("`", "``") + "`")
-
-
 def require_columns(df: DataFrame, required: Iterable[str], table: str) -> DataFrame:
     """Return the table, or fail with the names of all absent columns. As in Spark, case is ignored."""
     present = {column.lower() for column in df.columns}

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirena.functions.dates import month_key
+from sirena.functions.dates import month_key, month_start, parse_incident_date
 from sirena.functions.measures import total
 from sirena.functions.text import is_usable_name
 from sirena.operators.matching import clean_and_match, is_matched
+from sirena.operators.summaries import add_up, value_counts
 from sirena.schema import FILE, INCIDENT_FIELDS
 from sirena.sources.storage import materialize
 
@@ -36,9 +37,11 @@ def monthly_contributions(deliveries: DataFrame, catalog: DataFrame) -> DataFram
 
     Rows that count nowhere are kept under a null month, so that every delivery is on record.
     """
-    rows = clean_and_match(deliveries.withColumn("kept", is_usable_name("provincia")), catalog)
-    month = F.when(F.col("kept") & is_matched(), month_key("fecha")).alias("anio_mes")
-    return rows.groupBy(*DELIVERY, month, "provincia").agg(F.count("*").alias("cantidad"))
+    month = month_start(parse_incident_date("fecha")).alias("month")
+    spellings = value_counts(deliveries, *DELIVERY, "provincia", "cod_parroquia", month)
+    counts = clean_and_match(spellings.withColumn("kept", is_usable_name("provincia")), catalog)
+    counted_month = F.when(F.col("kept") & is_matched(), month_key("month")).alias("anio_mes")
+    return add_up(counts, *DELIVERY, counted_month, "provincia")
 
 
 def resend_differences(raw: DataFrame, resends: DataFrame) -> DataFrame:

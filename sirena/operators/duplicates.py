@@ -1,4 +1,4 @@
-"""Finding repeated incidents. Equal rows may be separate incidents, so they are reported, not removed."""
+"""Finding repeated incidents. Equal rows may be separate incidents, so being equal never removes one."""
 
 from collections.abc import Sequence
 
@@ -44,3 +44,17 @@ def double_count_audit(history: DataFrame) -> DataFrame:
         F.when(odd_records == 0, F.expr("sum(copies) div 2")).otherwise(0).alias("surplus_rows"),
         F.sum("yearly").alias("rows_from_yearly_file"),
     )
+
+
+def undo_double_loads(history: DataFrame) -> DataFrame:
+    """Drop the rows that a yearly union took from its own output, where that is proven.
+
+    It is proven for a year if the rows under its yearly file's name are exactly its other rows, repeats
+    included. Incidents that really occur twice therefore still do, and other years are left alone.
+    """
+    from_yearly_file = F.col("archivo_origen").endswith(YEARLY_SUFFIX)
+    records = history.groupBy("source_year", *INCIDENT_FIELDS).agg(
+        (F.count_if(from_yearly_file) * 2 == F.count("*")).alias("mirrored")
+    )
+    years = materialize(records.groupBy("source_year").agg(F.bool_and("mirrored").alias("doubled")))
+    return history.join(years, "source_year").where(~(F.col("doubled") & from_yearly_file)).select(history.columns)

@@ -4,6 +4,8 @@
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,12 +49,13 @@ def lookup_with_fallback(places: DataFrame, searches: DataFrame) -> DataFrame:
     return answers.fillna({"tier": "none", "cantidad": 0}).select(*_HIT, "tier", "cantidad")
 
 
-def lookup_patterns(df: DataFrame, column: str, patterns: Sequence[str]) -> DataFrame:
-    """The rows in whose ``column`` every regular expression is found, ignoring case. Null never matches."""
-    found = F.col(column).isNotNull()
-    for pattern in patterns:
-        found &= F.col(column).rlike(f"(?iu){pattern}")
-    return df.where(found)
+def lookup_patterns(df: DataFrame, column: str, patterns: Sequence[str], normalized: bool = False) -> DataFrame:
+    """The rows in whose ``column`` every regular expression is found, ignoring case. Null never matches.
+
+    With ``normalized``, the expressions see the name without accents and extra spaces.
+    """
+    text = normalize_name(column) if normalized else F.col(column)
+    return df.where(reduce(and_, (text.rlike(f"(?iu){pattern}") for pattern in patterns), F.col(column).isNotNull()))
 
 
 def search_catalog(catalog: DataFrame, searches: DataFrame) -> DataFrame:

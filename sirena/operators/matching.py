@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirena.functions.codes import join_key
+from sirena.functions.expressions import compiled_apart
 from sirena.operators.catalog import edition, listed_codes
-from sirena.operators.cleaning import clean_fields, located, with_incident_fields
-from sirena.operators.summaries import value_counts
+from sirena.operators.cleaning import clean_fields, located, located_counts, with_incident_fields
 from sirena.schema import FILE, FINAL_FIELDS, NAME_FIELDS
 
 MATCHED_COLUMNS = ("row_id", *FILE, *FINAL_FIELDS)
@@ -29,20 +29,26 @@ def match_catalog(cleaned: DataFrame, catalog: DataFrame, catalog_year: int | No
     Dates and names play no part.
     """
     codes = listed_codes(catalog if catalog_year is None else edition(catalog, catalog_year))
-    listed = F.col("cod_parroquia") == F.col("dpa_parroq")
+    # No listed code is null, so this is plain equality. But from "=", Spark would derive a not-null filter
+    # and compute every key a second time for it.
+    listed = F.col("cod_parroquia").eqNullSafe(F.col("dpa_parroq"))
     if catalog_year is None:
         listed &= F.col("source_year") == F.col("catalog_year")
-    keyed = cleaned.withColumn("cod_parroquia", join_key("cod_parroquia"))
+    keyed = cleaned.withColumn("cod_parroquia", compiled_apart(join_key("cod_parroquia")))
     return keyed.join(codes.withColumnRenamed("parish_code", "dpa_parroq"), listed, "left").drop("catalog_year")
 
 
+def match_raw(raw: DataFrame, catalog: DataFrame, catalog_year: int | None = None) -> DataFrame:
+    """Repair and match the code of raw rows, and leave their other fields as they are."""
+    return match_catalog(clean_fields(raw, ["cod_parroquia"]), catalog, catalog_year)
+
+
 def clean_and_match(raw: DataFrame, catalog: DataFrame, catalog_year: int | None = None) -> DataFrame:
     """Match raw rows and clean whichever incident fields they have, dropping no row.
 
     Names and dates are cleaned after the join, so a filter on the match spares the other rows that work.
     """
-    matched = match_catalog(clean_fields(raw, ["cod_parroquia"]), catalog, catalog_year)
-    return clean_fields(matched, ["fecha", *NAME_FIELDS])
+    return clean_fields(match_raw(raw, catalog, catalog_year), ["fecha", *NAME_FIELDS])
 
 
 def georeference(raw: DataFrame, catalog: DataFrame, catalog_year: int | None = None) -> DataFrame:
@@ -59,11 +65,6 @@ def georeferenced_counts(raw: DataFrame, catalog: DataFrame, *columns: Column |
     return clean_and_match(located_counts(raw, "source_year", "cod_parroquia", *columns), catalog)
 
 
-def located_counts(raw: DataFrame, *columns: Column | str) -> DataFrame:
-    """Counts by raw province and ``columns`` of the rows that cleaning keeps."""
-    return value_counts(located(raw), "provincia", *columns)
-
-
 def final_incidents(history: DataFrame) -> DataFrame:
     """The rows of an all-years table that belong to the final dataset: the matched ones, as stored."""
     return history.where(is_matched())

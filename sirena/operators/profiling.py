@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, TimestampNTZType, TimestampType
 
+from sirena.functions.expressions import named
 from sirena.functions.measures import total
-from sirena.operators.columns import named
 from sirena.operators.ordering import first_per_group, running_total
 from sirena.operators.summaries import count_by
 from sirena.sources.storage import checkpoint

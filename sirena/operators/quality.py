@@ -46,8 +46,10 @@ def diagnose_files(raw: DataFrame, stray_column: str = "unnamed_7") -> DataFrame
 
 def province_domain_violations(cleaned: DataFrame, provinces: DataFrame) -> DataFrame:
     """The cleaned rows whose province is none of the valid ones (``province_name``)."""
-    valid = provinces.select(normalize_name("province_name").alias("valid_name"))
-    return cleaned.join(valid, F.col("provincia") == F.col("valid_name"), "left_anti")
+    valid = provinces.select(normalize_name("province_name").alias("valid_name")).distinct()
+    # An anti join would be pushed below the cleaning, where it normalizes each province several times.
+    checked = cleaned.join(valid, F.col("provincia") == F.col("valid_name"), "left")
+    return checked.where(F.col("valid_name").isNull()).drop("valid_name")
 
 
 def misfiled_incidents(cleaned: DataFrame) -> DataFrame:

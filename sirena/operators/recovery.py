@@ -19,13 +19,11 @@ def recover_codes_by_name(georeferenced: DataFrame, catalog: DataFrame) -> DataF
 
     Adds the number of ``candidates``, the ``outcome`` and, if there is just one, the ``recovered_code``.
     """
-    entries = parish_entries(catalog).select(
-        F.col("catalog_year").alias("source_year"),
-        *(non_empty(official).alias(name) for official, name in zip(NORM_PLACE, PLACE)),
-        "parish_code",
-    )
-    by_name = entries.groupBy("source_year", *PLACE).agg(
-        F.count_distinct("parish_code").alias("candidates"), F.min("parish_code").alias("recovered_code")
+    names = [F.col(official).alias(name) for official, name in zip(NORM_PLACE, PLACE)]
+    all_given = F.least(*NORM_PLACE) != ""
+    by_name = parish_entries(catalog).groupBy(F.col("catalog_year").alias("source_year"), *names).agg(
+        F.when(all_given, F.count_distinct("parish_code")).alias("candidates"),
+        F.min("parish_code").alias("recovered_code"),
     )
     candidates = F.coalesce("candidates", F.lit(0))
     outcome = F.when(candidates == 0, "not_found").when(candidates == 1, "recovered").otherwise("ambiguous")

@@ -1,5 +1,8 @@
 """Counting patterns that many reports share."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +16,9 @@ def value_counts(df: DataFrame, *keys: Column | str) -> DataFrame:
 
 def count_by(df: DataFrame, *keys: str) -> DataFrame:
     """Rows per combination of the keys as ``cantidad``, leaving out rows with a null key."""
-    return value_counts(df.dropna(subset=keys), *keys)
+    # Spark would push a filter on the keys below the aggregate, and so compute derived keys twice.
+    complete = reduce(and_, (F.col(key).isNotNull() for key in keys))
+    return df.groupBy(*keys).agg(F.when(complete, F.count("*")).alias("cantidad")).where(F.col("cantidad").isNotNull())
 
 
 def add_up(counts: DataFrame, *keys: Column | str) -> DataFrame:

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirena.functions.measures import most_frequent
-from sirena.operators.cleaning import clean_fields
+from sirena.operators.cleaning import clean_fields, located_counts
 from sirena.operators.components import connected_components
-from sirena.operators.matching import located_counts
 from sirena.operators.similarity import one_edit_links
 from sirena.operators.skew import with_group_stats
 from sirena.operators.summaries import add_up

@@ -6,18 +6,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sirena.functions.text import non_empty
 from sirena.models import parish_profiles
 from sirena.models.evaluation import FIRST_TEST_YEAR, accuracy
 from sirena.models.forecast import SeasonalModel, forecast_errors, seasonal_table
 from sirena.models.parish_codes import predict_codes
 from sirena.models.services import ServiceModel
-from sirena.operators.cleaning import clean_fields, clean_incidents, located
+from sirena.operators.cleaning import clean_fields, located
 from sirena.operators.matching import georeference, georeferenced_counts, is_matched
 from sirena.operators.summaries import add_up, value_counts
 from sirena.operators.trends import province_months
 from sirena.schema import PLACE
 from sirena.sources.outputs import OutputFolder
-from sirena.sources.storage import checkpoint
+from sirena.sources.storage import checkpoint, materialize
 
 FORECAST_START = date(2025, 3, 1)
 FORECAST_MONTHS = 6
@@ -25,23 +26,24 @@ FORECAST_MONTHS = 6
 
 def impute_missing_service(raw: DataFrame, output: OutputFolder, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """Predict the service of every row not used for training; ``role`` is ``missing`` or ``test``."""
-    is_early = (F.col("source_year") < first_test_year).alias("early")
-    has_service = F.coalesce(F.col("servicio") != "", F.lit(False))
-    spellings = clean_fields(value_counts(located(raw), is_early, "subtipo", "servicio"))
-    counts = checkpoint(add_up(spellings, "early", "subtipo", "servicio"))
-
-    ServiceModel.fit(counts.where(F.col("early") & has_service)).save(output, "service_model")
-    model = ServiceModel.load(output, "service_model")
-    predictions = output.write_table("service_by_subtype", model.predict(counts)).withColumnRenamed("subtipo", "kind")
-    same_subtype = F.col("subtipo").eqNullSafe(F.col("kind"))
-
-    tested = counts.where(~F.col("early") & has_service).join(predictions, same_subtype)
+    early = (F.col("source_year") < first_test_year).alias("early")
+    rows = raw.withColumn("spelling", F.struct(early, "subtipo", "servicio"))
+    # All work happens per raw spelling; the incidents only pick up their spelling's result at the end.
+    spellings = value_counts(located(raw), early, "subtipo", "servicio")
+    spellings = clean_fields(spellings.withColumn("spelling", F.struct("early", "subtipo", "servicio")))
+    role = F.when(non_empty("servicio").isNull(), "missing").when(F.col("early"), "training").otherwise("test")
+    counts = checkpoint(spellings.withColumn("role", role))
+    is_training = F.col("role") == "training"
+
+    ServiceModel.fit(counts.where(is_training)).save(output, "service_model")
+    predictions = ServiceModel.load(output, "service_model").predict(counts).withColumnRenamed("subtipo", "kind")
+    answers = materialize(counts.where(~is_training).join(predictions, F.col("subtipo").eqNullSafe(F.col("kind"))))
+
+    tested = answers.where(F.col("role") == "test")
     scores = accuracy(tested, "servicio", accuracy="predicted_servicio", baseline_accuracy="baseline_servicio")
     output.report("service_accuracy", scores)
-
-    role = F.when(has_service, "test").otherwise("missing").alias("role")
-    targets = clean_incidents(raw).where(~(is_early & has_service))
-    return targets.join(predictions, same_subtype, "left").select("row_id", role, "servicio", "predicted_servicio")
+    targets = located(rows).select("row_id", "spelling").join(answers, "spelling")
+    return targets.select("row_id", "role", "servicio", "predicted_servicio")
 
 
 def predict_parish_code(

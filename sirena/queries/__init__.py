@@ -4,3 +4,23 @@ Those that write tables or reports also take an ``output_dir``; without one they
 shared storage. Beside a query, a ``*_SQL`` constant states its result independently, in DuckDB's SQL
 over the same tables. The tests compare the two.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+_HELPER_MODULES = ("inputs", "sql")
+
+
+def available_queries() -> dict[str, Callable[..., DataFrame]]:
+    """All queries of this package, by name."""
+    names = [module.name for module in pkgutil.iter_modules(__path__) if module.name not in _HELPER_MODULES]
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{name}") for name in names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

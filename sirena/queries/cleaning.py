@@ -8,12 +8,11 @@ from sirena.plans.georeference import clean_and_report
 from sirena.queries import inputs, sql
 from sirena.schema import FILE, INCIDENT_FIELDS, NORM_PLACE
 from sirena.sources.outputs import OutputFolder
-from sirena.sources.tables import read_raw_for_cleaning
 
 
 def clean_incidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse dates, normalize names, repair parish codes and drop rows without a usable province."""
-    cleaned = clean_and_report(read_raw_for_cleaning(spark, data_dir), OutputFolder.at(spark, output_dir))
+    cleaned = clean_and_report(inputs.raw(spark, data_dir), OutputFolder.at(spark, output_dir))
     return cleaned.select("row_id", *FILE, *INCIDENT_FIELDS, *NORM_PLACE)
 
 

@@ -6,7 +6,7 @@ from sirena.operators.catalog import prepare_catalog
 from sirena.operators.cleaning import clean_incidents
 from sirena.operators.matching import final_incidents, georeference
 from sirena.sources.manifest import classify_files
-from sirena.sources.tables import read_raw_for_cleaning, read_table
+from sirena.sources.tables import read_table
 
 # The catalog edition that jobs for a single catalog use unless told otherwise.
 FIRST_EDITION = 2021
@@ -19,7 +19,7 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned incidents."""
-    return clean_incidents(read_raw_for_cleaning(spark, data_dir))
+    return clean_incidents(raw(spark, data_dir))
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def georeferenced(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned incidents, matched to the catalog of their folder year."""
-    return georeference(read_raw_for_cleaning(spark, data_dir), catalog(spark, data_dir))
+    return georeference(raw(spark, data_dir), catalog(spark, data_dir))
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:

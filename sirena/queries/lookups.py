@@ -1,9 +1,12 @@
 """Looking up the places that an analyst asks about."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sirena.operators import lookups
 from sirena.queries import inputs, sql
+from sirena.sources.storage import checkpoint
 from sirena.sources.tables import read_table
 
 
@@ -54,6 +57,23 @@ FROM place_searches LEFT JOIN (
 """
 
 
+def lookup_place_patterns(
+    spark: SparkSession, data_dir: str, patterns: Sequence[str] = (r"[^a-z ]",), normalized: bool = True
+) -> DataFrame:
+    """The reported places whose parish name matches all given regular expressions.
+
+    By default these are the names that still hold digits or punctuation once normalized.
+    """
+    places = checkpoint(lookups.reported_places(inputs.raw(spark, data_dir)))
+    return lookups.lookup_patterns(places, "parroquia", patterns, normalized)
+
+
+LOOKUP_PLACE_PATTERNS_SQL = f"""
+SELECT provincia, canton, parroquia, cod_parroquia, count(*) AS cantidad
+FROM incidents_raw WHERE regexp_matches({sql.normalized("parroquia")}, '[^a-z ]') GROUP BY ALL
+"""
+
+
 def search_catalog_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look searched parishes up in each edition by normalized name, falling back to fragments in order."""
     return lookups.search_catalog(inputs.catalog(spark, data_dir), read_table(spark, data_dir, "place_searches"))

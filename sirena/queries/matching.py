@@ -10,7 +10,6 @@ from sirena.operators.summaries import add_up
 from sirena.plans.georeference import georeference_table
 from sirena.queries import inputs, sql
 from sirena.sources.outputs import OutputFolder
-from sirena.sources.tables import read_raw_for_cleaning
 
 
 def top_parishes(spark: SparkSession, data_dir: str, n: int = dashboard.DEFAULT_PARISHES) -> DataFrame:
@@ -44,7 +43,7 @@ def georeference_incidents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, catalog_year: int = inputs.FIRST_EDITION
 ) -> DataFrame:
     """Clean the incidents, match them all to one catalog edition and report how many matched."""
-    raw, catalog = read_raw_for_cleaning(spark, data_dir), inputs.catalog(spark, data_dir)
+    raw, catalog = inputs.raw(spark, data_dir), inputs.catalog(spark, data_dir)
     return georeference_table(raw, catalog, catalog_year, OutputFolder.at(spark, output_dir))
 
 
@@ -104,7 +103,7 @@ FROM {sql.GEOREFERENCED} WHERE dpa_parroq IS NULL
 
 def unmatched_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 300 distinct places whose incidents found no official code."""
-    return coverage.unmatched_places(georeference(inputs.raw(spark, data_dir), inputs.catalog(spark, data_dir)))
+    return coverage.unmatched_places(inputs.georeferenced(spark, data_dir))
 
 
 UNMATCHED_PLACES_SQL = f"""

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirena.operators import duplicates, profiling, quality, sketches
-from sirena.operators.cleaning import clean_fields, clean_incidents, located
-from sirena.operators.matching import georeference, is_matched
+from sirena.operators.cleaning import clean_fields, located
+from sirena.operators.matching import is_matched, match_raw
 from sirena.operators.ordering import first_per_group
 from sirena.operators.sampling import stratified_sample
 from sirena.operators.summaries import value_counts
@@ -129,7 +129,7 @@ FROM {sql.CLEANED} QUALIFY copies > 1
 
 def misfiled_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late or misdated incidents that lie in another month's file."""
-    return quality.misfiled_incidents(clean_incidents(inputs.raw(spark, data_dir)))
+    return quality.misfiled_incidents(inputs.cleaned(spark, data_dir))
 
 
 MISFILED_INCIDENTS_SQL = f"""
@@ -145,9 +145,9 @@ FROM dated JOIN file_months USING (source_year, archivo_origen) WHERE own_month
 
 def review_sample(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 0) -> DataFrame:
     """A repeatable random sample of matched and of unmatched incidents from every year, to check by hand."""
-    incidents = georeference(inputs.raw(spark, data_dir), inputs.catalog(spark, data_dir))
+    incidents = match_raw(located(inputs.raw(spark, data_dir)), inputs.catalog(spark, data_dir))
     rows = incidents.select("row_id", "source_year", is_matched().alias("matched"), *PLACE, "cod_parroquia")
-    return stratified_sample(rows, ["source_year", "matched"], size, "row_id", seed)
+    return clean_fields(stratified_sample(rows, ["source_year", "matched"], size, "row_id", seed), PLACE)
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,3 +223,17 @@ FROM (SELECT source_year, count(*) AS n,
       GROUP BY source_year, fecha, provincia, canton, cod_parroquia, parroquia, servicio, subtipo)
 GROUP BY source_year
 """
+
+
+def undo_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-years table without the second copy of any year that was provably loaded twice."""
+    return duplicates.undo_double_loads(inputs.history(spark, data_dir))
+
+
+UNDO_DOUBLE_LOADS_SQL = """
+WITH tagged AS (SELECT *, ends_with(archivo_origen, '_completo_georreferenciado.csv') AS yearly FROM incident_history),
+records AS (SELECT source_year, fecha, provincia, canton, cod_parroquia, parroquia, servicio, subtipo, yearly FROM tagged)
+SELECT * EXCLUDE (yearly) FROM tagged
+WHERE NOT yearly OR source_year IN (
+    SELECT source_year FROM (FROM records EXCEPT ALL SELECT * REPLACE (NOT yearly AS yearly) FROM records))
+"""

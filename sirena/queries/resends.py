@@ -6,7 +6,7 @@ from sirena.operators import deliveries
 from sirena.plans.incremental import MatchedStore, MonthlyCounts, count_changes
 from sirena.queries import inputs, sql
 from sirena.sources.outputs import OutputFolder
-from sirena.sources.tables import read_raw_for_cleaning, read_table
+from sirena.sources.tables import read_table
 
 
 def _resends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def _resends(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_resent_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the first load, and let each file's newest delivery replace its older rows."""
     store = MatchedStore(OutputFolder.at(spark, output_dir), inputs.catalog(spark, data_dir))
-    store.upsert(deliveries.as_deliveries(read_raw_for_cleaning(spark, data_dir), resent=False))
+    store.upsert(deliveries.as_deliveries(inputs.raw(spark, data_dir), resent=False))
     resends = _resends(spark, data_dir)
     store.upsert(resends)
     if store.upsert(resends):
@@ -39,7 +39,7 @@ FROM {sql.georeferenced(_NEWEST_DELIVERIES)}
 def refresh_monthly_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the effect of re-sent files into the stored month-by-province counts, and show what changed."""
     stored = MonthlyCounts(OutputFolder.at(spark, output_dir), inputs.catalog(spark, data_dir))
-    stored.load(deliveries.as_deliveries(read_raw_for_cleaning(spark, data_dir), resent=False))
+    stored.load(deliveries.as_deliveries(inputs.raw(spark, data_dir), resent=False))
     before = stored.counts()
     stored.refresh(_resends(spark, data_dir))
     return count_changes(before, stored.counts())

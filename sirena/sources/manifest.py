@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirena.functions.text import as_column
+from sirena.functions.expressions import as_column
 from sirena.sources import storage
 
 MONTHLY_SUFFIX = "_georreferenciado.csv"

@@ -11,7 +11,8 @@ from typing import Any
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from sirena.operators.columns import named, require_columns
+from sirena.functions.expressions import named
+from sirena.operators.columns import require_columns
 from sirena.schema import header
 from sirena.sources import storage
 
@@ -28,16 +29,17 @@ _CSV_DIALECT = {
 _UNUSED_NULL_MARKER = "\uffff"
 
 
-def _csv_reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**_CSV_DIALECT, header=True, multiLine=True, nullValue=_UNUSED_NULL_MARKER)
+def _csv_reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
+    return spark.read.options(**_CSV_DIALECT, header=True, multiLine=line_breaks, nullValue=_UNUSED_NULL_MARKER)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = False) -> DataFrame:
     """Read some columns of any comma-separated file or folder of parts, with declared types.
 
     Columns bind by their header, ignoring case. A value that doesn't fit its type becomes null.
+    Allow ``line_breaks`` inside quoted values only if there are any: such files can't be split among tasks.
     """
-    text = _csv_reader(spark).option("enforceSchema", False).csv(storage.literal_path(path))
+    text = _csv_reader(spark, line_breaks).option("enforceSchema", False).csv(storage.literal_path(path))
     fields = StructType.fromDDL(schema).fields
     require_columns(text, [header(field.name) for field in fields], path)
     return text.select([named(header(f.name)).try_cast(f.dataType).alias(f.name) for f in fields])
@@ -100,9 +102,10 @@ class OutputFolder:
         part_files = storage.matching_paths(self.spark, parts, "part-*")
         storage.write_text(self.spark, self.path(name), header_line.getvalue(), part_files)
 
-    def read_csv(self, name: str, schema: str) -> DataFrame:
-        """Read a CSV output that was written with exactly this schema; anything else is an error."""
-        return _csv_reader(self.spark).schema(schema).csv(storage.literal_path(self.path(name)), mode="FAILFAST")
+    def read_csv_file(self, name: str, schema: str) -> DataFrame:
+        """Read a summary table that was written with exactly this schema; anything else is an error."""
+        reader = _csv_reader(self.spark, line_breaks=True).schema(schema)
+        return reader.csv(storage.literal_path(self.path(name)), mode="FAILFAST")
 
     def write_document(self, name: str, document: Mapping[str, Any]) -> None:
         """Write one indented UTF-8 JSON document."""

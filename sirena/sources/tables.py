@@ -1,27 +1,10 @@
 """The Parquet tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sirena.sources.storage import literal_path
 
-_ROW_ID_RUN_BITS = 12
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a single file or a folder of them."""
     return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
-
-
-def read_raw_for_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the raw incidents for a job that cleans every row.
-
-    Cleaning costs far more than reading, so a load too small to give each core a split is dealt out
-    first. Runs of neighbouring rows stay together, which keeps outputs per source file few. Larger
-    tables are returned as scanned, without a shuffle.
-    """
-    raw = read_table(spark, data_dir, "incidents_raw")
-    cores = spark.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() * 2 > cores:
-        return raw
-    return raw.repartition(cores, F.shiftright("row_id", _ROW_ID_RUN_BITS))

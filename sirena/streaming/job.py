@@ -1,13 +1,13 @@
 """What all streaming jobs share: their input, and starting and stopping with saved progress."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from sirena.schema import RAW_SCHEMA
+from sirena.session import settings_applied
 from sirena.sources.outputs import OutputFolder
 from sirena.sources.storage import literal_path
 
@@ -24,18 +24,6 @@ def incident_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     return watch(spark, files_per_batch).schema(RAW_SCHEMA).parquet(literal_path(landing_dir))
 
 
-@contextmanager
-def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    previous = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            spark.conf.set(key, value)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream and the stored table that it maintains.
@@ -53,7 +41,7 @@ class StreamJob:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start from the saved progress, with a trigger such as ``processingTime="1 minute"``."""
         writer = self.writer.option("checkpointLocation", self.output.path("progress"))
-        with _applied(self.output.spark, self.settings):
+        with settings_applied(self.output.spark, self.settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:

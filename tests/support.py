@@ -1,7 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
+import io
+import json
 import os
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -40,12 +44,48 @@ def assert_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
         raise AssertionError(f"{len(surplus)} unexpected: {surplus[:3]}\n{len(lacking)} missing: {lacking[:3]}")
 
 
-def assert_matches_sql(result: DataFrame, sql: str, connection: duckdb.DuckDBPyConnection) -> None:
-    """The result has the columns, types and rows of the statement."""
-    expected = connection.sql(sql)
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    """The result has the columns, types and rows of the statement over the folder's tables."""
 
     def spark_type(name: str) -> str:
         return f"array<{spark_type(name[:-2])}>" if name.endswith("[]") else _SPARK_TYPES.get(name, name.lower())
 
-    assert result.dtypes == [(name, spark_type(str(kind))) for name, kind in zip(expected.columns, expected.types)]
-    assert_rows(result, expected.fetchall())
+    with connect(data_dir) as connection:
+        expected = connection.sql(sql)
+        types = [(name, spark_type(str(kind))) for name, kind in zip(expected.columns, expected.types)]
+        assert result.dtypes == types, f"{result.dtypes} != {types}"
+        assert_rows(result, expected.fetchall())
+
+
+def fetch(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement over the folder's tables."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode=mode)
+    return printed.getvalue()
+
+
+def read_json(path: str):
+    """The content of a JSON file."""
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
+def csv_rows(path: str) -> list[list[str]]:
+    """The header and the rows of a CSV file, or of a folder's parts in name order."""
+    rows = []
+    for part in sorted(Path(path).glob("part-*")) or [Path(path)]:
+        with part.open(encoding="utf-8", newline="") as file:
+            header, *lines = csv.reader(file)
+        assert rows[:1] in ([], [header])
+        rows += lines if rows else [header, *lines]
+    return rows
+
+
+def file_versions(folder: str) -> dict[str, int]:
+    """The modification time of every file below a folder, to tell which were rewritten."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
