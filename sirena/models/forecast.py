@@ -1,9 +1,15 @@
-"""Forecasts of each province's monthly incidents, up to a year ahead."""
+"""Forecasts of each province's monthly incidents, up to a year ahead.
+
+A forecast starts from the province's last twelve months, grown and spread over the seasons as in the
+whole country. The province's own departures from that pattern are then added by their credibility
+(Bühlmann and Straub, 1970): in full where it has many incidents, and hardly at all where chance could
+explain them.
+"""
 
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirena.functions.dates import month_key, month_number
@@ -12,20 +18,22 @@ from sirena.sources.storage import checkpoint
 
 MONTHS = 12
 
+# The departures of a province with n incidents in two years, each with n times its variance under pure
+# chance. Seasonal ones come in two parts: what neighbouring months share, and what a month has alone.
+_CHANCE_VARIANCE = {"own_growth": 4.0, "own_season": 4.5, "own_month": 4.5}
+# Beyond this factor, growth against the country's is taken for a change in reporting that won't recur.
+_MAX_OWN_GROWTH = 1.5
+
 
 def seasonal_table(month_counts: DataFrame, cutoff: date) -> DataFrame:
     """Twelve rows for each province seen before ``cutoff``, one per ``step`` of months after it.
 
-    ``actual`` is that month's count, ``last`` and ``earlier`` are those of one and two years before, and
-    ``last_year`` and ``earlier_year`` are the province's sums of the latter two.
+    ``actual`` is that month's count; ``last`` and ``earlier`` are those of one and two years before.
     """
     offset = month_number("month") - month_number(F.lit(cutoff))
     in_reach = F.when(offset.between(-2 * MONTHS, MONTHS - 1), F.struct(offset, "cantidad"))
     provinces = month_counts.groupBy("provincia").agg(
-        F.map_from_entries(F.collect_list(in_reach)).alias("by_offset"),
-        total(where=offset.between(-MONTHS, -1)).alias("last_year"),
-        total(where=offset.between(-2 * MONTHS, -MONTHS - 1)).alias("earlier_year"),
-        F.bool_or(offset < 0).alias("seen"),
+        F.map_from_entries(F.collect_list(in_reach)).alias("by_offset"), F.bool_or(offset < 0).alias("seen")
     )
     counts = {
         name: F.coalesce(F.try_element_at("by_offset", F.col("step") - years * MONTHS), F.lit(0))
@@ -35,51 +43,87 @@ def seasonal_table(month_counts: DataFrame, cutoff: date) -> DataFrame:
     return checkpoint(steps.withColumns(counts).drop("by_offset", "seen"))
 
 
-def _shares(counts: list[float]) -> list[float]:
-    return [count / (sum(counts) or 1) for count in counts]
+def _ratio(numerator: Column, denominator: Column) -> Column:
+    return F.coalesce(F.try_divide(numerator, denominator), F.lit(1.0))
 
 
-def _spread(yearly_total: str, shares: list[float]) -> Column:
-    return F.col(yearly_total) * F.get(F.lit(shares).cast("array<double>"), "step")
+@dataclass(frozen=True)
+class NationalPattern:
+    """The country's yearly growth, each month's share of a year, and the months that both years cover."""
+
+    growth: float
+    seasons: list[float]
+    comparable_steps: list[int]
+
+    @classmethod
+    def fit(cls, table: DataFrame) -> "NationalPattern":
+        """Fit to the two training years of a ``seasonal_table``."""
+        months = sorted(table.groupBy("step").agg(total("last").alias("last"), total("earlier").alias("earlier")).collect())
+        both = [month for month in months if month.last and month.earlier]
+        growth = sum(month.last for month in both) / sum(month.earlier for month in both) if both else 1.0
+        counts = [month.last + (month.earlier if month in both else month.last / growth) for month in months]
+        return cls(growth, [count / (sum(counts) or 1) for count in counts], [month.step for month in both])
+
+    def with_departures(self, table: DataFrame) -> DataFrame:
+        """Add what this pattern alone would forecast, and how each province departs from it."""
+        province = Window.partitionBy("provincia")
+        in_order = province.orderBy("step")
+        last, earlier = F.col("last"), F.col("earlier")
+        filled = table.withColumn("earlier", F.when(F.col("step").isin(self.comparable_steps), earlier).otherwise(last / self.growth))
+        last_year, incidents = F.sum(last).over(province), F.sum(last + earlier).over(province)
+        season = F.get(F.lit(self.seasons).cast("array<double>"), "step")
+        growth = _ratio(last_year, (incidents - last_year) * self.growth)
+        share = _ratio(last_year, incidents)
+        compared = filled.withColumns(
+            {
+                "incidents": incidents,
+                "national_forecast": last_year * self.growth * season,
+                "own_growth": F.log(F.least(F.greatest(growth, F.lit(1 / _MAX_OWN_GROWTH)), F.lit(_MAX_OWN_GROWTH))),
+                "departure": _ratio(last + earlier, incidents * season) - 1,
+                # How unevenly a month splits between the two years; 1 on average under pure chance.
+                "noise": F.try_divide(F.pow(last - (last + earlier) * share, 2), (last + earlier) * share * (1 - share)),
+            }
+        )
+        before, after = (F.coalesce(F.lag("departure", step).over(in_order), "departure") for step in (1, -1))
+        shared = (before + F.col("departure") * 2 + after) / 4
+        return compared.withColumns({"own_season": shared, "own_month": F.col("departure") - shared})
 
 
 @dataclass(frozen=True)
 class SeasonalModel:
-    """A province's last year, grown and spread over the months as in the whole country.
+    """The national pattern, the ``noise`` of counts, and the variance of each kind of real departure."""
 
-    Pooling the seasons removes most of the chance variation of single provinces. A province's own
-    departure from them carries over by ``persistence``: the degree to which such departures repeated
-    from one training year to the next.
-    """
-
-    growth: float
-    seasons: list[float]
-    last_seasons: list[float]
-    persistence: float
+    national: NationalPattern
+    noise: float
+    real_variance: dict[str, float]
 
     @classmethod
     def fit(cls, table: DataFrame) -> "SeasonalModel":
         """Fit to the two training years of a ``seasonal_table``; ``actual`` is never read."""
-        months = sorted(table.groupBy("step").agg(total("last"), total("earlier")).collect())
-        last, earlier = [row[1] for row in months], [row[2] for row in months]
-        comparable = [(now, before) for now, before in zip(last, earlier) if now and before]
-        growth = sum(now for now, _ in comparable) / sum(before for _, before in comparable) if comparable else 1.0
-        seasons = _shares([(now + growth * before) / 2 if before else now for now, before in zip(last, earlier)])
-
-        departure = F.col("last") - _spread("last_year", _shares(last))
-        earlier_departure = F.col("earlier") - _spread("earlier_year", _shares(earlier))
-        # Chance departures grow with the square root of a count; scaling by it lets every province weigh in.
-        scale = F.sqrt(F.col("last_year") + F.col("earlier_year") + 1)
-        slope = table.agg(F.regr_slope(departure / scale, earlier_departure / scale)).first()[0]
-        return cls(growth, seasons, _shares(last), round(min(max(slope or 0.0, 0.0), 1.0), 4))
+        national = NationalPattern.fit(table)
+        squares = [F.avg(F.pow(name, 2) * F.col("incidents")) for name in _CHANCE_VARIANCE]
+        active = national.with_departures(table).where(F.col("incidents") > 0)
+        # Dropping the last digits keeps the model independent of the order in which tasks add up.
+        noise, incidents, *observed = (
+            float(f"{mean or 0:.6g}") for mean in active.agg(F.avg("noise"), F.avg("incidents"), *squares).first()
+        )
+        real_variance = {
+            name: max(variance - chance * noise, 0.0) / (incidents or 1)
+            for (name, chance), variance in zip(_CHANCE_VARIANCE.items(), observed)
+        }
+        return cls(national, noise, real_variance)
+
+    def _credible(self, departure: str) -> Column:
+        evidence = F.col("incidents") * self.real_variance[departure]
+        return F.col(departure) * _ratio(evidence, evidence + _CHANCE_VARIANCE[departure] * self.noise)
 
     def predict(self, table: DataFrame, cutoff: date, months: int) -> DataFrame:
         """The ``forecast`` of the first months, beside the actual count and last year's as ``baseline``."""
         if not 1 <= months <= MONTHS:
             raise ValueError(f"A forecast reaches 1 to {MONTHS} months ahead, not {months}")
-        departure = F.col("last") - _spread("last_year", self.last_seasons)
-        forecast = (_spread("last_year", self.seasons) + departure * self.persistence) * self.growth
-        return table.where(F.col("step") < months).select(
+        own_seasons = 1 + self._credible("own_season") + self._credible("own_month")
+        forecast = F.col("national_forecast") * F.exp(self._credible("own_growth")) * own_seasons
+        return self.national.with_departures(table).where(F.col("step") < months).select(
             "provincia",
             month_key(F.add_months(F.lit(cutoff), F.col("step"))).alias("anio_mes"),
             F.col("actual").alias("cantidad"),
