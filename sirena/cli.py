@@ -8,12 +8,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sirena.operators import lookups
+from sirena.operators.dashboard import DEFAULT_PARISHES
 from sirena.operators.matching import final_incidents
-from sirena.plans import chain, consolidate, georeference, ingest
+from sirena.plans import chain, consolidate, georeference, ingest, tables
 from sirena.plans.maps import publish_boundary_layer
 from sirena.plans.publish import PublishedCounts, publish_final_dataset
-from sirena.queries import available_queries
-from sirena.schema import FINAL_SCHEMA
+from sirena.queries import available_queries, inputs
+from sirena.schema import FINAL_SCHEMA, PLACE
 from sirena.session import start_session
 from sirena.sources.geojson import read_boundaries
 from sirena.sources.manifest import list_files, size_report
@@ -64,6 +66,15 @@ def _map(spark: SparkSession, boundaries_geojson: str, output_dir: str) -> Resul
     return publish_boundary_layer(incidents, catalog, read_boundaries(spark, boundaries_geojson), output)
 
 
+def _lookup(spark: SparkSession, data_dir: str, fragments: list[str] | None, **place: str | None) -> Result:
+    """Look one place up in the raw incidents and in the catalog."""
+    searches = spark.createDataFrame([{"search_id": 1, "fragments": fragments, **place}], lookups.SEARCH_SCHEMA)
+    return {
+        "Incidents": lookups.lookup_with_fallback(lookups.reported_places(inputs.raw(spark, data_dir)), searches),
+        "Catalog": lookups.search_catalog(inputs.catalog(spark, data_dir), searches),
+    }
+
+
 def _query(spark: SparkSession, data_dir: str, name: str, output_dir: str | None, option: list[tuple]) -> Result:
     """Run a ready-made query on a folder of Parquet tables."""
     query, options = available_queries()[name], dict(option)
@@ -100,14 +111,19 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help="keep running and look for files at this interval, such as '5 minutes'")
     match = command("georeference", georeference.georeference_folders, *folders)
     match.add_argument("--monthly-csv", action="store_true", help="also write each file's matched rows as CSV")
+    command("import", tables.import_folders, "input_dir", "data_dir")
     command("consolidate-years", consolidate.consolidate_years, *folders)
     command("consolidate-all", consolidate.consolidate_all_years, *folders)
     command("finalize", _finalize, "all_years_csv", "output_dir")
     command("aggregate", _aggregate, "final_csv", "output_dir")
     dashboard = command("dashboard", _dashboard, "output_dir")
-    dashboard.add_argument("--parishes", type=int, default=15, help="length of the parish ranking, 10 to 30")
+    dashboard.add_argument("--parishes", type=int, default=DEFAULT_PARISHES, help="length of the parish ranking, 10 to 30")
     dashboard.add_argument("--provinces", nargs="+", help="provinces to follow instead of the five largest")
     command("map", _map, "boundaries_geojson", "output_dir")
+    lookup = command("lookup", _lookup, "data_dir")
+    for level in PLACE:
+        lookup.add_argument(f"--{level}")
+    lookup.add_argument("--fragments", nargs="+", help="pieces of the parish name, in case the names find nothing")
     query = command("query", _query, "data_dir")
     names = sorted(available_queries())
     query.add_argument("name", nargs="?", default=DEFAULT_QUERY, choices=names, metavar="name", help=", ".join(names))

@@ -4,6 +4,8 @@ Incident times are local clock times (``timestamp_ntz``). Nothing here passes th
 time zone or locale, so a time in a daylight-saving gap stays as it was written.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,16 @@ def parse_incident_date(text: Column | str) -> Column:
     return non_empty(F.ltrim(iso, F.lit("-"))).try_cast("timestamp_ntz")
 
 
+def parse_date_as(text: Column | str, patterns: Sequence[str]) -> Column:
+    """Parse by the first of Spark's datetime patterns that fits, such as ``d.M.yy``; null if none does.
+
+    For sources with layouts of their own: cleaning keeps a ``fecha`` that has been parsed already.
+    """
+    in_utc = F.concat(F.trim(text), F.lit(" Z"))
+    instant = F.coalesce(*(F.try_to_timestamp(in_utc, F.lit(f"{pattern} X")) for pattern in patterns))
+    return epoch() + F.make_dt_interval(secs=F.unix_seconds(instant))
+
+
 def date_outcome(text: Column | str, parsed: Column | str) -> Column:
     """How parsing went: ``missing``, ``invalid``, ``iso`` or ``day_first``."""
     text = as_column(text)
@@ -49,6 +61,11 @@ def parse_iso_date(text: Column | str) -> Column:
     return F.when(text.rlike(rf"^{_YEAR}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"), text).try_cast("timestamp_ntz")
 
 
+def epoch() -> Column:
+    """The local time at which 1970 began."""
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
 def day_of(moment: Column | str) -> Column:
     """The calendar date."""
     return as_column(moment).cast("date")

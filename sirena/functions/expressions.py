@@ -1,8 +1,9 @@
 """Helpers for building large column expressions."""
 
 from collections.abc import Callable
-from functools import cache, wraps
+from functools import wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,11 +20,16 @@ def named(column: str) -> Column:
 
 def built_once(function: Callable[..., Column]) -> Callable[..., Column]:
     """Reuse an expression over the same column names; building one takes a call to the JVM per node."""
-    by_names = cache(function)
+    built: dict[tuple, Column] = {}
 
     @wraps(function)
     def build(*columns: Column | str) -> Column:
-        return (by_names if all(isinstance(column, str) for column in columns) else function)(*columns)
+        if not all(isinstance(column, str) for column in columns):
+            return function(*columns)
+        key = (SparkContext.getOrCreate(), *columns)
+        if key not in built:
+            built[key] = function(*columns)
+        return built[key]
 
     return build
 

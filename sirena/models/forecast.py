@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sirena.functions.dates import month_key, month_number
 from sirena.functions.measures import total
-from sirena.sources.storage import checkpoint
+from sirena.storage import checkpoint
 
 MONTHS = 12
 

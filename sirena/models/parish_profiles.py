@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirena.operators.geography import parish_counts
-from sirena.sources.storage import checkpoint
+from sirena.storage import checkpoint
 
 DEFAULT_GROUPS = 5
 MIN_PARISH_INCIDENTS = 10

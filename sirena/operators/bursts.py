@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sirena.functions.dates import has_time_of_day, seconds_between
+from sirena.functions.dates import epoch, has_time_of_day, seconds_between
 from sirena.operators.matching import is_matched
 
 MAX_GAP_MINUTES = 30
@@ -21,7 +21,7 @@ def call_spans(georeferenced: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES)
     """
     time = F.when(F.col("servicio").isNotNull() & has_time_of_day("fecha"), F.col("fecha"))
     calls = georeferenced.where(is_matched()).select(*RUN_GROUP, time.alias("time"))
-    slot = F.floor(seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), "time") / (max_gap_minutes * 60))
+    slot = F.floor(seconds_between(epoch(), "time") / (max_gap_minutes * 60))
     spans = calls.groupBy(*RUN_GROUP, slot.alias("slot")).agg(
         F.min("time").alias("started_at"), F.max("time").alias("ended_at"), F.count("time").alias("cantidad")
     )

@@ -1,7 +1,7 @@
 """Checks and changes of a table's columns, and unions of tables whose columns differ."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -37,6 +37,17 @@ def with_text_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.withColumns(absent) if absent else df
 
 
+def computed_once(df: DataFrame, columns: Collection[str]) -> DataFrame:
+    """The same table, but later filters and joins reuse these columns' values.
+
+    Spark pushes a filter below the projections that it depends on, pasting in their expressions wherever
+    a column is named. For costly columns that multiplies the work. Nothing is pushed below a generator.
+    """
+    others = [named(column) for column in df.columns if column not in columns]
+    generated = df.select(*others, F.inline(F.array(F.struct(*map(named, columns)))))
+    return generated.select(*map(named, df.columns))
+
+
 def drop_stray_columns(df: DataFrame) -> DataFrame:
     """Drop the columns that came with a blank header."""
     return df.drop(*filter(_STRAY_NAME.fullmatch, df.columns))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirena.operators.skew import with_group_stats
-from sirena.sources.storage import checkpoint
+from sirena.storage import checkpoint
 
 
 def _with_smallest_parent(edges: DataFrame) -> DataFrame:

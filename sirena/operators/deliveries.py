@@ -9,7 +9,7 @@ from sirena.functions.text import is_usable_name
 from sirena.operators.matching import clean_and_match, is_matched
 from sirena.operators.summaries import add_up, value_counts
 from sirena.schema import FILE, INCIDENT_FIELDS
-from sirena.sources.storage import materialize
+from sirena.storage import materialize
 
 # ``resent`` tells a resend from a first load. Between equal arrival times, the resend is the newer one.
 DELIVERY = (*FILE, "received_at", "resent")

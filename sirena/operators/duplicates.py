@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirena.operators.skew import with_group_stats
-from sirena.schema import EVENT_KEY, INCIDENT_FIELDS
-from sirena.sources.manifest import YEARLY_SUFFIX
-from sirena.sources.storage import materialize
+from sirena.schema import EVENT_KEY, INCIDENT_FIELDS, YEARLY_SUFFIX
+from sirena.storage import materialize
 
 
 def duplicate_events(cleaned: DataFrame, key: Sequence[str] = EVENT_KEY) -> DataFrame:

@@ -14,7 +14,9 @@ from sirena.functions.text import contains_all, contains_in_order, normalize_nam
 from sirena.operators.similarity import fragment_candidates
 from sirena.operators.summaries import value_counts
 from sirena.schema import NORM_PLACE, PLACE
-from sirena.sources.storage import checkpoint
+from sirena.storage import checkpoint
+
+SEARCH_SCHEMA = "search_id bigint, provincia string, canton string, parroquia string, fragments array<string>"
 
 _HIT = ("search_id", *PLACE, "cod_parroquia")
 

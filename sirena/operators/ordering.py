@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sirena.sources.storage import checkpoint
+from sirena.storage import checkpoint
 
 
 def sort_rows(df: DataFrame, keys: Sequence[str], descending: Sequence[str] = ()) -> DataFrame:

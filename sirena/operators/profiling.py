@@ -10,7 +10,7 @@ from sirena.functions.expressions import named
 from sirena.functions.measures import total
 from sirena.operators.ordering import first_per_group, running_total
 from sirena.operators.summaries import count_by
-from sirena.sources.storage import checkpoint
+from sirena.storage import checkpoint
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 

@@ -9,7 +9,7 @@ from sirena.functions.measures import total
 from sirena.functions.text import UNDELIMITED_PLACEHOLDER, ZERO_PLACEHOLDER, normalize_name
 from sirena.operators.summaries import per_year_and_overall, value_counts
 from sirena.schema import FILE
-from sirena.sources.storage import materialize
+from sirena.storage import materialize
 
 
 def _province_fault() -> Column:

@@ -9,7 +9,7 @@ from sirena.operators.matching import georeferenced_counts, is_matched
 from sirena.operators.similarity import edit_distance_join
 from sirena.operators.summaries import add_up
 from sirena.schema import NORM_PLACE, PLACE
-from sirena.sources.storage import checkpoint
+from sirena.storage import checkpoint
 
 MAX_SUGGESTION_DISTANCE = 3
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirena.operators.ordering import first_per_group
-from sirena.sources.storage import materialize
+from sirena.storage import materialize
 
 
 def stratified_sample(df: DataFrame, strata: Sequence[str], size: int, id_column: str, seed: int = 0) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sirena.functions.codes import join_key
 from sirena.functions.dates import day_of, has_time_of_day, month_key, month_start
 from sirena.operators.summaries import add_up, value_counts
-from sirena.sources.storage import checkpoint
+from sirena.storage import checkpoint
 
 HOURS_PER_WEEK = 7 * 24
 MOVING_MEAN_MONTHS = 12

@@ -10,7 +10,7 @@ from sirena.operators.similarity import one_edit_links
 from sirena.operators.skew import with_group_stats
 from sirena.operators.summaries import add_up
 from sirena.schema import PLACE
-from sirena.sources.storage import checkpoint
+from sirena.storage import checkpoint
 
 _CANTON = ("provincia", "canton")
 

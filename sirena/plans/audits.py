@@ -12,7 +12,7 @@ from sirena.operators.summaries import value_counts
 from sirena.schema import EVENT_KEY, FILE, INCIDENT_FIELDS, PLACE
 from sirena.session import concurrently
 from sirena.sources.outputs import OutputFolder
-from sirena.sources.storage import checkpoint, materialize
+from sirena.storage import checkpoint, materialize
 
 EXAMPLES_PER_FILE = 20
 

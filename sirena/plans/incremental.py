@@ -13,8 +13,8 @@ from sirena.operators.matching import clean_and_match
 from sirena.operators.summaries import add_up
 from sirena.schema import FILE, FINAL_SCHEMA
 from sirena.sources.outputs import OutputFolder
-from sirena.sources.storage import checkpoint, materialize
 from sirena.sources.stores import FileStore, VersionedTable
+from sirena.storage import checkpoint, materialize
 
 _DELIVERY_SCHEMA = "source_year int, archivo_origen string, received_at timestamp_ntz, resent boolean"
 

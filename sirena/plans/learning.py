@@ -18,7 +18,7 @@ from sirena.operators.summaries import add_up, value_counts
 from sirena.operators.trends import province_months
 from sirena.schema import PLACE
 from sirena.sources.outputs import OutputFolder
-from sirena.sources.storage import checkpoint, materialize
+from sirena.storage import checkpoint, materialize
 
 FORECAST_START = date(2025, 3, 1)
 FORECAST_MONTHS = 6

@@ -13,7 +13,7 @@ from sirena.plans.publish import PublishedCounts
 from sirena.queries import inputs, sql
 from sirena.session import concurrently
 from sirena.sources.outputs import OutputFolder
-from sirena.sources.storage import checkpoint
+from sirena.storage import checkpoint
 
 
 def dashboard_headlines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

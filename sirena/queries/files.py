@@ -7,9 +7,9 @@ from sirena.operators import layouts
 from sirena.plans.ingest import write_quarantine
 from sirena.queries import inputs, sql
 from sirena.sources.outputs import OutputFolder
-from sirena.sources.storage import checkpoint
 from sirena.sources.tables import read_table
 from sirena.sources.workbooks import open_workbooks
+from sirena.storage import checkpoint
 
 
 def ingest_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

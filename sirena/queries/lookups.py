@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sirena.operators import lookups
 from sirena.queries import inputs, sql
-from sirena.sources.storage import checkpoint
 from sirena.sources.tables import read_table
+from sirena.storage import checkpoint
 
 
 def _places_and_searches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,9 @@ FINAL_FIELDS = (*INCIDENT_FIELDS, "dpa_parroq")
 PLACE = ("provincia", "canton", "parroquia")
 NORM_PLACE = ("prov_norm", "canton_norm", "parr_norm")
 
+# The columns of monthly and yearly outputs.
+OUTPUT_FIELDS = (*INCIDENT_FIELDS, *NORM_PLACE, "dpa_parroq")
+
 # A file name can recur in another year folder, so it takes both to name a file.
 FILE = ("source_year", "archivo_origen")
 
@@ -17,6 +20,10 @@ EVENT_KEY = ("fecha", "canton", "parroquia", "cod_parroquia", "servicio", "subti
 # Code and official name of province, canton and parish.
 CATALOG_FIELDS = ("dpa_provin", "dpa_despro", "dpa_canton", "dpa_descan", "dpa_parroq", "dpa_despar")
 
+# How the names of matched monthly files and of consolidated yearly files end.
+MONTHLY_SUFFIX = "_georreferenciado.csv"
+YEARLY_SUFFIX = "_completo_georreferenciado.csv"
+
 RAW_SCHEMA = (
     "row_id bigint, source_year int, archivo_origen string, received_at timestamp_ntz, fecha string, "
     "provincia string, canton string, cod_parroquia string, parroquia string, servicio string, subtipo string"

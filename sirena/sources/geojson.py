@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirena.sources import storage
+from sirena import storage
 from sirena.sources.outputs import OutputFolder
 
 

@@ -4,11 +4,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sirena import storage
 from sirena.functions.expressions import as_column
-from sirena.sources import storage
-
-MONTHLY_SUFFIX = "_georreferenciado.csv"
-YEARLY_SUFFIX = "_completo_georreferenciado.csv"
+from sirena.schema import MONTHLY_SUFFIX, YEARLY_SUFFIX
 
 # File names by kind. The first pattern that fits decides, so an output is never taken for an input.
 _KINDS = (

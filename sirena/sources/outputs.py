@@ -11,10 +11,10 @@ from typing import Any
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from sirena import storage
 from sirena.functions.expressions import named
 from sirena.operators.columns import require_columns
 from sirena.schema import header
-from sirena.sources import storage
 
 log = logging.getLogger(__name__)
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sirena import storage
 from sirena.schema import FILE
-from sirena.sources import storage
 from sirena.sources.outputs import OutputFolder
 
 DELETED = "deleted"

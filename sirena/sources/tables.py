@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sirena.sources.storage import literal_path
+from sirena.storage import literal_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

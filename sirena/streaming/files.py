@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sirena import storage
 from sirena.plans.ingest import INGESTED, ingest_files
 from sirena.schema import INCIDENT_FIELDS
-from sirena.sources import storage
 from sirena.sources.manifest import describe_listing
 from sirena.sources.outputs import OutputFolder
 from sirena.streaming.job import StreamJob, watch

@@ -17,8 +17,8 @@ from sirena.operators.matching import MATCHED_COLUMNS, georeference, is_matched
 from sirena.operators.summaries import count_by
 from sirena.schema import EVENT_KEY, FILE
 from sirena.sources.outputs import OutputFolder
-from sirena.sources.storage import materialize
 from sirena.sources.stores import DELETED, VersionedTable
+from sirena.storage import materialize
 from sirena.streaming.job import StreamJob
 
 # Large tables store only each batch's changes, and fold them into a full copy this often.

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from sirena.schema import RAW_SCHEMA
 from sirena.session import settings_applied
 from sirena.sources.outputs import OutputFolder
-from sirena.sources.storage import literal_path
+from sirena.storage import literal_path
 
 
 def watch(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -4,7 +4,7 @@ import pytest
 
 from sirena.plans.ingest import RAW_COLUMNS, ingest_folders
 from sirena.session import settings_applied
-from sirena.sources import first_lines
+from sirena.sources import delimited, first_lines
 from sirena.sources.delimited import DelimitedFiles, read_headers
 from sirena.sources.manifest import list_files
 from tests.made_up import RAW_HEADER, write_files
@@ -60,11 +60,18 @@ def test_columns_bind_by_name_whatever_the_layout(spark, tmp_path, output, monke
     )
 
 
-def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [delimited.MAX_BROADCAST_LISTING_BYTES, 0])
+def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(delimited, "MAX_BROADCAST_LISTING_BYTES", broadcast_limit)
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "3000",
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     odd_lines = {0: "", 1: "too;many" + ";" * 6, 2: RAW_HEADER}
     lines = [odd_lines.get(n % 97, f"{n};p;c;1;n;s;t") for n in range(2, 1500)]
     root = write_files(tmp_path, dict.fromkeys(["2021/incidentes_a.csv", "2021/incidentes_b.csv"], [RAW_HEADER, *lines]))
-    with settings_applied(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}):
+    with settings_applied(spark, small_splits):
         files = DelimitedFiles.check(read_headers(list_files(spark, root), root))
         assert_rows(files.malformed_lines().select("line_no"), [(n,) for n in range(98, 1500, 97)] * 2)
         expected = [tuple(line.split(";")) for line in lines if line.count(";") == 6]

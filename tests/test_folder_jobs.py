@@ -7,6 +7,7 @@ import pytest
 
 from sirena import cli
 from sirena.plans import chain, consolidate, georeference, ingest
+from sirena.queries import available_queries
 from tests.made_up import RAW_HEADER, workbook, write_files
 from tests.support import assert_rows, csv_rows, data_folder, file_versions, read_json
 
@@ -39,7 +40,7 @@ PUBLISHED = {
 
 
 def published(output_dir):
-    return {path.name: path.read_text(encoding="utf-8") for path in Path(output_dir, "datos_agregados").glob("*.csv")}
+    return {path.name: path.read_text(encoding="utf-8") for path in Path(output_dir, "published").glob("*.csv")}
 
 
 def test_the_main_batch_writes_one_output_per_file_and_can_be_repeated(spark, inbox, output):
@@ -77,7 +78,7 @@ def test_the_chain_resumes_after_a_stop_and_notices_new_files(spark, inbox, outp
 
     write_files(Path(inbox), {"2023/CODIFICACIÓN_2023.xlsx": workbook("010150")})
     chain.files_to_aggregates(spark, inbox, output.root)
-    assert read_json(output.path("datos_agregados/metadatos.json"))["total_registros"] == 4
+    assert read_json(output.path("published/metadatos.json"))["total_registros"] == 4
 
 
 def test_each_csv_step_reads_what_the_step_before_wrote(spark, inbox, output, tmp_path, capsys):
@@ -106,6 +107,18 @@ def test_each_csv_step_reads_what_the_step_before_wrote(spark, inbox, output, tm
     ]
 
 
+def test_imported_folders_can_be_queried(spark, inbox, output, capsys):
+    cli.main(["import", inbox, output.root], spark)
+    queries = available_queries()
+    assert queries["top_parishes"](spark, output.root).first().etiqueta == "la pena (altamar)"
+    assert queries["duplicate_events"](spark, output.root).select("row_id").distinct().count() == 3
+    assert_rows(queries["province_domain_violations"](spark, output.root).select("provincia"), [("canada",)])
+    assert_rows(queries["count_province"](spark, output.root), [("altamar", 2), ("canada", 1)])
+    cli.main(["lookup", output.root, "--parroquia", "peña", "--fragments", "PEÑ"], spark)
+    printed = capsys.readouterr().out
+    assert "loose" in printed and "similar" in printed
+
+
 def test_yearly_outputs_keep_every_column_and_never_double(spark, tmp_path):
     root = write_files(
         tmp_path,

@@ -116,6 +116,14 @@ def test_local_times_ignore_daylight_saving(spark):
     assert spark.range(1).select(parts).first() == (2021, 9, 0, 6, "2021-09", 7200, -7200)
 
 
+def test_dates_in_a_declared_layout_survive_cleaning(spark):
+    def parse(value):
+        return dates.parse_incident_date(dates.parse_date_as(value, ["d.M.yy H:mm", "yyyyMMdd"]))
+
+    expected = {"5.9.21 0:30": datetime(2021, 9, 5, 0, 30), "19690701": datetime(1969, 7, 1), "soon": None}
+    assert evaluate(spark, parse, expected) == expected
+
+
 def test_a_label_needs_both_of_its_parts(spark):
     labels = evaluate(spark, lambda parish: text.place_label(parish, F.lit("altamar")), ["la pena", None])
     assert labels == {"la pena": "la pena (altamar)", None: None}

@@ -4,10 +4,10 @@ import re
 
 import pytest
 
+from sirena import storage
 from sirena.operators import aggregates
 from sirena.queries import available_queries, inputs
 from sirena.session import settings_applied
-from sirena.sources import storage
 from tests.support import data_folder, plan_of
 
 JIT_LIMIT_BYTES = 8000

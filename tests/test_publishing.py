@@ -32,7 +32,7 @@ def test_published_tables_read_back_whole_and_in_order(spark, awkward_dir, outpu
     for table in aggregates.COUNT_TABLES:
         assert published.read(table).collect() == table.in_order(table.count(incidents)).collect()
     assert_rows(published.read_metadata(), aggregates.dataset_metadata(incidents))
-    sizes = {path.name: path.stat().st_size for path in Path(output.path("datos_agregados")).glob("[!.]*")}
+    sizes = {path.name: path.stat().st_size for path in Path(output.path("published")).glob("[!.]*")}
     assert read_json(output.path("reports/published_bytes.json")) == {**sizes, "total": sum(sizes.values())}
 
 
