@@ -117,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     command("finalize", _finalize, "all_years_csv", "output_dir")
     command("aggregate", _aggregate, "final_csv", "output_dir")
     dashboard = command("dashboard", _dashboard, "output_dir")
-    dashboard.add_argument("--parishes", type=int, default=DEFAULT_PARISHES, help="length of the parish ranking, 10 to 30")
+    dashboard.add_argument("--parishes", type=int, default=DEFAULT_PARISHES, help="length of the ranking, 10 to 30")
     dashboard.add_argument("--provinces", nargs="+", help="provinces to follow instead of the five largest")
     command("map", _map, "boundaries_geojson", "output_dir")
     lookup = command("lookup", _lookup, "data_dir")

@@ -13,9 +13,14 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(column: str) -> str:
+    """A column name in the form that Spark takes literally, even if it holds dots or backticks."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def named(column: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + column.replace("`", "``") + "`")
+    """The column of exactly this name."""
+    return F.col(quoted(column))
 
 
 def built_once(function: Callable[..., Column]) -> Callable[..., Column]:

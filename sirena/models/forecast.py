@@ -58,7 +58,8 @@ class NationalPattern:
     @classmethod
     def fit(cls, table: DataFrame) -> "NationalPattern":
         """Fit to the two training years of a ``seasonal_table``."""
-        months = sorted(table.groupBy("step").agg(total("last").alias("last"), total("earlier").alias("earlier")).collect())
+        totals = [total(year).alias(year) for year in ("last", "earlier")]
+        months = sorted(table.groupBy("step").agg(*totals).collect())
         both = [month for month in months if month.last and month.earlier]
         growth = sum(month.last for month in both) / sum(month.earlier for month in both) if both else 1.0
         counts = [month.last + (month.earlier if month in both else month.last / growth) for month in months]
@@ -69,11 +70,13 @@ class NationalPattern:
         province = Window.partitionBy("provincia")
         in_order = province.orderBy("step")
         last, earlier = F.col("last"), F.col("earlier")
-        filled = table.withColumn("earlier", F.when(F.col("step").isin(self.comparable_steps), earlier).otherwise(last / self.growth))
+        comparable = F.col("step").isin(self.comparable_steps)
+        filled = table.withColumn("earlier", F.when(comparable, earlier).otherwise(last / self.growth))
         last_year, incidents = F.sum(last).over(province), F.sum(last + earlier).over(province)
         season = F.get(F.lit(self.seasons).cast("array<double>"), "step")
         growth = _ratio(last_year, (incidents - last_year) * self.growth)
         share = _ratio(last_year, incidents)
+        expected = (last + earlier) * share
         compared = filled.withColumns(
             {
                 "incidents": incidents,
@@ -81,7 +84,7 @@ class NationalPattern:
                 "own_growth": F.log(F.least(F.greatest(growth, F.lit(1 / _MAX_OWN_GROWTH)), F.lit(_MAX_OWN_GROWTH))),
                 "departure": _ratio(last + earlier, incidents * season) - 1,
                 # How unevenly a month splits between the two years; 1 on average under pure chance.
-                "noise": F.try_divide(F.pow(last - (last + earlier) * share, 2), (last + earlier) * share * (1 - share)),
+                "noise": F.try_divide(F.pow(last - expected, 2), expected * (1 - share)),
             }
         )
         before, after = (F.coalesce(F.lag("departure", step).over(in_order), "departure") for step in (1, -1))

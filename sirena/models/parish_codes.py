@@ -16,7 +16,8 @@ _LOOKUPS = (PLACE, ("provincia", "parroquia"), ("canton", "parroquia"))
 
 def _with_lookups(places: DataFrame) -> DataFrame:
     """One row per lookup, with its ``level`` and ``names``. Only the first may have missing names."""
-    lookups = places.select("*", F.posexplode(F.array(*(F.array(*names) for names in _LOOKUPS))).alias("level", "names"))
+    each_lookup = F.posexplode(F.array(*(F.array(*names) for names in _LOOKUPS))).alias("level", "names")
+    lookups = places.select("*", each_lookup)
     return lookups.where((F.col("level") == 0) | ~F.array_contains("names", ""))
 
 

@@ -51,7 +51,8 @@ def cluster_profiles(profiles: DataFrame, groups: int = DEFAULT_GROUPS, seed: in
     # The starting centres are drawn by position, so the layout must follow from the data alone.
     tasks = math.ceil(max(row["count"] for row in usage) / _PROFILES_PER_TASK)
     laid_out = profiles.repartition(tasks, "parish_code").sortWithinPartitions("parish_code")
-    points = checkpoint(laid_out.withColumn("profile", F.array(*shares))).withColumn("point", array_to_vector(F.col("profile")))
+    points = checkpoint(laid_out.withColumn("profile", F.array(*shares)))
+    points = points.withColumn("point", array_to_vector(F.col("profile")))
     model = KMeans(k=groups, seed=seed, featuresCol="point", predictionCol="cluster_id").fit(points)
     return _fill_empty_groups(model.transform(points), groups).drop("profile", "point")
 

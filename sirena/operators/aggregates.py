@@ -43,7 +43,8 @@ class CountTable:
 
     def select_from(self, stacked: DataFrame) -> DataFrame:
         """Take this table out of ``stacked_counts``."""
-        keys = [F.col(f"clave_{i}").try_cast(kind).alias(key) for i, (key, kind) in enumerate(self.key_types.items(), 1)]
+        numbered_keys = enumerate(self.key_types.items(), 1)
+        keys = [F.col(f"clave_{number}").try_cast(kind).alias(key) for number, (key, kind) in numbered_keys]
         return stacked.where(F.col("tabla") == self.name).dropna().select(*keys, "cantidad")
 
     def in_order(self, counts: DataFrame) -> DataFrame:

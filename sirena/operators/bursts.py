@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sirena.functions.dates import epoch, has_time_of_day, seconds_between
+from sirena.functions.dates import day_of, epoch, has_time_of_day, seconds_between
 from sirena.operators.matching import is_matched
 
 MAX_GAP_MINUTES = 30
 MIN_BURST_CALLS = 5
 
 RUN_GROUP = ("dpa_parroq", "servicio")
+RUN_KEY = (*RUN_GROUP, "started_at")
 RUN_SCHEMA = "dpa_parroq string, servicio string, started_at timestamp_ntz, ended_at timestamp_ntz, cantidad bigint"
 
 
@@ -43,6 +44,29 @@ def with_runs(spans: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataF
     return numbered.withColumn("run", run).drop("_gap", "_run")
 
 
+def _with_each_day(spans: DataFrame, margin_minutes: int) -> DataFrame:
+    margin = F.make_dt_interval(mins=F.lit(margin_minutes))
+    days = F.sequence(day_of(F.col("started_at") - margin), day_of(F.col("ended_at") + margin))
+    return spans.withColumn("day", F.explode(days))
+
+
+def runs_near(runs: DataFrame, spans: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
+    """The runs on a day that one of the spans can reach. A run appears once for each such day."""
+    reached = _with_each_day(spans, max_gap_minutes)
+    return _with_each_day(runs, 0).join(reached, [*RUN_GROUP, "day"], "left_semi").drop("day")
+
+
+def extend_runs(runs: DataFrame, spans: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
+    """Merge new spans into known runs. A known run that now has an earlier start is marked ``absorbed``."""
+    both = runs.withColumn("known", F.lit(True)).unionByName(spans.withColumn("known", F.lit(False)))
+    by_start = both.repartition(*RUN_GROUP).groupBy(*RUN_KEY).agg(
+        F.max("ended_at").alias("ended_at"), F.sum("cantidad").alias("cantidad"), F.bool_or("known").alias("known")
+    )
+    absorbed = F.col("started_at") > F.col("run.started_at")
+    changed = with_runs(by_start, max_gap_minutes).where(~absorbed | F.col("known"))
+    return changed.select(*RUN_KEY, "run.ended_at", "run.cantidad", absorbed.alias("absorbed"))
+
+
 def parish_bursts(
     georeferenced: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES, min_calls: int = MIN_BURST_CALLS
 ) -> DataFrame:

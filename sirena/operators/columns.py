@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirena.functions.expressions import named
+from sirena.functions.expressions import named, quoted
 
 # What readers call a column whose header is blank.
 _STRAY_NAME = re.compile(r"(?i)(unnamed(: |_)|_c)\d+")
@@ -43,9 +43,9 @@ def computed_once(df: DataFrame, columns: Collection[str]) -> DataFrame:
     Spark pushes a filter below the projections that it depends on, pasting in their expressions wherever
     a column is named. For costly columns that multiplies the work. Nothing is pushed below a generator.
     """
-    others = [named(column) for column in df.columns if column not in columns]
-    generated = df.select(*others, F.inline(F.array(F.struct(*map(named, columns)))))
-    return generated.select(*map(named, df.columns))
+    others = [quoted(column) for column in df.columns if column not in columns]
+    generated = df.selectExpr(*others, f"inline(array(struct({', '.join(map(quoted, columns))})))")
+    return generated.selectExpr(*map(quoted, df.columns))
 
 
 def drop_stray_columns(df: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ def as_deliveries(raw: DataFrame, resent: bool) -> DataFrame:
 def newest_deliveries(df: DataFrame) -> DataFrame:
     """For each file, the newest delivery that occurs in the table."""
     deliveries = df.select(*DELIVERY).distinct()
-    return deliveries.groupBy(*FILE).agg(F.max(F.struct("received_at", "resent")).alias("newest")).select(*FILE, "newest.*")
+    newest = F.max(F.struct("received_at", "resent")).alias("newest")
+    return deliveries.groupBy(*FILE).agg(newest).select(*FILE, "newest.*")
 
 
 def superseding_deliveries(offered: DataFrame, applied: DataFrame) -> DataFrame:
@@ -63,5 +64,10 @@ def resend_differences(raw: DataFrame, resends: DataFrame) -> DataFrame:
     added, removed = F.col("sent") - F.col("kept_rows"), F.col("original") - F.col("kept_rows")
     verdict = F.when(F.col("original") == 0, "new_file").when(added + removed == 0, "identical").otherwise("changed")
     return compared.select(
-        *FILE, "received_at", "kept_rows", added.alias("added_rows"), removed.alias("removed_rows"), verdict.alias("verdict")
+        *FILE,
+        "received_at",
+        "kept_rows",
+        added.alias("added_rows"),
+        removed.alias("removed_rows"),
+        verdict.alias("verdict"),
     )

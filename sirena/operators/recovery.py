@@ -84,3 +84,26 @@ def name_code_conflicts(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     level = F.coalesce(*map(if_conflicting, PLACE, NORM_PLACE))
     conflicts = places.join(official, keys).select(*keys, *PLACE, level.alias("conflict_level"), "cantidad")
     return conflicts.where(F.col("conflict_level").isNotNull())
+
+
+def resolve_codes(georeferenced: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The best official code for each unmatched row, as ``resolved_code``, and the ``method`` that gave it.
+
+    ``by_name``: the three place names identify one parish of the row's own edition. Failing that,
+    ``other_edition``: another edition lists the reported code under the row's province and parish name.
+    A code that merely exists somewhere is not trusted, since a typing error often yields one.
+    """
+    same_parish = (
+        (F.col("cod_parroquia") == F.col("parish_code"))
+        & (F.col("provincia") == F.col("prov_norm"))
+        & (F.col("parroquia") == F.col("parr_norm"))
+    )
+    ever_listed = parish_entries(catalog).select("parish_code", "prov_norm", "parr_norm").distinct()
+    method = (
+        F.when(F.col("recovered_code").isNotNull(), "by_name")
+        .when(F.col("parish_code").isNotNull(), "other_edition")
+        .otherwise("unresolved")
+    )
+    resolved = F.coalesce("recovered_code", "parish_code").alias("resolved_code")
+    candidates = recover_codes_by_name(georeferenced, catalog).join(ever_listed, same_parish, "left")
+    return candidates.select(*georeferenced.columns, resolved, method.alias("method"))

@@ -6,30 +6,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ANCHOR_LENGTH = 3
+_DIGEST_LENGTH = 64
 
 
 def _each(start: Column | int, stop: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(start), F.lit(stop)))
 
 
+def _short_key(text: Column) -> Column:
+    """The text itself or, if long, its digest; else a long name would be shuffled once per character."""
+    return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+
+
 def one_edit_links(names: DataFrame, block: Sequence[str], name: str) -> DataFrame:
     """Edges (``a``, ``b``) that connect all names of a block that are one edit apart.
 
     Two names are that close exactly if both fit a pattern ``prefix + at most one character + suffix``.
-    Each name has about twice as many patterns as characters, and is tied to the smallest name of each.
+    Each name has about twice as many patterns as characters, and is tied to one fixed name of each.
     That connects the same names as listing all pairs would, with a linear number of edges.
     """
     text = F.col(name)
-    cuts = names.select(*block, name, _each(0, F.length(text) * 2).alias("cut"))
+    keyed = names.select(*block, name, _short_key(text).alias("key"))
+    cuts = keyed.select("*", _each(0, F.length(text) * 2).alias("cut"))
     prefix_length = F.shiftright("cut", 1)
     suffix = F.substr(text, F.col("cut") - prefix_length + 1)
-    patterns = cuts.select(
-        *block, name, prefix_length.alias("gap"), F.concat(F.left(text, prefix_length), suffix).alias("rest")
-    )
-    # A pattern holds at most one name per character of the alphabet, which bounds the lists.
-    fitting = patterns.groupBy(*block, "gap", "rest").agg(F.collect_list(name).alias("names"))
-    shared = fitting.where(F.size("names") > 1).withColumn("b", F.array_min("names"))
-    return shared.select(*block, F.explode("names").alias("a"), "b")
+    pattern = F.concat_ws(" ", prefix_length, F.concat(F.left(text, prefix_length), suffix))
+    # At most one name per character of the alphabet fits a pattern, which bounds the lists.
+    fitting = cuts.groupBy(*block, _short_key(pattern)).agg(F.collect_list("key").alias("keys"))
+    shared = fitting.where(F.size("keys") > 1).withColumn("b", F.array_min("keys"))
+    links = shared.select(*block, F.explode("keys").alias("a"), "b")
+    for end in ("a", "b"):
+        links = links.join(keyed.withColumnRenamed("key", end), [*block, end]).drop(end).withColumnRenamed(name, end)
+    return links
 
 
 def _segment(text: Column, segments: int, shift: Column | int = 0) -> Column:

@@ -1,21 +1,26 @@
 """Incidents over time. Windows run over counts, whose number the calendar bounds, never over incidents."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirena.functions.codes import join_key
 from sirena.functions.dates import day_of, has_time_of_day, month_key, month_start
+from sirena.functions.measures import percentage, total
 from sirena.operators.summaries import add_up, value_counts
 from sirena.storage import checkpoint
 
 HOURS_PER_WEEK = 7 * 24
 MOVING_MEAN_MONTHS = 12
 SPIKE_LOOKBACK_DAYS = 28
+COMPLETENESS_WAIT_DAYS = (15, 45, 90)
 
 
 def service_year_over_year(incidents: DataFrame) -> DataFrame:
     """Each service's incidents per year against the calendar year before, with its observed months."""
-    months = value_counts(incidents.dropna(subset=["fecha", "servicio"]), "servicio", month_start("fecha").alias("month"))
+    dated = incidents.dropna(subset=["fecha", "servicio"])
+    months = value_counts(dated, "servicio", month_start("fecha").alias("month"))
     years = months.groupBy(F.year("month").alias("anio"), "servicio").agg(
         F.sum("cantidad").alias("cantidad"), F.count("*").cast("int").alias("meses_observados")
     )
@@ -70,6 +75,18 @@ def province_monthly_trend(incidents: DataFrame) -> DataFrame:
     )
 
 
+def month_completeness(cleaned: DataFrame, waits: Sequence[int] = COMPLETENESS_WAIT_DAYS) -> DataFrame:
+    """Per incident month, the percentage of its rows that had arrived some days after the month's end."""
+    arrivals = value_counts(cleaned, month_start("fecha").alias("month"), day_of("received_at").alias("arrival"))
+    wait = F.datediff("arrival", F.last_day("month"))
+    months = arrivals.groupBy(month_key("month").alias("anio_mes")).agg(
+        total().alias("cantidad"),
+        *(percentage(total(where=wait <= days), total()).alias(f"pct_after_{days}_days") for days in waits),
+        F.max(wait).alias("days_to_complete"),
+    )
+    return months.where(F.col("days_to_complete").isNotNull())
+
+
 def parish_daily_spikes(incidents: DataFrame, min_incidents: int = 5, factor: int = 3) -> DataFrame:
     """The days on which a parish had at least ``factor`` times its daily mean of the four weeks before."""
     as_stored = value_counts(incidents.dropna(subset="fecha"), "dpa_parroq", day_of("fecha").alias("dia"))

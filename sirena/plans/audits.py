@@ -31,7 +31,8 @@ def diagnose_raw_incidents(raw: DataFrame, output: OutputFolder) -> DataFrame:
 
 def report_duplicate_events(cleaned: DataFrame, output: OutputFolder) -> DataFrame:
     """Write and return the ``duplicate_events``, and report their number."""
-    rows = output.write_table("duplicate_events", duplicates.duplicate_events(cleaned.select("row_id", *INCIDENT_FIELDS)))
+    repeated = duplicates.duplicate_events(cleaned.select("row_id", *INCIDENT_FIELDS))
+    rows = output.write_table("duplicate_events", repeated)
     output.report("duplicate_events", {"duplicate_rows": rows.count()})
     return rows
 

@@ -69,7 +69,9 @@ class MonthlyCounts:
 
     def __init__(self, output: OutputFolder, catalog: DataFrame):
         keys = BY_MONTH_PROVINCE.keys
-        self._counts = VersionedTable(output.subfolder("monthly_counts"), StructType.fromDDL(BY_MONTH_PROVINCE.schema), keys)
+        self._counts = VersionedTable(
+            output.subfolder("monthly_counts"), StructType.fromDDL(BY_MONTH_PROVINCE.schema), keys
+        )
         self._contributions = VersionedTable(
             output.subfolder("monthly_contributions"),
             StructType.fromDDL(f"{_DELIVERY_SCHEMA}, {BY_MONTH_PROVINCE.schema}"),
@@ -133,6 +135,7 @@ def update_parish_versions(catalog: DataFrame, output: OutputFolder) -> DataFram
     merged_up_to = table.read().agg(F.max("valid_to")).first()[0]
     for year in years:
         if merged_up_to is None or year > merged_up_to:
-            table.replace(catalog_history.merge_edition(table.read(), catalog, year, merged_up_to), table.next_version())
+            merged = catalog_history.merge_edition(table.read(), catalog, year, merged_up_to)
+            table.replace(merged, table.next_version())
             merged_up_to = year
     return table.read()

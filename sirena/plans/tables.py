@@ -48,5 +48,6 @@ def import_folders(spark: SparkSession, input_dir: str, data_dir: str) -> DataFr
     raw = tables.write_table("incidents_raw.parquet", numbered)
 
     history = with_place_copies(georeference(raw, catalog)).select(*FILE, *OUTPUT_FIELDS)
-    tables.write_table("incident_history.parquet", history.withColumn("cod_parroquia", code_as_integer("cod_parroquia")))
+    numeric_code = code_as_integer("cod_parroquia")
+    tables.write_table("incident_history.parquet", history.withColumn("cod_parroquia", numeric_code))
     return leftovers.write_table("file_status", status_report(raw_files))

@@ -17,7 +17,8 @@ def validate_catalog_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_catalog_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the usable yearly workbooks into one catalog table with normalized names."""
-    catalog, _ = ingest.load_catalog(read_table(spark, data_dir, "catalog_workbooks"), OutputFolder.at(spark, output_dir))
+    stored = read_table(spark, data_dir, "catalog_workbooks")
+    catalog, _ = ingest.load_catalog(stored, OutputFolder.at(spark, output_dir))
     return catalog.drop("parish_code")
 
 

@@ -45,7 +45,8 @@ def year_month_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 YEAR_MONTH_HEATMAP_SQL = f"""
-SELECT * FROM (SELECT CAST(year(fecha) AS INTEGER) AS anio, month(fecha) AS mes FROM {sql.FINAL} WHERE fecha IS NOT NULL)
+SELECT *
+FROM (SELECT CAST(year(fecha) AS INTEGER) AS anio, month(fecha) AS mes FROM {sql.FINAL} WHERE fecha IS NOT NULL)
 PIVOT (count(*) FOR mes IN (1 AS ene, 2 AS feb, 3 AS mar, 4 AS abr, 5 AS may, 6 AS jun,
                             7 AS jul, 8 AS ago, 9 AS sep, 10 AS oct, 11 AS nov, 12 AS dic))
 """

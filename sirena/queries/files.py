@@ -22,12 +22,14 @@ def ingest_status(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find every line whose field count doesn't fit its header, and keep it with its position for repair."""
-    malformed = layouts.malformed_lines(inputs.source_files(spark, data_dir), read_table(spark, data_dir, "source_lines"))
+    lines = read_table(spark, data_dir, "source_lines")
+    malformed = layouts.malformed_lines(inputs.source_files(spark, data_dir), lines)
     return write_quarantine(malformed, OutputFolder.at(spark, output_dir))
 
 
 QUARANTINE_MALFORMED_LINES_SQL = f"""
-SELECT file_path, line_no, CASE WHEN len(fields) > len(header) THEN 'too_many_fields' ELSE 'too_few_fields' END AS problem,
+SELECT file_path, line_no,
+       CASE WHEN len(fields) > len(header) THEN 'too_many_fields' ELSE 'too_few_fields' END AS problem,
        CAST(len(header) AS INTEGER) AS header_fields, CAST(len(fields) AS INTEGER) AS line_fields, line_text
 FROM {sql.LINES} WHERE len(fields) <> len(header)
 """
@@ -41,7 +43,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 SCHEMA_DRIFT_REPORT_SQL = f"""
 WITH files AS (
     SELECT file_id, kind, count(*) OVER (PARTITION BY kind) AS files_of_kind,
-           list_transform(header, lambda name, i: CASE WHEN trim(name, ' ') = '' THEN 'Unnamed: ' || (i - 1) ELSE name END) AS names
+           list_transform(header, lambda name, i: if(trim(name, ' ') = '', 'Unnamed: ' || (i - 1), name)) AS names
     FROM {sql.FILES} WHERE kind <> 'ignored' AND header_line IS NOT NULL),
 placed AS (
     SELECT file_id, kind, files_of_kind, column_name, list_position(names, column_name) AS place

@@ -32,7 +32,8 @@ def top_subtypes_per_canton(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_SUBTYPES_PER_CANTON_SQL = f"""
 SELECT provincia, canton,
        CAST(row_number() OVER (PARTITION BY provincia, canton ORDER BY count(*) DESC, subtipo) AS INTEGER) AS posicion,
-       subtipo, count(*) AS cantidad, CAST(sum(count(*)) OVER (PARTITION BY provincia, canton) AS BIGINT) AS canton_total
+       subtipo, count(*) AS cantidad,
+       CAST(sum(count(*)) OVER (PARTITION BY provincia, canton) AS BIGINT) AS canton_total
 FROM {sql.FINAL} WHERE provincia IS NOT NULL AND canton IS NOT NULL AND subtipo IS NOT NULL
 GROUP BY provincia, canton, subtipo QUALIFY posicion <= 3
 """
@@ -70,7 +71,8 @@ reach AS (
     UNION
     SELECT parish_code, CASE WHEN a = related THEN b ELSE a END FROM reach JOIN links ON related IN (a, b))
 SELECT parish_code, min(related) AS lineage_code, count(*) AS lineage_size,
-       coalesce(max(n) FILTER (related = parish_code), 0) AS cantidad, CAST(coalesce(sum(n), 0) AS BIGINT) AS lineage_rows
+       coalesce(max(n) FILTER (related = parish_code), 0) AS cantidad,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS lineage_rows
 FROM reach LEFT JOIN (SELECT parish_code AS related, count(*) AS n FROM {sql.FINAL} GROUP BY ALL) USING (related)
 GROUP BY parish_code
 """

@@ -82,7 +82,7 @@ def search_catalog_names(spark: SparkSession, data_dir: str) -> DataFrame:
 SEARCH_CATALOG_NAMES_SQL = f"""
 WITH searches AS (
     SELECT search_id, {sql.normalized("parroquia")} AS name,
-           list_string_agg(list_transform(fragments, lambda f: regexp_escape({sql.normalized("f")}))) IS NOT NULL AS loose,
+           list_count(fragments) > 0 AS loose,
            array_to_string(list_transform(fragments, lambda f: regexp_escape({sql.normalized("f")})), '.*') AS pattern
     FROM place_searches)
 SELECT DISTINCT search_id, catalog_year, parish_code, prov_norm, canton_norm, parr_norm,

@@ -89,7 +89,8 @@ GROUP BY r.source_year
 def unmatched_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned incident that got no official parish code, with the reason."""
     catalog = inputs.catalog(spark, data_dir)
-    return coverage.unmatched_incidents(georeference(inputs.raw(spark, data_dir), catalog).select(*MATCHED_COLUMNS), catalog)
+    georeferenced = georeference(inputs.raw(spark, data_dir), catalog)
+    return coverage.unmatched_incidents(georeferenced.select(*MATCHED_COLUMNS), catalog)
 
 
 UNMATCHED_INCIDENTS_SQL = f"""

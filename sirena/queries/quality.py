@@ -135,10 +135,12 @@ def misfiled_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 MISFILED_INCIDENTS_SQL = f"""
 WITH dated AS (SELECT *, date_trunc('month', fecha) AS own_month FROM {sql.CLEANED} WHERE fecha IS NOT NULL),
 file_months AS (
-    SELECT source_year, archivo_origen, own_month AS main_month FROM dated GROUP BY source_year, archivo_origen, own_month
+    SELECT source_year, archivo_origen, own_month AS main_month
+    FROM dated GROUP BY source_year, archivo_origen, own_month
     QUALIFY row_number() OVER (PARTITION BY source_year, archivo_origen ORDER BY count(*) DESC, own_month DESC) = 1)
 SELECT row_id, source_year, archivo_origen, fecha, strftime(main_month, '%Y-%m') AS file_month,
-       CAST(date_diff('month', own_month, main_month) AS INTEGER) AS months_late, year(fecha) <> source_year AS other_year
+       CAST(date_diff('month', own_month, main_month) AS INTEGER) AS months_late,
+       year(fecha) <> source_year AS other_year
 FROM dated JOIN file_months USING (source_year, archivo_origen) WHERE own_month <> main_month
 """
 
@@ -232,7 +234,8 @@ def undo_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNDO_DOUBLE_LOADS_SQL = """
 WITH tagged AS (SELECT *, ends_with(archivo_origen, '_completo_georreferenciado.csv') AS yearly FROM incident_history),
-records AS (SELECT source_year, fecha, provincia, canton, cod_parroquia, parroquia, servicio, subtipo, yearly FROM tagged)
+records AS (
+    SELECT source_year, fecha, provincia, canton, cod_parroquia, parroquia, servicio, subtipo, yearly FROM tagged)
 SELECT * EXCLUDE (yearly) FROM tagged
 WHERE NOT yearly OR source_year IN (
     SELECT source_year FROM (FROM records EXCEPT ALL SELECT * REPLACE (NOT yearly AS yearly) FROM records))

@@ -25,6 +25,23 @@ WHERE i.dpa_parroq IS NULL GROUP BY row_id, source_year, cod_parroquia
 """
 
 
+def resolve_parish_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each unmatched incident the code that its names or another edition vouch for, to win it back."""
+    catalog = inputs.catalog(spark, data_dir)
+    resolved = recovery.resolve_codes(georeference(inputs.raw(spark, data_dir), catalog), catalog)
+    return resolved.select("row_id", "source_year", "cod_parroquia", "resolved_code", "method")
+
+
+RESOLVE_PARISH_CODES_SQL = f"""
+SELECT row_id, i.source_year, i.cod_parroquia, coalesce(recovered_code, min(parish_code)) AS resolved_code,
+       CASE WHEN recovered_code IS NOT NULL THEN 'by_name' WHEN resolved_code IS NULL THEN 'unresolved'
+            ELSE 'other_edition' END AS method
+FROM ({RECOVER_CODES_BY_NAME_SQL}) JOIN {sql.GEOREFERENCED} i USING (row_id)
+LEFT JOIN {sql.PARISHES} ON parish_code = i.cod_parroquia AND prov_norm = provincia AND parr_norm = parroquia
+GROUP BY row_id, i.source_year, i.cod_parroquia, recovered_code
+"""
+
+
 def suggest_catalog_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the closest catalog parish for each unmatched, possibly misspelt parish name."""
     return recovery.suggest_catalog_matches(inputs.raw(spark, data_dir), inputs.catalog(spark, data_dir))
@@ -35,7 +52,8 @@ SELECT i.*, parish_code AS suggested_code, parr_norm AS suggested_name,
        CAST(levenshtein(parroquia, parr_norm) AS INTEGER) AS distance
 FROM (SELECT source_year, provincia, parroquia, count(*) AS cantidad
       FROM {sql.GEOREFERENCED} WHERE dpa_parroq IS NULL AND parroquia <> '' GROUP BY ALL) i
-LEFT JOIN {sql.PARISHES} ON catalog_year = source_year AND prov_norm = provincia AND levenshtein(parroquia, parr_norm) <= 3
+LEFT JOIN {sql.PARISHES}
+       ON catalog_year = source_year AND prov_norm = provincia AND levenshtein(parroquia, parr_norm) <= 3
 QUALIFY row_number() OVER (PARTITION BY source_year, provincia, parroquia ORDER BY distance, parish_code, parr_norm) = 1
 """
 

@@ -60,7 +60,8 @@ def percentage(part: str, whole: str) -> str:
 
 def fields(line: str, separator: str) -> str:
     """The unquoted fields of a delimited line."""
-    pieces = f"""regexp_extract_all({separator} || {line}, {separator} || '((?:"(?:[^"]|"")*"?)?[^' || {separator} || ']*)', 1)"""
+    field = f"""{separator} || '((?:"(?:[^"]|"")*"?)?[^' || {separator} || ']*)'"""
+    pieces = f"regexp_extract_all({separator} || {line}, {field}, 1)"
     quoted = """'^"((?:[^"]|"")*)"?(.*)'"""
     unquoted = f"""replace(regexp_extract(f, {quoted}, 1), '""', '"') || regexp_extract(f, {quoted}, 2)"""
     return f"""list_transform({pieces}, lambda f: CASE WHEN f LIKE '"%' THEN {unquoted} ELSE f END)"""
@@ -71,7 +72,8 @@ def cleaned(table: str) -> str:
     names = ", ".join(f"{normalized(c)} AS {c}" for c in ("provincia", "canton", "parroquia", "servicio", "subtipo"))
     return f"""(
         SELECT * FROM (
-            SELECT * REPLACE ({incident_date("fecha")} AS fecha, {padded_code("cod_parroquia")} AS cod_parroquia, {names})
+            SELECT * REPLACE (
+                {incident_date("fecha")} AS fecha, {padded_code("cod_parroquia")} AS cod_parroquia, {names})
             FROM {table})
         WHERE provincia NOT IN ('0', 'zona no delimitada'))"""
 

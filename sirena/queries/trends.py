@@ -1,4 +1,4 @@
-"""The final dataset over time."""
+"""Incidents over time."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,7 +45,8 @@ def province_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PROVINCE_MONTHLY_TREND_SQL = f"""
 WITH dated AS (
-    SELECT provincia, date_trunc('month', fecha) AS start FROM {sql.FINAL} WHERE fecha IS NOT NULL AND provincia IS NOT NULL),
+    SELECT provincia, date_trunc('month', fecha) AS start
+    FROM {sql.FINAL} WHERE fecha IS NOT NULL AND provincia IS NOT NULL),
 grid AS (
     SELECT provincia, unnest((SELECT generate_series(min(start), max(start), INTERVAL 1 MONTH) FROM dated)) AS start
     FROM (SELECT DISTINCT provincia FROM dated)),
@@ -73,6 +74,22 @@ WHERE d.cantidad >= 5 GROUP BY ALL HAVING 28 * d.cantidad >= 3 * previous_28_day
 """
 
 
+def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's count was in 15, 45 and 90 days after its end, to know when to publish it."""
+    return trends.month_completeness(inputs.cleaned(spark, data_dir))
+
+
+MONTH_COMPLETENESS_SQL = f"""
+SELECT strftime(fecha, '%Y-%m') AS anio_mes, count(*) AS cantidad,
+       {sql.percentage("count(*) FILTER (wait <= 15)", "cantidad")} AS pct_after_15_days,
+       {sql.percentage("count(*) FILTER (wait <= 45)", "cantidad")} AS pct_after_45_days,
+       {sql.percentage("count(*) FILTER (wait <= 90)", "cantidad")} AS pct_after_90_days,
+       CAST(max(wait) AS INTEGER) AS days_to_complete
+FROM (SELECT fecha, CAST(received_at AS DATE) - last_day(fecha) AS wait FROM {sql.CLEANED} WHERE fecha IS NOT NULL)
+GROUP BY anio_mes
+"""
+
+
 def parish_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of calls for one service in one parish, found in one batch over all raw incidents."""
     return bursts.parish_bursts(inputs.georeferenced(spark, data_dir))

@@ -26,4 +26,4 @@ def write_features(output: OutputFolder, name: str, layer: DataFrame, properties
         F.coalesce(F.translate("geometry", "\r\n", "  "), F.lit("null")),
         F.lit("}"),
     )
-    layer.select(feature).write.mode("overwrite").text(output.path(name))
+    output.writer(name, layer.select(feature)).save(format="text")

@@ -7,17 +7,21 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from sirena import storage
-from sirena.functions.expressions import named
+from sirena.functions.expressions import named, quoted
 from sirena.operators.columns import require_columns
 from sirena.schema import header
 
 log = logging.getLogger(__name__)
 
+# The hidden folder in which an output folder notes the names of its own datasets.
+_CLAIMS = "_sirena"
+
 # Inner quotes are doubled and values are never trimmed. Null is written as nothing, empty text as "".
 _CSV_DIALECT = {
     "encoding": "UTF-8",
@@ -47,7 +51,8 @@ def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = Fa
 
 def _as_text(df: DataFrame, headers: Mapping[str, str] | None) -> DataFrame:
     headers = headers or {}
-    return df.select([named(c).cast("string").alias(headers.get(c, header(c))) for c in df.columns])
+    text = df.selectExpr(*(f"string({quoted(column)})" for column in df.columns))
+    return text.toDF(*(headers.get(column, header(column)) for column in df.columns))
 
 
 @dataclass(frozen=True)
@@ -56,11 +61,12 @@ class OutputFolder:
 
     spark: SparkSession
     root: str
+    is_scratch: bool = False
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> "OutputFolder":
         """The given folder or, for None, a scratch folder that lasts as long as the application."""
-        return cls(spark, root.rstrip("/") if root else storage.scratch_folder(spark))
+        return cls(spark, root.rstrip("/")) if root else cls(spark, storage.scratch_folder(spark), is_scratch=True)
 
     def path(self, name: str) -> str:
         """Where the output of that name lies."""
@@ -68,12 +74,20 @@ class OutputFolder:
 
     def subfolder(self, name: str) -> "OutputFolder":
         """An output folder inside this one."""
-        return OutputFolder(self.spark, self.path(name))
+        return OutputFolder(self.spark, self.path(name), self.is_scratch)
+
+    def writer(self, name: str, df: DataFrame) -> DataFrameWriter:
+        """A writer that replaces the dataset ``name``. It refuses a path that holds anyone else's data."""
+        claim = self.path(f"{_CLAIMS}/{quote(name, safe='')}")
+        if not self.is_scratch and not storage.exists(self.spark, claim):
+            if storage.exists(self.spark, self.path(name)):
+                raise FileExistsError(f"{self.path(name)} is not an earlier output; choose another output folder")
+            storage.write_text(self.spark, claim, "")
+        return df.write.mode("overwrite").options(partitionOverwriteMode="static", path=self.path(name))
 
     def write_table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return the stored copy."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.path(name))
+        self.writer(name, df).partitionBy(*partition_by).save(format="parquet")
         return self.read_table(name, df.schema)
 
     def read_table(self, name: str, schema: StructType | str) -> DataFrame:
@@ -89,8 +103,8 @@ class OutputFolder:
         partition_by: Sequence[str] = (),
     ) -> None:
         """Write a folder of CSV parts, each with a header. Taken in name order they keep the rows' order."""
-        writer = _as_text(df, headers).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).options(**_CSV_DIALECT, header=True).csv(self.path(name))
+        writer = self.writer(name, _as_text(df, headers)).partitionBy(*partition_by)
+        writer.save(format="csv", header=True, **_CSV_DIALECT)
 
     def write_csv_file(self, name: str, df: DataFrame, headers: Mapping[str, str] | None = None) -> None:
         """Write a summary table as one plain CSV file, for readers that know nothing of part files."""

@@ -119,7 +119,8 @@ class VersionedTable:
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert or update one row per key. A true ``deleted`` column, if there is one, removes the key."""
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-        changes = changes.select(*self.schema.names, deleted.alias(DELETED), F.lit(version).cast("long").alias(_VERSION))
+        number = F.lit(version).cast("long")
+        changes = changes.select(*self.schema.names, deleted.alias(DELETED), number.alias(_VERSION))
         if version == 0:
             self.replace(changes.where(~F.col(DELETED)), version)
         elif version % self.full_copy_every == 0:

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,11 +31,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder on shared storage that lasts as long as the application."""
-    folder = f"{shared_folder(spark)}/sirena-{uuid.uuid4().hex}"
+    folder = qualified(spark, f"{shared_folder(spark)}/sirena-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return file_system.makeQualified(location).toString()
+    return folder
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -43,15 +44,30 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _written_to(folder: str, df: DataFrame) -> DataFrame:
+    df.write.parquet(f"{folder}/table")
+    return df.sparkSession.read.schema(df.schema).parquet(literal_path(f"{folder}/table"))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute once into a scratch Parquet table.
 
     Unlike a checkpoint, the table can be read by column and has a measured size. So Spark broadcasts
     it in a join if it is under ``spark.sql.autoBroadcastJoinThreshold``, and shuffles otherwise.
     """
-    path = f"{scratch_folder(df.sparkSession)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
+    return _written_to(scratch_folder(df.sparkSession), df)
+
+
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table lasts only for the block, so that streams don't pile them up."""
+    folder = scratch_folder(df.sparkSession)
+    try:
+        yield _written_to(folder, df)
+    finally:
+        file_system, location = _locate(df.sparkSession, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
 
 
 def literal_path(path: str) -> str:

@@ -3,13 +3,14 @@
 None uses a watermark: files arrive months late and out of order, and every row must count.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from sirena.functions.dates import day_of, month_key
+from sirena.functions.dates import month_key
 from sirena.operators import bursts
 from sirena.operators.cleaning import clean_incidents
 from sirena.operators.duplicates import repeated_events
@@ -18,7 +19,7 @@ from sirena.operators.summaries import count_by
 from sirena.schema import EVENT_KEY, FILE
 from sirena.sources.outputs import OutputFolder
 from sirena.sources.stores import DELETED, VersionedTable
-from sirena.storage import materialize
+from sirena.storage import materialized
 from sirena.streaming.job import StreamJob
 
 # Large tables store only each batch's changes, and fold them into a full copy this often.
@@ -31,11 +32,12 @@ _STATE_ON_DISK = {
 }
 
 
-def _upserted(
-    groups: DataFrame, keys: Sequence[str], output: OutputFolder, name: str, settings: Mapping[str, str] | None = None
-) -> StreamJob:
-    table = VersionedTable(output.subfolder(name), groups.schema, keys, _BATCHES_PER_FULL_COPY)
-    return StreamJob(groups.writeStream.outputMode("update").foreachBatch(table.upsert), output, table.read, settings or {})
+def _table(output: OutputFolder, name: str, schema: StructType, keys: Sequence[str]) -> VersionedTable:
+    return VersionedTable(output.subfolder(name), schema, keys, _BATCHES_PER_FULL_COPY)
+
+
+def _on_changes(groups: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    return groups.writeStream.outputMode("update").foreachBatch(apply)
 
 
 def matched_incidents(raw: DataFrame, catalog: DataFrame, output: OutputFolder) -> StreamJob:
@@ -49,7 +51,9 @@ def monthly_counts(raw: DataFrame, catalog: DataFrame, output: OutputFolder) ->
     """Count matched incidents by month, province and service. A late row updates its own month."""
     keys = ("anio_mes", "provincia", "servicio")
     matched = georeference(raw, catalog).where(is_matched()).withColumn("anio_mes", month_key("fecha"))
-    return _upserted(count_by(matched, *keys), keys, output, "monthly_counts")
+    counts = count_by(matched, *keys)
+    table = _table(output, "monthly_counts", counts.schema, keys)
+    return StreamJob(_on_changes(counts, table.upsert), output, table.read)
 
 
 def duplicate_events(raw: DataFrame, output: OutputFolder) -> StreamJob:
@@ -58,7 +62,8 @@ def duplicate_events(raw: DataFrame, output: OutputFolder) -> StreamJob:
     That takes one state entry per distinct event, so the state is kept on disk rather than on the heap.
     """
     events = repeated_events(clean_incidents(raw))
-    return _upserted(events, EVENT_KEY, output, "repeated_events", _STATE_ON_DISK)
+    table = _table(output, "repeated_events", events.schema, EVENT_KEY)
+    return StreamJob(_on_changes(events, table.upsert), output, table.read, _STATE_ON_DISK)
 
 
 def _code_register(sightings: DataFrame) -> DataFrame:
@@ -82,26 +87,16 @@ def unmatched_codes(raw: DataFrame, catalog: DataFrame, output: OutputFolder) ->
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
     )
-    sightings = VersionedTable(
-        output.subfolder("code_sightings"), per_file.schema, ("cod_parroquia", *FILE), _BATCHES_PER_FULL_COPY
-    )
-    register = VersionedTable(
-        output.subfolder("unmatched_codes"), _code_register(per_file).schema, ("cod_parroquia",), _BATCHES_PER_FULL_COPY
-    )
+    sightings = _table(output, "code_sightings", per_file.schema, ("cod_parroquia", *FILE))
+    register = _table(output, "unmatched_codes", _code_register(per_file).schema, ("cod_parroquia",))
 
-    def update(changes: DataFrame, batch_id: int) -> None:
-        changes = materialize(changes)
-        sightings.upsert(changes, batch_id)
-        touched = sightings.read(batch_id + 1, lambda rows: rows.join(changes, "cod_parroquia", "left_semi"))
-        register.upsert(_code_register(touched), batch_id)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with materialized(batch) as changes:
+            sightings.upsert(changes, batch_id)
+            touched = sightings.read(batch_id + 1, lambda rows: rows.join(changes, "cod_parroquia", "left_semi"))
+            register.upsert(_code_register(touched), batch_id)
 
-    return StreamJob(per_file.writeStream.outputMode("update").foreachBatch(update), output, register.read)
-
-
-def _with_each_day(spans: DataFrame, margin_minutes: int) -> DataFrame:
-    margin = F.make_dt_interval(mins=F.lit(margin_minutes))
-    days = F.sequence(day_of(F.col("started_at") - margin), day_of(F.col("ended_at") + margin))
-    return spans.withColumn("day", F.explode(days))
+    return StreamJob(_on_changes(per_file, update), output, register.read)
 
 
 def parish_bursts(
@@ -116,24 +111,16 @@ def parish_bursts(
     Runs of every length are stored, since a late call can extend one or join two. A batch merges its
     calls with just the stored runs of the days that it touches, and writes only what changed.
     """
-    key = (*bursts.RUN_GROUP, "started_at")
-    runs = VersionedTable(output.subfolder("call_runs"), StructType.fromDDL(bursts.RUN_SCHEMA), key, _BATCHES_PER_FULL_COPY)
-
-    def update(calls: DataFrame, batch_id: int) -> None:
-        new = materialize(bursts.call_spans(calls, max_gap_minutes))
-        touched = _with_each_day(new, max_gap_minutes)
-        nearby = runs.read(batch_id, lambda rows: _with_each_day(rows, 0).join(touched, [*bursts.RUN_GROUP, "day"], "left_semi"))
-        spans = (
-            nearby.withColumn("stored", F.lit(True))
-            .union(new.withColumn("stored", F.lit(False)))
-            .repartition(*bursts.RUN_GROUP)
-            .groupBy(*key)
-            .agg(F.max("ended_at").alias("ended_at"), F.sum("cantidad").alias("cantidad"), F.max("stored").alias("stored"))
-        )
-        # A run lives on under the start of its first span; stored runs that it absorbs are deleted.
-        absorbed = F.col("started_at") > F.col("run.started_at")
-        changes = bursts.with_runs(spans, max_gap_minutes).where(~absorbed | F.col("stored"))
-        runs.upsert(changes.select(*key, "run.ended_at", "run.cantidad", absorbed.alias(DELETED)), batch_id)
+    runs = _table(output, "call_runs", StructType.fromDDL(bursts.RUN_SCHEMA), bursts.RUN_KEY)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with materialized(bursts.call_spans(batch, max_gap_minutes)) as spans:
+            nearby = runs.read(batch_id, lambda rows: bursts.runs_near(rows, spans, max_gap_minutes))
+            changes = bursts.extend_runs(nearby, spans, max_gap_minutes)
+            runs.upsert(changes.withColumnRenamed("absorbed", DELETED), batch_id)
+
+    def table() -> DataFrame:
+        return runs.read().where(F.col("cantidad") >= min_calls)
 
     calls = georeference(raw, catalog).select(*bursts.RUN_GROUP, "fecha")
-    return StreamJob(calls.writeStream.foreachBatch(update), output, lambda: runs.read().where(F.col("cantidad") >= min_calls))
+    return StreamJob(calls.writeStream.foreachBatch(update), output, table)

@@ -84,7 +84,7 @@ def incidents(spark: SparkSession, *changes: dict) -> DataFrame:
 def catalog(spark: SparkSession, *entries: tuple[int, str, str]) -> DataFrame:
     """A prepared catalog of (year, code, parish name); by default just the plain incident's parish."""
     rows = [
-        {"catalog_year": year, "dpa_despro": "ALTAMAR", "dpa_descan": "RÍO VERDE", "dpa_parroq": code, "dpa_despar": name}
+        {"catalog_year": year, **dict(zip(CATALOG_FIELDS, ["01", "ALTAMAR", "0101", "RÍO VERDE", code, name]))}
         for year, code, name in entries or [(2022, "010150", "LA PEÑA")]
     ]
     return prepare_catalog(table(spark, "parish_catalog", rows))
@@ -96,19 +96,24 @@ def workbook_of_xml(sheet_rows: str, shared_strings: str | None = None) -> bytes
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
     def links(*targets):
-        items = (f'<Relationship Id="r{n}" Type="{kinds}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        items = [
+            f'<Relationship Id="r{number}" Type="{kinds}/{kind}" Target="{target}"/>'
+            for number, (kind, target) in enumerate(targets)
+        ]
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
         "xl/_rels/workbook.xml.rels": links(
-            ("worksheet", "worksheets/sheet1.xml"), ("worksheet", "/xl/worksheets/sheet2.xml"), ("sharedStrings", "s.xml")
+            ("worksheet", "worksheets/sheet1.xml"),
+            ("worksheet", "/xl/worksheets/sheet2.xml"),
+            ("sharedStrings", "s.xml"),
         ),
         "xl/workbook.xml": (
             f'<workbook {main} xmlns:r="{kinds}"><sheets>'
             '<sheet name="list" r:id="r1"/><sheet name="notes" r:id="r0"/></sheets></workbook>'
         ),
-        "xl/worksheets/sheet1.xml": f'<worksheet {main}><sheetData><row r="2"><c><v>7</v></c></row></sheetData></worksheet>',
+        "xl/worksheets/sheet1.xml": f"<worksheet {main}><sheetData><row><c><v>7</v></c></row></sheetData></worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{sheet_rows}</sheetData></worksheet>",
     }
     if shared_strings:
@@ -127,14 +132,15 @@ def workbook(*codes: str, header: list[str] = CATALOG_HEADER) -> bytes:
     return workbook_of_xml("".join(f"<row>{row}</row>" for row in cells))
 
 
-_PROVINCES = ["ALTAMAR", " altamar\t", "CAÑADA", "Cañada", "CANYADA", "0", " 0 ", "00", "Zona  No Delimitada",
+_PROVINCES = ["ALTAMAR", " altamar\t", "CAÑADA", "Can\u0303ada", "CANYADA", "0", " 0 ", "00", "Zona  No Delimitada",
               "ZONA NO DELIMITADA", "", "\xa0", None]
 _CANTONS = ["RÍO VERDE", "rio\xa0verde", "EL ORO", "0", " ", None]
 _PARISHES = ["LA PEÑA", "la pena", "LA PENAS", "LA PINAS", "LAS PINAS", "GRAL. “Æ” (1º)", "O", "OX", "Straße", "", None]
 _CODES = ["010150", "10150", "10150.0", "10150.0 ", "10150.00", " 10151\xa0", "020250", "20251.0", "030350", "1234567",
           "ab1", "-5", "+10150", "10150.7", "9" * 20, "0", " ", None]
 _DATES = ["1/7/2021", "01-07-2021 0:00", "2021-07-01", "2021-07-01T00:00:00", " 5/9/2021 0:30 ", "31/12/2021 23:59:59",
-          "29/2/2024 9:05", "29/2/2023", "1/7-2021", "1/7/21", "2021-7-1", "1/1/1970", "3/3/2022 24:00", "never", "", None]
+          "29/2/2024 9:05", "29/2/2023", "1/7-2021", "1/7/21", "2021-7-1", "1/1/1970", "3/3/2022 24:00",
+          "never", "", None]
 _SERVICES = ["Atención Médica", "ATENCION  MEDICA", "Orden Público", " ", None]
 _SUBTYPES = ["Caída", 'Ruido; "alto", fuerte', "Riña", "", None]
 _FILES = [(2021, "a.csv"), (2021, "b +ñ%20=.csv"), (2022, "a.csv"), (2023, "c.csv"), (2025, "d.csv"), (2026, "")]
@@ -157,7 +163,7 @@ def _awkward_incidents(rng: random.Random, id_column: str, count: int, files: li
 
 
 def _awkward_history(rng: random.Random) -> list[dict]:
-    days = [datetime(2021, 9, 5), datetime(2021, 9, 6), datetime(2022, 9, 11), datetime(2024, 3, 31), datetime(2025, 3, 1)]
+    days = [datetime(*day) for day in ((2021, 9, 5), (2021, 9, 6), (2022, 9, 11), (2024, 3, 31), (2025, 3, 1))]
     names = ["altamar", "canada", 'a "b", c', " padded ", "line\nbreak", "NA", "", None]
     rows = [
         {
@@ -171,7 +177,8 @@ def _awkward_history(rng: random.Random) -> list[dict]:
         for _ in range(400)
     ]
     yearly = {"archivo_origen": "eventos_2021_completo_georreferenciado.csv"}
-    return rows + [row | yearly for row in rows if row["source_year"] == 2021] + [rows[0] | yearly | {"source_year": 2022}]
+    doubled_year = [row | yearly for row in rows if row["source_year"] == 2021]
+    return [*rows, *doubled_year, rows[0] | yearly | {"source_year": 2022}]
 
 
 def _awkward_catalog(rng: random.Random) -> list[dict]:
@@ -193,7 +200,7 @@ def _awkward_catalog(rng: random.Random) -> list[dict]:
 def _awkward_files(rng: random.Random) -> tuple[list[dict], list[dict]]:
     monthly = RAW_HEADER.replace(";", ",") + ",prov_norm,canton_norm,parr_norm,DPA_PARROQ"
     headers = {
-        "2021/emergencias_a +[1]%20.csv": "﻿" + RAW_HEADER,
+        "2021/emergencias_a +[1]%20.csv": "\ufeff" + RAW_HEADER,
         "2021/incidentes_b.csv": '"Parroquia";"Fecha";provincia;Cod_Parroquia;Canton;;Fecha',
         "2021/incidentes_c.csv": RAW_HEADER.upper(),
         "2022/incidentes_b.csv": RAW_HEADER + ";",
@@ -203,12 +210,13 @@ def _awkward_files(rng: random.Random) -> tuple[list[dict], list[dict]]:
         "2023/incidentes_b.csv": RAW_HEADER,
         "notes.txt": "Hello",
         "2021/incidentes_a_georreferenciado.csv": monthly,
-        "2021/incidentes_b_georreferenciado.csv": "DPA_PARROQ,FECHA,a.b,provincia,Canton,Cod_Canton,Parroquia,Unnamed: 7",
+        "2021/incidentes_b_georreferenciado.csv": "DPA_PARROQ,FECHA,a.b,provincia,Canton,Cod_Canton,Parroquia,",
         "2022/emergencias_a_georreferenciado.csv": "Fecha,Cod_Parroquia",
         "2021/eventos_2021_completo_georreferenciado.csv": monthly + ",archivo_origen",
         "2022/eventos_2022_completo_georreferenciado.csv": "Cod_Parroquia,Fecha,provincia,DPA_PARROQ,Cod_Canton",
     }
-    values = ["2021-09-05 00:30:00", "2021-02-30", "5/9/2021", "10150", "10150.0", "000nan", "NA", '"NA"', " NA", "", '""',
+    values = ["2021-09-05 00:30:00", "2021-02-30", "5/9/2021", "10150", "10150.0", "000nan",
+              "NA", '"NA"', " NA", "", '""',
               "ALTAMAR", "Peña ", '"a;b,c"', '"say ""hi"""', 'in"side', '"closed"tail']
     files, lines = [], []
     for file_id, (path, header) in enumerate(headers.items()):
@@ -218,7 +226,7 @@ def _awkward_files(rng: random.Random) -> tuple[list[dict], list[dict]]:
             separator = ";" if ";" in header else ","
             widths = [header.count(separator) + 1 + rng.choice([0, 0, 0, 0, -1, 1]) for _ in range(60)]
             texts = [separator.join(rng.choices(values, k=width)) for width in widths]
-            odd_ones = ["", "  ", header.lstrip("﻿"), texts[0], f'x{separator}"open{separator}quote']
+            odd_ones = ["", "  ", header.lstrip("\ufeff"), texts[0], f'x{separator}"open{separator}quote']
             lines += [{"file_id": file_id, "line_text": text} for text in texts + odd_ones]
     lines.append({"file_id": 99, "line_text": "of no listed file"})
     return files, [line | {"line_id": number} for line, number in zip(lines, rng.sample(range(-9, 10**6), len(lines)))]
@@ -228,7 +236,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """All input tables, small but dense with nulls, blanks, ties, repeats, one hot key and odd text."""
     rng = random.Random(seed)
     files, lines = _awkward_files(rng)
-    fragments = [["pe", "LA"], ["la", "PEÑA"], ["gral.", "(1"], [None, "x"], ["a", "a", "a"], [""], ["zzz"], [None], [], None]
+    fragments = [["pe", "LA"], ["la", "PEÑA"], ["gral.", "(1"], [None, "x"], ["a", "a", "a"], [""], ["zzz"]]
+    fragments += [[None], [], None]
     searches = [dict(zip(PLACE, (rng.choice(pool) for pool in (_PROVINCES, _CANTONS, _PARISHES)))) for _ in fragments]
     searches[0] = {"provincia": "altamar", "canton": "río verde", "parroquia": "La Peña"}
     return {
@@ -236,7 +245,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "incident_resends": _awkward_incidents(rng, "resend_row_id", 150, [*_FILES[:3], (2022, "new.csv")]),
         "incident_history": _awkward_history(rng),
         "parish_catalog": _awkward_catalog(rng),
-        "provinces": [{"province_code": "01", "province_name": "ALTAMAR"}, {"province_code": "02", "province_name": "CANADA"}],
+        "provinces": [dict(zip(SCHEMAS["provinces"], row)) for row in (("01", "ALTAMAR"), ("02", "CANADA"))],
         "place_searches": [{"search_id": n, **search, "fragments": fragments[n]} for n, search in enumerate(searches)],
         "source_files": files,
         "source_lines": lines,

@@ -37,7 +37,8 @@ def _comparable(value):
 def assert_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
     """Both hold the same rows equally often, in any order."""
     found, wanted = (
-        Counter(map(_comparable, rows.collect() if isinstance(rows, DataFrame) else rows)) for rows in (actual, expected)
+        Counter(map(_comparable, rows.collect() if isinstance(rows, DataFrame) else rows))
+        for rows in (actual, expected)
     )
     surplus, lacking = list((found - wanted).items()), list((wanted - found).items())
     if surplus or lacking:

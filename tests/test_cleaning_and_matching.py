@@ -39,7 +39,8 @@ def test_cleaning_reports_its_losses(spark, output):
 
 @pytest.mark.parametrize("broadcast_threshold", ["10MB", "-1"])
 def test_rows_match_their_folder_year_and_never_multiply(spark, broadcast_threshold):
-    catalog = made_up.catalog(spark, (2022, "10150", "A"), (2022, "010150", "B"), (2022, None, "C"), (2023, "20250", "D"))
+    repeated_and_null = [(2022, "10150", "A"), (2022, "010150", "B"), (2022, None, "C")]
+    catalog = made_up.catalog(spark, *repeated_and_null, (2023, "20250", "D"))
     raw = made_up.incidents(
         spark, {}, {"cod_parroquia": "10150.0 "}, {"cod_parroquia": None}, {"source_year": 2023}, {"source_year": 2030}
     )

@@ -37,8 +37,8 @@ def test_columns_bind_by_name_whatever_the_layout(spark, tmp_path, output, monke
     root = write_files(
         tmp_path / "in",
         {
-            "2021/incidentes_a.csv": f'﻿{RAW_HEADER};\r\nd;p;c;1; n ;NA;"x;""y""";stray\r\n\r\nd;p'.encode(),
-            "2022/incidentes_a.csv": ['"Parroquia";Cod_Parroquia;Canton;provincia;Fecha', 'n;1;c;p;"open;', "1;2;3;4;5;"],
+            "2021/incidentes_a.csv": f'\ufeff{RAW_HEADER};\r\nd;p;c;1; n ;NA;"x;""y""";stray\r\n\r\nd;p'.encode(),
+            "2022/incidentes_a.csv": b'"Parroquia";Cod_Parroquia;Canton;provincia;Fecha\nn;1;c;p;"open;\n1;2;3;4;5;\n',
             "2022/incidentes_commas.csv": [RAW_HEADER.replace(";", ","), "d,p,c,1,n,s,t"],
             "2022/incidentes_empty.csv": [],
             "2022/incidentes_utf16.csv": f"{RAW_HEADER}\nd;p;c;1;n;s;t\n".encode("utf-16"),
@@ -56,7 +56,10 @@ def test_columns_bind_by_name_whatever_the_layout(spark, tmp_path, output, monke
     assert [row.status for row in status.collect()] == ["ok", "ok", "missing_columns", "empty_file", "unreadable"]
     assert_rows(
         spark.read.parquet(output.path("quarantine")).select("file_path", "line_no", "problem", "line_text"),
-        [("2021/incidentes_a.csv", 4, "too_few_fields", "d;p"), ("2022/incidentes_a.csv", 3, "too_many_fields", "1;2;3;4;5;")],
+        [
+            ("2021/incidentes_a.csv", 4, "too_few_fields", "d;p"),
+            ("2022/incidentes_a.csv", 3, "too_many_fields", "1;2;3;4;5;"),
+        ],
     )
 
 
@@ -70,7 +73,7 @@ def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, tmp_pa
     }
     odd_lines = {0: "", 1: "too;many" + ";" * 6, 2: RAW_HEADER}
     lines = [odd_lines.get(n % 97, f"{n};p;c;1;n;s;t") for n in range(2, 1500)]
-    root = write_files(tmp_path, dict.fromkeys(["2021/incidentes_a.csv", "2021/incidentes_b.csv"], [RAW_HEADER, *lines]))
+    root = write_files(tmp_path, {f"2021/incidentes_{name}.csv": [RAW_HEADER, *lines] for name in "ab"})
     with settings_applied(spark, small_splits):
         files = DelimitedFiles.check(read_headers(list_files(spark, root), root))
         assert_rows(files.malformed_lines().select("line_no"), [(n,) for n in range(98, 1500, 97)] * 2)

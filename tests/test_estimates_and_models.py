@@ -62,13 +62,15 @@ def assert_hotspots(found, exact):
 
 
 def test_hotspots(spark, data_dir):
-    exact = fetch(f"SELECT parish_code, subtipo, count(*) FROM {sql.FINAL} WHERE subtipo IS NOT NULL GROUP BY ALL", data_dir)
+    counts = f"SELECT parish_code, subtipo, count(*) FROM {sql.FINAL} WHERE subtipo IS NOT NULL GROUP BY ALL"
+    exact = fetch(counts, data_dir)
     assert_hotspots(geography.approx_frequent_hotspots(spark, data_dir).collect(), {row[:2]: row[2] for row in exact})
 
 
 def test_hotspots_among_far_more_pairs_than_counters(spark):
     number = F.col("id")
-    kind = F.when(number % 500 == 0, "at the limit").when(number % 1001 == 1, "too rare").otherwise(number.cast("string"))
+    frequent = F.when(number % 500 == 0, "at the limit").when(number % 1001 == 1, "too rare")
+    kind = frequent.otherwise(number.cast("string"))
     incidents = spark.range(200_000).select(F.lit("010150").alias("dpa_parroq"), kind.alias("subtipo"))
     exact = incidents.groupBy("dpa_parroq", "subtipo").count().collect()
     assert_hotspots(frequent_hotspots(incidents).collect(), {row[:2]: row[2] for row in exact})
@@ -100,7 +102,8 @@ def test_the_sample_depends_on_the_seed_but_not_on_storage(spark):
 
 def test_imputed_services_are_no_worse_than_the_subtype_majority(spark, data_dir, output):
     rows = fetch(
-        f"""WITH rows AS MATERIALIZED (SELECT *, coalesce(source_year < 2025 AND servicio <> '', false) AS trains FROM {sql.CLEANED}),
+        f"""WITH rows AS MATERIALIZED (
+                SELECT *, coalesce(source_year < 2025 AND servicio <> '', false) AS trains FROM {sql.CLEANED}),
             votes AS (SELECT subtipo, servicio, count(*) AS n FROM rows WHERE trains GROUP BY ALL)
             SELECT row_id, CASE WHEN servicio <> '' THEN 'test' ELSE 'missing' END, servicio, coalesce(
                 (SELECT first(servicio ORDER BY n DESC, servicio) FROM votes WHERE votes.subtipo = rows.subtipo),
@@ -121,14 +124,16 @@ def test_a_new_subtype_is_judged_by_its_words(spark, output):
     fire = {"subtipo": "Incendio en casa", "servicio": "Fuego"}
     targets = [{"subtipo": subtype, "servicio": " "} for subtype in ("en el parque, gran incendio", "otro", None)]
     leak = {"source_year": 2025, "subtipo": "otro", "servicio": "Nuevo"}
-    found = jobs.impute_missing_service(made_up.incidents(spark, *targets, leak, fire, *[{"subtipo": "Caída en casa"}] * 3), output)
+    raw = made_up.incidents(spark, *targets, leak, fire, *[{"subtipo": "Caída en casa"}] * 3)
+    found = jobs.impute_missing_service(raw, output)
     assert [row.predicted_servicio for row in sorted(found.collect())] == ["fuego", *["atencion medica"] * 3]
 
 
 def test_predicted_codes_are_no_worse_than_the_name_majority(spark, data_dir, output):
     rows = fetch(
         f"""WITH rows AS MATERIALIZED (
-                SELECT *, [provincia, canton, parroquia] AS place, source_year < 2025 AND dpa_parroq IS NOT NULL AS trains
+                SELECT *, [provincia, canton, parroquia] AS place,
+                       source_year < 2025 AND dpa_parroq IS NOT NULL AS trains
                 FROM {sql.GEOREFERENCED}),
             votes AS (SELECT place, dpa_parroq, count(*) AS n FROM rows WHERE trains GROUP BY ALL)
             SELECT row_id, CASE WHEN dpa_parroq IS NULL THEN 'unmatched' ELSE 'test' END, dpa_parroq,
@@ -164,7 +169,8 @@ def test_forecasts_beat_last_year(spark, scale):
     found = learning.forecast_province_counts(spark, data_folder(scale)).collect()
     assert_rows([row[:4] for row in found], expected)
     assert all(0 <= row.forecast < math.inf for row in found)
-    assert sum(abs(row.forecast - row.cantidad) for row in found) < sum(abs(row.baseline - row.cantidad) for row in found)
+    baseline_error = sum(abs(row.baseline - row.cantidad) for row in found)
+    assert sum(abs(row.forecast - row.cantidad) for row in found) < baseline_error
 
 
 def test_forecasts_never_see_the_future(spark, data_dir, output):
@@ -183,7 +189,8 @@ def test_a_province_keeps_its_own_seasons_if_they_repeat(spark):
         for year in range(3)
         for month in range(1, 13)
     ]
-    table = seasonal_table(spark.createDataFrame(counts, "provincia string, month date, cantidad long"), date(2024, 1, 1))
+    history = spark.createDataFrame(counts, "provincia string, month date, cantidad long")
+    table = seasonal_table(history, date(2024, 1, 1))
     found = SeasonalModel.fit(table).predict(table, date(2024, 1, 1), 12).collect()
     assert [row.forecast for row in found] == pytest.approx([row.cantidad for row in found])
 
@@ -223,4 +230,5 @@ def test_few_distinct_profiles_give_as_many_groups(spark):
     calls = [(str(parish), "ab"[call < parish % 3]) for parish in range(9) for call in range(10)]
     profiles = parish_profiles.service_profiles(spark.createDataFrame(calls, "dpa_parroq string, servicio string"))
     found = parish_profiles.cluster_profiles(profiles).collect()
-    assert len({row.cluster_id for row in found}) == len({(int(row.parish_code) % 3, row.cluster_id) for row in found}) == 3
+    assert len({row.cluster_id for row in found}) == 3
+    assert len({(int(row.parish_code) % 3, row.cluster_id) for row in found}) == 3

@@ -57,7 +57,8 @@ def test_the_main_batch_writes_one_output_per_file_and_can_be_repeated(spark, in
 
     outputs = sorted(Path(output.root).glob("matched/*/*"))
     assert [spark.read.parquet(str(folder)).count() for folder in outputs] == [3, 0, 1]
-    assert_rows(written("coverage_by_year").select("periodo", "porcentaje_exito"), [("2021", 66.67), ("2022", 100), ("total", 75)])
+    rates = written("coverage_by_year").select("periodo", "porcentaje_exito")
+    assert_rows(rates, [("2021", 66.67), ("2022", 100), ("total", 75)])
     assert_rows(written("file_status").select("status"), [("ok",)] * 3 + [("missing_columns",), ("no_catalog",)])
     assert_rows(written("quarantine").select("line_no", "problem"), [(5, "too_many_fields")])
 
@@ -74,7 +75,8 @@ def test_the_chain_resumes_after_a_stop_and_notices_new_files(spark, inbox, outp
     assert chain.files_to_aggregates(spark, inbox, output.root).count() == 13
     assert file_versions(output.path("matched")) == matched
     assert published(output.root) == PUBLISHED
-    assert read_json(output.path("reports/final_dataset.json")) == {"rows_before": 4, "rows_after": 3, "rows_dropped": 1}
+    report = read_json(output.path("reports/final_dataset.json"))
+    assert report == {"rows_before": 4, "rows_after": 3, "rows_dropped": 1}
 
     write_files(Path(inbox), {"2023/CODIFICACIÓN_2023.xlsx": workbook("010150")})
     chain.files_to_aggregates(spark, inbox, output.root)
@@ -83,7 +85,7 @@ def test_the_chain_resumes_after_a_stop_and_notices_new_files(spark, inbox, outp
 
 def test_each_csv_step_reads_what_the_step_before_wrote(spark, inbox, output, tmp_path, capsys):
     square = {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]}
-    features = [{"type": "Feature", "properties": {"DPA_PARROQ": code}, "geometry": square} for code in (10150, "030350")]
+    features = [{"properties": {"DPA_PARROQ": code}, "geometry": square} for code in (10150, "030350")]
     (tmp_path / "shapes.json").write_text(json.dumps({"type": "FeatureCollection", "features": features}, indent=1))
     for command in (
         ["georeference", inbox, output.root, "--monthly-csv"],
@@ -97,8 +99,10 @@ def test_each_csv_step_reads_what_the_step_before_wrote(spark, inbox, output, tm
         cli.main(command, spark)
 
     # The monthly reader takes an empty field for null, so the blank parish name isn't ranked.
-    assert published(output.root) == PUBLISHED | {"ranking_parroquias.csv": "Parroquia,provincia,Cantidad\nla pena,altamar,2\n"}
-    call = ["2021-09-05 00:30:00", "altamar", "rio verde", "10150", "la pena", "atencion medica", 'caida; "grave", en casa']
+    ranking = {"ranking_parroquias.csv": "Parroquia,provincia,Cantidad\nla pena,altamar,2\n"}
+    assert published(output.root) == PUBLISHED | ranking
+    place = ["altamar", "rio verde", "10150", "la pena"]
+    call = ["2021-09-05 00:30:00", *place, "atencion medica", 'caida; "grave", en casa']
     assert csv_rows(output.path("datos_limpios.csv")).count([*call, "010150"]) == 2
     assert "la pena (altamar)" in capsys.readouterr().out
     layer = [json.loads(row.value) for row in spark.read.text(output.path("parish_layer.geojsonl")).collect()]

@@ -31,15 +31,15 @@ def evaluate(spark, function, values) -> dict:
 
 EXAMPLES = {
     text.normalize_name: {
-        "  CAÑAR ": "canar", "Los\t\xa0Ríos": "los rios", "ñ": "n", "GRAL. PEÑA": "gral. pena", "  \x1f": "",
+        "  CAÑAR ": "canar", "Los\t\xa0Ríos": "los rios", "n\u0303": "n", "GRAL. PEÑA": "gral. pena", " \u2003\x1f": "",
         "Straße ÆŒØ 1º 2ª “a” ‘b’": "strasse aeoeo 1o 2a \"a\" 'b'", "İǼ": "iae", "МИР 東": "мир 東", None: None,
     },
     text.usable_name: {"0": None, " Zona  No Delimitada": None, "00": "00", "": "", None: None},
     text.is_usable_name: {
-        "0": False, "\t0́ ": False, "ZÓNA\xa0Nº DELIMITADª": False, "zona": True, "00": True, "": True, None: False,
+        "0": False, "\t0\u0301 ": False, "ZÓNA\xa0Nº DELIMITADª": False, "zona": True, "00": True, "": True, None: False,
     },
     codes.clean_code: {"10150.0": "10150", "10150.00": "10150.00", "10150.0 ": "10150.0", "1.0\n": "1.0", None: None},
-    codes.repair_code: {"10150": "010150", "\xa010150.0": "010150", "ab1": "ab1", "1234567": "1234567", "٣": "٣", " ": ""},
+    codes.repair_code: {"10150": "010150", "\xa01.0": "000001", "ab1": "ab1", "1234567": "1234567", "٣": "٣", " ": ""},
     codes.join_key: {"10150.0": "010150", "ab1": "000ab1", "1234567": "1234567", "": "000000", None: None},
     codes.inherited_code: {"000nan": None, "nan": None, "10150.0": "010150"},
     codes.code_as_integer: {"010150": 10150, "-7": -7, "000nan": None, "10150.0": None, " 1": None, "9" * 19: None},
@@ -62,7 +62,7 @@ def test_edge_cases(spark, function, ansi):
 
 
 @few_large_examples
-@given(values=texts(st.sampled_from("aZ0.  \t\xa0 \x85́") | st.characters(min_codepoint=0xA0, max_codepoint=0x24F)))
+@given(values=texts(st.sampled_from("aZ0.  \t\xa0\u2028\x85\u0301") | st.characters(min_codepoint=0xA0, max_codepoint=0x24F)))
 def test_names_are_normalized_as_by_unicode_decomposition(spark, values):
     plain = str.maketrans({"ß": "ss", "æ": "ae", "œ": "oe", "ø": "o", "º": "o", "ª": "a"})
 
@@ -100,7 +100,7 @@ def test_very_long_values_are_processed_whole(spark):
 
 
 def test_blank_headers_are_named_by_position(spark):
-    [names] = evaluate(spark, lambda line: fields.header_names(line, F.lit(";")), ['﻿"A";;b ;']).values()
+    [names] = evaluate(spark, lambda line: fields.header_names(line, F.lit(";")), ['\ufeff"A";;b ;']).values()
     assert names == ["A", "Unnamed: 1", "b ", "Unnamed: 3"]
 
 
@@ -112,7 +112,8 @@ def test_percentages_send_halves_to_even(spark):
 
 def test_local_times_ignore_daylight_saving(spark):
     skipped, later = (F.lit(time).cast("timestamp_ntz") for time in ("2021-09-05 00:30:00", "2021-09-05 02:30:00.9"))
-    parts = [*dates.calendar_parts(skipped).values(), dates.seconds_between(skipped, later), dates.seconds_between(later, skipped)]
+    delays = [dates.seconds_between(skipped, later), dates.seconds_between(later, skipped)]
+    parts = [*dates.calendar_parts(skipped).values(), *delays]
     assert spark.range(1).select(parts).first() == (2021, 9, 0, 6, "2021-09", 7200, -7200)
 
 

@@ -68,7 +68,8 @@ def test_a_resumed_run_replaces_unfinished_outputs_only(spark, output, first_loa
     restarted = MatchedStore(output, made_up.catalog(spark))
     restarted.resume(first_load, run=2)
     assert_rows(restarted.incidents(), store.stored_form(first_load))
-    assert_rows(restarted.finished_files().drop("source_year"), [("kept", 1), ("shorter", 2), ("tied", 2), ("emptied", 2)])
+    runs = restarted.finished_files().drop("source_year")
+    assert_rows(runs, [("kept", 1), ("shorter", 2), ("tied", 2), ("emptied", 2)])
     assert finished.items() <= file_versions(output.root).items()
 
 

@@ -33,7 +33,7 @@ def test_all_count_tables_come_from_one_pruned_scan(spark):
     assert "subtipo" not in columns and "PushedFilters: [IsNotNull(dpa_parroq)]" in plan
 
 
-@pytest.mark.parametrize(("name", "scans"), [("coverage_rollup", 2), ("top_subtypes_per_canton", 1), ("top_parishes", 2)])
+@pytest.mark.parametrize("name, scans", [("coverage_rollup", 2), ("top_subtypes_per_canton", 1), ("top_parishes", 2)])
 def test_reports_scan_each_table_once(spark, name, scans):
     assert final_plan(available_queries()[name](spark, data_folder("sf0.001"))).count("FileScan") == scans
 

@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from sirena.operators import aggregates, dashboard
@@ -9,6 +10,7 @@ from sirena.queries.dashboard import top_province_series
 from sirena.schema import FINAL_SCHEMA
 from sirena.session import settings_applied
 from sirena.sources.outputs import read_csv
+from tests.made_up import write_files
 from tests.support import assert_rows, csv_rows, read_json
 
 
@@ -36,6 +38,14 @@ def test_published_tables_read_back_whole_and_in_order(spark, awkward_dir, outpu
     assert read_json(output.path("reports/published_bytes.json")) == {**sizes, "total": sum(sizes.values())}
 
 
+def test_only_earlier_outputs_are_replaced(spark, output):
+    write_files(Path(output.root), {"catalog/precious.txt": ["not written by this library"]})
+    with pytest.raises(FileExistsError):
+        output.write_table("catalog", spark.range(1))
+    assert Path(output.path("catalog/precious.txt")).exists()
+    assert [output.write_table("own", spark.range(rows)).count() for rows in (3, 2)] == [3, 2]
+
+
 def test_reconciling_notices_a_wrong_table(spark, awkward_dir, output):
     incidents, published = inputs.final(spark, awkward_dir), PublishedCounts(output)
     published.publish(incidents)
@@ -44,7 +54,8 @@ def test_reconciling_notices_a_wrong_table(spark, awkward_dir, output):
 
 
 def test_headline_ties_go_to_the_earliest_and_gaps_are_not_zeros(spark):
-    months = spark.createDataFrame([(2022, 1, 9), (2021, 12, 9), (2022, 7, 3), (2022, 5, 3)], aggregates.BY_YEAR_MONTH.schema)
+    counts = [(2022, 1, 9), (2021, 12, 9), (2022, 7, 3), (2022, 5, 3)]
+    months = spark.createDataFrame(counts, aggregates.BY_YEAR_MONTH.schema)
     weekdays = spark.createDataFrame([(6, 12), (2, 12)], aggregates.BY_WEEKDAY.schema)
     assert dashboard.headlines(months, weekdays).first() == ("Miércoles", 12, "Dic 2021", 9, "May 2022", 3, 6.0)
 

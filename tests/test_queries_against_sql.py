@@ -9,7 +9,9 @@ from sirena.queries import available_queries
 from tests.support import assert_matches_sql, data_folder
 
 QUERIES = available_queries()
-STATEMENTS = {name: getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
+STATEMENTS = {
+    name: getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None) for name, query in QUERIES.items()
+}
 WITHOUT_SQL = [name for name, statement in STATEMENTS.items() if statement is None]
 
 

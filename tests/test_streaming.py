@@ -102,4 +102,5 @@ def test_each_file_is_loaded_once_however_old_it_is(spark, tmp_path, output, mon
     job.catch_up()
     assert job.table().count() == 2
     assert_rows(job.table(), ingest_folders(spark, str(inbox), None))
-    assert_rows(spark.read.parquet(output.path("batches/*/file_status")).select("status"), [("ok",), ("ok",), ("missing_columns",)])
+    status = spark.read.parquet(output.path("batches/*/file_status"))
+    assert_rows(status.select("status"), [("ok",), ("ok",), ("missing_columns",)])

@@ -70,7 +70,8 @@ def test_numbering_and_running_totals_continue_across_ranges(spark, many_partiti
     df = spark.createDataFrame(rows, "key int, id int")
     assert ordering.number_rows(df, ["key", "id"]).collect() == [(*row, n) for n, row in enumerate(sorted(rows), 1)]
     totals = accumulate(amount for _, amount in sorted(rows))
-    assert_rows(ordering.running_total(df, ["key", "id"], "id", "sum"), [(*row, t) for row, t in zip(sorted(rows), totals)])
+    expected = [(*row, total) for row, total in zip(sorted(rows), totals)]
+    assert_rows(ordering.running_total(df, ["key", "id"], "id", "sum"), expected)
 
 
 def test_quartiles_are_exact(spark, many_partitions):
@@ -101,8 +102,9 @@ def test_connected_components(spark, shape):
 
 
 def test_one_edit_links_connect_what_all_pairs_would(spark):
-    names = words(150, seed=2, longest=9)
-    links = one_edit_links(spark.createDataFrame([(1, name) for name in names], "block int, name string"), ["block"], "name")
+    names = [*words(150, seed=2, longest=9), *("x" * length for length in (*range(60, 67), 300, 301, 303))]
+    table = spark.createDataFrame([(1, name) for name in names], "block int, name string")
+    links = one_edit_links(table, ["block"], "name")
     found = links.select("a", "b").collect()
     assert all(edit_distance(a, b) <= 1 for a, b in found)
     assert roots_of(found) == roots_of((a, b) for a in names for b in names if edit_distance(a, b) == 1)
@@ -111,7 +113,8 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
 @pytest.mark.parametrize("limit", [1, 3])
 def test_the_edit_distance_join_misses_no_pair(spark, limit):
     lefts, rights = ([(n % 2, word) for n, word in enumerate(words(120, seed, longest=11))] for seed in (3, 4))
-    left, right = spark.createDataFrame(lefts, "block int, a string"), spark.createDataFrame(rights, "block int, b string")
+    left = spark.createDataFrame(lefts, "block int, a string")
+    right = spark.createDataFrame(rights, "block int, b string")
     pairs = [(a, b, edit_distance(a, b)) for x, a in lefts for y, b in rights if x == y]
     found = edit_distance_join(left, right, ["block"], "a", "b", limit).select("a", "b", "distance").distinct()
     assert_rows(found, [pair for pair in pairs if pair[2] <= limit])
