@@ -30,7 +30,7 @@ def parse_incident_date(text: Column | str) -> Column:
     last two behind a pair of dashes, which is trimmed). The cast then rejects impossible dates.
     """
     iso = F.regexp_replace(text, rf"(?s)^(?: *(?:{_DAY_FIRST}|{_ISO}) *|.*)\z", "$4-$3-$1$5$6")
-    return non_empty(F.ltrim(iso, F.lit("-"))).try_cast("timestamp_ntz")
+    return non_empty(F.btrim(iso, F.lit("-"))).try_cast("timestamp_ntz")
 
 
 def parse_date_as(text: Column | str, patterns: Sequence[str]) -> Column:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from sirena.functions.codes import code_as_integer, code_at_level
 from sirena.functions.measures import most_frequent
 from sirena.operators.cleaning import with_place_copies
-from sirena.operators.layouts import status_report, with_ingest_status
+from sirena.operators.layouts import with_ingest_status
 from sirena.operators.matching import georeference
 from sirena.operators.summaries import count_by
-from sirena.plans.ingest import RAW_COLUMNS, load_catalog, write_quarantine
+from sirena.plans.ingest import RAW_COLUMNS, load_catalog, write_file_status, write_quarantine
 from sirena.schema import CATALOG_FIELDS, FILE, OUTPUT_FIELDS
 from sirena.sources.delimited import DelimitedFiles, read_headers
 from sirena.sources.manifest import list_files
@@ -50,4 +50,4 @@ def import_folders(spark: SparkSession, input_dir: str, data_dir: str) -> DataFr
     history = with_place_copies(georeference(raw, catalog)).select(*FILE, *OUTPUT_FIELDS)
     numeric_code = code_as_integer("cod_parroquia")
     tables.write_table("incident_history.parquet", history.withColumn("cod_parroquia", numeric_code))
-    return leftovers.write_table("file_status", status_report(raw_files))
+    return write_file_status(raw_files, leftovers)

@@ -50,6 +50,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     No content is read. As everywhere in Spark, names that start with ``_`` or ``.`` are hidden.
     """
+    storage.require_visible_names(spark, root)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(storage.literal_path(root))
     # A scan passes over empty files, but its file index knows them.
     indexed = spark.createDataFrame(pa.table({"uri": pa.array(listing.inputFiles(), pa.string())}))

@@ -1,9 +1,11 @@
 """Shared storage: scratch space, lineage cuts and small files, on any Hadoop file system."""
 
+import codecs
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,6 +89,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def require_visible_names(spark: SparkSession, folder: str) -> None:
+    """Fail if Spark would overlook files: started without a locale, Java skips local names with accents."""
+    folder = qualified(spark, folder)
+    if folder.startswith("file:") and _name_encoding(spark) == "ascii":
+        for path in Path(folder.removeprefix("file:")).rglob("*"):
+            if not path.name.isascii():
+                raise RuntimeError(f"Spark can't see {path}; start it with a UTF-8 locale, such as LC_ALL=C.UTF-8")
+
+
+def _name_encoding(spark: SparkSession) -> str:
+    return codecs.lookup(spark._jvm.java.lang.System.getProperty("sun.jnu.encoding", "UTF-8")).name
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern, sorted."""
     file_system, location = _locate(spark, f"{literal_path(folder)}/{pattern}")

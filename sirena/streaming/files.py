@@ -22,6 +22,7 @@ def ingest_new_files(
     The stream carries only the names of new files. Each batch reads its files like the batch load does
     and writes rows, file status and quarantine to a folder of its own below ``batches``.
     """
+    storage.require_visible_names(spark, input_dir)
     reader = watch(spark, files_per_batch).format("binaryFile").schema(_LISTING_SCHEMA)
     listing = reader.load(storage.literal_path(input_dir))
     arrivals = listing.select(F.col("_metadata.file_path").alias("uri"), "length", "modificationTime")

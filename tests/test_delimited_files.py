@@ -2,6 +2,7 @@
 
 import pytest
 
+from sirena import storage
 from sirena.plans.ingest import RAW_COLUMNS, ingest_folders
 from sirena.session import settings_applied
 from sirena.sources import delimited, first_lines
@@ -81,6 +82,13 @@ def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, tmp_pa
         assert_rows(files.rows(RAW_COLUMNS).select(*RAW_COLUMNS), expected * 2)
 
 
+def test_names_that_java_would_overlook_are_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "_name_encoding", lambda spark: "ascii")
+    assert list_files(spark, write_files(tmp_path, {"2021/incidentes_a.csv": []})).count() == 1
+    with pytest.raises(RuntimeError, match="UTF-8 locale"):
+        list_files(spark, write_files(tmp_path, {"2021/incidentes_ñ.csv": []}))
+
+
 def test_a_file_that_vanishes_after_listing_is_unreadable(spark, tmp_path):
     root = write_files(tmp_path, {"2021/incidentes_a.csv": [RAW_HEADER]})
     listed = list_files(spark, root).replace(f"file:{root}/2021/incidentes_a.csv", f"file:{root}/gone.csv", "location")

@@ -36,7 +36,8 @@ EXAMPLES = {
     },
     text.usable_name: {"0": None, " Zona  No Delimitada": None, "00": "00", "": "", None: None},
     text.is_usable_name: {
-        "0": False, "\t0\u0301 ": False, "ZÓNA\xa0Nº DELIMITADª": False, "zona": True, "00": True, "": True, None: False,
+        "0": False, "\t0\u0301 ": False, "ZÓNA\xa0Nº DELIMITADª": False, None: False,
+        "zona": True, "00": True, "": True,
     },
     codes.clean_code: {"10150.0": "10150", "10150.00": "10150.00", "10150.0 ": "10150.0", "1.0\n": "1.0", None: None},
     codes.repair_code: {"10150": "010150", "\xa01.0": "000001", "ab1": "ab1", "1234567": "1234567", "٣": "٣", " ": ""},
@@ -61,8 +62,11 @@ def test_edge_cases(spark, function, ansi):
         assert evaluate(spark, function, EXAMPLES[function]) == EXAMPLES[function]
 
 
+LATIN = st.characters(min_codepoint=0xA0, max_codepoint=0x24F)
+
+
 @few_large_examples
-@given(values=texts(st.sampled_from("aZ0.  \t\xa0\u2028\x85\u0301") | st.characters(min_codepoint=0xA0, max_codepoint=0x24F)))
+@given(values=texts(st.sampled_from("aZ0.  \t\xa0\u2028\x85\u0301") | LATIN))
 def test_names_are_normalized_as_by_unicode_decomposition(spark, values):
     plain = str.maketrans({"ß": "ss", "æ": "ae", "œ": "oe", "ø": "o", "º": "o", "ª": "a"})
 
