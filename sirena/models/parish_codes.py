@@ -21,12 +21,20 @@ def _with_lookups(places: DataFrame) -> DataFrame:
     return lookups.where((F.col("level") == 0) | ~F.array_contains("names", ""))
 
 
+def _usual_spellings(training: DataFrame) -> DataFrame:
+    """The place names most often written with each code."""
+    by_code = add_up(training, "dpa_parroq", F.struct(*PLACE).alias("place")).groupBy("dpa_parroq")
+    usual = by_code.agg(most_frequent("place").alias("place"), F.sum("cantidad").alias("cantidad"))
+    return usual.select("place.*", "dpa_parroq", "cantidad")
+
+
 def predict_codes(training: DataFrame, incidents: DataFrame) -> DataFrame:
     """For each distinct place among the incidents, a ``predicted_code``, or null to abstain.
 
     ``training`` holds matched places weighted by ``cantidad``. A place gets the code most often seen
     with its three names, which is also the ``baseline_code``. Failing that, it gets the one seen with
-    its parish name and either of the others, and lastly that of the closest spelling in its canton.
+    its parish name and either of the others, and lastly that of its canton's parish whose usual name is
+    closest.
     """
     places = incidents.select(*PLACE).distinct()
     rules = add_up(_with_lookups(training), "level", "names", "dpa_parroq")
@@ -34,7 +42,7 @@ def predict_codes(training: DataFrame, incidents: DataFrame) -> DataFrame:
     looked_up = _with_lookups(places).join(rules, ["level", "names"], "left").select(*PLACE, "level", "dpa_parroq")
 
     named = F.col("parroquia") != ""
-    spellings = add_up(training.where(named), "provincia", "canton", F.col("parroquia").alias("seen"), "dpa_parroq")
+    spellings = _usual_spellings(training.where(named)).withColumnRenamed("parroquia", "seen")
     unseen = looked_up.where((F.col("level") == 0) & F.col("dpa_parroq").isNull() & named).select(*PLACE)
     close = edit_distance_join(unseen, spellings, PLACE[:2], "parroquia", "seen", MAX_MISSPELLING_DISTANCE)
     close = close.select(*PLACE, (F.col("distance") + len(_LOOKUPS)).alias("level"), "dpa_parroq", "cantidad")

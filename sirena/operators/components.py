@@ -11,20 +11,22 @@ from sirena.operators.skew import with_group_stats
 from sirena.storage import checkpoint
 
 
-def _with_smallest_parent(edges: DataFrame) -> DataFrame:
-    return with_group_stats(edges, ["node"], {"smallest": F.min("parent")}, spread_by="parent")
+def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
+    pairs = edges.toDF("centre", "neighbour")
+    return with_group_stats(pairs, ["centre"], {"smallest": F.min("neighbour")}, spread_by="neighbour")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours to the smallest node that it knows."""
-    smallest = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("smallest"))
-    return edges.join(smallest, "parent", "left").select("node", F.coalesce("smallest", "parent").alias("parent"))
+    around = _with_smallest_neighbour(edges.union(edges.select("parent", "node")))
+    larger = around.where(F.col("neighbour") > F.col("centre"))
+    return larger.select(F.col("neighbour").alias("node"), F.least("centre", "smallest").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node ties itself and its smaller neighbours to the smallest of them."""
-    tied = _with_smallest_parent(edges).select(
-        F.explode(F.array("node", "parent")).alias("node"), F.col("smallest").alias("parent")
+    tied = _with_smallest_neighbour(edges).select(
+        F.explode(F.array("centre", "neighbour")).alias("node"), F.col("smallest").alias("parent")
     )
     return tied.where(F.col("node") != F.col("parent")).distinct()
 

@@ -2,42 +2,37 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ANCHOR_LENGTH = 3
-_DIGEST_LENGTH = 64
 
 
 def _each(start: Column | int, stop: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(start), F.lit(stop)))
 
 
-def _short_key(text: Column) -> Column:
-    """The text itself or, if long, its digest; else a long name would be shuffled once per character."""
-    return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+def _spread(names: DataFrame, key: str) -> DataFrame:
+    """Tasks are sized by their input, but each name is about to become dozens of signatures."""
+    return names.repartition(names.sparkSession.sparkContext.defaultParallelism, key)
 
 
-def one_edit_links(names: DataFrame, block: Sequence[str], name: str) -> DataFrame:
-    """Edges (``a``, ``b``) that connect all names of a block that are one edit apart.
+def one_edit_links(names: DataFrame, block: Sequence[str], name: str, id_column: str) -> DataFrame:
+    """Edges between ids (``a``, ``b``) that connect all distinct names of a block that are one edit apart.
 
     Two names are that close exactly if both fit a pattern ``prefix + at most one character + suffix``.
-    Each name has about twice as many patterns as characters, and is tied to one fixed name of each.
+    Each name has about twice as many patterns as characters, and is tied to the smallest id of each.
     That connects the same names as listing all pairs would, with a linear number of edges.
     """
-    text = F.col(name)
-    keyed = names.select(*block, name, _short_key(text).alias("key"))
-    cuts = keyed.select("*", _each(0, F.length(text) * 2).alias("cut"))
-    prefix_length = F.shiftright("cut", 1)
-    suffix = F.substr(text, F.col("cut") - prefix_length + 1)
-    pattern = F.concat_ws(" ", prefix_length, F.concat(F.left(text, prefix_length), suffix))
-    # At most one name per character of the alphabet fits a pattern, which bounds the lists.
-    fitting = cuts.groupBy(*block, _short_key(pattern)).agg(F.collect_list("key").alias("keys"))
-    shared = fitting.where(F.size("keys") > 1).withColumn("b", F.array_min("keys"))
-    links = shared.select(*block, F.explode("keys").alias("a"), "b")
-    for end in ("a", "b"):
-        links = links.join(keyed.withColumnRenamed("key", end), [*block, end]).drop(end).withColumnRenamed(name, end)
-    return links
+    cuts = _spread(names, id_column).withColumn("_cut", _each(0, F.length(name) * 2))
+    prefix_length = F.shiftright("_cut", 1)
+    pattern = [*block, F.left(name, prefix_length), F.substr(name, F.col("_cut") - prefix_length + 1)]
+    # A 128-bit hash stands for the pattern, so a long name isn't shuffled once per character.
+    hashes = {f"_hash_{seed}": F.xxhash64(F.lit(seed), *pattern) for seed in (1, 2)}
+    # At most one name per character of the alphabet fits a pattern, which bounds the window.
+    smallest = F.min(id_column).over(Window.partitionBy(*hashes))
+    links = cuts.withColumns(hashes).select(F.col(id_column).alias("a"), smallest.alias("b"))
+    return links.where(F.col("a") != F.col("b"))
 
 
 def _segment(text: Column, segments: int, shift: Column | int = 0) -> Column:
@@ -63,7 +58,8 @@ def edit_distance_join(
     lowest_shift = F.greatest(-segment, surplus - (limit - segment))
     highest_shift = F.least(segment, surplus + (limit - segment))
     probes = (
-        left.withColumn("_length", _each(F.greatest(length - limit, F.lit(0)), length + limit))
+        _spread(left, left_name)
+        .withColumn("_length", _each(F.greatest(length - limit, F.lit(0)), length + limit))
         .withColumn("_segment", _each(0, limit))
         .withColumn("_shift", _each(lowest_shift, highest_shift))
         .select("*", _segment(F.col(left_name), segments, F.col("_shift")))
@@ -84,10 +80,11 @@ def fragment_candidates(rows: DataFrame, text: str, searches: DataFrame, fragmen
     """
     longest = F.array_max(F.transform(fragments, lambda piece: F.struct(F.length(piece), piece.alias("text"))))
     filed = searches.withColumn("_anchor", F.left(longest["text"], F.lit(_ANCHOR_LENGTH)))
-
-    def starting_at(start: Column) -> Column:
-        return F.array(*(F.substr(text, start, F.lit(size)) for size in range(1, _ANCHOR_LENGTH + 1)))
-
-    # The position after the last character yields the empty substring.
-    substrings = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length(text) + 1), starting_at)))
-    return rows.withColumn("_anchor", F.explode(substrings)).join(filed, "_anchor").drop("_anchor")
+    size, start = F.col("_size"), F.col("_start")
+    substrings = (
+        rows.withColumn("_size", _each(0, F.least(F.length(text), F.lit(_ANCHOR_LENGTH))))
+        .withColumn("_start", _each(1, F.when(size > 0, F.length(text) - size + 1).otherwise(1)))
+        .withColumn("_anchor", F.substr(text, start, size))
+    )
+    first_occurrence = (size == 0) | (F.position("_anchor", text) == start)
+    return substrings.where(first_occurrence).join(filed, "_anchor").drop("_anchor", "_size", "_start")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sirena.functions.measures import most_frequent
 from sirena.operators.cleaning import clean_fields, located_counts
+from sirena.operators.columns import computed_once
 from sirena.operators.components import connected_components
 from sirena.operators.similarity import one_edit_links
 from sirena.operators.skew import with_group_stats
@@ -12,13 +13,11 @@ from sirena.operators.summaries import add_up
 from sirena.schema import PLACE
 from sirena.storage import checkpoint
 
-_CANTON = ("provincia", "canton")
-
 
 def named_places(raw: DataFrame) -> DataFrame:
     """Cleaned rows per province, canton and parish name, where all three are given."""
-    counts = checkpoint(add_up(clean_fields(located_counts(raw, "canton", "parroquia")), *PLACE))
-    return counts.where((F.col("provincia") != "") & (F.col("canton") != "") & (F.col("parroquia") != ""))
+    counts = add_up(clean_fields(located_counts(raw, "canton", "parroquia")), *PLACE)
+    return computed_once(counts, PLACE).where("provincia != '' AND canton != '' AND parroquia != ''")
 
 
 def cluster_name_variants(places: DataFrame) -> DataFrame:
@@ -26,13 +25,12 @@ def cluster_name_variants(places: DataFrame) -> DataFrame:
 
     Adds the group's most used spelling, its number of spellings and its number of incidents.
     """
-    links = one_edit_links(places, _CANTON, "parroquia")
-    ends = (F.struct(*_CANTON, F.col(end).alias("parroquia")).alias(end) for end in ("a", "b"))
-    groups = connected_components(links.select(*ends)).select("node.*", F.col("root.parroquia").alias("group"))
-    grouped = places.join(groups, list(PLACE), "left").withColumn("group", F.coalesce("group", "parroquia"))
+    nodes = checkpoint(places.withColumn("node", F.monotonically_increasing_id()))
+    roots = connected_components(one_edit_links(nodes, ["provincia", "canton"], "parroquia", "node"))
+    grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     stats = {
         "canonical_name": most_frequent("parroquia"),
         "group_variants": F.count("*"),
         "group_rows": F.sum("cantidad"),
     }
-    return with_group_stats(grouped, [*_CANTON, "group"], stats, spread_by="parroquia").drop("group")
+    return with_group_stats(grouped, ["root"], stats, spread_by="node").drop("node", "root")

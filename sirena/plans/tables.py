@@ -10,7 +10,7 @@ from sirena.operators.layouts import with_ingest_status
 from sirena.operators.matching import georeference
 from sirena.operators.summaries import count_by
 from sirena.plans.ingest import RAW_COLUMNS, load_catalog, write_file_status, write_quarantine
-from sirena.schema import CATALOG_FIELDS, FILE, OUTPUT_FIELDS
+from sirena.schema import CATALOG_FIELDS, FILE, OUTPUT_FIELDS, header
 from sirena.sources.delimited import DelimitedFiles, read_headers
 from sirena.sources.manifest import list_files
 from sirena.sources.outputs import OutputFolder
@@ -42,7 +42,7 @@ def import_folders(spark: SparkSession, input_dir: str, data_dir: str) -> DataFr
     accepted = DelimitedFiles.check(raw_files.where(F.col("status") == "ok"))
     write_quarantine(accepted.malformed_lines(), leftovers)
     arrivals = raw_files.select(*FILE, F.col("modified_at").cast("timestamp_ntz").alias("received_at"))
-    columns = {**RAW_COLUMNS, "unnamed_7": "Unnamed: 7"}
+    columns = {**RAW_COLUMNS, "unnamed_7": header("unnamed_7")}
     rows = accepted.rows(columns).join(arrivals, list(FILE))
     numbered = rows.select(F.monotonically_increasing_id().alias("row_id"), *FILE, "received_at", *columns)
     raw = tables.write_table("incidents_raw.parquet", numbered)

@@ -81,3 +81,8 @@ GROUP BY parish_code
 def approx_frequent_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of parish and incident kind that make up a notable share of all calls, with estimated counts."""
     return sketches.frequent_hotspots(inputs.final(spark, data_dir))
+
+
+EXACT_PAIR_COUNTS_SQL = f"""
+SELECT parish_code, subtipo, count(*) AS cantidad FROM {sql.FINAL} WHERE subtipo IS NOT NULL GROUP BY ALL
+"""

@@ -152,16 +152,37 @@ def review_sample(spark: SparkSession, data_dir: str, size: int = 100, seed: int
     return clean_fields(stratified_sample(rows, ["source_year", "matched"], size, "row_id", seed), PLACE)
 
 
+SAMPLING_POPULATION_SQL = f"""
+SELECT row_id, source_year, dpa_parroq IS NOT NULL AS found, provincia, canton, parroquia, cod_parroquia,
+       count(*) OVER stratum AS stratum_rows, row_number() OVER (stratum ORDER BY row_id) AS place
+FROM {sql.GEOREFERENCED} WINDOW stratum AS (PARTITION BY source_year, found)
+"""
+
+
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct codes, place spellings and records per year, as a cheap check on large loads."""
     return sketches.distinct_profile(inputs.raw(spark, data_dir))
 
 
+EXACT_DISTINCT_COUNTS_SQL = """
+SELECT coalesce(CAST(source_year AS VARCHAR), 'total') AS periodo, count(*) AS total_rows,
+       count(DISTINCT cod_parroquia) AS codes, count(DISTINCT [provincia, canton, parroquia]) AS places,
+       count(DISTINCT [provincia, canton, parroquia, cod_parroquia, fecha, servicio, subtipo]) AS records
+FROM incidents_raw GROUP BY ROLLUP (source_year) ORDER BY periodo
+"""
+
+
 def approx_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long incidents take to arrive from each province, to know when a month is complete."""
     return sketches.reporting_delay(inputs.cleaned(spark, data_dir))
 
 
+SORTED_DELAYS_SQL = f"""
+SELECT provincia, list_sort(list(CAST(trunc(epoch(received_at - fecha)) AS BIGINT))) AS seconds
+FROM {sql.CLEANED} WHERE fecha IS NOT NULL GROUP BY ALL
+"""
+
+
 def describe_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics for every column of the all-years table."""
     return profiling.describe(inputs.history(spark, data_dir))

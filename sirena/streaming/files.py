@@ -10,7 +10,7 @@ from sirena.sources.manifest import describe_listing
 from sirena.sources.outputs import OutputFolder
 from sirena.streaming.job import StreamJob, watch
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_LISTING_SCHEMA = "path string, modificationTime timestamp_ltz, length long, content binary"
 _INGESTED_SCHEMA = "source_year int, archivo_origen string, " + ", ".join(f"{name} string" for name in INCIDENT_FIELDS)
 
 

@@ -211,7 +211,7 @@ def _awkward_files(rng: random.Random) -> tuple[list[dict], list[dict]]:
         "notes.txt": "Hello",
         "2021/incidentes_a_georreferenciado.csv": monthly,
         "2021/incidentes_b_georreferenciado.csv": "DPA_PARROQ,FECHA,a.b,provincia,Canton,Cod_Canton,Parroquia,",
-        "2022/emergencias_a_georreferenciado.csv": "Fecha,Cod_Parroquia",
+        "2022/emergencias_a_georreferenciado.csv": "Fecha,Cod_Parroquia,Unnamed: 7",
         "2021/eventos_2021_completo_georreferenciado.csv": monthly + ",archivo_origen",
         "2022/eventos_2022_completo_georreferenciado.csv": "Cod_Parroquia,Fecha,provincia,DPA_PARROQ,Cod_Canton",
     }

@@ -45,13 +45,15 @@ def assert_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
         raise AssertionError(f"{len(surplus)} unexpected: {surplus[:3]}\n{len(lacking)} missing: {lacking[:3]}")
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the columns, types and rows of the statement over the folder's tables."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, **more_tables) -> None:
+    """The result has the columns, types and rows of the statement over the folder's and any more tables."""
 
     def spark_type(name: str) -> str:
         return f"array<{spark_type(name[:-2])}>" if name.endswith("[]") else _SPARK_TYPES.get(name, name.lower())
 
     with connect(data_dir) as connection:
+        for name, table in more_tables.items():
+            connection.register(name, table)
         expected = connection.sql(sql)
         types = [(name, spark_type(str(kind))) for name, kind in zip(expected.columns, expected.types)]
         assert result.dtypes == types, f"{result.dtypes} != {types}"

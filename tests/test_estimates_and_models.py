@@ -14,7 +14,7 @@ from sirena.models.forecast import SeasonalModel, seasonal_table
 from sirena.operators.sampling import stratified_sample
 from sirena.operators.sketches import frequent_hotspots
 from sirena.plans import learning as jobs
-from sirena.queries import geography, inputs, learning, quality, sql
+from sirena.queries import geography, inputs, learning, quality
 from tests import made_up
 from tests.support import assert_rows, data_folder, fetch, read_json
 
@@ -25,26 +25,14 @@ def data_dir(request, awkward_dir):
 
 
 def test_distinct_estimates_are_close(spark, data_dir):
-    exact = fetch(
-        """SELECT coalesce(source_year::VARCHAR, 'total') AS period, count(*), count(DISTINCT cod_parroquia),
-                  count(DISTINCT [provincia, canton, parroquia]),
-                  count(DISTINCT [provincia, canton, parroquia, cod_parroquia, fecha, servicio, subtipo])
-           FROM incidents_raw GROUP BY ROLLUP (source_year) ORDER BY period""",
-        data_dir,
-    )
+    exact = fetch(quality.EXACT_DISTINCT_COUNTS_SQL, data_dir)
     for found, wanted in zip(sorted(quality.approx_distinct_profile(spark, data_dir).collect()), exact, strict=True):
         assert found[:2] == wanted[:2]
         assert found[2:] == pytest.approx(wanted[2:], rel=0.05, abs=2)
 
 
 def test_delay_quantiles_are_actual_delays_near_their_rank(spark, data_dir):
-    delays = dict(
-        fetch(
-            f"""SELECT provincia, list_sort(list(trunc(epoch(received_at - fecha))::BIGINT))
-                FROM {sql.CLEANED} WHERE fecha IS NOT NULL GROUP BY ALL""",
-            data_dir,
-        )
-    )
+    delays = dict(fetch(quality.SORTED_DELAYS_SQL, data_dir))
     found = quality.approx_reporting_delay(spark, data_dir).collect()
     assert {row.provincia: row.cantidad for row in found} == {name: len(values) for name, values in delays.items()}
     for province, count, *estimates in found:
@@ -62,8 +50,7 @@ def assert_hotspots(found, exact):
 
 
 def test_hotspots(spark, data_dir):
-    counts = f"SELECT parish_code, subtipo, count(*) FROM {sql.FINAL} WHERE subtipo IS NOT NULL GROUP BY ALL"
-    exact = fetch(counts, data_dir)
+    exact = fetch(geography.EXACT_PAIR_COUNTS_SQL, data_dir)
     assert_hotspots(geography.approx_frequent_hotspots(spark, data_dir).collect(), {row[:2]: row[2] for row in exact})
 
 
@@ -77,12 +64,7 @@ def test_hotspots_among_far_more_pairs_than_counters(spark):
 
 
 def test_the_sample_fills_each_stratum_evenly(spark, data_dir):
-    population = fetch(
-        f"""SELECT row_id, source_year, dpa_parroq IS NOT NULL AS found, provincia, canton, parroquia, cod_parroquia,
-                   count(*) OVER stratum, row_number() OVER (stratum ORDER BY row_id)
-            FROM {sql.GEOREFERENCED} WINDOW stratum AS (PARTITION BY source_year, found)""",
-        data_dir,
-    )
+    population = fetch(quality.SAMPLING_POPULATION_SQL, data_dir)
     places = {row[:-1]: (row[-1] - 0.5) / row[-2] for row in population}
     sample = quality.review_sample(spark, data_dir).collect()
     strata = {(row[1], row[2], row[7]) for row in population}
@@ -101,16 +83,7 @@ def test_the_sample_depends_on_the_seed_but_not_on_storage(spark):
 
 
 def test_imputed_services_are_no_worse_than_the_subtype_majority(spark, data_dir, output):
-    rows = fetch(
-        f"""WITH rows AS MATERIALIZED (
-                SELECT *, coalesce(source_year < 2025 AND servicio <> '', false) AS trains FROM {sql.CLEANED}),
-            votes AS (SELECT subtipo, servicio, count(*) AS n FROM rows WHERE trains GROUP BY ALL)
-            SELECT row_id, CASE WHEN servicio <> '' THEN 'test' ELSE 'missing' END, servicio, coalesce(
-                (SELECT first(servicio ORDER BY n DESC, servicio) FROM votes WHERE votes.subtipo = rows.subtipo),
-                (SELECT servicio FROM votes GROUP BY servicio ORDER BY sum(n) DESC, servicio LIMIT 1))
-            FROM rows WHERE NOT trains""",
-        data_dir,
-    )
+    rows = fetch(learning.MAJORITY_SERVICES_SQL, data_dir)
     found = learning.impute_missing_service(spark, data_dir, output.root).collect()
     assert_rows([row[:3] for row in found], [row[:3] for row in rows])
     assert all(row.predicted_servicio for row in found)
@@ -130,17 +103,7 @@ def test_a_new_subtype_is_judged_by_its_words(spark, output):
 
 
 def test_predicted_codes_are_no_worse_than_the_name_majority(spark, data_dir, output):
-    rows = fetch(
-        f"""WITH rows AS MATERIALIZED (
-                SELECT *, [provincia, canton, parroquia] AS place,
-                       source_year < 2025 AND dpa_parroq IS NOT NULL AS trains
-                FROM {sql.GEOREFERENCED}),
-            votes AS (SELECT place, dpa_parroq, count(*) AS n FROM rows WHERE trains GROUP BY ALL)
-            SELECT row_id, CASE WHEN dpa_parroq IS NULL THEN 'unmatched' ELSE 'test' END, dpa_parroq,
-                   (SELECT first(dpa_parroq ORDER BY n DESC, dpa_parroq) FROM votes WHERE votes.place = rows.place)
-            FROM rows WHERE NOT trains""",
-        data_dir,
-    )
+    rows = fetch(learning.MAJORITY_CODES_SQL, data_dir)
     found = learning.predict_parish_code(spark, data_dir, output.root).collect()
     assert_rows([row[:3] for row in found], [row[:3] for row in rows])
     accuracy, baseline = (np.mean([row[2] == row[3] for row in side if row[1] == "test"]) for side in (found, rows))
@@ -158,14 +121,7 @@ def test_codes_are_proposed_despite_one_bad_name(spark, output):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_forecasts_beat_last_year(spark, scale):
-    expected = fetch(
-        f"""WITH rows AS MATERIALIZED {sql.FINAL},
-            grid AS (SELECT DISTINCT provincia, unnest(range(3, 9)) AS m FROM rows WHERE fecha < '2025-03-01')
-            SELECT provincia, printf('2025-%02d', m), count(*) FILTER (year(fecha) = 2025 AND month(fecha) = m),
-                   count(*) FILTER (year(fecha) = 2024 AND month(fecha) = m)
-            FROM grid JOIN rows USING (provincia) GROUP BY provincia, m""",
-        data_folder(scale),
-    )
+    expected = fetch(learning.HELD_OUT_MONTHS_SQL, data_folder(scale))
     found = learning.forecast_province_counts(spark, data_folder(scale)).collect()
     assert_rows([row[:4] for row in found], expected)
     assert all(0 <= row.forecast < math.inf for row in found)
@@ -197,12 +153,7 @@ def test_a_province_keeps_its_own_seasons_if_they_repeat(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_parish_groups_are_tight(spark, scale, output):
-    shares = fetch(
-        f"""SELECT parish_code, servicio, count(*) / sum(count(*)) OVER parish, sum(count(*)) OVER parish AS n
-            FROM {sql.FINAL} WHERE servicio IS NOT NULL GROUP BY parish_code, servicio
-            WINDOW parish AS (PARTITION BY parish_code) QUALIFY n >= 10""",
-        data_folder(scale),
-    )
+    shares = fetch(learning.SERVICE_SHARES_SQL, data_folder(scale))
     services = sorted({row[1] for row in shares})
     profiles = defaultdict(lambda: np.zeros(len(services)))
     for parish, service, share, _ in shares:

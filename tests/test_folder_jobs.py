@@ -8,6 +8,8 @@ import pytest
 from sirena import cli
 from sirena.plans import chain, consolidate, georeference, ingest
 from sirena.queries import available_queries
+from sirena.session import settings_applied
+from sirena.storage import CHECKPOINT_SETTING
 from tests.made_up import RAW_HEADER, workbook, write_files
 from tests.support import assert_rows, csv_rows, data_folder, file_versions, read_json
 
@@ -83,6 +85,15 @@ def test_the_chain_resumes_after_a_stop_and_notices_new_files(spark, inbox, outp
     assert read_json(output.path("published/metadatos.json"))["total_registros"] == 4
 
 
+def test_the_chain_runs_on_a_file_system_that_only_hadoop_reaches(spark, inbox, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.cluster.link./data", tmp_path.as_uri())
+    with settings_applied(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings_applied(spark, {CHECKPOINT_SETTING: "viewfs://cluster/data/scratch"}):
+            chain.files_to_aggregates(spark, "viewfs://cluster/data/inbox", "viewfs://cluster/data/out")
+    assert published(tmp_path / "out") == PUBLISHED
+    assert any((tmp_path / "scratch").iterdir())
+
+
 def test_each_csv_step_reads_what_the_step_before_wrote(spark, inbox, output, tmp_path, capsys):
     square = {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]}
     features = [{"properties": {"DPA_PARROQ": code}, "geometry": square} for code in (10150, "030350")]

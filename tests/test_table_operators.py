@@ -104,7 +104,7 @@ def test_connected_components(spark, shape):
 def test_one_edit_links_connect_what_all_pairs_would(spark):
     names = [*words(150, seed=2, longest=9), *("x" * length for length in (*range(60, 67), 300, 301, 303))]
     table = spark.createDataFrame([(1, name) for name in names], "block int, name string")
-    links = one_edit_links(table, ["block"], "name")
+    links = one_edit_links(table, ["block"], "name", id_column="name")
     found = links.select("a", "b").collect()
     assert all(edit_distance(a, b) <= 1 for a, b in found)
     assert roots_of(found) == roots_of((a, b) for a in names for b in names if edit_distance(a, b) == 1)
