@@ -112,7 +112,9 @@ def _parser() -> argparse.ArgumentParser:
     match = command("georeference", georeference.georeference_folders, *folders)
     match.add_argument("--monthly-csv", action="store_true", help="also write each file's matched rows as CSV")
     command("import", tables.import_folders, "input_dir", "data_dir")
-    command("consolidate-years", consolidate.consolidate_years, *folders)
+    yearly = command("consolidate-years", consolidate.consolidate_years, *folders)
+    for by_year in (match, yearly):
+        by_year.add_argument("--years", type=int, nargs="+", help="only these year folders")
     command("consolidate-all", consolidate.consolidate_all_years, *folders)
     command("finalize", _finalize, "all_years_csv", "output_dir")
     command("aggregate", _aggregate, "final_csv", "output_dir")

@@ -32,7 +32,7 @@ def located(raw: DataFrame) -> DataFrame:
 
 
 def located_counts(raw: DataFrame, *columns: Column | str) -> DataFrame:
-    """The same rows, counted by raw province and ``columns``. A province is judged per group, not per row."""
+    """The same rows, counted by raw province and ``columns``. A province is checked per group, not per row."""
     count = F.when(is_usable_name("provincia"), F.count("*")).alias("cantidad")
     return raw.groupBy("provincia", *columns).agg(count).where(F.col("cantidad").isNotNull())
 

@@ -17,18 +17,20 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 _TYPE_LABELS = {"string": "text", "timestamp_ntz": "timestamp"}
 
 
-def null_profile(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """Type, row count and null count of each column, over the table or per group, from one scan."""
-    types = dict(df.dtypes)
-    profiles = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.lit(_TYPE_LABELS.get(types[column], types[column])).alias("data_type"),
-            F.count("*").alias("total_rows"),
-            (F.count("*") - F.count(named(column))).alias("null_rows"),
-        )
-        for column in columns or [column for column in df.columns if column not in by]
+def null_count(name: str, data_type: str, value: Column, among: Column | None = None) -> list[Column]:
+    """Aggregates that describe one column: its name, its type, and its rows and nulls among some rows."""
+    among = F.lit(True) if among is None else among
+    return [
+        F.lit(name).alias("column_name"),
+        F.lit(_TYPE_LABELS.get(data_type, data_type)).alias("data_type"),
+        F.count_if(among).alias("total_rows"),
+        F.count_if(among & value.isNull()).alias("null_rows"),
     ]
+
+
+def null_profile(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Type, row count and null count of each column, over the table or per group, from one scan."""
+    profiles = [F.struct(*null_count(name, kind, named(name))) for name, kind in df.dtypes if name not in by]
     return df.groupBy(*by).agg(F.array(*profiles).alias("profiles")).select(*by, F.inline("profiles"))
 
 

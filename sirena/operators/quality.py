@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirena.functions.codes import CODE_WIDTH
-from sirena.functions.dates import month_key, month_number, month_start
+from sirena.functions.dates import month_key, month_number, month_start, parse_incident_date
 from sirena.functions.measures import total
-from sirena.functions.text import UNDELIMITED_PLACEHOLDER, ZERO_PLACEHOLDER, normalize_name
+from sirena.functions.text import UNDELIMITED_PLACEHOLDER, ZERO_PLACEHOLDER, is_usable_name, normalize_name
+from sirena.operators.profiling import null_count
 from sirena.operators.summaries import per_year_and_overall, value_counts
-from sirena.schema import FILE
+from sirena.schema import FILE, INCIDENT_FIELDS
 from sirena.storage import materialize
 
 
@@ -44,6 +45,20 @@ def diagnose_files(raw: DataFrame, stray_column: str = "unnamed_7") -> DataFrame
     )
 
 
+def nulls_before_and_after_cleaning(raw: DataFrame) -> DataFrame:
+    """The null profile of the incident fields at the ``raw`` and the ``clean`` stage, from one scan."""
+    # Of the fields of a row that it keeps, cleaning can turn only the date into a null.
+    rows = raw.withColumns({"kept": is_usable_name("provincia"), "parsed": parse_incident_date("fecha")})
+    before = {field: ("string", F.col(field)) for field in INCIDENT_FIELDS}
+    after = before | {"fecha": ("timestamp_ntz", F.col("parsed"))}
+    profiles = [
+        F.struct(F.lit(stage).alias("stage"), *null_count(field, kind, value, among))
+        for stage, fields, among in (("raw", before, None), ("clean", after, F.col("kept")))
+        for field, (kind, value) in fields.items()
+    ]
+    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+
 def province_domain_violations(cleaned: DataFrame, provinces: DataFrame) -> DataFrame:
     """The cleaned rows whose province is none of the valid ones (``province_name``)."""
     valid = provinces.select(normalize_name("province_name").alias("valid_name")).distinct()

@@ -103,11 +103,11 @@ class MonthlyCounts:
         added = monthly_contributions(arrivals, self._catalog).withColumn("added", F.lit(True))
         known = checkpoint(stored.withColumn("added", F.lit(False)).unionByName(added))
         current = newest_deliveries(known).withColumn("current", F.lit(True))
-        judged = checkpoint(known.join(current, list(DELIVERY), "left").fillna({"current": False}))
-        changes = judged.where(F.col("added") | ~F.col("current"))
+        marked = checkpoint(known.join(current, list(DELIVERY), "left").fillna({"current": False}))
+        changes = marked.where(F.col("added") | ~F.col("current"))
         if not changes.isEmpty():
             signed = F.when(F.col("added"), F.col("cantidad")).otherwise(-F.col("cantidad"))
-            self._commit(changes.withColumn("cantidad", signed), judged.where("current"))
+            self._commit(changes.withColumn("cantidad", signed), marked.where("current"))
 
 
 def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:

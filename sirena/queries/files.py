@@ -16,8 +16,8 @@ def ingest_status(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Whether each raw file can be processed, the reason if not, and the tally of its year."""
     raw_files = layouts.with_layout(inputs.source_files(spark, data_dir).where(F.col("kind") == "raw"))
     workbooks = open_workbooks(read_table(spark, data_dir, "catalog_workbooks"))
-    judged = checkpoint(layouts.with_ingest_status(raw_files, workbooks))
-    return OutputFolder.at(spark, output_dir).write_table("file_status", layouts.status_report(judged))
+    checked = checkpoint(layouts.with_ingest_status(raw_files, workbooks))
+    return OutputFolder.at(spark, output_dir).write_table("file_status", layouts.status_report(checked))
 
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

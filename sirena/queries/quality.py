@@ -1,7 +1,6 @@
 """Data-quality studies of the raw incidents and of the inherited all-years table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sirena.operators import duplicates, profiling, quality, sketches
 from sirena.operators.cleaning import clean_fields, located
@@ -48,11 +47,7 @@ FROM incidents_raw QUALIFY posicion <= 20
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, type and null count of each incident field, before and after cleaning."""
-    raw = inputs.raw(spark, data_dir)
-    # Of the fields of a kept row, cleaning can turn only the date into a null.
-    cleaned = clean_fields(located(raw), ["fecha"])
-    before, after = (profiling.null_profile(stage, INCIDENT_FIELDS) for stage in (raw, cleaned))
-    return before.select(F.lit("raw").alias("stage"), "*").union(after.select(F.lit("clean"), "*"))
+    return quality.nulls_before_and_after_cleaning(inputs.raw(spark, data_dir))
 
 
 NULL_PROFILE_SQL = f"WITH clean AS MATERIALIZED {sql.CLEANED}, raw AS (FROM incidents_raw) " + " UNION ALL ".join(

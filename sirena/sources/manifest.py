@@ -1,5 +1,7 @@
 """Finding the files of the year folders, and telling inputs from the outputs that lie beside them."""
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +47,8 @@ def classify_files(files: DataFrame, path: Column | str = "file_path") -> DataFr
     return files.withColumns({"source_year": year, "archivo_origen": name, "kind": kind.otherwise("ignored")})
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """One classified row per file below ``root``; see ``describe_listing`` for the columns.
+def list_files(spark: SparkSession, root: str, years: Sequence[int] | None = None) -> DataFrame:
+    """One classified row per file below ``root``, or in some of its ``years``; see ``describe_listing``.
 
     No content is read. As everywhere in Spark, names that start with ``_`` or ``.`` are hidden.
     """
@@ -57,7 +59,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     files = indexed.select(F.regexp_replace("uri", "^([^:/]+):///", "$1:/").alias("uri")).join(
         listing.select(F.col("_metadata.file_path").alias("uri"), "length", "modificationTime"), "uri", "left"
     )
-    return describe_listing(files, storage.qualified(spark, root))
+    described = describe_listing(files, storage.qualified(spark, root))
+    return described if years is None else described.where(F.col("source_year").isin(list(years)))
 
 
 def describe_listing(listing: DataFrame, qualified_root: str) -> DataFrame:

@@ -93,7 +93,7 @@ def test_imputed_services_are_no_worse_than_the_subtype_majority(spark, data_dir
     assert (report["accuracy"], report["baseline_accuracy"]) == pytest.approx((accuracy, baseline))
 
 
-def test_a_new_subtype_is_judged_by_its_words(spark, output):
+def test_a_new_subtype_is_voted_on_by_its_words(spark, output):
     fire = {"subtipo": "Incendio en casa", "servicio": "Fuego"}
     targets = [{"subtipo": subtype, "servicio": " "} for subtype in ("en el parque, gran incendio", "otro", None)]
     leak = {"source_year": 2025, "subtipo": "otro", "servicio": "Nuevo"}

@@ -152,11 +152,26 @@ def test_yearly_outputs_keep_every_column_and_never_double(spark, tmp_path):
         ["", "", "x", "incidentes_b_georreferenciado.csv"],
         ["2021-07-01 00:00:00", "010150", "", "incidentes_a_georreferenciado.csv"],
     ]
+    assert consolidate.consolidate_years(spark, root, root, years=[2022]).select("total_registros").collect() == [(0,)]
     consolidate.consolidate_all_years(spark, root, root)
+    assert_rows(spark.read.parquet(f"{root}/rows_per_yearly_file").drop("archivo_origen"), [(2021, 2), (2022, 0)])
     assert csv_rows(f"{root}/{consolidate.ALL_YEARS}")[0] == ["DPA_PARROQ", "archivo_origen", "archivo_mensual"]
     assert read_json(f"{root}/reports/all_years_coverage.json")["porcentaje_exito"] == 50
 
 
+def test_written_outputs_hold_every_row_of_many_files(spark, tmp_path, output):
+    lines = {
+        f"{year}/incidentes_{month}_georreferenciado.csv": [f"{year}-{month:02}-01,010150"] * month
+        for year in range(2021, 2026)
+        for month in (1, 2, 3)
+    }
+    root = write_files(tmp_path / "in", {path: ["Fecha,DPA_PARROQ", *rows] for path, rows in lines.items()})
+    consolidate.consolidate_years(spark, root, output.root)
+    consolidate.consolidate_all_years(spark, output.root, output.root)
+    _, *rows = csv_rows(output.path(consolidate.ALL_YEARS))
+    assert_rows([f"{row[0][:10]},{row[1]}" for row in rows], [line for rows in lines.values() for line in rows])
+
+
 @pytest.mark.parametrize("job", [ingest.ingest_folders, consolidate.consolidate_all_years, chain.files_to_aggregates])
 def test_jobs_accept_a_folder_without_usable_files(spark, tmp_path, job):
     assert job(spark, write_files(tmp_path, {"notes.txt": ["nothing yet"]}), None).collect() == []

@@ -1,8 +1,10 @@
 """Properties of the physical plans on which running at scale depends."""
 
 import re
+import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from sirena import storage
 from sirena.operators import aggregates
@@ -45,6 +47,32 @@ def test_fuzzy_searches_are_equi_joins_and_force_no_broadcast(spark, awkward_dir
     assert not re.search("Broadcast|Cartesian|NestedLoop", plan)
 
 
+@pytest.fixture(scope="module")
+def hot_dir(spark, tmp_path_factory):
+    """Sample tables in which half of the incidents are one and the same call."""
+    folder, sample = tmp_path_factory.mktemp("hot"), data_folder("sf0.01")
+    raw = inputs.raw(spark, sample)
+    call = raw.where("source_year = 2025 AND length(cod_parroquia) = 6").drop("unnamed_7").dropna().first().asDict()
+    same_call = {name: F.lit(value).cast(raw.schema[name].dataType) for name, value in call.items()}
+    copies = raw.withColumns(same_call | {"row_id": F.xxhash64("row_id")})
+    raw.union(copies).repartition(8).write.parquet(str(folder / "incidents_raw.parquet"))
+    shutil.copy(f"{sample}/parish_catalog.parquet", folder)
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["match_catalog_by_year", "impute_missing_service", "predict_parish_code"])
+def test_hot_keys_are_split_when_a_lookup_is_too_large_to_broadcast(spark, hot_dir, name):
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings_applied(spark, scaled_down):
+        last_join = re.search(r"SortMergeJoin\S*", final_plan(available_queries()[name](spark, hot_dir)))
+    assert last_join.group() == "SortMergeJoin(skew=true)"
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = storage.qualified(spark, storage.shared_folder(spark))
     first, second = storage.scratch_folder(spark), storage.scratch_folder(spark)
