@@ -24,7 +24,7 @@ _OUTPUT_PART = r"^(?:source_year=)?([0-9]{4})/(?:archivo_salida=)?([^/]+_georref
 
 def monthly_output_name(raw_name: Column | str) -> Column:
     """The name of a raw file's matched output."""
-    return F.regexp_replace(raw_name, r"\.csv\z", MONTHLY_SUFFIX)
+    return F.concat(F.left(raw_name, F.length(raw_name) - len(".csv")), F.lit(MONTHLY_SUFFIX))
 
 
 def yearly_output_name(year: int | str) -> str:

@@ -122,6 +122,14 @@ def test_each_csv_step_reads_what_the_step_before_wrote(spark, inbox, output, tm
     ]
 
 
+def test_listing_and_watching_from_the_command_line(spark, inbox, output, capsys):
+    cli.main(["manifest", inbox], spark)
+    assert capsys.readouterr().out.count(" raw|") == 5
+    for _ in range(2):
+        cli.main(["watch", inbox, output.root], spark)
+        assert capsys.readouterr().out.count("LA PEÑA") == 5
+
+
 def test_imported_folders_can_be_queried(spark, inbox, output, capsys):
     cli.main(["import", inbox, output.root], spark)
     queries = available_queries()
