@@ -31,7 +31,7 @@ def built_once(function: Callable[..., Column]) -> Callable[..., Column]:
     def build(*columns: Column | str) -> Column:
         if not all(isinstance(column, str) for column in columns):
             return function(*columns)
-        key = (SparkContext.getOrCreate(), *columns)
+        key = (SparkContext._active_spark_context, *columns)
         if key not in built:
             built[key] = function(*columns)
         return built[key]

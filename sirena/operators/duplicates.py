@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirena.operators.skew import with_group_stats
+from sirena.operators.summaries import value_counts
 from sirena.schema import EVENT_KEY, INCIDENT_FIELDS, YEARLY_SUFFIX
 from sirena.storage import materialize
 
@@ -16,9 +17,12 @@ def duplicate_events(cleaned: DataFrame, key: Sequence[str] = EVENT_KEY) -> Data
     Null equals null, and key columns that the table lacks are passed over.
     """
     key = [column for column in key if column in cleaned.columns]
-    # The rows are needed twice, and reading them back is cheaper than cleaning them again.
-    rows = materialize(cleaned)
-    return with_group_stats(rows, key, {"copies": F.count("*")}, spread_by="row_id", having=F.col("copies") > 1)
+    # The rows are needed more than once, and reading them back is cheaper than cleaning them again.
+    rows = materialize(cleaned.withColumn("_hash", F.xxhash64(*key)))
+    # Most events are unique. Counting hashes rules them out with a narrow shuffle; the rest are compared in full.
+    repeated_hashes = materialize(value_counts(rows, "_hash").where(F.col("cantidad") > 1).select("_hash"))
+    suspects = rows.join(repeated_hashes, "_hash", "left_semi").drop("_hash")
+    return with_group_stats(suspects, key, {"copies": F.count("*")}, spread_by="row_id", having=F.col("copies") > 1)
 
 
 def repeated_events(cleaned: DataFrame) -> DataFrame:

@@ -50,10 +50,18 @@ class MatchedStore:
         """Let each file's newest delivery replace its stored rows, and tell whether there was any such."""
         return self._store(deliveries, superseding_deliveries(deliveries, self.files.ledger()), DELIVERY, run)
 
-    def resume(self, deliveries: DataFrame, run: int) -> None:
-        """Store the files that no run has finished yet, and leave the finished ones untouched."""
-        pending = newest_deliveries(deliveries).join(self.files.ledger(), list(FILE), "left_anti")
-        self._store(deliveries, materialize(pending), FILE, run)
+    def resume(self, deliveries: DataFrame, run: int, year_by_year: bool = True) -> None:
+        """Store the files that no run has finished yet, and leave the finished ones untouched.
+
+        Going ``year_by_year`` takes more Spark jobs, but a stop then costs only the year in progress.
+        """
+        pending = materialize(newest_deliveries(deliveries).join(self.files.ledger(), list(FILE), "left_anti"))
+        steps = [F.lit(True)]
+        if year_by_year:
+            years = sorted(row.source_year for row in pending.select("source_year").distinct().collect())
+            steps = [F.col("source_year") == year for year in years]
+        for step in steps:
+            self._store(deliveries.where(step), pending.where(step), FILE, run)
 
     def finished_files(self) -> DataFrame:
         """Each finished file with the run that last wrote it."""

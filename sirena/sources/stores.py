@@ -64,7 +64,7 @@ class VersionedTable:
     """A keyed table kept as numbered folders, each a full copy or the changes since the one before.
 
     A version counts once Spark has marked its folder as complete. It depends only on earlier versions,
-    so writing it again, as after a restart, gives the same table. Old versions are never removed here.
+    so writing the last one again, as after a restart, gives the same table. No old version is removed here.
     """
 
     folder: OutputFolder
@@ -80,6 +80,8 @@ class VersionedTable:
         return [(version, name) for version, name in numbered if before is None or version < before]
 
     def _write(self, df: DataFrame, version: int, kind: str) -> None:
+        if version + 1 < self.next_version():
+            raise ValueError(f"{self.folder.root} is already past version {version}; was a stream's progress removed?")
         writer = df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self.folder.path(f"{version:010d}.{kind}"))
 

@@ -12,6 +12,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.driver.memory": "4g",
+        # Tests run many small queries once each, so optimizing compilation never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
     }
     return start_session("local[*]", settings)

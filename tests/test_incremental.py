@@ -73,6 +73,16 @@ def test_a_resumed_run_replaces_unfinished_outputs_only(spark, output, first_loa
     assert finished.items() <= file_versions(output.root).items()
 
 
+def test_a_stopped_run_keeps_the_years_that_it_finished(spark, output, monkeypatch):
+    rows = deliveries(spark, *(("a.csv", 5, {"source_year": year}) for year in (2021, 2022)), resent=False)
+    store, mark_complete = MatchedStore(output, made_up.catalog(spark)), FileStore.mark_complete
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(FileStore, "mark_complete", lambda *arguments: stop(mark_complete(*arguments)))
+        store.resume(rows, run=1)
+    store.resume(rows, run=2)
+    assert_rows(store.finished_files(), [(2021, "a.csv", 1), (2022, "a.csv", 2)])
+
+
 def test_monthly_counts_follow_resends_even_after_a_stop(spark, output, first_load, resends, monkeypatch):
     stored = MonthlyCounts(output, made_up.catalog(spark))
     stored.load(first_load)
@@ -111,3 +121,5 @@ def test_a_versioned_table_merges_changes_and_survives_replays(spark, output, tm
     assert table.next_version() == 5
     assert_rows(table.read(), list(expected.items()))
     assert_rows(table.read(before=2), [("a", 1), ("b", 2), (None, 1)])
+    with pytest.raises(ValueError, match="already past"):
+        table.upsert(table.read(), 0)

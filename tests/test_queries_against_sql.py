@@ -24,7 +24,7 @@ def comparisons(request, spark, awkward_dir, empty_dir):
         assert_matches_sql(QUERIES[name](spark, folders[tables]), STATEMENTS[name], folders[tables])
 
     cases = [item.callspec.params for item in request.session.items if item.function is test_query_matches_its_sql]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(8)
     yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
