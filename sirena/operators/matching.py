@@ -34,7 +34,7 @@ def match_catalog(cleaned: DataFrame, catalog: DataFrame, catalog_year: int | No
     listed = F.col("cod_parroquia").eqNullSafe(F.col("dpa_parroq"))
     if catalog_year is None:
         listed &= F.col("source_year") == F.col("catalog_year")
-    keyed = cleaned.withColumn("cod_parroquia", compiled_apart(join_key("cod_parroquia")))
+    keyed = cleaned.drop("dpa_parroq").withColumn("cod_parroquia", compiled_apart(join_key("cod_parroquia")))
     return keyed.join(codes.withColumnRenamed("parish_code", "dpa_parroq"), listed, "left").drop("catalog_year")
 
 
