@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sirena.operators import lookups
 from sirena.operators.dashboard import DEFAULT_PARISHES
+from sirena.operators.layouts import header_columns
 from sirena.operators.matching import final_incidents
 from sirena.plans import chain, consolidate, georeference, ingest, tables
 from sirena.plans.maps import publish_boundary_layer
@@ -17,6 +18,7 @@ from sirena.plans.publish import PublishedCounts, publish_final_dataset
 from sirena.queries import available_queries, inputs
 from sirena.schema import FINAL_SCHEMA, PLACE
 from sirena.session import start_session
+from sirena.sources.delimited import read_headers
 from sirena.sources.geojson import read_boundaries
 from sirena.sources.manifest import list_files, size_report
 from sirena.sources.outputs import OutputFolder, read_csv
@@ -28,8 +30,13 @@ Result = DataFrame | dict[str, DataFrame]
 
 
 def _manifest(spark: SparkSession, input_dir: str) -> Result:
-    """List and classify the files of the year folders."""
-    return size_report(list_files(spark, input_dir)).orderBy("file_path")
+    """List and classify the files of the year folders, and show how many files have each column."""
+    files = list_files(spark, input_dir)
+    headers = read_headers(files.where("kind != 'ignored'"), input_dir)
+    return {
+        "Files": size_report(files).orderBy("file_path"),
+        "Columns": header_columns(headers, "kind").orderBy("kind", "position").select("kind", "header", "files"),
+    }
 
 
 def _watch(spark: SparkSession, input_dir: str, output_dir: str, every: str | None) -> Result:

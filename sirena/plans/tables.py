@@ -27,14 +27,14 @@ def _provinces(catalog: DataFrame) -> DataFrame:
 def import_folders(spark: SparkSession, input_dir: str, data_dir: str) -> DataFrame:
     """Build the tables for the ready-made queries from raw files and workbooks.
 
-    Writes ``incidents_raw``, ``incident_history``, ``parish_catalog`` and ``provinces``. What had to be
-    left out is recorded below ``import``. Returns the status of each raw file.
+    Writes ``incidents_raw``, ``incident_history``, ``catalog_workbooks``, ``parish_catalog`` and
+    ``provinces``. What had to be left out is recorded below ``import``. Returns each raw file's status.
     """
     tables = OutputFolder.at(spark, data_dir)
     leftovers = tables.subfolder("import")
     files = checkpoint(list_files(spark, input_dir))
 
-    catalog, _ = load_catalog(read_workbooks(files), leftovers)
+    catalog, _ = load_catalog(tables.write_table("catalog_workbooks.parquet", read_workbooks(files)), leftovers)
     tables.write_table("parish_catalog.parquet", catalog.select("catalog_year", *CATALOG_FIELDS))
     tables.write_table("provinces.parquet", _provinces(catalog))
 

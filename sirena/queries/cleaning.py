@@ -12,7 +12,7 @@ from sirena.sources.outputs import OutputFolder
 
 def clean_incidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse dates, normalize names, repair parish codes and drop rows without a usable province."""
-    cleaned = clean_and_report(inputs.raw(spark, data_dir), OutputFolder.at(spark, output_dir))
+    cleaned = clean_and_report(inputs.raw_for_cleaning(spark, data_dir), OutputFolder.at(spark, output_dir))
     return cleaned.select("row_id", *FILE, *INCIDENT_FIELDS, *NORM_PLACE)
 
 

@@ -1,6 +1,7 @@
 """The views of a data folder from which the queries start."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sirena.operators.catalog import prepare_catalog
 from sirena.operators.cleaning import clean_incidents
@@ -11,15 +12,29 @@ from sirena.sources.tables import read_table
 # The catalog edition that jobs for a single catalog use unless told otherwise.
 FIRST_EDITION = 2021
 
+_ROW_RUN_BITS = 12
+
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw incidents, as stored."""
     return read_table(spark, data_dir, "incidents_raw")
 
 
+def raw_for_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw incidents, for a job that cleans every row.
+
+    Cleaning costs far more than reading. So a load of a few splits, which would leave most cores idle, is
+    dealt out first, in runs of neighbouring rows. Tiny and large tables are not shuffled.
+    """
+    rows, cores = raw(spark, data_dir), spark.sparkContext.defaultParallelism
+    if 1 < rows.rdd.getNumPartitions() <= cores // 2:
+        return rows.repartition(cores, F.shiftright("row_id", _ROW_RUN_BITS))
+    return rows
+
+
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned incidents."""
-    return clean_incidents(raw(spark, data_dir))
+    return clean_incidents(raw_for_cleaning(spark, data_dir))
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +44,7 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def georeferenced(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned incidents, matched to the catalog of their folder year."""
-    return georeference(raw(spark, data_dir), catalog(spark, data_dir))
+    return georeference(raw_for_cleaning(spark, data_dir), catalog(spark, data_dir))
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def georeference_incidents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, catalog_year: int = inputs.FIRST_EDITION
 ) -> DataFrame:
     """Clean the incidents, match them all to one catalog edition and report how many matched."""
-    raw, catalog = inputs.raw(spark, data_dir), inputs.catalog(spark, data_dir)
+    raw, catalog = inputs.raw_for_cleaning(spark, data_dir), inputs.catalog(spark, data_dir)
     return georeference_table(raw, catalog, catalog_year, OutputFolder.at(spark, output_dir))
 
 

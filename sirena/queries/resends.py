@@ -16,7 +16,7 @@ def _resends(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_resent_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the first load, and let each file's newest delivery replace its older rows."""
     store = MatchedStore(OutputFolder.at(spark, output_dir), inputs.catalog(spark, data_dir))
-    store.upsert(deliveries.as_deliveries(inputs.raw(spark, data_dir), resent=False))
+    store.upsert(deliveries.as_deliveries(inputs.raw_for_cleaning(spark, data_dir), resent=False))
     resends = _resends(spark, data_dir)
     store.upsert(resends)
     if store.upsert(resends):

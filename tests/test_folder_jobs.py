@@ -16,6 +16,7 @@ from tests.support import assert_rows, csv_rows, data_folder, file_versions, rea
 
 @pytest.fixture
 def inbox(tmp_path):
+    """Year folders with made-up calls and made-up faults."""
     call = '5/9/2021 0:30;ALTAMAR;RÍO VERDE;10150.0;LA PEÑA;Atención Médica;"Caída; ""grave"", en casa"'
     files = {
         "2021/CODIFICACIÓN_2021.xlsx": workbook("010150", "10150"),
@@ -124,7 +125,8 @@ def test_each_csv_step_reads_what_the_step_before_wrote(spark, inbox, output, tm
 
 def test_listing_and_watching_from_the_command_line(spark, inbox, output, capsys):
     cli.main(["manifest", inbox], spark)
-    assert capsys.readouterr().out.count(" raw|") == 5
+    files, columns = capsys.readouterr().out.replace(" ", "").split("Columns")
+    assert files.count("|raw|") == 5 and "|raw|Servicio|3|" in columns
     for _ in range(2):
         cli.main(["watch", inbox, output.root], spark)
         assert capsys.readouterr().out.count("LA PEÑA") == 5

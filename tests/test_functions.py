@@ -1,4 +1,4 @@
-"""Column expressions, on chosen edge cases and against plain Python on generated text."""
+"""Column expressions, on made-up edge cases and against plain Python on generated text."""
 
 import csv
 import re

@@ -117,6 +117,7 @@ def test_a_versioned_table_merges_changes_and_survives_replays(spark, output, tm
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert_rows(table.read(), list(expected.items()))
 
+    # A made-up remnant of a write that never finished.
     made_up.write_files(tmp_path / "out", {"0000000005.changes/part-0.parquet": b"cut off"})
     assert table.next_version() == 5
     assert_rows(table.read(), list(expected.items()))
