@@ -1,6 +1,7 @@
 """Helpers for building large column expressions."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 from functools import wraps
 
 from pyspark import SparkContext
@@ -23,6 +24,11 @@ def named(column: str) -> Column:
     return F.col(quoted(column))
 
 
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of any number of texts, passed to the JVM in one piece."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def built_once(function: Callable[..., Column]) -> Callable[..., Column]:
     """Reuse an expression over the same column names; building one takes a call to the JVM per node."""
     built: dict[tuple, Column] = {}

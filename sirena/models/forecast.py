@@ -57,7 +57,7 @@ class NationalPattern:
 
     @classmethod
     def fit(cls, table: DataFrame) -> "NationalPattern":
-        """Fit to the two training years of a ``seasonal_table``."""
+        """Fit to the twelve national totals of each training year in a ``seasonal_table``."""
         totals = [total(year).alias(year) for year in ("last", "earlier")]
         months = sorted(table.groupBy("step").agg(*totals).collect())
         both = [month for month in months if month.last and month.earlier]

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sirena.functions.expressions import text_array
 from sirena.operators.geography import parish_counts
 from sirena.storage import checkpoint
 
@@ -44,14 +45,16 @@ def _fill_empty_groups(clustered: DataFrame, groups: int) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, groups: int = DEFAULT_GROUPS, seed: int = 1) -> DataFrame:
     """Add ``cluster_id`` by k-means, with all parishes weighted equally."""
+    # One row per service; they are the dimensions of the model.
     usage = profiles.select(F.explode(F.map_keys("shares")).alias("servicio")).groupBy("servicio").count().collect()
     if not usage:
         return profiles.withColumn("cluster_id", F.lit(None).cast("int"))
-    shares = [F.coalesce(F.try_element_at("shares", F.lit(row.servicio)), F.lit(0.0)) for row in sorted(usage)]
+    services = text_array(sorted(row.servicio for row in usage))
+    profile = F.transform(services, lambda service: F.coalesce(F.try_element_at("shares", service), F.lit(0.0)))
     # The starting centres are drawn by position, so the layout must follow from the data alone.
     tasks = math.ceil(max(row["count"] for row in usage) / _PROFILES_PER_TASK)
     laid_out = profiles.repartition(tasks, "parish_code").sortWithinPartitions("parish_code")
-    points = checkpoint(laid_out.withColumn("profile", F.array(*shares)))
+    points = checkpoint(laid_out.withColumn("profile", profile))
     points = points.withColumn("point", array_to_vector(F.col("profile")))
     model = KMeans(k=groups, seed=seed, featuresCol="point", predictionCol="cluster_id").fit(points)
     return _fill_empty_groups(model.transform(points), groups).drop("profile", "point")
