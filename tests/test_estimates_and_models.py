@@ -7,6 +7,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from sirena.models import parish_profiles
@@ -183,3 +184,12 @@ def test_few_distinct_profiles_give_as_many_groups(spark):
     found = parish_profiles.cluster_profiles(profiles).collect()
     assert len({row.cluster_id for row in found}) == 3
     assert len({(int(row.parish_code) % 3, row.cluster_id) for row in found}) == 3
+
+
+def test_groups_that_k_means_leaves_empty_are_filled(spark, monkeypatch):
+    monkeypatch.setattr(parish_profiles, "KMeans", lambda k, **options: KMeans(k=2, **options))
+    calls = [(str(parish), "ab"[call < parish % 7]) for parish in range(14) for call in range(10)]
+    profiles = parish_profiles.service_profiles(spark.createDataFrame(calls, "dpa_parroq string, servicio string"))
+    found = parish_profiles.cluster_profiles(profiles).collect()
+    assert {row.cluster_id for row in found} == set(range(5))
+    assert len({(int(row.parish_code) % 7, row.cluster_id) for row in found}) == 7

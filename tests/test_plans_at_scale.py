@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sirena import storage
 from sirena.operators import aggregates
+from sirena.operators.ordering import number_rows
 from sirena.queries import available_queries, inputs
 from sirena.session import settings_applied
 from tests.support import data_folder, plan_of
@@ -85,3 +86,14 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, default=None: default)
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
         storage.scratch_folder(spark)
+
+
+def test_row_numbers_survive_the_loss_of_all_shuffle_output(spark):
+    rows = spark.range(2000).select(F.xxhash64("id").alias("key"))
+    numbered = number_rows(rows, ["key"]).repartition(3, "key")
+    before = numbered.collect()
+    spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().removeOutputsOnHost(
+        spark._jvm.org.apache.spark.SparkEnv.get().blockManager().blockManagerId().host()
+    )
+    assert sorted(numbered.collect()) == sorted(before)
+    assert [row.posicion for row in sorted(before)] == list(range(1, 2001))
