@@ -29,6 +29,11 @@ def text_array(values: Iterable[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once per row, even where ``body`` uses it for each element of an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def built_once(function: Callable[..., Column]) -> Callable[..., Column]:
     """Reuse an expression over the same column names; building one takes a call to the JVM per node."""
     built: dict[tuple, Column] = {}

@@ -37,6 +37,14 @@ def with_text_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.withColumns(absent) if absent else df
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """A name for a working column that none of the table's columns has."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def computed_once(df: DataFrame, columns: Collection[str]) -> DataFrame:
     """The same table, but later filters and joins reuse these columns' values.
 
