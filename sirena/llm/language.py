@@ -176,7 +176,8 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     joined = evidence
     for level in _LEVELS:
         # Each table of sums is measured, so Spark broadcasts it if it is small and else splits hot keys.
-        joined = joined.join(materialize(cells.groupBy(level).agg(summed("votes").alias(f"{level}_votes"))), level, "left")
+        sums = materialize(cells.groupBy(level).agg(summed("votes").alias(f"{level}_votes")))
+        joined = joined.join(sums, level, "left")
 
     country = F.map_from_arrays(text_array(SUFFIX_LANGUAGES), text_array(SUFFIX_LANGUAGES.values()))
     host_prior = hinted(F.try_element_at(country, F.col("suffix")))

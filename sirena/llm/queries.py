@@ -39,10 +39,11 @@ ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
 ), firsts AS (
-    SELECT *, CASE WHEN payload_bytes >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS first
+    SELECT *, if(payload_bytes >= 100, min(page_id) OVER (PARTITION BY payload_digest), page_id) AS first
     FROM payloads
 )
-SELECT page_id, payload_bytes, payload_digest, if(first IS NULL, 'response', 'revisit') AS record_type, first AS refers_to
+SELECT page_id, payload_bytes, payload_digest, if(first = page_id, 'response', 'revisit') AS record_type,
+    nullif(first, page_id) AS refers_to
 FROM firsts
 """
 
@@ -128,17 +129,20 @@ BASE_QUALITY_SQL = r"""
 WITH texts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
         len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
-        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        [line FOR line IN string_split(coalesce(text, ''), chr(10))
+         IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), numbered AS (
     SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts
 ), windows AS (
-    SELECT doc_id, start, list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
+    SELECT doc_id, start,
+        list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
     FROM numbered
 ), repeated AS (
     SELECT doc_id, start FROM windows WHERE len(five) = 5 QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1
 ), covered AS (
-    SELECT doc_id, count(DISTINCT place) AS n FROM (SELECT doc_id, unnest(range(start, start + 5)) AS place FROM repeated)
+    SELECT doc_id, count(DISTINCT place) AS n
+    FROM (SELECT doc_id, unnest(range(start, start + 5)) AS place FROM repeated)
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars, n_symbols,

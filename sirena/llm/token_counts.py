@@ -57,7 +57,8 @@ def withdrawn(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def _signed(entries: DataFrame, sign: int) -> DataFrame:
     amounts = {"n_documents": F.lit(1).cast("long"), "n_tokens": F.col("n_tokens"), "n_bytes": F.col("n_bytes")}
-    return entries.select(*GROUP, *((sign * F.coalesce(value, F.lit(0))).alias(name) for name, value in amounts.items()))
+    signed = [(sign * F.coalesce(amount, F.lit(0))).alias(name) for name, amount in amounts.items()]
+    return entries.select(*GROUP, *signed)
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ THREAD = [
     ("ben", "On Monday, Ana wrote:\n\n> does ANYONE know\n> why that happens\n\nThe cache expires on Sunday."),
     ("cam", "Lunch is at noon."),
     ("dee", "It works for me.\r\n\r\n>The build fails on Mondays.\r\n"),
-    ("ana", "> > The build fails on Mondays. Does anyone know why that happens?\n> The cache expires on Sunday.\nThanks!"),
+    ("ana", "> > Does anyone know why that happens?\n> The cache expires on Sunday.\nThanks!"),
     ("eli", "> A message that never arrived.\n>> It works for me.\nSame here: 2 > 1.\n    indented"),
     ("fay", "> Lunch is at noon."),
 ]

@@ -87,7 +87,8 @@ def test_the_sample_is_packed_whole_and_tightly(spark, path):
 
 
 def test_odd_rows_come_back_out_of_the_assembled_sequences(spark, path):
-    rows = [(1, None), (2, ""), (None, "a b"), (3, "a b"), (3, "a b"), (4, "a " * 15), (5, "a " * 16), (6, prose(9000, 1))]
+    rows = [(1, None), (2, ""), (None, "a b"), (3, "a b"), (3, "a b"), (4, "a " * 15), (5, "a " * 16)]
+    rows.append((6, prose(9000, 1)))
     packed = packing.pack_documents(with_clashes(documents(spark, rows)), path, capacity=16, max_open=2)
     pieces, sequences = packed.collect(), {row[0]: row.ids for row in packing.assemble_sequences(packed).collect()}
     assert len(sequences) == sequence_count(pieces, 16)

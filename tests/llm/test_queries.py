@@ -69,8 +69,8 @@ def test_each_stage_takes_out_its_own_cases_and_keeps_all_columns(spark, corpus_
 
 def test_later_stages_accept_null_and_empty_texts(spark, corpus_dir):
     blanks = spark.read.parquet(f"{corpus_dir}/documents.parquet").where("doc_id >= 8")
-    kept = [sorted(row.doc_id for row in stage(spark, blanks, corpus_dir).collect()) for _, stage in corpus_pipeline.STAGES]
-    assert kept == [[], [8, 9], [8], [8, 9], [8, 9]]
+    results = [stage(spark, blanks, corpus_dir).collect() for _, stage in corpus_pipeline.STAGES]
+    assert [sorted(row.doc_id for row in rows) for rows in results] == [[], [8, 9], [8], [8, 9], [8, 9]]
 
 
 def test_the_whole_pipeline_on_an_empty_table(spark, tmp_path):

@@ -27,8 +27,8 @@ def pages(spark, rows):
 
 
 def record(block, kind="resource", more=""):
-    head = f"WARC/1.0\r\nwarc-type: {kind}\r\nwarc-record-id: <urn:{kind}>\r\n{more}content-length: {len(block)}\r\n\r\n"
-    return head.encode() + block + b"\r\n\r\n"
+    head = f"WARC/1.0\r\nwarc-type: {kind}\r\nwarc-record-id: <urn:{kind}>\r\n{more}content-length: {len(block)}"
+    return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 def test_odd_pages_survive_the_round_trip(spark, tmp_path):
@@ -83,7 +83,8 @@ def test_each_record_is_a_gzip_member_in_the_standard_layout(spark, tmp_path):
 
 def test_other_tools_archives_are_read_in_chunks_and_can_be_copied(spark, tmp_path):
     payload = random.Random(5).randbytes(2500)
-    content = record(payload, more="Note: folded\r\n  line\r\n") + record(b"", "revisit", "WARC-Refers-To: <urn:gone>\r\n")
+    content = record(payload, more="Note: folded\r\n  line\r\n")
+    content += record(b"", "revisit", "WARC-Refers-To: <urn:gone>\r\n")
     chunks = warc.read_archives(warc.find_archives(spark, write_files(tmp_path / "in", {"a.warc": content})), 1000)
     found = chunks.where("record_no = 0").select("chunk_no", "is_last", "data", "digest_so_far", warc.header("NOTE"))
     assert found.collect() == [
