@@ -3,11 +3,17 @@
 A forecast starts from the province's last twelve months, grown and spread over the seasons as in the
 whole country. The province's own departures from that pattern are then added by their credibility
 (Bühlmann and Straub, 1970): in full where it has many incidents, and hardly at all where chance could
-explain them.
+explain them. Growth, seasons and departures are learnt from all training months.
 """
 
+import json
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
+from operator import truediv
+from statistics import mean
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,24 +29,68 @@ MONTHS = 12
 _CHANCE_VARIANCE = {"own_growth": 4.0, "own_season": 4.5, "own_month": 4.5}
 # Beyond this factor, growth against the country's is taken for a change in reporting that won't recur.
 _MAX_OWN_GROWTH = 1.5
+# How much a month ordinarily departs from its year, and at how many standard deviations it loses half its weight.
+_MONTHLY_VARIATION = 0.1
+_OUTLIER_SIGMAS = 3
+_EARLIER = ("earlier_years", "earlier")
+
+
+def _agreement(then: float, now: float, ratio: float) -> float:
+    """Near 1 if chance and ordinary variation explain why ``then`` isn't ``ratio * now``, and falling to 0 beyond."""
+    variance = _MONTHLY_VARIATION**2 + 1 / then + 1 / now
+    return 1 / (1 + (math.log(then / now / ratio) ** 2 / variance / _OUTLIER_SIGMAS**2) ** 2)
+
+
+def _blend_factors(national: Mapping[int, int]) -> dict[int, float]:
+    """By what to multiply each month before the last year, so that they add up to one typical earlier year.
+
+    ``national`` has the country's count by months from the cutoff. Each year is brought to the level of the latest
+    of them and weighs less the older it is. A month that stands out of its year, as after a double load or before
+    reporting began, weighs little and is scaled back towards the level of the other months.
+    """
+    last = {offset % MONTHS: count for offset, count in national.items() if offset >= -MONTHS}
+    usual = mean(last.values() or [1])
+    levels, weights, scales = {}, {}, {}
+    for year, offsets in groupby(sorted(offset for offset in national if offset < -MONTHS), lambda o: o // MONTHS):
+        pairs = {offset: (national[offset], last.get(offset % MONTHS, usual)) for offset in offsets}
+        agreements = [{o: _agreement(*pair, then / now) for o, pair in pairs.items()} for then, now in pairs.values()]
+        trust = max(agreements, key=lambda agreement: sum(agreement.values()))
+        levels[year] = truediv(*(sum(trust[o] * pair[side] for o, pair in pairs.items()) for side in (0, 1)))
+        for offset, (then, now) in pairs.items():
+            weights[offset] = trust[offset] / (-year - 1)
+            scales[offset] = (levels[year] * now / then) ** (1 - trust[offset]) / levels[year]
+    by_step = [sum(weight for offset, weight in weights.items() if offset % MONTHS == step) for step in range(MONTHS)]
+    return {o: weights[o] / by_step[o % MONTHS] * scales[o] * levels[max(levels)] for o in weights}
 
 
 def seasonal_table(month_counts: DataFrame, cutoff: date) -> DataFrame:
     """Twelve rows for each province seen before ``cutoff``, one per ``step`` of months after it.
 
-    ``actual`` is that month's count; ``last`` and ``earlier`` are those of one and two years before.
+    ``actual`` is that month's count and ``last`` the count a year before. ``earlier`` blends that month of all
+    years before the last, so every training month has a part in the fit. ``earlier_years`` sums how many years
+    before the last those incidents lie.
     """
-    offset = month_number("month") - month_number(F.lit(cutoff))
-    in_reach = F.when(offset.between(-2 * MONTHS, MONTHS - 1), F.struct(offset, "cantidad"))
-    provinces = month_counts.groupBy("provincia").agg(
-        F.map_from_entries(F.collect_list(in_reach)).alias("by_offset"), F.bool_or(offset < 0).alias("seen")
+    offset = F.col("offset")
+    counts = checkpoint(month_counts.withColumn("offset", month_number("month") - month_number(F.lit(cutoff))))
+    factors = _blend_factors(dict(counts.where(offset < 0).groupBy("offset").sum("cantidad").collect()))
+    factor = F.from_json(F.lit(json.dumps(factors)), "map<string, double>")[offset.cast("string")]
+    blanks = counts.where(offset < 0).select("provincia").distinct().withColumns(
+        {"seen": F.lit(True), "step": F.explode(F.sequence(F.lit(0), F.lit(MONTHS - 1)))}
+    )
+    months = counts.withColumn("step", F.pmod(offset, F.lit(MONTHS))).unionByName(blanks, allowMissingColumns=True)
+
+    def blended(value: Column) -> Column:
+        # Decimals add up alike in any order.
+        return total((factor * value).cast("decimal(28, 9)")).cast("double")
+
+    table = months.groupBy("provincia", "step").agg(
+        total(where=offset.between(0, MONTHS - 1)).alias("actual"),
+        total(where=offset.between(-MONTHS, -1)).alias("last"),
+        blended(F.col("cantidad")).alias("earlier"),
+        blended(F.col("cantidad") * (-F.floor(offset / MONTHS) - 1)).alias("earlier_years"),
+        F.bool_or("seen").alias("seen"),
     )
-    counts = {
-        name: F.coalesce(F.try_element_at("by_offset", F.col("step") - years * MONTHS), F.lit(0))
-        for years, name in enumerate(("actual", "last", "earlier"))
-    }
-    steps = provinces.where("seen").withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(MONTHS - 1))))
-    return checkpoint(steps.withColumns(counts).drop("by_offset", "seen"))
+    return checkpoint(table.where("seen").drop("seen"))
 
 
 def _ratio(numerator: Column, denominator: Column) -> Column:
@@ -57,7 +107,7 @@ class NationalPattern:
 
     @classmethod
     def fit(cls, table: DataFrame) -> "NationalPattern":
-        """Fit to the twelve national totals of each training year in a ``seasonal_table``."""
+        """Fit to the twelve national totals of the last and of the blended earlier years in a ``seasonal_table``."""
         totals = [total(year).alias(year) for year in ("last", "earlier")]
         months = sorted(table.groupBy("step").agg(*totals).collect())
         both = [month for month in months if month.last and month.earlier]
@@ -80,6 +130,7 @@ class NationalPattern:
         compared = filled.withColumns(
             {
                 "incidents": incidents,
+                "years_apart": _ratio(*(F.sum(F.when(comparable, F.col(c))).over(province) for c in _EARLIER)),
                 "national_forecast": last_year * self.growth * season,
                 "own_growth": F.log(F.least(F.greatest(growth, F.lit(1 / _MAX_OWN_GROWTH)), F.lit(_MAX_OWN_GROWTH))),
                 "departure": _ratio(last + earlier, incidents * season) - 1,
@@ -102,7 +153,7 @@ class SeasonalModel:
 
     @classmethod
     def fit(cls, table: DataFrame) -> "SeasonalModel":
-        """Fit to the two training years of a ``seasonal_table``; ``actual`` is never read."""
+        """Fit to the training columns of a ``seasonal_table``; ``actual`` is never read."""
         national = NationalPattern.fit(table)
         squares = [F.avg(F.pow(name, 2) * F.col("incidents")) for name in _CHANCE_VARIANCE]
         active = national.with_departures(table).where(F.col("incidents") > 0)
@@ -125,7 +176,8 @@ class SeasonalModel:
         if not 1 <= months <= MONTHS:
             raise ValueError(f"A forecast reaches 1 to {MONTHS} months ahead, not {months}")
         own_seasons = 1 + self._credible("own_season") + self._credible("own_month")
-        forecast = F.col("national_forecast") * F.exp(self._credible("own_growth")) * own_seasons
+        own_growth = F.exp(self._credible("own_growth") / F.col("years_apart"))
+        forecast = F.col("national_forecast") * own_growth * own_seasons
         return self.national.with_departures(table).where(F.col("step") < months).select(
             "provincia",
             month_key(F.add_months(F.lit(cutoff), F.col("step"))).alias("anio_mes"),

@@ -3,12 +3,14 @@
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sirena.functions.expressions import text_array
 from sirena.operators.geography import parish_counts
+from sirena.operators.ordering import number_rows
+from sirena.operators.skew import with_group_stats
 from sirena.storage import checkpoint
 
 DEFAULT_GROUPS = 5
@@ -18,17 +20,12 @@ _PROFILES_PER_TASK = 100_000
 
 
 def service_profiles(incidents: DataFrame, min_incidents: int = MIN_PARISH_INCIDENTS) -> DataFrame:
-    """Each parish with enough incidents, their number, and the ``shares`` of its services as a map."""
-    parishes = (
-        parish_counts(incidents, "servicio")
-        .groupBy("parish_code")
-        .agg(
-            F.sum("cantidad").alias("cantidad"),
-            F.map_from_entries(F.collect_list(F.struct("servicio", "cantidad"))).alias("shares"),
-        )
+    """For each parish with enough incidents (``cantidad``), one row per service that it uses, with its ``share``."""
+    counts = parish_counts(incidents, "servicio").withColumnRenamed("cantidad", "calls")
+    totals = with_group_stats(
+        counts, ["parish_code"], {"cantidad": F.sum("calls")}, "servicio", having=F.col("cantidad") >= min_incidents
     )
-    shares = F.transform_values("shares", lambda _, count: count / F.col("cantidad"))
-    return checkpoint(parishes.where(F.col("cantidad") >= min_incidents).withColumn("shares", shares))
+    return checkpoint(totals.selectExpr("parish_code", "cantidad", "servicio", "calls / cantidad AS share"))
 
 
 def _fill_empty_groups(clustered: DataFrame, groups: int) -> DataFrame:
@@ -43,28 +40,33 @@ def _fill_empty_groups(clustered: DataFrame, groups: int) -> DataFrame:
         clustered = clustered.withColumn("cluster_id", cluster)
 
 
+def _sparse_profiles(profiles: DataFrame) -> DataFrame:
+    """Each parish's ``profile`` as the JSON of a sparse vector, whose dimensions are numbered in a table."""
+    services = number_rows(profiles.select("servicio").distinct(), ["servicio"], "number")
+    entries = F.sort_array(F.collect_list(F.struct((F.col("number") - 1).alias("index"), "share")))
+    vector = {"type": F.lit(0), "size": F.lit(services.count()), "indices": entries["index"], "values": entries.share}
+    point = F.struct(*(value.alias(name) for name, value in vector.items())).alias("point")
+    parishes = profiles.join(services, "servicio").groupBy("parish_code", "cantidad")
+    return checkpoint(parishes.agg(F.to_json(F.struct(point)).alias("profile")))
+
+
 def cluster_profiles(profiles: DataFrame, groups: int = DEFAULT_GROUPS, seed: int = 1) -> DataFrame:
-    """Add ``cluster_id`` by k-means, with all parishes weighted equally."""
-    # One row per service; they are the dimensions of the model.
-    usage = profiles.select(F.explode(F.map_keys("shares")).alias("servicio")).groupBy("servicio").count().collect()
-    if not usage:
-        return profiles.withColumn("cluster_id", F.lit(None).cast("int"))
-    services = text_array(sorted(row.servicio for row in usage))
-    profile = F.transform(services, lambda service: F.coalesce(F.try_element_at("shares", service), F.lit(0.0)))
+    """Each parish with its ``cantidad`` and a ``cluster_id`` by k-means, with all parishes weighted equally."""
+    parishes = _sparse_profiles(profiles)
+    if not (tasks := math.ceil(parishes.count() / _PROFILES_PER_TASK)):
+        return parishes.withColumn("cluster_id", F.lit(None).cast("int")).drop("profile")
     # The starting centres are drawn by position, so the layout must follow from the data alone.
-    tasks = math.ceil(max(row["count"] for row in usage) / _PROFILES_PER_TASK)
-    laid_out = profiles.repartition(tasks, "parish_code").sortWithinPartitions("parish_code")
-    points = checkpoint(laid_out.withColumn("profile", profile))
-    points = points.withColumn("point", array_to_vector(F.col("profile")))
+    laid_out = parishes.repartition(tasks, "parish_code").sortWithinPartitions("parish_code")
+    vector = F.from_json("profile", StructType().add("point", VectorUDT())).point
+    points = checkpoint(laid_out).withColumn("point", vector)
     model = KMeans(k=groups, seed=seed, featuresCol="point", predictionCol="cluster_id").fit(points)
     return _fill_empty_groups(model.transform(points), groups).drop("profile", "point")
 
 
-def mean_profiles(clustered: DataFrame) -> DataFrame:
+def mean_profiles(profiles: DataFrame, clustered: DataFrame) -> DataFrame:
     """Each group's number of parishes and mean share of every service that it uses."""
     sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("parishes"))
-    shares = clustered.select("cluster_id", F.explode("shares").alias("servicio", "share"))
-    sums = shares.groupBy("cluster_id", "servicio").agg(F.sum("share").alias("share"))
+    sums = profiles.join(clustered, "parish_code").groupBy("cluster_id", "servicio").agg(F.sum("share").alias("share"))
     return sums.join(sizes, "cluster_id").select(
         "cluster_id", "parishes", "servicio", (F.col("share") / F.col("parishes")).alias("mean_share")
     )

@@ -82,6 +82,7 @@ def forecast_province_counts(
 
 def cluster_parish_profiles(incidents: DataFrame, output: OutputFolder) -> DataFrame:
     """Group the parishes by their mix of services, and write each group's mean as ``cluster_profiles``."""
-    clustered = parish_profiles.cluster_profiles(parish_profiles.service_profiles(incidents))
-    output.write_table("cluster_profiles", parish_profiles.mean_profiles(clustered))
+    profiles = parish_profiles.service_profiles(incidents)
+    clustered = parish_profiles.cluster_profiles(profiles)
+    output.write_table("cluster_profiles", parish_profiles.mean_profiles(profiles, clustered))
     return clustered.select("parish_code", "cantidad", "cluster_id")

@@ -130,6 +130,23 @@ def test_forecasts_beat_last_year(spark, scale):
     assert sum(abs(row.forecast - row.cantidad) for row in found) < baseline_error
 
 
+@pytest.mark.parametrize("start", [date(2023, 9, 1), date(2024, 3, 1), date(2024, 9, 1)], ids=str)
+def test_forecasts_from_earlier_origins_beat_last_year_too(spark, output, start):
+    jobs.forecast_province_counts(inputs.final(spark, data_folder("sf0.1")), output, start)
+    errors = read_json(output.path("reports/forecast_errors.json"))
+    assert errors["forecast_error"] < errors["baseline_error"]
+
+
+def test_the_oldest_training_months_count(spark, output):
+    incidents = inputs.final(spark, data_folder("sf0.01"))
+    oldest = incidents.where("year(fecha) = 2021 AND month(fecha) = 8 AND provincia < 'm'")
+    before, after = (
+        {row[:2]: row.forecast for row in jobs.forecast_province_counts(rows, output).collect()}
+        for rows in (incidents, incidents.union(oldest))
+    )
+    assert max(abs(after[key] - before[key]) for key in before) > 0.01
+
+
 def test_forecasts_never_see_the_future(spark, data_dir, output):
     incidents = inputs.final(spark, data_dir)
     with_future, without = (
@@ -193,3 +210,11 @@ def test_groups_that_k_means_leaves_empty_are_filled(spark, monkeypatch):
     found = parish_profiles.cluster_profiles(profiles).collect()
     assert {row.cluster_id for row in found} == set(range(5))
     assert len({(int(row.parish_code) % 7, row.cluster_id) for row in found}) == 7
+
+
+def test_thousands_of_services_make_sparse_profiles(spark):
+    calls = spark.range(6000).selectExpr(
+        "string(id % 20) AS dpa_parroq", "if(id < 3000, 'rare ' || id, 'usual ' || id % 2) AS servicio"
+    )
+    found = parish_profiles.cluster_profiles(parish_profiles.service_profiles(calls), groups=2).collect()
+    assert len({(int(row.parish_code) % 2, row.cluster_id) for row in found}) == len({row[2] for row in found}) == 2
