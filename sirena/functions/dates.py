@@ -43,6 +43,13 @@ def parse_date_as(text: Column | str, patterns: Sequence[str]) -> Column:
     return epoch() + F.make_dt_interval(secs=F.unix_seconds(instant))
 
 
+def parse_with_layouts(text: Column | str, layouts: Sequence[str]) -> Column:
+    """The value for cleaning to parse, with other date ``layouts`` as fallbacks. A time may follow each as usual."""
+    if not layouts:
+        return as_column(text)
+    return F.coalesce(parse_incident_date(text), parse_date_as(text, [f"{layout}[ H:mm[:ss]]" for layout in layouts]))
+
+
 def date_outcome(text: Column | str, parsed: Column | str) -> Column:
     """How parsing went: ``missing``, ``invalid``, ``iso`` or ``day_first``."""
     text = as_column(text)

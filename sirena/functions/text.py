@@ -23,9 +23,9 @@ _CAPITAL_LIGATURES = "ẞÆŒ"
 
 def _folding_table() -> dict[str, str]:
     table = dict.fromkeys(WHITE_SPACE, " ") | _PLAIN_FORMS | {c: c.lower() for c in _CAPITAL_LIGATURES}
-    for letter in map(chr, range(0xC0, 0x2200)):
-        base = unicodedata.normalize("NFD", letter)[0]
-        if base != letter and unicodedata.name(base, "").startswith("LATIN"):
+    for letter in filter(unicodedata.decomposition, filter(str.isalpha, map(chr, range(0x20000)))):
+        base, *marks = unicodedata.normalize("NFD", letter)
+        if marks and all(unicodedata.category(mark).startswith("M") for mark in marks):
             table[letter] = table.get(base, base)
     return table
 

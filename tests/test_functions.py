@@ -77,6 +77,11 @@ def test_names_are_normalized_as_by_unicode_decomposition(spark, values):
     assert evaluate(spark, text.normalize_name, values) == {value: normalize(value) for value in values}
 
 
+def test_composed_and_decomposed_letters_of_every_script_fold_alike(spark):
+    expected = {"Йά": "иα", "и\u0306Α\u0301": "иα", "が": "か", "한": "한", "\U0001109a": "\U00011099"}
+    assert evaluate(spark, text.normalize_name, expected) == expected
+
+
 @few_large_examples
 @given(values=texts("0019.. a\t"))
 def test_the_shortcut_for_plain_codes_agrees_with_the_general_rule(spark, values):
@@ -94,6 +99,8 @@ def test_lines_split_as_by_the_standard_csv_reader(spark, lines):
         return F.transform(fields.split_fields(line, F.lit(";")), fields.unquote)
 
     assert evaluate(spark, split, lines) == {line: next(csv.reader([line], delimiter=";")) for line in lines}
+    counts = evaluate(spark, lambda line: fields.count_fields(line, F.lit(";")), lines)
+    assert counts == {line: len(next(csv.reader([line], delimiter=";"))) for line in lines}
 
 
 def test_very_long_values_are_processed_whole(spark):
