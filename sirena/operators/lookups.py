@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sirena.functions.text import contains_all, contains_in_order, normalize_name
 from sirena.operators.similarity import fragment_candidates
+from sirena.operators.skew import with_group_stats
 from sirena.operators.summaries import value_counts
 from sirena.schema import NORM_PLACE, PLACE
 from sirena.storage import checkpoint
@@ -37,7 +38,8 @@ def lookup_fragments(places: DataFrame, searches: DataFrame) -> DataFrame:
     """The reported places whose parish name contains all of a search's fragments, ignoring case."""
     fragments = F.transform(F.array_compact("fragments"), lambda fragment: F.upper(fragment))
     wanted = searches.select("search_id", fragments.alias("fragments"))
-    candidates = fragment_candidates(places.withColumn("name", F.upper("parroquia")), "name", wanted, "fragments")
+    named = checkpoint(places.withColumn("name", F.upper("parroquia")))
+    candidates = fragment_candidates(named, "name", wanted, "fragments")
     return candidates.where(contains_all(F.col("name"), F.col("fragments"))).select(*_HIT, "cantidad")
 
 
@@ -78,3 +80,14 @@ def search_catalog(catalog: DataFrame, searches: DataFrame) -> DataFrame:
     )
     any_equal = F.bool_or(F.col("tier") == "equal").over(Window.partitionBy("search_id", "catalog_year"))
     return hits.withColumn("kept", any_equal == (F.col("tier") == "equal")).where("kept").drop("kept")
+
+
+def search_catalog_patterns(catalog: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """Each catalog row once for every regular expression that is found in its normalized name, ignoring case.
+
+    ``pattern_id`` counts the patterns from 1, and ``year_hits`` a pattern's hits in the row's edition.
+    """
+    hits = [F.when(F.col("parr_norm").rlike(f"(?iu){pattern}"), number) for number, pattern in enumerate(patterns, 1)]
+    pattern_id = F.explode(F.array_compact(F.array(*hits).cast("array<int>"))).alias("pattern_id")
+    found = catalog.select(pattern_id, "catalog_year", "dpa_despro", "dpa_descan", "dpa_despar", "dpa_parroq")
+    return with_group_stats(found, ["pattern_id", "catalog_year"], {"year_hits": F.count("*")}, spread_by="dpa_parroq")

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ANCHOR_LENGTH = 3
+from sirena.storage import materialize
+
+_ANCHOR_SIZES = [0, 1, 2, 4, 8]
 
 
 def _each(start: Column | int, stop: Column | int) -> Column:
@@ -72,19 +74,32 @@ def edit_distance_join(
     )
 
 
+def _anchors(text: Column, sizes: Column) -> Column:
+    """The substrings of a text that have one of the sizes."""
+
+    def of_size(size: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(text) - size + 1)
+        return F.transform(starts, lambda start: F.substr(text, start, size))
+
+    return F.flatten(F.transform(sizes, of_size))
+
+
+def _sizes_within(text: Column) -> Column:
+    return F.filter(F.lit(_ANCHOR_SIZES), lambda size: size <= F.length(text))
+
+
 def fragment_candidates(rows: DataFrame, text: str, searches: DataFrame, fragments: str) -> DataFrame:
     """Pair each row with the searches whose fragments its text may all contain; the caller verifies.
 
-    A search is filed under the start of its longest fragment, and a text looks up each of its own short
-    substrings. No true pair is missed or repeated. Searches without fragments pair with nothing.
+    Each search is filed under the substring of its fragments that the fewest distinct texts have, so a common
+    start such as SAN pairs nothing. No true pair is missed or repeated. Searches without fragments pair with
+    nothing. ``rows`` is read twice.
     """
-    longest = F.array_max(F.transform(fragments, lambda piece: F.struct(F.length(piece), piece.alias("text"))))
-    filed = searches.withColumn("_anchor", F.left(longest["text"], F.lit(_ANCHOR_LENGTH)))
-    size, start = F.col("_size"), F.col("_start")
-    substrings = (
-        rows.withColumn("_size", _each(0, F.least(F.length(text), F.lit(_ANCHOR_LENGTH))))
-        .withColumn("_start", _each(1, F.when(size > 0, F.length(text) - size + 1).otherwise(1)))
-        .withColumn("_anchor", F.substr(text, start, size))
-    )
-    first_occurrence = (size == 0) | (F.position("_anchor", text) == start)
-    return substrings.where(first_occurrence).join(filed, "_anchor").drop("_anchor", "_size", "_start")
+    longest = F.transform(fragments, lambda piece: _anchors(piece, F.slice(_sizes_within(piece), -1, 1)))
+    choices = searches.select(fragments).distinct().withColumn("_anchor", F.explode(F.flatten(longest)))
+    substrings = F.explode(F.array_distinct(_anchors(F.col(text), _sizes_within(F.col(text)))))
+    texts = _spread(rows.select(text).distinct(), text).withColumn("_anchor", substrings)
+    index = materialize(texts.join(choices, "_anchor", "left_semi"))
+    frequencies = choices.join(index.groupBy("_anchor").count(), "_anchor", "left")
+    rarest = frequencies.groupBy(fragments).agg(F.min(F.struct("count", "_anchor"))["_anchor"].alias("_anchor"))
+    return rows.join(index.join(rarest, "_anchor").join(searches, fragments), text).drop("_anchor")

@@ -90,3 +90,21 @@ SELECT DISTINCT search_id, catalog_year, parish_code, prov_norm, canton_norm, pa
 FROM searches JOIN {sql.CATALOG} ON parr_norm = name OR (loose AND regexp_matches(parr_norm, pattern))
 QUALIFY tier = min(tier) OVER (PARTITION BY search_id, catalog_year)
 """
+
+
+# Saints' names with a "de", ports and towns, an alias in brackets, digits, and an abbreviated "General".
+NAME_PATTERNS = ("san.* de ", "^(puerto|villa) ", r"\(.+\)$", "[0-9]", r"^GRAL\.")
+
+
+def search_catalog_patterns(spark: SparkSession, data_dir: str, patterns: Sequence[str] = NAME_PATTERNS) -> DataFrame:
+    """Search the normalized parish names of all editions by regular expressions, to see how a place is listed."""
+    return lookups.search_catalog_patterns(inputs.catalog(spark, data_dir), patterns)
+
+
+SEARCH_CATALOG_PATTERNS_SQL = f"""
+SELECT pattern_id, catalog_year, dpa_despro, dpa_descan, dpa_despar, dpa_parroq,
+       count(*) OVER (PARTITION BY pattern_id, catalog_year) AS year_hits
+FROM {sql.CATALOG}
+JOIN (VALUES {", ".join(f"({n}, '{pattern}')" for n, pattern in enumerate(NAME_PATTERNS, 1))}) p(pattern_id, pattern)
+  ON regexp_matches(parr_norm, pattern, 'i')
+"""

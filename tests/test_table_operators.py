@@ -135,6 +135,12 @@ def test_fragment_candidates_hold_every_true_pair_once(spark):
     )
 
 
+def test_a_common_start_does_not_pair_all_names_with_all_searches(spark):
+    names = spark.range(5000).selectExpr("'SAN ' || upper(substr(md5(string(id)), 1, 7)) AS name", "id")
+    searches = names.where("id < 500").selectExpr("array(name) AS pieces")
+    assert 500 <= fragment_candidates(names, "name", searches, "pieces").count() < 520
+
+
 def test_pattern_lookups(spark):
     names = spark.createDataFrame([("EL CARMEN DEL RÍO",), ("Río Carmen",), (None,)], "name string")
     assert lookup_patterns(names, "name", ["río", "carmen"]).count() == 2
