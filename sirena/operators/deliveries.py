@@ -1,11 +1,13 @@
 """Files that are sent more than once. A delivery is the rows of one file with one ``received_at``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sirena.functions.codes import repair_code
 from sirena.functions.dates import month_key, month_start, parse_incident_date
 from sirena.functions.measures import total
-from sirena.functions.text import is_usable_name
+from sirena.functions.text import is_usable_name, normalize_name
+from sirena.operators.cleaning import located
 from sirena.operators.matching import clean_and_match, is_matched
 from sirena.operators.summaries import add_up, value_counts
 from sirena.schema import FILE, INCIDENT_FIELDS
@@ -13,6 +15,7 @@ from sirena.storage import materialize
 
 # ``resent`` tells a resend from a first load. Between equal arrival times, the resend is the newer one.
 DELIVERY = (*FILE, "received_at", "resent")
+DRIFT_FIELDS = ("provincia", "cod_parroquia", "servicio", "subtipo")
 
 
 def as_deliveries(raw: DataFrame, resent: bool) -> DataFrame:
@@ -71,3 +74,38 @@ def resend_differences(raw: DataFrame, resends: DataFrame) -> DataFrame:
         removed.alias("removed_rows"),
         verdict.alias("verdict"),
     )
+
+
+def _before_arrival(amount: str, *within: str) -> Column:
+    """The sum over strictly earlier files. There is one row per file in a window, so files bound it."""
+    so_far = Window.partitionBy(*within).orderBy("arrival")
+    return F.sum(amount).over(so_far) - F.sum(amount).over(so_far.rangeBetween(Window.currentRow, Window.currentRow))
+
+
+def delivery_drift(raw: DataFrame) -> DataFrame:
+    """For each file and each of four fields, how its cleaned values differ from those of all earlier files.
+
+    ``distance`` is the total variation between the two mixes: 0 for equal shares and 1 for no common value. It
+    equals the shares by which the file's own values exceed their past, so no file meets the values that it lacks.
+    """
+    spellings = located(raw).unpivot([*FILE, "received_at"], list(DRIFT_FIELDS), "column_name", "value")
+    measures = F.sum("cantidad").alias("cantidad"), F.min("received_at").alias("received_at")
+    counts = spellings.withColumn("cantidad", F.lit(1)).groupBy(*FILE, "column_name", "value").agg(*measures)
+    cleaned = F.when(F.col("column_name") == "cod_parroquia", repair_code("value")).otherwise(normalize_name("value"))
+    counts = materialize(counts.groupBy(*FILE, "column_name", cleaned.alias("value")).agg(*measures))
+
+    files = counts.groupBy(*FILE, "column_name").agg(total().alias("file_rows"), F.min("received_at").alias("arrival"))
+    files = files.withColumn("past_rows", _before_arrival("file_rows", "column_name"))
+    compared = counts.join(files, [*FILE, "column_name"]).withColumn(
+        "past", _before_arrival("cantidad", "column_name", "value")
+    )
+
+    def product(a: str, b: str) -> Column:
+        return F.col(a).cast("decimal(18)") * F.col(b).cast("decimal(18)")
+
+    excess = F.sum(F.greatest(product("cantidad", "past_rows") - product("past", "file_rows"), F.lit(0)))
+    return compared.groupBy(*FILE, "column_name", "file_rows", "past_rows").agg(
+        F.count_if(F.col("past") == 0).alias("new_values"),
+        total(where=F.col("past") == 0).alias("new_rows"),
+        F.try_divide(excess.cast("double"), product("file_rows", "past_rows").cast("double")).alias("distance"),
+    )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sirena.functions.expressions import named
 from sirena.operators.skew import with_group_stats
 from sirena.operators.summaries import value_counts
 from sirena.schema import EVENT_KEY, INCIDENT_FIELDS, YEARLY_SUFFIX
@@ -52,11 +53,11 @@ def double_count_audit(history: DataFrame) -> DataFrame:
 def undo_double_loads(history: DataFrame) -> DataFrame:
     """Drop the rows that a yearly union took from its own output, where that is proven.
 
-    It is proven for a year if the rows under its yearly file's name are exactly its other rows, repeats
-    included. Incidents that really occur twice therefore still do, and other years are left alone.
+    It is proven for a year if the rows under its yearly file's name are exactly its other rows, in every
+    column and with repeats. Incidents that really occur twice therefore still do, and other years are left alone.
     """
     from_yearly_file = F.col("archivo_origen").endswith(YEARLY_SUFFIX)
-    records = history.groupBy("source_year", *INCIDENT_FIELDS).agg(
+    records = history.groupBy([named(column) for column in history.columns if column != "archivo_origen"]).agg(
         (F.count_if(from_yearly_file) * 2 == F.count("*")).alias("mirrored")
     )
     years = materialize(records.groupBy("source_year").agg(F.bool_and("mirrored").alias("doubled")))

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirena.functions.text import non_empty
+from sirena.functions.codes import join_key
+from sirena.functions.text import PLACEHOLDERS, is_usable_name, non_empty
 from sirena.operators.catalog import listed_codes, parish_entries
+from sirena.operators.cleaning import clean_fields
 from sirena.operators.matching import georeferenced_counts, is_matched
 from sirena.operators.similarity import edit_distance_join
 from sirena.operators.summaries import add_up
@@ -107,3 +109,33 @@ def resolve_codes(georeferenced: DataFrame, catalog: DataFrame) -> DataFrame:
     resolved = F.coalesce("recovered_code", "parish_code").alias("resolved_code")
     candidates = recover_codes_by_name(georeferenced, catalog).join(ever_listed, same_parish, "left")
     return candidates.select(*georeferenced.columns, resolved, method.alias("method"))
+
+
+def recover_dropped_provinces(raw: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each row that cleaning drops, the province under which the edition of its year lists its code.
+
+    The ``outcome`` is ``recovered`` if there is exactly one such province, else ``ambiguous`` or ``not_found``.
+    ``names_agree`` tells whether an entry of the code also has the row's canton and parish, which backs it up.
+    """
+    province = F.when(~F.col("prov_norm").isin("", *PLACEHOLDERS), F.col("prov_norm"))
+    named = (F.col("canton_norm") != "") & (F.col("parr_norm") != "")
+    # A code has one entry, or a few where an edition repeats it.
+    official = (
+        parish_entries(catalog)
+        .groupBy(F.col("catalog_year").alias("source_year"), F.col("parish_code").alias("cod_parroquia"))
+        .agg(
+            F.collect_set(province).alias("candidates"),
+            F.collect_set(F.when(named, F.array("canton_norm", "parr_norm"))).alias("names"),
+        )
+    )
+    dropped = clean_fields(raw.where(~is_usable_name("provincia")), ["cod_parroquia", "canton", "parroquia"])
+    keyed = dropped.withColumn("cod_parroquia", join_key("cod_parroquia"))
+    candidates = F.array_size("candidates")
+    return keyed.join(official, ["source_year", "cod_parroquia"], "left").select(
+        "row_id",
+        "source_year",
+        "cod_parroquia",
+        F.when(candidates == 1, "recovered").when(candidates > 1, "ambiguous").otherwise("not_found").alias("outcome"),
+        F.when(candidates == 1, F.get("candidates", 0)).alias("recovered_provincia"),
+        F.coalesce(F.array_contains("names", F.array("canton", "parroquia")), F.lit(False)).alias("names_agree"),
+    )

@@ -1,6 +1,7 @@
 """Incidents over time. Windows run over counts, whose number the calendar bounds, never over incidents."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,16 +76,25 @@ def province_monthly_trend(incidents: DataFrame) -> DataFrame:
     )
 
 
-def month_completeness(cleaned: DataFrame, waits: Sequence[int] = COMPLETENESS_WAIT_DAYS) -> DataFrame:
-    """Per incident month, the percentage of its rows that had arrived some days after the month's end."""
+def month_completeness(
+    cleaned: DataFrame, waits: Sequence[int] = COMPLETENESS_WAIT_DAYS, as_of: date | str | None = None
+) -> DataFrame:
+    """Per incident month, the percentage of its rows that had arrived some days after the month's end.
+
+    Rows count up to the day ``as_of``, by default that of the latest arrival. A wait that hasn't passed by then
+    gives null, and so does ``days_to_complete`` until the longest has: more rows may still come.
+    """
     arrivals = value_counts(cleaned, month_start("fecha").alias("month"), day_of("received_at").alias("arrival"))
-    wait = F.datediff("arrival", F.last_day("month"))
-    months = arrivals.groupBy(month_key("month").alias("anio_mes")).agg(
+    arrivals = checkpoint(arrivals)
+    today = F.lit(as_of or arrivals.agg(F.max("arrival")).first()[0]).cast("date")
+    wait, waited = F.datediff("arrival", F.last_day("month")), F.datediff(today, F.last_day("month"))
+    shares = {days: F.when(waited >= days, percentage(total(where=wait <= days), total())) for days in waits}
+    months = arrivals.where(F.col("month").isNotNull() & (F.col("arrival") <= today)).groupBy("month").agg(
         total().alias("cantidad"),
-        *(percentage(total(where=wait <= days), total()).alias(f"pct_after_{days}_days") for days in waits),
-        F.max(wait).alias("days_to_complete"),
+        *(share.alias(f"pct_after_{days}_days") for days, share in shares.items()),
+        F.when(waited >= max(waits), F.max(wait)).alias("days_to_complete"),
     )
-    return months.where(F.col("days_to_complete").isNotNull())
+    return months.select(month_key("month").alias("anio_mes"), *months.columns[1:])
 
 
 def parish_daily_spikes(incidents: DataFrame, min_incidents: int = 5, factor: int = 3) -> DataFrame:

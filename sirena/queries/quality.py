@@ -250,8 +250,7 @@ def undo_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNDO_DOUBLE_LOADS_SQL = """
 WITH tagged AS (SELECT *, ends_with(archivo_origen, '_completo_georreferenciado.csv') AS yearly FROM incident_history),
-records AS (
-    SELECT source_year, fecha, provincia, canton, cod_parroquia, parroquia, servicio, subtipo, yearly FROM tagged)
+records AS (SELECT * EXCLUDE (archivo_origen) FROM tagged)
 SELECT * EXCLUDE (yearly) FROM tagged
 WHERE NOT yearly OR source_year IN (
     SELECT source_year FROM (FROM records EXCEPT ALL SELECT * REPLACE (NOT yearly AS yearly) FROM records))

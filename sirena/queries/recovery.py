@@ -109,3 +109,25 @@ SELECT provincia, canton, parroquia, cantidad, first(variant ORDER BY variant_ro
        count(*) AS group_variants, CAST(sum(variant_rows) AS BIGINT) AS group_rows
 FROM reach GROUP BY ALL
 """
+
+
+def recover_dropped_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back the incidents that cleaning drops for their province, from the catalog entry of their code."""
+    return recovery.recover_dropped_provinces(inputs.raw(spark, data_dir), inputs.catalog(spark, data_dir))
+
+
+RECOVER_DROPPED_PROVINCES_SQL = f"""
+WITH dropped AS (
+    SELECT row_id, source_year, {sql.padded_code("cod_parroquia")} AS code, {sql.join_key("code")} AS key,
+           nullif({sql.normalized("canton")}, '') AS canton, nullif({sql.normalized("parroquia")}, '') AS parroquia
+    FROM incidents_raw WHERE row_id NOT IN (SELECT row_id FROM {sql.CLEANED})),
+entries AS (
+    SELECT *, CASE WHEN prov_norm NOT IN ('', '0', 'zona no delimitada') THEN prov_norm END AS candidate
+    FROM {sql.CATALOG})
+SELECT row_id, source_year, key AS cod_parroquia,
+       CASE count(DISTINCT candidate) WHEN 0 THEN 'not_found' WHEN 1 THEN 'recovered' ELSE 'ambiguous' END AS outcome,
+       CASE WHEN outcome = 'recovered' THEN min(candidate) END AS recovered_provincia,
+       coalesce(bool_or(canton = canton_norm AND parroquia = parr_norm), false) AS names_agree
+FROM dropped LEFT JOIN entries ON catalog_year = source_year AND parish_code = key
+GROUP BY row_id, source_year, key
+"""

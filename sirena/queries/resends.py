@@ -16,7 +16,7 @@ def _resends(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_resent_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the first load, and let each file's newest delivery replace its older rows."""
     store = MatchedStore(OutputFolder.at(spark, output_dir), inputs.catalog(spark, data_dir))
-    store.upsert(deliveries.as_deliveries(inputs.raw_for_cleaning(spark, data_dir), resent=False))
+    store.upsert(deliveries.as_deliveries(inputs.raw(spark, data_dir), resent=False))
     resends = _resends(spark, data_dir)
     store.upsert(resends)
     if store.upsert(resends):
@@ -80,3 +80,31 @@ LEFT JOIN (SELECT source_year, archivo_origen, count(*) AS n FROM incidents_raw
      USING (source_year, archivo_origen)
 GROUP BY source_year, archivo_origen, received_at
 """
+
+
+def delivery_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each file's places, services and kinds with all that came before, to catch partial or recoded files."""
+    return deliveries.delivery_drift(inputs.raw(spark, data_dir))
+
+
+DELIVERY_DRIFT_REPORT_SQL = f"""
+WITH counts AS MATERIALIZED (
+    SELECT source_year, archivo_origen, arrival, column_name, value, count(*) AS n
+    FROM (SELECT *, unnest({list(deliveries.DRIFT_FIELDS)}) AS column_name,
+                 unnest([{", ".join(deliveries.DRIFT_FIELDS)}]) AS value
+          FROM (SELECT *, min(received_at) OVER (PARTITION BY source_year, archivo_origen) AS arrival
+                FROM {sql.CLEANED}))
+    GROUP BY ALL),
+sides AS (
+    SELECT f.source_year, f.archivo_origen, column_name, value,
+           sum(if(c.arrival = f.arrival, n, 0)) AS own, sum(if(c.arrival < f.arrival, n, 0)) AS past
+    FROM (SELECT DISTINCT source_year, archivo_origen, arrival FROM counts) f
+    JOIN counts c ON c.arrival < f.arrival OR (c.source_year = f.source_year AND c.archivo_origen = f.archivo_origen)
+    GROUP BY ALL)
+SELECT source_year, archivo_origen, column_name, file_rows, past_rows, count(*) FILTER (past = 0) AS new_values,
+       CAST(sum(if(past = 0, own, 0)) AS BIGINT) AS new_rows,
+       sum(abs(own * past_rows - past * file_rows)) / nullif(2 * file_rows * past_rows, 0) AS distance
+FROM (SELECT *, CAST(sum(own) OVER w AS BIGINT) AS file_rows, CAST(sum(past) OVER w AS BIGINT) AS past_rows
+      FROM sides WINDOW w AS (PARTITION BY source_year, archivo_origen, column_name))
+GROUP BY source_year, archivo_origen, column_name, file_rows, past_rows
+"""

@@ -74,19 +74,26 @@ WHERE d.cantidad >= 5 GROUP BY ALL HAVING 28 * d.cantidad >= 3 * previous_28_day
 """
 
 
-def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each month's count was in 15, 45 and 90 days after its end, to know when to publish it."""
-    return trends.month_completeness(inputs.cleaned(spark, data_dir))
+def month_completeness(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """How much of each month's count was in 15, 45 and 90 days after its end, to know when to publish it.
+
+    Waits that haven't passed by the day ``as_of``, by default that of the latest arrival, are null.
+    """
+    return trends.month_completeness(inputs.cleaned(spark, data_dir), as_of=as_of)
+
+
+def _share_after(days: int) -> str:
+    share = sql.percentage(f"count(*) FILTER (wait <= {days})", "cantidad")
+    return f"CASE WHEN max(waited) >= {days} THEN {share} END AS pct_after_{days}_days"
 
 
 MONTH_COMPLETENESS_SQL = f"""
-SELECT strftime(fecha, '%Y-%m') AS anio_mes, count(*) AS cantidad,
-       {sql.percentage("count(*) FILTER (wait <= 15)", "cantidad")} AS pct_after_15_days,
-       {sql.percentage("count(*) FILTER (wait <= 45)", "cantidad")} AS pct_after_45_days,
-       {sql.percentage("count(*) FILTER (wait <= 90)", "cantidad")} AS pct_after_90_days,
-       CAST(max(wait) AS INTEGER) AS days_to_complete
-FROM (SELECT fecha, CAST(received_at AS DATE) - last_day(fecha) AS wait FROM {sql.CLEANED} WHERE fecha IS NOT NULL)
-GROUP BY anio_mes
+SELECT strftime(fecha, '%Y-%m') AS anio_mes, count(*) AS cantidad, {", ".join(map(_share_after, (15, 45, 90)))},
+       CASE WHEN max(waited) >= 90 THEN CAST(max(wait) AS INTEGER) END AS days_to_complete
+FROM (SELECT fecha, CAST(received_at AS DATE) - last_day(fecha) AS wait,
+             CAST(max(received_at) OVER () AS DATE) - last_day(fecha) AS waited
+      FROM {sql.CLEANED})
+WHERE fecha IS NOT NULL GROUP BY anio_mes
 """
 
 

@@ -16,6 +16,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 def data_folder(name: str) -> str:
     """One of the folders of Parquet tables below ``TEST_DATA_DIR``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
