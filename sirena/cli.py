@@ -12,7 +12,7 @@ from sirena.operators import lookups
 from sirena.operators.dashboard import DEFAULT_PARISHES
 from sirena.operators.layouts import header_columns
 from sirena.operators.matching import final_incidents
-from sirena.plans import chain, consolidate, georeference, ingest, tables
+from sirena.plans import chain, consolidate, flat_folder, georeference, ingest, tables
 from sirena.plans.maps import publish_boundary_layer
 from sirena.plans.publish import PublishedCounts, publish_final_dataset
 from sirena.queries import available_queries, inputs
@@ -49,17 +49,30 @@ def _watch(spark: SparkSession, input_dir: str, output_dir: str, every: str | No
     return job.table()
 
 
-def _finalize(spark: SparkSession, all_years_csv: str, output_dir: str) -> Result:
+def _georeference_flat(spark: SparkSession, **options) -> Result:
+    """Clean one CSV file, or the raw files of a flat folder, and match them against one workbook."""
+    return flat_folder.georeference_flat(spark, **options).coverage
+
+
+def _finalize(spark: SparkSession, all_years_csv: str, output_dir: str, line_breaks: bool) -> Result:
     """Publish the final dataset from an all-years CSV dataset."""
-    return publish_final_dataset(read_csv(spark, all_years_csv, FINAL_SCHEMA), OutputFolder.at(spark, output_dir))
+    history = read_csv(spark, all_years_csv, FINAL_SCHEMA, line_breaks)
+    return publish_final_dataset(history, OutputFolder.at(spark, output_dir))
 
 
-def _aggregate(spark: SparkSession, final_csv: str, output_dir: str) -> Result:
+def _aggregate(spark: SparkSession, final_csv: str, output_dir: str, line_breaks: bool) -> Result:
     """Publish the count tables and the metadata of a final CSV dataset."""
-    incidents = final_incidents(read_csv(spark, final_csv, FINAL_SCHEMA))
+    incidents = final_incidents(read_csv(spark, final_csv, FINAL_SCHEMA, line_breaks))
     return PublishedCounts(OutputFolder.at(spark, output_dir)).publish(incidents)
 
 
+def _export(spark: SparkSession, output_dir: str, target_dir: str) -> Result:
+    """Copy the published count tables as one plain CSV file each."""
+    published = PublishedCounts(OutputFolder.at(spark, output_dir))
+    published.export(OutputFolder.at(spark, target_dir))
+    return published.read_metadata()
+
+
 def _dashboard(spark: SparkSession, output_dir: str, parishes: int, provinces: list[str] | None) -> Result:
     """Show the dashboard's views from published count tables."""
     return PublishedCounts(OutputFolder.at(spark, output_dir)).dashboard_views(parishes, provinces)
@@ -111,20 +124,30 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     folders = ("input_dir", "output_dir")
-    command("run", chain.files_to_aggregates, *folders)
+    run = command("run", chain.files_to_aggregates, *folders)
+    command("run-csv", chain.csv_chain, *folders)
     command("manifest", _manifest, "input_dir")
     command("ingest", ingest.ingest_folders, *folders)
     watch = command("watch", _watch, *folders)
     watch.add_argument("--every", help="keep running and look for files at this interval, such as '5 minutes'")
     match = command("georeference", georeference.georeference_folders, *folders)
     match.add_argument("--monthly-csv", action="store_true", help="also write each file's matched rows as CSV")
-    command("import", tables.import_folders, "input_dir", "data_dir")
+    flat = command("georeference-flat", _georeference_flat, "input_path", "workbook", "output_dir")
+    flat.add_argument("--keep-extra-columns", action="store_true", help="carry columns beyond the seven known ones")
+    for cleaning in (run, match, flat):
+        cleaning.add_argument("--date-layouts", nargs="+", default=(), help="further layouts to try, such as M/d/yyyy")
+    importing = command("import", tables.import_folders, "input_dir", "data_dir")
+    importing.add_argument("--time-zone", default="UTC", help="the clock by which files count as received")
+    importing.add_argument("--history-from-raw", action="store_true", help="match anew; don't use monthly outputs")
     yearly = command("consolidate-years", consolidate.consolidate_years, *folders)
     for by_year in (match, yearly):
-        by_year.add_argument("--years", type=int, nargs="+", help="only these year folders")
+        by_year.add_argument("--years", type=int, nargs="+", help="only these year folders; the outputs of others stay")
     command("consolidate-all", consolidate.consolidate_all_years, *folders)
-    command("finalize", _finalize, "all_years_csv", "output_dir")
-    command("aggregate", _aggregate, "final_csv", "output_dir")
+    finalize = command("finalize", _finalize, "all_years_csv", "output_dir")
+    aggregate = command("aggregate", _aggregate, "final_csv", "output_dir")
+    for reading in (finalize, aggregate):
+        reading.add_argument("--line-breaks", action="store_true", help="allow line breaks inside quoted values")
+    command("export", _export, "output_dir", "target_dir")
     dashboard = command("dashboard", _dashboard, "output_dir")
     dashboard.add_argument("--parishes", type=int, default=DEFAULT_PARISHES, help="length of the ranking, 10 to 30")
     dashboard.add_argument("--provinces", nargs="+", help="provinces to follow instead of the five largest")

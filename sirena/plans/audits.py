@@ -12,7 +12,7 @@ from sirena.operators.summaries import value_counts
 from sirena.schema import EVENT_KEY, FILE, INCIDENT_FIELDS, PLACE
 from sirena.session import concurrently
 from sirena.sources.outputs import OutputFolder
-from sirena.storage import checkpoint, materialize
+from sirena.storage import checkpoint, materialized, scratch_scope
 
 EXAMPLES_PER_FILE = 20
 
@@ -31,8 +31,9 @@ def diagnose_raw_incidents(raw: DataFrame, output: OutputFolder) -> DataFrame:
 
 def report_duplicate_events(cleaned: DataFrame, output: OutputFolder) -> DataFrame:
     """Write and return the ``duplicate_events``, and report their number."""
-    repeated = duplicates.duplicate_events(cleaned.select("row_id", *INCIDENT_FIELDS))
-    rows = output.write_table("duplicate_events", repeated)
+    with scratch_scope(output.spark):
+        repeated = duplicates.duplicate_events(cleaned.select("row_id", *INCIDENT_FIELDS))
+        rows = output.write_table("duplicate_events", repeated)
     output.report("duplicate_events", {"duplicate_rows": rows.count()})
     return rows
 
@@ -40,8 +41,8 @@ def report_duplicate_events(cleaned: DataFrame, output: OutputFolder) -> DataFra
 def export_sorted(cleaned: DataFrame, output: OutputFolder) -> DataFrame:
     """Write all incidents as CSV parts in one total order by the event key, and return them numbered."""
     # Sorting reads its input twice, first to sample the ranges; that shouldn't clean every row twice.
-    rows = materialize(cleaned.select("row_id", *INCIDENT_FIELDS))
-    numbered = number_rows(rows, [*EVENT_KEY, "row_id"]).select("posicion", *rows.columns)
+    with materialized(cleaned.select("row_id", *INCIDENT_FIELDS)) as rows:
+        numbered = number_rows(rows, [*EVENT_KEY, "row_id"]).select("posicion", *rows.columns)
     output.write_csv("incidentes_ordenados.csv", numbered)
     return numbered
 

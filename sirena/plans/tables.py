@@ -3,51 +3,75 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirena.functions.codes import code_as_integer, code_at_level
-from sirena.functions.measures import most_frequent
+from sirena.functions.codes import LEVEL_WIDTHS, code_as_integer, trim_white_space
+from sirena.functions.dates import epoch
+from sirena.functions.fields import written_headers
+from sirena.functions.text import PLACEHOLDERS
 from sirena.operators.cleaning import with_place_copies
-from sirena.operators.layouts import with_ingest_status
 from sirena.operators.matching import georeference
-from sirena.operators.summaries import count_by
-from sirena.plans.ingest import RAW_COLUMNS, load_catalog, write_file_status, write_quarantine
-from sirena.schema import CATALOG_FIELDS, FILE, OUTPUT_FIELDS, header
-from sirena.sources.delimited import DelimitedFiles, read_headers
+from sirena.plans.consolidate import union_monthly_outputs
+from sirena.plans.ingest import RAW_COLUMNS, RawFiles, load_catalog, raw_headers, warn_if_none
+from sirena.schema import CATALOG_FIELDS, FILE, INCIDENT_FIELDS, OUTPUT_FIELDS, header
+from sirena.session import concurrently
 from sirena.sources.manifest import list_files
 from sirena.sources.outputs import OutputFolder
 from sirena.sources.workbooks import read_workbooks
-from sirena.storage import checkpoint
+from sirena.storage import scratch_scope
 
 
 def _provinces(catalog: DataFrame) -> DataFrame:
-    listed = catalog.withColumn("province_code", code_at_level("parish_code", "provincia"))
-    names = count_by(listed, "province_code", "prov_norm").groupBy("province_code")
-    return names.agg(F.upper(most_frequent("prov_norm")).alias("province_name"))
+    """Each province code with its name in the latest edition; the smallest if that gives several."""
+    code = trim_white_space("dpa_provin")
+    listed = catalog.where(code.rlike(r"^[0-9]{1,2}\z") & ~F.col("prov_norm").isin("", *PLACEHOLDERS))
+    latest = F.min(F.struct((-F.col("catalog_year")).alias("age"), "prov_norm")).prov_norm
+    padded = F.lpad(code, LEVEL_WIDTHS["provincia"], "0").alias("province_code")
+    return listed.groupBy(padded).agg(F.upper(latest).alias("province_name"))
 
 
-def import_folders(spark: SparkSession, input_dir: str, data_dir: str) -> DataFrame:
-    """Build the tables for the ready-made queries from raw files and workbooks.
+def _raw_incidents(raw_files: RawFiles, time_zone: str) -> DataFrame:
+    in_utc = epoch() + F.make_dt_interval(secs=F.unix_seconds("modified_at"))
+    files = raw_files.status.select(
+        *FILE,
+        F.convert_timezone(F.lit("UTC"), F.lit(time_zone), in_utc).alias("received_at"),
+        (F.get(written_headers("header_line", "separator"), 7) == "").alias("has_stray_column"),
+    )
+    rows = raw_files.accepted.numbered_rows({**RAW_COLUMNS, "unnamed_7": header("unnamed_7")}).join(files, list(FILE))
+    stray = F.when(F.col("has_stray_column"), F.col("unnamed_7")).alias("unnamed_7")
+    return rows.select("row_id", *FILE, "received_at", *INCIDENT_FIELDS, stray)
 
-    Writes ``incidents_raw``, ``incident_history``, ``catalog_workbooks``, ``parish_catalog`` and
-    ``provinces``. What had to be left out is recorded below ``import``. Returns each raw file's status.
+
+def import_folders(
+    spark: SparkSession, input_dir: str, data_dir: str, time_zone: str = "UTC", history_from_raw: bool = False
+) -> DataFrame:
+    """Build the tables for the ready-made queries from the year folders, replacing those of an earlier import.
+
+    Writes ``incidents_raw``, ``incident_history``, ``catalog_workbooks``, ``parish_catalog`` and ``provinces``.
+    A file counts as received when it was last modified, by the clock of ``time_zone``. The history is the union
+    of the monthly outputs in the folders or, with ``history_from_raw``, the raw rows matched anew. What had to
+    be left out is recorded below ``import``. Returns each raw file's status.
     """
     tables = OutputFolder.at(spark, data_dir)
-    leftovers = tables.subfolder("import")
-    files = checkpoint(list_files(spark, input_dir))
-
-    catalog, _ = load_catalog(tables.write_table("catalog_workbooks.parquet", read_workbooks(files)), leftovers)
-    tables.write_table("parish_catalog.parquet", catalog.select("catalog_year", *CATALOG_FIELDS))
-    tables.write_table("provinces.parquet", _provinces(catalog))
-
-    raw_files = with_ingest_status(read_headers(files.where(F.col("kind") == "raw"), input_dir))
-    accepted = DelimitedFiles.check(raw_files.where(F.col("status") == "ok"))
-    write_quarantine(accepted.malformed_lines(), leftovers)
-    arrivals = raw_files.select(*FILE, F.col("modified_at").cast("timestamp_ntz").alias("received_at"))
-    columns = {**RAW_COLUMNS, "unnamed_7": header("unnamed_7")}
-    rows = accepted.rows(columns).join(arrivals, list(FILE))
-    numbered = rows.select(F.monotonically_increasing_id().alias("row_id"), *FILE, "received_at", *columns)
-    raw = tables.write_table("incidents_raw.parquet", numbered)
-
-    history = with_place_copies(georeference(raw, catalog)).select(*FILE, *OUTPUT_FIELDS)
-    numeric_code = code_as_integer("cod_parroquia")
-    tables.write_table("incident_history.parquet", history.withColumn("cod_parroquia", numeric_code))
-    return write_file_status(raw_files, leftovers)
+    leftovers, files = tables.subfolder("import"), list_files(spark, input_dir)
+
+    def import_catalog() -> DataFrame:
+        catalog, _ = load_catalog(tables.write_table("catalog_workbooks.parquet", read_workbooks(files)), leftovers)
+        stray = F.lit(None).cast("string").alias("unnamed_0")
+        tables.write_table("parish_catalog.parquet", catalog.select("catalog_year", stray, *CATALOG_FIELDS))
+        tables.write_table("provinces.parquet", _provinces(catalog))
+        return catalog
+
+    def import_raw() -> tuple[DataFrame, DataFrame]:
+        raw_files = RawFiles.check(raw_headers(files, input_dir))
+        warn_if_none(raw_files.accepted, input_dir)
+        raw = tables.write_table("incidents_raw.parquet", _raw_incidents(raw_files, time_zone))
+        return raw, raw_files.record(leftovers)
+
+    with scratch_scope(spark):
+        catalog, (raw, status) = concurrently(spark, import_catalog, import_raw)
+        if history_from_raw:
+            history = with_place_copies(georeference(raw, catalog))
+        else:
+            history = union_monthly_outputs(spark, input_dir, leftovers)
+        typed = history.withColumn("cod_parroquia", code_as_integer("cod_parroquia"))
+        tables.write_table("incident_history.parquet", typed.select(*FILE, *OUTPUT_FIELDS))
+    return status

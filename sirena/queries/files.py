@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirena.operators import layouts
-from sirena.plans.ingest import write_quarantine
 from sirena.queries import inputs, sql
 from sirena.sources.outputs import OutputFolder
 from sirena.sources.tables import read_table
@@ -24,7 +23,7 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str, output_dir: s
     """Find every line whose field count doesn't fit its header, and keep it with its position for repair."""
     lines = read_table(spark, data_dir, "source_lines")
     malformed = layouts.malformed_lines(inputs.source_files(spark, data_dir), lines)
-    return write_quarantine(malformed, OutputFolder.at(spark, output_dir))
+    return OutputFolder.at(spark, output_dir).write_table("quarantine", malformed, ["problem"])
 
 
 QUARANTINE_MALFORMED_LINES_SQL = f"""

@@ -10,10 +10,18 @@ from sirena.sources.outputs import OutputFolder
 
 
 def read_boundaries(spark: SparkSession, path: str, code_property: str = "DPA_PARROQ") -> DataFrame:
-    """``dpa_parroq`` and ``geometry`` of each feature in one or more feature collections."""
-    schema = f"features array<struct<properties: struct<`{code_property}`: string>, geometry: string>>"
-    collections = spark.read.schema(schema).options(multiLine=True, mode="FAILFAST").json(storage.literal_path(path))
-    features = collections.select(F.inline("features"))
+    """``dpa_parroq`` and ``geometry`` of each feature.
+
+    A path that ends in ``.geojsonl`` holds one feature per line and may have any size. Otherwise each file is
+    one feature collection, which a task has to hold whole.
+    """
+    feature = f"properties struct<`{code_property}` string>, geometry string"
+    reader, files = spark.read.option("mode", "FAILFAST"), storage.literal_path(path)
+    if path.rstrip("/").endswith(".geojsonl"):
+        features = reader.schema(feature).json(files)
+    else:
+        collections = reader.schema(f"features array<struct<{feature}>>").json(files, multiLine=True)
+        features = collections.select(F.inline("features"))
     return features.select(F.col("properties")[code_property].alias("dpa_parroq"), "geometry")
 
 

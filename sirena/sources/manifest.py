@@ -1,6 +1,6 @@
 """Finding the files of the year folders, and telling inputs from the outputs that lie beside them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,11 +20,14 @@ _KINDS = (
 
 # A part of a CSV output that this library wrote as a folder.
 _OUTPUT_PART = r"^(?:source_year=)?([0-9]{4})/(?:archivo_salida=)?([^/]+_georreferenciado\.csv)/part-[^/]+\z"
+_LISTED_FILE = pa.schema({"uri": pa.string(), "length": pa.int64(), "modified_millis": pa.int64()})
+
+NO_YEAR = 0
 
 
 def monthly_output_name(raw_name: Column | str) -> Column:
     """The name of a raw file's matched output."""
-    return F.concat(F.left(raw_name, F.length(raw_name) - len(".csv")), F.lit(MONTHLY_SUFFIX))
+    return F.concat(F.regexp_replace(raw_name, r"\.csv\z", ""), F.lit(MONTHLY_SUFFIX))
 
 
 def yearly_output_name(year: int | str) -> str:
@@ -32,6 +35,11 @@ def yearly_output_name(year: int | str) -> str:
     return f"eventos_{year}{YEARLY_SUFFIX}"
 
 
+def _kind_of(name: Column) -> Column:
+    kinds = [F.when(name.rlike(rf"(?s)^{pattern}\z"), label) for label, pattern in _KINDS]
+    return F.coalesce(*kinds, F.lit("ignored"))
+
+
 def classify_files(files: DataFrame, path: Column | str = "file_path") -> DataFrame:
     """Add ``source_year``, ``archivo_origen`` and ``kind`` to a table of relative paths.
 
@@ -41,43 +49,65 @@ def classify_files(files: DataFrame, path: Column | str = "file_path") -> DataFr
     path = as_column(path)
     year = F.when(path.rlike(r"^[0-9]{4}/[^/]+\z"), F.substring(path, 1, 4).cast("int"))
     name = F.substring_index(path, "/", -1)
-    kind = F.when(year.isNull(), "ignored")
-    for label, pattern in _KINDS:
-        kind = kind.when(name.rlike(rf"(?s)^{pattern}\z"), label)
-    return files.withColumns({"source_year": year, "archivo_origen": name, "kind": kind.otherwise("ignored")})
+    kind = F.when(year.isNull(), "ignored").otherwise(_kind_of(name))
+    return files.withColumns({"source_year": year, "archivo_origen": name, "kind": kind})
+
+
+def as_listing(spark: SparkSession, files: Iterable[storage.ListedFile]) -> DataFrame:
+    """Files as a table of ``uri``, ``length`` and ``modificationTime``, the form in which a stream reports them."""
+    listing = spark.createDataFrame(pa.Table.from_pylist([file._asdict() for file in files], _LISTED_FILE))
+    return listing.select("uri", "length", F.timestamp_millis("modified_millis").alias("modificationTime"))
 
 
 def list_files(spark: SparkSession, root: str, years: Sequence[int] | None = None) -> DataFrame:
-    """One classified row per file below ``root``, or in some of its ``years``; see ``describe_listing``.
+    """One classified row for every file below ``root``, or in some of its ``years``; see ``describe_listing``.
 
-    No content is read. As everywhere in Spark, names that start with ``_`` or ``.`` are hidden.
+    No content is read. Empty files and names that start with ``_`` or ``.`` are listed like any other.
     """
     storage.require_visible_names(spark, root)
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(storage.literal_path(root))
-    # A scan passes over empty files, but its file index knows them.
-    indexed = spark.createDataFrame(pa.table({"uri": pa.array(listing.inputFiles(), pa.string())}))
-    files = indexed.select(F.regexp_replace("uri", "^([^:/]+):///", "$1:/").alias("uri")).join(
-        listing.select(F.col("_metadata.file_path").alias("uri"), "length", "modificationTime"), "uri", "left"
-    )
-    described = describe_listing(files, storage.qualified(spark, root))
-    return described if years is None else described.where(F.col("source_year").isin(list(years)))
+    folders = [root]
+    if years is not None:
+        folders = [folder for year in set(years) if storage.exists(spark, folder := f"{root}/{year:04d}")]
+    files = [file for folder in folders for file in storage.walk(spark, folder)]
+    return describe_listing(as_listing(spark, files), storage.qualified(spark, root))
+
+
+def list_flat_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files directly in a folder, classified by name alone; or one file, which is raw unless it is an output.
+
+    There are no year folders here, so ``source_year`` is ``NO_YEAR`` throughout.
+    """
+    storage.require_visible_names(spark, path)
+    root, name = storage.qualified(spark, path), F.substring_index("location", "/", -1)
+    files = describe_listing(as_listing(spark, storage.walk(spark, path, recursive=False)), root)
+    kind = F.when((F.col("location") == root) & ~name.endswith(MONTHLY_SUFFIX), "raw").otherwise(_kind_of(name))
+    return files.withColumns({"file_path": name, "source_year": F.lit(NO_YEAR), "archivo_origen": name, "kind": kind})
 
 
 def describe_listing(listing: DataFrame, qualified_root: str) -> DataFrame:
     """Classify listed files (``uri``, ``length``, ``modificationTime``).
 
     ``uri`` is the escaped address by which scans report a file, ``location`` the path by which it is
-    opened, and ``file_path`` the part below the root. The parts of an output that was written as a
-    folder are classified under the folder's name.
+    opened, and ``file_path`` the part below the root.
     """
     location = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     files = listing.select(
         "uri",
         location.alias("location"),
         F.substr(location, F.lit(len(qualified_root.rstrip("/")) + 2)).alias("file_path"),
-        F.coalesce("length", F.lit(0)).alias("size_bytes"),
+        F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
+    return classify_files(files)
+
+
+def is_output_part() -> Column:
+    """Whether a listed file is a part of a monthly or yearly output that this library wrote as a folder."""
+    return F.col("file_path").rlike(_OUTPUT_PART)
+
+
+def with_output_parts(files: DataFrame) -> DataFrame:
+    """Classify such parts under their folder's name, for the jobs that read outputs."""
     return classify_files(files, F.regexp_replace("file_path", _OUTPUT_PART, "$1/$2"))
 
 

@@ -4,18 +4,22 @@ import csv
 import io
 import json
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sirena import storage
 from sirena.functions.expressions import named, quoted
 from sirena.operators.columns import require_columns
 from sirena.schema import header
+from sirena.session import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +35,8 @@ _CSV_DIALECT = {
 }
 # By default Spark reads "" as null too. With a null marker that no text holds, only bare gaps are null.
 _UNUSED_NULL_MARKER = "\uffff"
+# The characters that Spark escapes in the name of a partition's folder.
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 def _csv_reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
@@ -40,15 +46,33 @@ def _csv_reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
 def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = False) -> DataFrame:
     """Read some columns of any comma-separated file or folder of parts, with declared types.
 
-    Columns bind by their header, ignoring case. A value that doesn't fit its type becomes null.
-    Allow ``line_breaks`` inside quoted values only if there are any: such files can't be split among tasks.
+    Columns bind by their header, ignoring case. A value that doesn't fit its type becomes null, but a record
+    that doesn't fit the header is an error. So is a line break inside a quoted value, unless ``line_breaks``
+    allows it; such files can't be split among tasks.
     """
-    text = _csv_reader(spark, line_breaks).option("enforceSchema", False).csv(storage.literal_path(path))
+    strict = {"enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
+    text = _csv_reader(spark, line_breaks).options(**strict).csv(storage.literal_path(path))
     fields = StructType.fromDDL(schema).fields
     require_columns(text, [header(field.name) for field in fields], path)
     return text.select([named(header(f.name)).try_cast(f.dataType).alias(f.name) for f in fields])
 
 
+def header_line(headers: Sequence[str]) -> str:
+    """The first line of a CSV file with these headers."""
+    line = io.StringIO()
+    csv.writer(line, lineterminator="\n").writerow(headers)
+    return line.getvalue()
+
+
+def partition_folder(**values: object) -> str:
+    """Where a partitioned write puts the rows with these values."""
+
+    def escaped(value: object) -> str:
+        return _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", str(value))
+
+    return "/".join(f"{column}={escaped(value)}" for column, value in values.items())
+
+
 def _as_text(df: DataFrame, headers: Mapping[str, str] | None) -> DataFrame:
     headers = headers or {}
     text = df.selectExpr(*(f"string({quoted(column)})" for column in df.columns))
@@ -83,11 +107,34 @@ class OutputFolder:
             if storage.exists(self.spark, self.path(name)):
                 raise FileExistsError(f"{self.path(name)} is not an earlier output; choose another output folder")
             storage.write_text(self.spark, claim, "")
-        return df.write.mode("overwrite").options(partitionOverwriteMode="static", path=self.path(name))
+        writer = df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        return writer.options(partitionOverwriteMode="static", path=self.path(name))
 
-    def write_table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a Parquet table and return the stored copy."""
-        self.writer(name, df).partitionBy(*partition_by).save(format="parquet")
+    def _save(
+        self, name: str, df: DataFrame, partition_by: Sequence[str], only: Sequence | None, **options: Any
+    ) -> None:
+        writer = self.writer(name, df).partitionBy(*partition_by)
+        if only is not None:
+            first, *others = partition_by
+
+            def empty(value: object) -> None:
+                folder = self.path(f"{name}/{partition_folder(**{first: value})}")
+                emptying = self.writer(name, df.drop(first).where(F.lit(False))).option("path", folder)
+                emptying.partitionBy(*others).save(**options)
+
+            concurrently(self.spark, *(partial(empty, value) for value in set(only)))
+            writer = writer.mode("append")
+        writer.save(**options)
+
+    def write_table(
+        self, name: str, df: DataFrame, partition_by: Sequence[str] = (), only: Sequence | None = None
+    ) -> DataFrame:
+        """Write a Parquet table and return all of the stored copy.
+
+        ``only`` names the values of the first partition column that are replaced, such as some years, and that
+        ``df`` is limited to. All other partitions then stay as they are.
+        """
+        self._save(name, df, partition_by, only, format="parquet")
         return self.read_table(name, df.schema)
 
     def read_table(self, name: str, schema: StructType | str) -> DataFrame:
@@ -101,26 +148,32 @@ class OutputFolder:
         df: DataFrame,
         headers: Mapping[str, str] | None = None,
         partition_by: Sequence[str] = (),
+        only: Sequence | None = None,
     ) -> None:
         """Write a folder of CSV parts, each with a header. Taken in name order they keep the rows' order."""
-        writer = self.writer(name, _as_text(df, headers)).partitionBy(*partition_by)
-        writer.save(format="csv", header=True, **_CSV_DIALECT)
+        self._save(name, _as_text(df, headers), partition_by, only, format="csv", header=True, **_CSV_DIALECT)
 
-    def write_csv_file(self, name: str, df: DataFrame, headers: Mapping[str, str] | None = None) -> None:
-        """Write a summary table as one plain CSV file, for readers that know nothing of part files."""
-        text = _as_text(df, headers)
-        parts = f"{storage.scratch_folder(self.spark)}/parts"
-        text.write.options(**_CSV_DIALECT, compression="none").csv(parts)
-        header_line = io.StringIO()
-        csv.writer(header_line, lineterminator="\n").writerow(text.columns)
-        part_files = storage.matching_paths(self.spark, parts, "part-*")
-        storage.write_text(self.spark, self.path(name), header_line.getvalue(), part_files)
-
-    def read_csv_file(self, name: str, schema: str) -> DataFrame:
-        """Read a summary table that was written with exactly this schema; anything else is an error."""
+    def replace_csv_partitions(self, name: str, df: DataFrame, headers: Mapping[str, str], column: str) -> None:
+        """Write CSV parts for each value of ``column`` that occurs in ``df``, and leave those of other values."""
+        writer = self.writer(name, _as_text(df, headers)).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(column).save(format="csv", header=True, **_CSV_DIALECT)
+
+    def read_own_csv(self, name: str, schema: str) -> DataFrame:
+        """Read what ``write_csv`` wrote with exactly this schema. An unfinished or other table is an error."""
+        if not storage.exists(self.spark, self.path(f"{name}/_SUCCESS")):
+            raise FileNotFoundError(f"{self.path(name)} is missing or unfinished")
         reader = _csv_reader(self.spark, line_breaks=True).schema(schema)
         return reader.csv(storage.literal_path(self.path(name)), mode="FAILFAST")
 
+    def export_csv_file(self, name: str, df: DataFrame, headers: Mapping[str, str] | None = None) -> None:
+        """Write one plain CSV file, for readers that know nothing of parts. One process copies all its bytes."""
+        text = _as_text(df, headers)
+        with storage.scratch_scope(self.spark):
+            parts = f"{storage.scratch_folder(self.spark)}/parts"
+            text.write.options(**_CSV_DIALECT, compression="none").csv(parts)
+            part_files = storage.matching_paths(self.spark, parts, "part-*")
+            storage.write_bytes(self.spark, self.path(name), header_line(text.columns).encode(), part_files)
+
     def write_document(self, name: str, document: Mapping[str, Any]) -> None:
         """Write one indented UTF-8 JSON document."""
         text = json.dumps(document, ensure_ascii=False, indent=2, default=str)

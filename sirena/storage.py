@@ -1,17 +1,26 @@
 """Shared storage: scratch space, lineage cuts and small files, on any Hadoop file system."""
 
 import codecs
+import hashlib
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _GLOB_CHARACTERS = str.maketrans({character: "\\" + character for character in "\\*?[]{}"})
 
+# The scratch folders made in the innermost ``scratch_scope``.
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -26,20 +35,43 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="sirena-")
+        file_system, location = _locate(spark, f"file:{folder}")
+        file_system.deleteOnExit(location)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder on shared storage that lasts as long as the application."""
+    """A new folder on shared storage that lasts until the application, or a ``scratch_scope`` around it, ends."""
     folder = qualified(spark, f"{shared_folder(spark)}/sirena-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _scoped_folders.get([]).append(folder)
     return folder
 
 
+def discard(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that the caller has made itself in this run."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that are made in a block when it ends. Its results must be stored elsewhere."""
+    folders = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            discard(spark, folder)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute once and keep the partitions, in their order, where they outlive any executor."""
     shared_folder(df.sparkSession)
@@ -67,9 +99,7 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _written_to(folder, df)
     finally:
-        file_system, location = _locate(df.sparkSession, folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        discard(df.sparkSession, folder)
 
 
 def literal_path(path: str) -> str:
@@ -108,18 +138,60 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+class ListedFile(NamedTuple):
+    """A file by the escaped address under which scans report it."""
+
+    uri: str
+    length: int
+    modified_millis: int
+
+
+def plain_uri(uri: str) -> str:
+    """The one spelling of an address without a host that this library uses."""
+    return re.sub("^([^:/]+):///", r"\1:/", uri)
+
+
+def walk(spark: SparkSession, path: str, recursive: bool = True) -> Iterator[ListedFile]:
+    """The file at a path, or all files below it, also the empty ones and those whose names Spark's readers hide."""
+    file_system, location = _locate(spark, path)
+    folders = [location]
+    while folders:
+        for status in file_system.listStatus(folders.pop()):
+            if not status.isDirectory():
+                uri = plain_uri(status.getPath().toUri().toString())
+                yield ListedFile(uri, status.getLen(), status.getModificationTime())
+            elif recursive:
+                folders.append(status.getPath())
+
+
+def state_of(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A short text that changes whenever a file below one of the paths is added, removed or modified."""
+    files = sorted(file for path in paths if exists(spark, path) for file in walk(spark, path))
+    return hashlib.sha256(repr(files).encode()).hexdigest()
+
+
+def can_read(spark: SparkSession, path: str) -> bool:
+    """Whether a file opens on the file system that Spark's scans use."""
+    try:
+        file_system, location = _locate(spark, path)
+        file_system.open(location).close()
+    except (Py4JJavaError, PySparkException):
+        return False
+    return True
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
-def write_text(spark: SparkSession, path: str, text: str, followed_by: Iterable[str] = ()) -> None:
-    """Write a small UTF-8 file: the text, then the content of the files in ``followed_by``."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, followed_by: Iterable[str] = ()) -> None:
+    """Write a small file: the content, then that of the files in ``followed_by``."""
     file_system, location = _locate(spark, path)
     target = file_system.create(location, True)
     try:
-        target.write(text.encode("utf-8"))
+        target.write(content)
         for other in followed_by:
             other_system, other_location = _locate(spark, other)
             source = other_system.open(other_location)
@@ -131,6 +203,11 @@ def write_text(spark: SparkSession, path: str, text: str, followed_by: Iterable[
         target.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or None if there is none."""
     file_system, location = _locate(spark, path)

@@ -1,17 +1,21 @@
 """Loading raw files as they appear in the year folders."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirena import storage
-from sirena.plans.ingest import INGESTED, ingest_files
+from sirena.plans.ingest import INGESTED, RawFiles, ingest_files, raw_headers
 from sirena.schema import INCIDENT_FIELDS
-from sirena.sources.manifest import describe_listing
+from sirena.sources.manifest import as_listing, describe_listing
 from sirena.sources.outputs import OutputFolder
 from sirena.streaming.job import StreamJob, watch
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp_ltz, length long, content binary"
 _INGESTED_SCHEMA = "source_year int, archivo_origen string, " + ", ".join(f"{name} string" for name in INCIDENT_FIELDS)
+# Written last, so it also marks a batch as finished.
+_EMPTY_FILES = "empty_files.json"
 
 
 def ingest_new_files(
@@ -20,19 +24,30 @@ def ingest_new_files(
     """Load each new raw file once, by the rules of the batch load. Files must appear whole.
 
     The stream carries only the names of new files. Each batch reads its files like the batch load does
-    and writes rows, file status and quarantine to a folder of its own below ``batches``.
+    and writes rows, file status and quarantine to a folder of its own below ``batches``. It leaves no
+    scratch tables, and the job's table holds only finished batches.
     """
     storage.require_visible_names(spark, input_dir)
     reader = watch(spark, files_per_batch).format("binaryFile").schema(_LISTING_SCHEMA)
     listing = reader.load(storage.literal_path(input_dir))
     arrivals = listing.select(F.col("_metadata.file_path").alias("uri"), "length", "modificationTime")
 
-    def load(files: DataFrame, batch_id: int) -> None:
-        ingest_files(files, input_dir, output.subfolder(f"batches/{batch_id:010d}"))
+    def folder_of(batch_id: int) -> OutputFolder:
+        return output.subfolder(f"batches/{batch_id:010d}")
+
+    def load(arrived: DataFrame, batch_id: int) -> None:
+        # A file without bytes starts a batch but gives it no row, so such files are looked up.
+        empty = [file for file in storage.walk(spark, input_dir) if not file.length]
+        known = json.loads(storage.read_text(spark, folder_of(batch_id - 1).path(_EMPTY_FILES)) or "{}")
+        new = as_listing(arrived.sparkSession, [file for file in empty if file.uri not in known])
+        files = describe_listing(arrived.where("length > 0").union(new), storage.qualified(spark, input_dir))
+        with storage.scratch_scope(spark):
+            ingest_files(RawFiles.check(raw_headers(files, input_dir)), folder_of(batch_id))
+        folder_of(batch_id).write_document(_EMPTY_FILES, {file.uri: known.get(file.uri, batch_id) for file in empty})
 
     def table() -> DataFrame:
-        folders = storage.matching_paths(spark, output.root, f"batches/*/{INGESTED}")
-        return spark.read.schema(_INGESTED_SCHEMA).parquet(*map(storage.literal_path, folders))
+        markers = storage.matching_paths(spark, output.root, f"batches/*/{_EMPTY_FILES}")
+        folders = [storage.literal_path(marker.removesuffix(_EMPTY_FILES) + INGESTED) for marker in markers]
+        return spark.read.schema(_INGESTED_SCHEMA).parquet(*folders)
 
-    files = describe_listing(arrivals, storage.qualified(spark, input_dir))
-    return StreamJob(files.writeStream.foreachBatch(load), output, table)
+    return StreamJob(arrivals.writeStream.foreachBatch(load), output, table)

@@ -17,6 +17,20 @@ from sirena.schema import CATALOG_FIELDS, INCIDENT_FIELDS, NORM_PLACE, PLACE
 RAW_HEADER = "Fecha;provincia;Canton;Cod_Parroquia;Parroquia;Servicio;Subtipo"
 CATALOG_HEADER = [field.upper() for field in CATALOG_FIELDS]
 
+# One sound raw file beside a name that Hadoop can't open, a Latin-1 body and a file without bytes.
+DAMAGED_FILES = {
+    "2021/incidentes_sound.csv": [RAW_HEADER, "d;CAÑADA;c;1;n;s;t"],
+    "2021/incidentes_10:30.csv": [RAW_HEADER, "d;p;c;1;n;s;t"],
+    "2021/incidentes_latin.csv": f"{RAW_HEADER}\nd;p;c;1;n;s;t\n\nd;CAÑADA;c;1;n;s;t\nñ\n".encode("latin-1"),
+    "2021/incidentes_pending.csv": b"",
+}
+DAMAGED_STATUS = {
+    "incidentes_sound.csv": "ok",
+    "incidentes_10:30.csv": "unreadable",
+    "incidentes_latin.csv": "bad_encoding",
+    "incidentes_pending.csv": "empty_file",
+}
+
 _TIME = pa.timestamp("us")
 _FILE = {"source_year": pa.int32(), "archivo_origen": pa.string()}
 

@@ -3,12 +3,13 @@
 import pytest
 
 from sirena import storage
+from sirena.plans.consolidate import consolidate_all_years
 from sirena.plans.ingest import RAW_COLUMNS, ingest_folders
 from sirena.session import settings_applied
-from sirena.sources import delimited, first_lines
+from sirena.sources import delimited, task_files
 from sirena.sources.delimited import DelimitedFiles, read_headers
 from sirena.sources.manifest import list_files
-from tests.made_up import RAW_HEADER, write_files
+from tests.made_up import DAMAGED_FILES, DAMAGED_STATUS, RAW_HEADER, write_files
 from tests.support import assert_rows
 
 
@@ -19,7 +20,11 @@ def test_outputs_are_never_taken_for_inputs(spark, tmp_path):
         "2021/emergencias_a_georreferenciado.csv": "monthly",
         "2021/incidentes_a_completo_georreferenciado.csv": "monthly",
         "2021/emergencias_a_completo_georreferenciado.csv": "yearly",
-        "2022/eventos_2022_completo_georreferenciado.csv/part-00000.csv": "yearly",
+        "2022/eventos_2022_completo_georreferenciado.csv/part-00000.csv": "ignored",
+        "2021/_copia.csv": "ignored",
+        "_old/incidentes_a.csv": "ignored",
+        "2021/.notes": "ignored",
+        "2021/incidentes_10:30.csv": "raw",
         "2021/emergencias_georreferenciado.csv": "ignored",
         "2021/Emergencias_a.csv": "ignored",
         "2021/emergencias_a.csv.bak": "ignored",
@@ -34,7 +39,7 @@ def test_outputs_are_never_taken_for_inputs(spark, tmp_path):
 @pytest.mark.parametrize("reachable_by_arrow", [True, False])
 def test_columns_bind_by_name_whatever_the_layout(spark, tmp_path, output, monkeypatch, reachable_by_arrow):
     if not reachable_by_arrow:
-        monkeypatch.setattr(first_lines, "can_open", lambda location: False)
+        monkeypatch.setattr(task_files, "can_open", lambda location: False)
     root = write_files(
         tmp_path / "in",
         {
@@ -54,7 +59,7 @@ def test_columns_bind_by_name_whatever_the_layout(spark, tmp_path, output, monke
         ],
     )
     status = spark.read.parquet(output.path("file_status")).orderBy("source_year", "archivo_origen")
-    assert [row.status for row in status.collect()] == ["ok", "ok", "missing_columns", "empty_file", "unreadable"]
+    assert [row.status for row in status.collect()] == ["ok", "ok", "missing_columns", "empty_file", "bad_encoding"]
     assert_rows(
         spark.read.parquet(output.path("quarantine")).select("file_path", "line_no", "problem", "line_text"),
         [
@@ -80,6 +85,9 @@ def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, tmp_pa
         assert_rows(files.malformed_lines().select("line_no"), [(n,) for n in range(98, 1500, 97)] * 2)
         expected = [tuple(line.split(";")) for line in lines if line.count(";") == 6]
         assert_rows(files.rows(RAW_COLUMNS).select(*RAW_COLUMNS), expected * 2)
+        numbered = files.numbered_rows(RAW_COLUMNS)
+        assert numbered.orderBy("row_id").select(*RAW_COLUMNS).collect() == expected * 2
+        assert numbered.select("row_id").distinct().count() == 2 * len(expected)
 
 
 def test_names_that_java_would_overlook_are_an_error(spark, tmp_path, monkeypatch):
@@ -93,3 +101,39 @@ def test_a_file_that_vanishes_after_listing_is_unreadable(spark, tmp_path):
     root = write_files(tmp_path, {"2021/incidentes_a.csv": [RAW_HEADER]})
     listed = list_files(spark, root).replace(f"file:{root}/2021/incidentes_a.csv", f"file:{root}/gone.csv", "location")
     assert read_headers(listed, root).select("readable", "header_line").collect() == [(False, None)]
+
+
+@pytest.mark.parametrize("reachable_by_arrow", [True, False])
+def test_damaged_files_are_recorded_and_stop_no_other(spark, tmp_path, output, monkeypatch, reachable_by_arrow):
+    if not reachable_by_arrow:
+        monkeypatch.setattr(task_files, "can_open", lambda location: False)
+    root = write_files(tmp_path / "in", DAMAGED_FILES)
+    # This one opens, but fails its checksum near the end.
+    text = f"{RAW_HEADER}\n" + "d;p;c;1;n;s;t\n" * 9000
+    storage.write_text(spark, f"{root}/2021/incidentes_rotten.csv", text)
+    write_files(tmp_path / "in", {"2021/incidentes_rotten.csv": text[:-2].encode() + b"x\n"})
+
+    assert ingest_folders(spark, root, output.root).select("provincia").collect() == [("CAÑADA",)]
+    status = spark.read.parquet(output.path("file_status")).select("archivo_origen", "status")
+    assert dict(status.collect()) == DAMAGED_STATUS | {"incidentes_rotten.csv": "unreadable"}
+    undecodable = spark.read.parquet(output.path("undecodable_lines"))
+    assert_rows(undecodable, [(2021, "incidentes_latin.csv", 4), (2021, "incidentes_latin.csv", 5)])
+
+
+def test_a_damaged_yearly_file_takes_no_column_from_the_others(spark, tmp_path, output):
+    files = {
+        "2021/eventos_a_completo_georreferenciado.csv": ["provincia,Canton", "p,c"],
+        "2022/eventos_1:2_completo_georreferenciado.csv": ["provincia", "p"],
+        "2023/eventos_b_completo_georreferenciado.csv": "provincia\ncañada\n".encode("latin-1"),
+    }
+    rows = consolidate_all_years(spark, write_files(tmp_path / "in", files), output.root)
+    assert rows.select("provincia", "canton").collect() == [("p", "c")]
+    skipped = spark.read.parquet(output.path("yearly_skipped_files")).select("source_year", "status")
+    assert_rows(skipped, [(2022, "unreadable"), (2023, "bad_encoding")])
+
+
+def test_a_surplus_separator_in_the_header_sets_no_line_apart(spark, tmp_path):
+    lines = [f"{n};p;c;1;n;s;t" for n in range(500)]
+    root = write_files(tmp_path, {"2021/incidentes_a.csv": [f"{RAW_HEADER};", *lines]})
+    files = DelimitedFiles.check(read_headers(list_files(spark, root), root))
+    assert files.tally.count() == 2 and files.rows(RAW_COLUMNS).count() == 500

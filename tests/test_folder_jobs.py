@@ -1,14 +1,18 @@
 """The batch jobs over year folders, mostly through the command line."""
 
 import json
+import os
+import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from sirena import cli
-from sirena.plans import chain, consolidate, georeference, ingest
+from sirena.plans import chain, consolidate, georeference, ingest, tables
 from sirena.queries import available_queries
 from sirena.session import settings_applied
+from sirena.sources.geojson import read_boundaries
 from sirena.storage import CHECKPOINT_SETTING
 from tests.made_up import RAW_HEADER, workbook, write_files
 from tests.support import assert_rows, csv_rows, data_folder, file_versions, read_json
@@ -43,7 +47,8 @@ PUBLISHED = {
 
 
 def published(output_dir):
-    return {path.name: path.read_text(encoding="utf-8") for path in Path(output_dir, "published").glob("*.csv")}
+    parts = Path(output_dir, "published").glob("*.csv/part-*")
+    return {part.parent.name: part.read_text(encoding="utf-8") for part in parts}
 
 
 def test_the_main_batch_writes_one_output_per_file_and_can_be_repeated(spark, inbox, output):
@@ -92,7 +97,8 @@ def test_the_chain_runs_on_a_file_system_that_only_hadoop_reaches(spark, inbox,
         with settings_applied(spark, {CHECKPOINT_SETTING: "viewfs://cluster/data/scratch"}):
             chain.files_to_aggregates(spark, "viewfs://cluster/data/inbox", "viewfs://cluster/data/out")
     assert published(tmp_path / "out") == PUBLISHED
-    assert any((tmp_path / "scratch").iterdir())
+    # Scratch tables went to the shared folder, which made it, and were removed again.
+    assert list((tmp_path / "scratch").glob("sirena-*")) == [] and (tmp_path / "scratch").is_dir()
 
 
 def test_each_csv_step_reads_what_the_step_before_wrote(spark, inbox, output, tmp_path, capsys):
@@ -105,14 +111,14 @@ def test_each_csv_step_reads_what_the_step_before_wrote(spark, inbox, output, tm
         ["consolidate-all", output.path("yearly"), output.root],
         ["finalize", output.path(consolidate.ALL_YEARS), output.root],
         ["aggregate", output.path("datos_limpios.csv"), output.root],
+        ["export", output.root, str(tmp_path / "plain")],
         ["dashboard", output.root, "--provinces", "canada"],
         ["map", str(tmp_path / "shapes.json"), output.root],
     ):
         cli.main(command, spark)
 
-    # The monthly reader takes an empty field for null, so the blank parish name isn't ranked.
-    ranking = {"ranking_parroquias.csv": "Parroquia,provincia,Cantidad\nla pena,altamar,2\n"}
-    assert published(output.root) == PUBLISHED | ranking
+    assert published(output.root) == PUBLISHED
+    assert {path.name: path.read_text(encoding="utf-8") for path in (tmp_path / "plain").glob("*.csv")} == PUBLISHED
     place = ["altamar", "rio verde", "10150", "la pena"]
     call = ["2021-09-05 00:30:00", *place, "atencion medica", 'caida; "grave", en casa']
     assert csv_rows(output.path("datos_limpios.csv")).count([*call, "010150"]) == 2
@@ -121,6 +127,7 @@ def test_each_csv_step_reads_what_the_step_before_wrote(spark, inbox, output, tm
     assert sorted((f["properties"]["parish_code"], f["properties"]["cantidad"], f["geometry"]) for f in layer) == [
         ("010150", 2, square), ("020250", 1, None), ("030350", 0, square),
     ]
+    assert read_boundaries(spark, output.path("parish_layer.geojsonl"), "parish_code").dropna().count() == 2
 
 
 def test_listing_and_watching_from_the_command_line(spark, inbox, output, capsys):
@@ -133,7 +140,7 @@ def test_listing_and_watching_from_the_command_line(spark, inbox, output, capsys
 
 
 def test_imported_folders_can_be_queried(spark, inbox, output, capsys):
-    cli.main(["import", inbox, output.root], spark)
+    cli.main(["import", inbox, output.root, "--history-from-raw"], spark)
     queries = available_queries()
     assert queries["top_parishes"](spark, output.root).first().etiqueta == "la pena (altamar)"
     assert queries["duplicate_events"](spark, output.root).select("row_id").distinct().count() == 3
@@ -163,6 +170,7 @@ def test_yearly_outputs_keep_every_column_and_never_double(spark, tmp_path):
         ["2021-07-01 00:00:00", "010150", "", "incidentes_a_georreferenciado.csv"],
     ]
     assert consolidate.consolidate_years(spark, root, root, years=[2022]).select("total_registros").collect() == [(0,)]
+    assert spark.read.parquet(f"{root}/rows_per_monthly_file").where("source_year = 2021").count() == 2
     consolidate.consolidate_all_years(spark, root, root)
     assert_rows(spark.read.parquet(f"{root}/rows_per_yearly_file").drop("archivo_origen"), [(2021, 2), (2022, 0)])
     assert csv_rows(f"{root}/{consolidate.ALL_YEARS}")[0] == ["DPA_PARROQ", "archivo_origen", "archivo_mensual"]
@@ -183,8 +191,9 @@ def test_written_outputs_hold_every_row_of_many_files(spark, tmp_path, output):
 
 
 @pytest.mark.parametrize("job", [ingest.ingest_folders, consolidate.consolidate_all_years, chain.files_to_aggregates])
-def test_jobs_accept_a_folder_without_usable_files(spark, tmp_path, job):
+def test_jobs_accept_a_folder_without_usable_files_and_say_so(spark, tmp_path, job, caplog):
     assert job(spark, write_files(tmp_path, {"notes.txt": ["nothing yet"]}), None).collect() == []
+    assert "No usable input" in caplog.text
 
 
 def test_the_default_query_lists_the_top_parishes(spark, output):
@@ -192,3 +201,71 @@ def test_the_default_query_lists_the_top_parishes(spark, output):
     assert spark.read.parquet(output.path("results/top_parishes")).count() == 20
     with pytest.raises(ValueError, match="10 to 30"):
         cli.main(["query", data_folder("sf0.001"), "--option", "n=31"], spark)
+
+
+def test_redoing_some_years_leaves_the_others_and_reports_on_all(spark, inbox, output):
+    def stored(name, *columns):
+        return spark.read.parquet(output.path(name)).select(*columns)
+
+    def versions_of_2021():
+        return {path: time for path, time in file_versions(output.root).items() if "_year=2021" in path}
+
+    georeference.georeference_folders(spark, inbox, output.root, monthly_csv=True)
+    before = versions_of_2021()
+    Path(inbox, "2022/incidentes_b.csv").unlink()
+    calls = [RAW_HEADER, "1/1/2022;ALTAMAR;ORO;20250;SOL;;", "1/1/2022;ALTAMAR;ORO;9;SOL;;", "1;2;3;4;5;6;7;8"]
+    write_files(Path(inbox), {"2021/incidentes_late.csv": calls, "2022/incidentes_new.csv": calls})
+    for years in (["2022", "2023", "2030"], ["2030"]):
+        cli.main(["georeference", inbox, output.root, "--monthly-csv", "--years", *years], spark)
+
+    assert versions_of_2021() == before
+    assert_rows(stored("matched", "archivo_origen"), [("emergencias_a +ñ.csv",)] * 3 + [("incidentes_new.csv",)] * 2)
+    assert_rows(stored("coverage_by_year", "periodo", "total_registros"), [("2021", 3), ("2022", 2), ("total", 5)])
+    assert_rows(stored("quarantine", "source_year", "line_no"), [(2021, 5), (2022, 4)])
+    assert_rows(stored("catalog", "catalog_year"), [(2021,), (2021,), (2022,)])
+    assert_rows(stored("file_status", "source_year"), [(2021,), (2021,), (2022,), (2022,), (2023,)])
+    assert [len(csv_rows(folder)) - 1 for folder in sorted(Path(output.root).glob("monthly/*/archivo*"))] == [3, 0, 2]
+
+
+def test_the_chain_rebuilds_outputs_that_have_gone_missing(spark, inbox, output):
+    chain.files_to_aggregates(spark, inbox, output.root)
+    shutil.rmtree(output.path("matched/source_year=2021"))
+    shutil.rmtree(output.path("published/conteos_canton.csv"))
+    chain.files_to_aggregates(spark, inbox, output.root)
+    assert spark.read.parquet(output.path("matched")).count() == 4
+    assert published(output.root) == PUBLISHED
+
+
+def test_the_csv_chain_keeps_blank_names_and_null_words(spark, inbox, output, monkeypatch):
+    write_files(Path(inbox), {"2022/incidentes_words.csv": [RAW_HEADER, '1/1/2022;Null;NAN;20250;"a,""b";N/a; ']})
+    expected = chain.files_to_aggregates(spark, inbox, None).collect()
+    assert {("conteos_canton", "nan", "null", 1), ("ranking_parroquias", "", "canada", 1)} <= set(expected)
+    assert_rows(chain.csv_chain(spark, inbox, output.root), expected)
+    stages = {stage: tuple(rows.values()) for stage, rows in read_json(output.path("reports/csv_chain.json")).items()}
+    assert stages == {"monthly": (5, 5), "yearly": (5, 5), "all_years": (5, 5), "final": (5, 4), "counts": (4, 20)}
+
+    monkeypatch.setattr(chain, "export_monthly_csv", lambda *_: 6)
+    with pytest.raises(chain.LostRowsError, match="yearly read 5"):
+        chain.csv_chain(spark, inbox, output.root)
+
+
+def test_an_import_builds_each_table_from_its_own_files(spark, tmp_path, output):
+    files = {
+        "2021/CODIFICACIÓN_2021.xlsx": workbook("010150"),
+        "2026/incidentes_a.csv": [f"{RAW_HEADER};", "z;p;c;1;n;s;t;stray", "a;p;c;1;n;s;t;NA"],
+        "2021/incidentes_a_georreferenciado.csv": ["Fecha,Cod_Parroquia,DPA_PARROQ", "2021-07-01,10150.0,10150.0"],
+    }
+    root = write_files(tmp_path / "in", files)
+    os.utime(f"{root}/2026/incidentes_a.csv", (1e9, 1e9 + 0.9))
+    for _ in range(2):
+        tables.import_folders(spark, root, output.root, time_zone="America/Guayaquil")
+
+    def stored(name):
+        return spark.read.parquet(output.path(f"{name}.parquet"))
+
+    arrived = datetime(2001, 9, 8, 20, 46, 40)
+    raw = stored("incidents_raw").orderBy("row_id").select("received_at", "fecha", "unnamed_7")
+    assert raw.collect() == [(arrived, "z", "stray"), (arrived, "a", None)]
+    history = stored("incident_history").select("fecha", "cod_parroquia", "dpa_parroq")
+    assert history.collect() == [(datetime(2021, 7, 1), 10150, "010150")]
+    assert stored("provinces").collect() == [("01", "ALTAMAR")]

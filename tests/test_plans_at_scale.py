@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sirena import storage
-from sirena.operators import aggregates
+from sirena.operators import aggregates, layouts
 from sirena.operators.ordering import number_rows
 from sirena.queries import available_queries, inputs
-from sirena.session import settings_applied
+from sirena.session import concurrently, settings_applied
 from tests.support import data_folder, plan_of
 
 JIT_LIMIT_BYTES = 8000
@@ -21,9 +21,10 @@ def final_plan(df) -> str:
     return plan_of(df).partition("\n+- == Initial Plan ==")[0]
 
 
-def test_matching_is_one_compiled_stage_that_never_shuffles_incidents(spark):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_matching_is_one_compiled_stage_that_never_shuffles_incidents(spark, scale):
     with settings_applied(spark, {"spark.sql.adaptive.enabled": "false"}):
-        matched = inputs.georeferenced(spark, data_folder("sf0.001"))
+        matched = inputs.georeferenced(spark, data_folder(scale))
         plan, code = plan_of(matched), plan_of(matched, "codegen")
     incident_side = plan.partition("BroadcastExchange")[0]
     assert "BroadcastHashJoin" in incident_side and "Exchange" not in incident_side and "Python" not in plan
@@ -48,6 +49,19 @@ def test_fuzzy_searches_are_equi_joins_and_force_no_broadcast(spark, awkward_dir
     assert not re.search("Broadcast|Cartesian|NestedLoop", plan)
 
 
+def test_bad_lines_are_numbered_without_sorting_all_lines(spark, awkward_dir):
+    lines = spark.read.parquet(f"{awkward_dir}/source_lines.parquet")
+    plan = final_plan(layouts.malformed_lines(inputs.source_files(spark, awkward_dir), lines))
+    assert "rangepartitioning" not in plan and "ExistingRDD" not in plan
+
+
+def test_a_scope_removes_the_scratch_tables_of_all_its_threads(spark):
+    outside = storage.scratch_folder(spark)
+    with storage.scratch_scope(spark):
+        inside = [storage.scratch_folder(spark), *concurrently(spark, lambda: storage.scratch_folder(spark))]
+    assert [storage.exists(spark, folder) for folder in (outside, *inside)] == [True, False, False]
+
+
 @pytest.fixture(scope="module")
 def hot_dir(spark, tmp_path_factory):
     """Sample tables in which half of the incidents are one and the same call."""

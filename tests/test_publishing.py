@@ -1,8 +1,10 @@
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from sirena import cli
 from sirena.operators import aggregates, dashboard
 from sirena.plans.publish import FINAL_DATASET, PublishedCounts, publish_final_dataset
 from sirena.queries import inputs
@@ -32,9 +34,14 @@ def test_published_tables_read_back_whole_and_in_order(spark, awkward_dir, outpu
     with settings_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         published.publish(incidents)
     for table in aggregates.COUNT_TABLES:
-        assert published.read(table).collect() == table.in_order(table.count(incidents)).collect()
+        expected = table.in_order(table.count(incidents)).collect()
+        assert published.read(table).collect() == expected
+        assert csv_rows(output.path(f"published/{table.name}.csv"))[1:] == [list(map(str, row)) for row in expected]
     assert_rows(published.read_metadata(), aggregates.dataset_metadata(incidents))
-    sizes = {path.name: path.stat().st_size for path in Path(output.path("published")).glob("[!.]*")}
+    sizes = {
+        path.name: sum(file.stat().st_size for file in [*path.glob("part-*")] or [path])
+        for path in Path(output.path("published")).glob("[!._]*")
+    }
     assert read_json(output.path("reports/published_bytes.json")) == {**sizes, "total": sum(sizes.values())}
 
 
@@ -63,3 +70,20 @@ def test_headline_ties_go_to_the_earliest_and_gaps_are_not_zeros(spark):
 def test_the_series_follows_a_given_list_of_provinces(spark, awkward_dir):
     series = top_province_series(spark, awkward_dir, ["canada", "nowhere"])
     assert {row.provincia for row in series.collect()} == {"canada"}
+
+
+@pytest.mark.parametrize("broken", ['"two\nlines",010150', 't,"0101\n50"'])
+def test_a_line_break_in_a_value_is_kept_or_is_an_error(spark, tmp_path, output, broken):
+    header = "Fecha,provincia,Canton,Cod_Parroquia,Parroquia,Servicio,Subtipo,DPA_PARROQ"
+    write_files(tmp_path, {"final.csv": [header, *(f"2021-07-01,p,c,1,n,s,{end}" for end in ("t,1", broken, "t,1"))]})
+    command = ["aggregate", str(tmp_path / "final.csv"), output.root]
+    with pytest.raises(Py4JJavaError, match="MALFORMED"):
+        cli.main(command, spark)
+    cli.main([*command, "--line-breaks"], spark)
+    assert read_json(output.path("published/metadatos.json"))["total_registros"] == 3
+
+
+def test_an_unfinished_count_table_is_not_read(spark, output):
+    write_files(Path(output.root), {"published/conteos_provincia.csv/part-0.csv": ["Provincia,Cantidad", "a,1"]})
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        PublishedCounts(output).read(aggregates.BY_PROVINCE)
