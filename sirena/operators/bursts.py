@@ -1,5 +1,7 @@
 """Runs of calls to one service in one parish that follow each other closely."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,6 @@ MAX_GAP_MINUTES = 30
 MIN_BURST_CALLS = 5
 
 RUN_GROUP = ("dpa_parroq", "servicio")
-RUN_KEY = (*RUN_GROUP, "started_at")
 RUN_SCHEMA = "dpa_parroq string, servicio string, started_at timestamp_ntz, ended_at timestamp_ntz, cantidad bigint"
 
 
@@ -18,59 +19,44 @@ def call_spans(georeferenced: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES)
     """Collapse the matched calls with a service and a recorded time into one span per slot of the clock.
 
     A slot is as long as the largest gap, so its calls always belong to one run. However busy a parish
-    is, it has no more spans than the calendar has slots.
+    is, it has no more spans than the calendar has slots. No span crosses midnight.
     """
     time = F.when(F.col("servicio").isNotNull() & has_time_of_day("fecha"), F.col("fecha"))
     calls = georeferenced.where(is_matched()).select(*RUN_GROUP, time.alias("time"))
     slot = F.floor(seconds_between(epoch(), "time") / (max_gap_minutes * 60))
-    spans = calls.groupBy(*RUN_GROUP, slot.alias("slot")).agg(
+    spans = calls.groupBy(*RUN_GROUP, F.struct(day_of("time"), slot).alias("slot")).agg(
         F.min("time").alias("started_at"), F.max("time").alias("ended_at"), F.count("time").alias("cantidad")
     )
     return spans.where(F.col("cantidad") > 0).drop("slot")
 
 
-def with_runs(spans: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
-    """Add to each span, as ``run``, the whole run of overlapping or close spans that it belongs to."""
-    in_order = Window.partitionBy(*RUN_GROUP).orderBy("started_at")
+def merge_spans(spans: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES, within: Sequence[str] = ()) -> DataFrame:
+    """Merge overlapping or close spans into runs, but never across different values of the ``within`` columns."""
+    group = [*RUN_GROUP, *within]
+    in_order = Window.partitionBy(*group).orderBy("started_at")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     follows_gap = F.col("started_at") - reached > F.make_dt_interval(mins=F.lit(max_gap_minutes))
     numbered = spans.withColumn("_gap", follows_gap).withColumn("_run", F.count_if("_gap").over(in_order))
-    whole = Window.partitionBy(*RUN_GROUP, "_run")
-    run = F.struct(
-        F.min("started_at").over(whole).alias("started_at"),
-        F.max("ended_at").over(whole).alias("ended_at"),
-        F.sum("cantidad").over(whole).alias("cantidad"),
+    runs = numbered.groupBy(*group, "_run").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("cantidad").alias("cantidad"),
     )
-    return numbered.withColumn("run", run).drop("_gap", "_run")
-
-
-def _with_each_day(spans: DataFrame, margin_minutes: int) -> DataFrame:
-    margin = F.make_dt_interval(mins=F.lit(margin_minutes))
-    days = F.sequence(day_of(F.col("started_at") - margin), day_of(F.col("ended_at") + margin))
-    return spans.withColumn("day", F.explode(days))
-
+    return runs.drop("_run")
 
-def runs_near(runs: DataFrame, spans: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
-    """The runs on a day that one of the spans can reach. A run appears once for each such day."""
-    reached = _with_each_day(spans, max_gap_minutes)
-    return _with_each_day(runs, 0).join(reached, [*RUN_GROUP, "day"], "left_semi").drop("day")
 
-
-def extend_runs(runs: DataFrame, spans: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
-    """Merge new spans into known runs. A known run that now has an earlier start is marked ``absorbed``."""
-    both = runs.withColumn("known", F.lit(True)).unionByName(spans.withColumn("known", F.lit(False)))
-    by_start = both.repartition(*RUN_GROUP).groupBy(*RUN_KEY).agg(
-        F.max("ended_at").alias("ended_at"), F.sum("cantidad").alias("cantidad"), F.bool_or("known").alias("known")
-    )
-    absorbed = F.col("started_at") > F.col("run.started_at")
-    changed = with_runs(by_start, max_gap_minutes).where(~absorbed | F.col("known"))
-    return changed.select(*RUN_KEY, "run.ended_at", "run.cantidad", absorbed.alias("absorbed"))
+def bursts_of_daily_runs(
+    daily_runs: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES, min_calls: int = MIN_BURST_CALLS
+) -> DataFrame:
+    """The bursts among runs that were cut at midnight. Short runs that reach no other day are dropped unshuffled."""
+    gap, is_burst = F.make_dt_interval(mins=F.lit(max_gap_minutes)), F.col("cantidad") >= min_calls
+    reaches_another_day = day_of(F.col("started_at") - gap) != day_of(F.col("ended_at") + gap)
+    return merge_spans(daily_runs.where(is_burst | reaches_another_day), max_gap_minutes).where(is_burst)
 
 
 def parish_bursts(
     georeferenced: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES, min_calls: int = MIN_BURST_CALLS
 ) -> DataFrame:
     """The runs of at least ``min_calls`` calls, with their first and last time."""
-    spans = with_runs(call_spans(georeferenced, max_gap_minutes), max_gap_minutes)
-    runs = spans.where(F.col("started_at") == F.col("run.started_at")).select(*RUN_GROUP, "run.*")
+    runs = merge_spans(call_spans(georeferenced, max_gap_minutes), max_gap_minutes)
     return runs.where(F.col("cantidad") >= min_calls)

@@ -3,8 +3,11 @@
 Each store has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ _VERSION = "version"
 
 
 def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+    return spark.range(0).select([F.lit(None).cast(column.dataType).alias(column.name) for column in schema])
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,7 @@ class VersionedTable:
     """A keyed table kept as numbered folders, each a full copy or the changes since the one before.
 
     A version counts once Spark has marked its folder as complete. It depends only on earlier versions,
-    so writing the last one again, as after a restart, gives the same table. No old version is removed here.
+    so writing the last one again, as after a restart, gives the same table.
     """
 
     folder: OutputFolder
@@ -72,6 +75,9 @@ class VersionedTable:
     keys: Sequence[str]
     # Changes are folded into a full copy at every version that is a multiple of this.
     full_copy_every: int = 1
+    # Whether to remove the versions that this object wrote, once a replay can no longer need them.
+    expire: bool = False
+    _written: set[str] = field(default_factory=set, init=False, compare=False)
 
     def _versions(self, before: int | None) -> list[tuple[int, str]]:
         markers = storage.matching_paths(self.folder.spark, self.folder.root, "*.{full,changes}/_SUCCESS")
@@ -83,7 +89,16 @@ class VersionedTable:
         if version + 1 < self.next_version():
             raise ValueError(f"{self.folder.root} is already past version {version}; was a stream's progress removed?")
         writer = df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self.folder.path(f"{version:010d}.{kind}"))
+        writer.parquet(self.folder.path(name := f"{version:010d}.{kind}"))
+        self._written.add(name)
+        if self.expire:
+            self._expire(version)
+
+    def _expire(self, version: int) -> None:
+        oldest_needed = max((name for _, name in self._versions(version) if name.endswith(".full")), default="")
+        for name in [name for name in self._written if name < oldest_needed]:
+            storage.discard(self.folder.spark, self.folder.path(name))
+            self._written.remove(name)
 
     def _history(self, before: int | None) -> tuple[DataFrame, bool]:
         """The last full copy with the changes after it, and whether there are any such changes."""
@@ -129,3 +144,44 @@ class VersionedTable:
             self.replace(self._latest(self._history(version)[0].unionByName(changes)), version)
         else:
             self._write(changes, version, "changes")
+
+
+@dataclass(frozen=True)
+class DailyTable:
+    """Rows by ``day``, of which a numbered version reads and rewrites only the days that it touches.
+
+    Each day has two slots, and an index names the current one. A version fills the other slots and then writes
+    its index, over that of the version before the last. So a stop or a replay always finds the last version
+    whole, and the table never takes more than twice its size.
+    """
+
+    folder: OutputFolder
+    schema: str
+
+    def _indexes(self) -> list[dict]:
+        found = []
+        for slot in (0, 1):
+            with suppress(json.JSONDecodeError):
+                found.append(json.loads(storage.read_text(self.folder.spark, self.folder.path(f"{slot}.json")) or ""))
+        return sorted(found, key=lambda index: -index["version"])
+
+    def _slots(self, before: int | None) -> dict[str, int]:
+        return next((index["slots"] for index in self._indexes() if before is None or index["version"] < before), {})
+
+    def read(self, before: int | None = None, days: Collection[date] | None = None) -> DataFrame:
+        """The current rows, or those before a version, of all days or of some."""
+        slots = self._slots(before)
+        wanted = slots.keys() if days is None else slots.keys() & set(map(str, days))
+        folders = [self.folder.path(f"rows/day={day}/slot={slots[day]}") for day in sorted(wanted)]
+        return self.folder.spark.read.schema(self.schema).parquet(*map(storage.literal_path, folders))
+
+    def replace_days(self, rows: DataFrame, days: Collection[date], version: int) -> None:
+        """Store ``rows`` as all that there is of ``days``, each of which must occur in their column ``day``."""
+        if any(index["version"] > version for index in self._indexes()):
+            raise ValueError(f"{self.folder.root} is already past version {version}; was a stream's progress removed?")
+        slots = self._slots(version)
+        free = {day: 1 - slots.get(day, 1) for day in map(str, days)}
+        slot = F.from_json(F.lit(json.dumps(free)), "map<string, int>")[F.col("day").cast("string")]
+        writer = rows.withColumn("slot", slot).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("day", "slot").parquet(self.folder.path("rows"))
+        self.folder.write_document(f"{version % 2}.json", {"version": version, "slots": slots | free})

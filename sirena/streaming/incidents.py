@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from sirena.functions.dates import month_key
+from sirena.functions.dates import day_of, month_key
 from sirena.operators import bursts
 from sirena.operators.cleaning import clean_incidents
 from sirena.operators.duplicates import repeated_events
@@ -18,7 +18,7 @@ from sirena.operators.matching import MATCHED_COLUMNS, georeference, is_matched
 from sirena.operators.summaries import count_by
 from sirena.schema import EVENT_KEY, FILE
 from sirena.sources.outputs import OutputFolder
-from sirena.sources.stores import DELETED, VersionedTable
+from sirena.sources.stores import DailyTable, VersionedTable
 from sirena.storage import materialized
 from sirena.streaming.job import StreamJob
 
@@ -33,7 +33,7 @@ _STATE_ON_DISK = {
 
 
 def _table(output: OutputFolder, name: str, schema: StructType, keys: Sequence[str]) -> VersionedTable:
-    return VersionedTable(output.subfolder(name), schema, keys, _BATCHES_PER_FULL_COPY)
+    return VersionedTable(output.subfolder(name), schema, keys, _BATCHES_PER_FULL_COPY, expire=True)
 
 
 def _on_changes(groups: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -108,19 +108,22 @@ def parish_bursts(
 ) -> StreamJob:
     """Detect bursts of calls for one service in one parish.
 
-    Runs of every length are stored, since a late call can extend one or join two. A batch merges its
-    calls with just the stored runs of the days that it touches, and writes only what changed.
+    Runs of every length are stored by day, since a late call can extend one or join two. A batch reads and
+    rewrites only the days of its own calls. Runs that cross midnight are joined up when the table is read.
     """
-    runs = _table(output, "call_runs", StructType.fromDDL(bursts.RUN_SCHEMA), bursts.RUN_KEY)
+    runs = DailyTable(output.subfolder("call_runs"), bursts.RUN_SCHEMA)
+    day = day_of("started_at").alias("day")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with materialized(bursts.call_spans(batch, max_gap_minutes)) as spans:
-            nearby = runs.read(batch_id, lambda rows: bursts.runs_near(rows, spans, max_gap_minutes))
-            changes = bursts.extend_runs(nearby, spans, max_gap_minutes)
-            runs.upsert(changes.withColumnRenamed("absorbed", DELETED), batch_id)
+            days = [row.day for row in spans.select(day).distinct().collect()]
+            # A day has at most one run per parish, service and gap, however many calls it has.
+            tasks = output.spark.sparkContext.defaultParallelism
+            both = runs.read(batch_id, days).unionByName(spans).select("*", day).repartition(tasks, "day")
+            runs.replace_days(bursts.merge_spans(both, max_gap_minutes, within=["day"]), days, batch_id)
 
     def table() -> DataFrame:
-        return runs.read().where(F.col("cantidad") >= min_calls)
+        return bursts.bursts_of_daily_runs(runs.read(), max_gap_minutes, min_calls)
 
     calls = georeference(raw, catalog).select(*bursts.RUN_GROUP, "fecha")
     return StreamJob(calls.writeStream.foreachBatch(update), output, table)

@@ -124,3 +124,11 @@ def test_a_versioned_table_merges_changes_and_survives_replays(spark, output, tm
     assert_rows(table.read(before=2), [("a", 1), ("b", 2), (None, 1)])
     with pytest.raises(ValueError, match="already past"):
         table.upsert(table.read(), 0)
+
+
+def test_an_expiring_table_keeps_only_what_a_replay_needs(spark, output, tmp_path):
+    table = VersionedTable(output, StructType.fromDDL("key long, value long"), ["key"], full_copy_every=2, expire=True)
+    for version in (0, 1, 2, 3, 4, 4):
+        table.upsert(spark.range(version, version + 1).selectExpr("id AS key", "id AS value"), version)
+    assert sorted(int(path.stem) for path in (tmp_path / "out").iterdir()) == [2, 3, 4]
+    assert_rows(table.read(), [(n, n) for n in range(5)])

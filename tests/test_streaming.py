@@ -2,20 +2,22 @@
 
 import os
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from sirena import storage
 from sirena.operators import bursts, duplicates
 from sirena.operators.matching import MATCHED_COLUMNS
 from sirena.plans.ingest import ingest_folders
 from sirena.queries import inputs
-from sirena.sources.stores import VersionedTable
+from sirena.sources.stores import DailyTable, VersionedTable
 from sirena.streaming import files, incidents
 from sirena.streaming.job import incident_stream
 from tests import made_up
-from tests.support import assert_rows
+from tests.support import assert_rows, file_versions
 
 
 def monthly_counts(rows):
@@ -62,6 +64,7 @@ def test_streams_equal_their_batch(spark, awkward_dir, tmp_path, output, monkeyp
     if name != "matched":
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(VersionedTable, "upsert", stopping_after(VersionedTable.upsert))
+            patch.setattr(DailyTable, "replace_days", stopping_after(DailyTable.replace_days))
             job().catch_up()
     job().catch_up()
     job().catch_up()
@@ -98,9 +101,41 @@ def test_each_file_is_loaded_once_however_old_it_is(spark, tmp_path, output, mon
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(files, "ingest_files", stopping_after(files.ingest_files))
         job.catch_up()
+    assert job.table().count() == 1
     job.catch_up()
     job.catch_up()
     assert job.table().count() == 2
     assert_rows(job.table(), ingest_folders(spark, str(inbox), None))
     status = spark.read.parquet(output.path("batches/*/file_status"))
     assert_rows(status.select("status"), [("ok",), ("ok",), ("missing_columns",)])
+
+
+def test_the_file_stream_records_each_damaged_file_once_and_leaves_no_scratch(spark, tmp_path, output):
+    inbox = made_up.write_files(tmp_path / "inbox", made_up.DAMAGED_FILES)
+    job = files.ingest_new_files(spark, inbox, output)
+    scratch = storage.matching_paths(spark, storage.shared_folder(spark), "*/*")
+    job.catch_up()
+    made_up.write_files(Path(inbox), {"2022/incidentes_later.csv": b""})
+    job.catch_up()
+    assert job.table().select("provincia").collect() == [("CAÑADA",)]
+    status = spark.read.parquet(output.path("batches/*/file_status")).select("archivo_origen", "status")
+    assert_rows(status, [*made_up.DAMAGED_STATUS.items(), ("incidentes_later.csv", "empty_file")])
+    assert set(storage.matching_paths(spark, storage.shared_folder(spark), "*/*")) <= set(scratch)
+
+
+def test_a_batch_of_one_day_touches_no_other_and_old_runs_do_not_pile_up(spark, tmp_path, output):
+    landing = str(tmp_path / "landing")
+
+    def arrive(*times):
+        made_up.incidents(spark, *({"fecha": time} for time in times)).write.mode("append").parquet(landing)
+        incidents.parish_bursts(incident_stream(spark, landing), made_up.catalog(spark), output).catch_up()
+
+    arrive("1/3/2022 9:00", "9/3/2022 9:00")
+    other_day = output.path("call_runs/rows/day=2022-03-01")
+    for part in Path(other_day).rglob("part-*"):
+        part.write_bytes(b"made-up damage, on which any read would fail")
+    before = file_versions(other_day)
+    for _ in range(3):
+        arrive("9/3/2022 9:10")
+    assert file_versions(other_day) == before
+    assert_rows(spark.read.parquet(output.path("call_runs/rows/day=2022-03-09")).select("cantidad"), [(3,), (4,)])
