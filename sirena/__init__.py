@@ -1,3 +1,3 @@
 """Sirena: cleaning, georeferencing and reporting of emergency-call records on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
