@@ -10,9 +10,11 @@ The corpus is never shuffled. The benchmark is broadcast in blocks of bounded si
 
 import logging
 import random
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,9 @@ from sirena.storage import materialize
 log = logging.getLogger(__name__)
 
 _WALKS = (4, 8, 12, 16, 24, 32, 48, 64)
+# Recall is estimated on this many edited items, or on fewer if they are very long.
 _TRIALS = 400
+_TRIAL_LETTERS = 1_000_000
 # An item's keys take as much room as this many letters, whatever its length.
 _LETTERS_PER_ENTRY = 1000
 _LEAKS = "array<struct<item_id: long, distance: long, start: long, end: long>>"
@@ -96,27 +100,33 @@ class LeakFinder:
     def calibrated(cls, items: Sequence[tuple[int | None, str]], search: LeakSearch) -> "LeakFinder":
         """The finder with the fewest walks that reaches the target recall on items edited as far as allowed."""
         chance = random.Random(0)
-        trials = chance.choices(items, k=_TRIALS)
-        edited = [_edited(letters, search.allowed_edits(len(letters)), chance) for _, letters in trials]
+        trials = chance.choices(range(len(items)), k=_TRIALS)
+        del trials[1 + bisect(list(accumulate(len(items[item][1]) for item in trials)), _TRIAL_LETTERS) :]
+        originals = [items[item][1] for item in trials]
+        letters, bounds = code_points([_edited(text, search.allowed_edits(len(text)), chance) for text in originals])
         for walks in _WALKS:
             finder = cls(items, search, walks)
-            found = sum(item_id in [leak[0] for leak in leaks] for (item_id, _), leaks in zip(trials, finder(edited)))
-            if found >= search.target_recall * _TRIALS:
+            recall = len(finder._suspects(letters, bounds).keys() & enumerate(trials)) / len(trials)
+            if recall >= search.target_recall:
                 return finder
-        log.warning("Only %.0f%% of the most edited items are found; allow fewer edits", 100 * found / _TRIALS)
+        log.warning("Only %.0f%% of the most edited items are found; allow fewer edits", 100 * recall)
         return finder
 
+    def _suspects(self, letters: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], set[int]]:
+        """For each text and item that collide, where in ``letters`` the item would start."""
+        suspects = defaultdict(set)
+        for item, window_start, item_start in self.index.candidates(letters):
+            suspects[int(bounds.searchsorted(window_start, "right")) - 1, item].add(item_start)
+        return suspects
+
     def __call__(self, texts: list[str]) -> list[list[tuple]]:
         """For each text its leaks, as item id, distance, start and end."""
         points, offsets = code_points(texts)
         folded = _folded(points)
         positions = np.flatnonzero(folded > 0)
         letters, bounds = folded.take(positions), np.searchsorted(positions, offsets)
-        suspected = defaultdict(set)
-        for item, window_start, item_start in self.index.candidates(letters):
-            suspected[int(bounds.searchsorted(window_start, "right")) - 1, item].add(item_start)
         leaks = [[] for _ in texts]
-        for (text, item), starts in sorted(suspected.items()):
+        for (text, item), starts in sorted(self._suspects(letters, bounds).items()):
             item_id, pattern = self.items[item]
             limit, matches = self.search.allowed_edits(len(pattern)), []
             for start, end in np.clip(_regions(starts, len(pattern), limit), bounds[text], bounds[text + 1]):

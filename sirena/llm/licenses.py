@@ -23,6 +23,7 @@ from sirena.llm.suffix_automaton import SuffixAutomaton
 
 MAX_TEMPLATE_WORDS = 500_000
 
+_PHRASE_SCORE = 0.25
 # Lower-cases A-Z, and makes a space of every other ASCII character that is no letter or digit.
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 _SCAN_SCHEMA = (
@@ -156,8 +157,5 @@ def scan_licenses(documents: DataFrame, scanner: LicenseScanner | None = None) -
             yield pa.array(list(map(shared.value, texts.cast(pa.large_binary()).to_pylist())), arrow_type)
 
     found = documents.select("doc_id", scan("text").alias("found")).select("doc_id", "found.*")
-    return found.withColumns({"labels": F.sort_array(F.array_union("phrases.label", "spans.label")), "score": _score()})
-
-
-def _score() -> Column:
-    return F.greatest(F.array_max("spans.coverage"), F.when(F.size("phrases") > 0, 0.25), F.lit(0.0))
+    score = F.greatest(F.array_max("spans.coverage"), F.when(F.size("phrases") > 0, _PHRASE_SCORE), F.lit(0.0))
+    return found.withColumns({"labels": F.sort_array(F.array_union("phrases.label", "spans.label")), "score": score})

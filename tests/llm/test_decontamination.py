@@ -37,6 +37,13 @@ def test_recall_against_aligning_every_item_with_every_text():
     assert found <= truth and len(truth) > 150 and len(found) >= 0.95 * len(truth)
 
 
+def test_a_very_long_item_is_compared_whole():
+    item = letters_of(prose(1500, "long item"))
+    finder = LeakFinder.calibrated([(1, item)], LeakSearch())
+    texts = [edited(item, 30, random.Random(1)), item[:-100] + letters_of(prose(30, "other end"))]
+    assert list(map(len, finder(texts))) == [1, 0]
+
+
 def test_the_hash_keys_turn_away_most_windows_that_only_open_like_an_item():
     item = letters_of(prose(60, "item"))
     finder = LeakFinder([(1, item)], LeakSearch(), walks=4)
