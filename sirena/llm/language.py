@@ -47,6 +47,7 @@ _DECLARATIONS = (
 )
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*+://|//)?(?:[^/?#@]*+@)?([^/?#:\s]*)"
 _DOMAIN = r"(?:^|\.)([^.]++\.(?:(?:ac|co|com|edu|gob|gov|net|org)\.[a-z]{2}|[^.]++))$"
+_SUFFIX = r"\.([a-z][a-z0-9-]*+)$"
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -119,45 +120,23 @@ def _softmax(scores: Column) -> Column:
     return _shares(let(F.array_max(scores), lambda top: F.transform(scores, lambda score: F.exp(score - top))))
 
 
-def _page_evidence(pages: DataFrame, model: TextModel) -> DataFrame:
-    """What each page says by itself. Its ``vote`` is the text-only posterior, or all zero without text."""
-    shared = share(pages.sparkSession, model)
+def _with_text_evidence(items: DataFrame, model: TextModel) -> DataFrame:
+    """Replace ``text`` by its log likelihoods and its ``vote``: the text-only posterior, or all zero without text."""
+    shared = share(items.sparkSession, model)
 
     @F.arrow_udf("array<double>")
     def log_likelihoods(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(batches):
             yield pa.array(list(shared.value.log_likelihoods(texts)), pa.list_(pa.float64()))
 
-    def extract(text: Column, pattern: str) -> Column:
-        return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    scores, scored = F.col("text_scores"), items.withColumn("text_scores", log_likelihoods(valid_text())).drop("text")
+    return scored.withColumn("vote", F.when(F.array_min(scores) < 0, _softmax(scores)).otherwise(scores))
 
-    read = pages.select(
-        "page_id",
-        F.lower(F.coalesce(*(extract(F.col("html"), pattern) for pattern in _DECLARATIONS))).alias("declared"),
-        F.btrim(extract(F.lower("url"), _HOST), F.lit(".")).alias("host"),
-        log_likelihoods(valid_text(F.regexp_replace("html", _MARKUP, " "))).alias("text_scores"),
-    )
-    scores = F.col("text_scores")
-    return read.withColumns(
-        {
-            "domain": extract(F.col("host"), _DOMAIN),
-            "suffix": extract(F.col("host"), r"\.([a-z][a-z0-9-]*+)$"),
-            "vote": F.when(F.array_min(scores) < 0, _softmax(scores)).otherwise(scores),
-        }
-    )
-
-
-def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
-    """One row per row of ``pages`` (``page_id``, ``url``, ``html``), with its ``language`` and ``confidence``.
 
-    Beside them stand all ``probabilities`` and what the parts would say alone: ``text_language``,
-    ``declared_language`` and ``host_language``. Evidence that is null, empty or unreadable is left out, so a page
-    with none gets the crawl's most common language. Texts of any length count whole. Ties go to the first
-    language by name, and a model of no languages gives null. Null ids and repeated rows are pages like any
-    other, other columns are ignored, and no rows give no rows.
-    """
+def _fuse(items: DataFrame, id_column: str, model: TextModel) -> DataFrame:
+    """The languages of rows with a ``text`` and a value, or null, for each level of evidence."""
     languages, size = text_array(model.languages), len(model.languages)
-    evidence = materialize(_page_evidence(pages, model))
+    evidence = materialize(_with_text_evidence(items, model))
 
     def summed(votes: str) -> Column:
         return F.array(*(F.coalesce(F.sum(F.col(votes)[i]), F.lit(0.0)) for i in range(size))).cast("array<double>")
@@ -193,7 +172,7 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     )
     fused = F.expr("transform(text_scores, (text, i) -> text + ln(given_declared[i] / crawl_prior[i] * host_prior[i]))")
     return priors.withColumn("posterior", let(fused, _softmax)).select(
-        "page_id",
+        id_column,
         likeliest("posterior").alias("language"),
         F.array_max("posterior").alias("confidence"),
         F.when(F.array_max("vote") > 0, likeliest("vote")).alias("text_language"),
@@ -202,3 +181,32 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
         "host",
         F.map_from_arrays(languages, "posterior").alias("probabilities"),
     )
+
+
+def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
+    """One row per row of ``pages`` (``page_id``, ``url``, ``html``), with its ``language`` and ``confidence``.
+
+    Beside them stand all ``probabilities`` and what the parts would say alone: ``text_language``,
+    ``declared_language`` and ``host_language``. Evidence that is null, empty or unreadable is left out, so a page
+    with none gets the crawl's most common language. Texts of any length count whole. Ties go to the first
+    language by name, and a model of no languages gives null. Null ids and repeated rows are pages like any
+    other, other columns are ignored, and no rows give no rows.
+    """
+
+    def extract(text: Column | str, pattern: str) -> Column:
+        return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+
+    items = pages.select(
+        "page_id",
+        F.regexp_replace("html", _MARKUP, " ").alias("text"),
+        F.lower(F.coalesce(*(extract("html", pattern) for pattern in _DECLARATIONS))).alias("declared"),
+        F.btrim(extract(F.lower("url"), _HOST), F.lit(".")).alias("host"),
+    )
+    addressed = items.withColumns({"domain": extract("host", _DOMAIN), "suffix": extract("host", _SUFFIX)})
+    return _fuse(addressed, "page_id", model)
+
+
+def identify_document_languages(documents: DataFrame, model: TextModel) -> DataFrame:
+    """The same by ``doc_id`` for plain texts. They have no markup or address, and their ``source`` is their host."""
+    unknown = [F.lit(None).cast("string").alias(level) for level in _LEVELS if level != "host"]
+    return _fuse(documents.select("doc_id", "text", F.col("source").alias("host"), *unknown), "doc_id", model)

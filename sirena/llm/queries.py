@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sirena import storage
 from sirena.llm import decontamination, language, licenses, line_dedup, packing, quality, simhash, warc
 from sirena.llm.tokenization import tokenizer_file
+from sirena.session import concurrently
 from sirena.sources.tables import read_table
 
 TRAINING_TOKENIZER = "word_bpe_49k.json"
@@ -48,10 +49,21 @@ FROM firsts
 """
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every page, from its text, markup and address. The text model learns from all documents."""
-    model = language.TextModel.fit(read_table(spark, data_dir, "documents"))
-    return language.identify_languages(read_table(spark, data_dir, "pages"), model).drop("probabilities")
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page, from its text, markup and address, and of every document, from text and source.
+
+    A row has either a ``page_id`` or a ``doc_id``. The text model learns from the labels of all documents, so
+    their rows show which labels are doubtful; they are no measure of accuracy.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    model = language.TextModel.fit(documents)
+    of_pages, of_documents = concurrently(
+        spark,
+        lambda: language.identify_languages(read_table(spark, data_dir, "pages"), model),
+        lambda: language.identify_document_languages(documents, model),
+    )
+    both = of_pages.unionByName(of_documents, allowMissingColumns=True)
+    return both.select("doc_id", *of_pages.columns).drop("probabilities")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sirena.llm.language import HINT_TRUST, PRIOR_PAGES, TextModel, identify_languages
+from sirena.llm.language import HINT_TRUST, PRIOR_PAGES, TextModel, identify_document_languages, identify_languages
 from tests.llm.corpus import prose, with_clashes
 from tests.support import assert_rows, data_folder
 
@@ -30,8 +30,8 @@ def model(spark):
 
 def test_held_out_documents_are_identified_from_their_text_alone(spark):
     labelled = spark.read.parquet(f"{data_folder('sf0.01')}/documents.parquet")
-    held_out = labelled.where("doc_id % 4 = 0").selectExpr("doc_id AS page_id", "'' AS url", "text AS html", "lang")
-    found = identify_languages(held_out, TextModel.fit(labelled.where("doc_id % 4 != 0"))).join(held_out, "page_id")
+    held_out, model = labelled.where("doc_id % 4 = 0"), TextModel.fit(labelled.where("doc_id % 4 != 0"))
+    found = identify_document_languages(held_out.drop("lang"), model).join(held_out, "doc_id")
     assert found.agg(F.avg((F.col("language") == F.col("lang")).cast("int"))).first()[0] > 0.97
 
 
