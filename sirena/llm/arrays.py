@@ -12,7 +12,7 @@ _PAIRS_AT_ONCE = 2**19
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _runs(ends: np.ndarray, limit: int) -> Iterator[slice]:
+def bounded_runs(ends: np.ndarray, limit: int) -> Iterator[slice]:
     """Runs of items whose sizes, given as running totals, add up to ``limit`` at most; a larger item is alone."""
     start = 0
     while start < len(ends):
@@ -33,10 +33,15 @@ def text_slices(batches: Iterator[pa.Array], max_bytes: int = SLICE_BYTES) -> It
     """The texts in order, in runs of about ``max_bytes``. No text is cut; a null one becomes empty."""
     for batch in filter(len, batches):
         texts = batch.fill_null("") if batch.null_count else batch
-        for run in _runs(text_bytes(texts)[1][1:], max_bytes):
+        for run in bounded_runs(text_bytes(texts)[1][1:], max_bytes):
             yield texts[run]
 
 
+def decoded(texts: pa.Array) -> list[str]:
+    """Texts without nulls as Python strings. Bytes that aren't UTF-8 become U+FFFD."""
+    return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
+
+
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All code points of the texts, and the offsets between which each text lies."""
     return np.frombuffer("".join(texts).encode("utf-32-le"), "<u4"), np.cumsum([0, *map(len, texts)])
@@ -45,7 +50,7 @@ def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def range_pairs(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every ``(i, j)`` with ``starts[i] <= j < stops[i]``, as two arrays of bounded length at a time."""
     sizes = stops - starts
-    for run in _runs(np.cumsum(sizes), _PAIRS_AT_ONCE):
+    for run in bounded_runs(np.cumsum(sizes), _PAIRS_AT_ONCE):
         counts = sizes[run]
         owners = np.repeat(np.arange(run.start, run.stop), counts)
         yield owners, np.arange(len(owners)) + np.repeat(starts[run] - (np.cumsum(counts) - counts), counts)

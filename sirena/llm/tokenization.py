@@ -5,26 +5,31 @@ words not seen before go through the tokenizer, and the ids are put together by
 """
 
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
-from sirena.llm.arrays import text_bytes, text_slices
+from sirena.llm.arrays import bounded_runs, text_bytes, text_slices
 from sirena.llm.documents import share, valid_text
 
 ID_BYTES = 4
 
 _SLICE_BYTES = 2**23
 _CACHE_BYTES = 2**26
-_BYTES_PER_CALL = 2**13
+_BYTES_PER_CALL = 2**11
 
 # Awkward word boundaries. A tokenizer is given single words only if that changes none of these ids.
-_BOUNDARY_TEST = "  It's 12 345,  said\tO'Neil.\n\n Ünï ́x \xa0 \xa0y -- (z)\n  \nΟΔΟΣ 日本 語!\r\nend.\nnew 's  "
+_BOUNDARY_TEST = (
+    "  It's 12 345,  said\tO'Neil.\n\n Ünï \u0301x \xa0 \xa0y -- (z)\n  \n"
+    "ΟΔΟΣ 日本 語!\r\nend.\nnew 's e.g., a.com?! x;y:  "
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,13 +39,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder) / name)
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before the white space that leads to a word, and the first piece of each text."""
+def _byte_set(characters: Iterable[str]) -> np.ndarray:
+    return np.isin(np.arange(256), list(map(ord, characters)))
+
+
+def _words(texts: pa.Array, marks: set[str], plain: bool) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before the space that leads to a word and the ``marks`` after it, and each text's first piece.
+
+    ``plain`` spells a word alike at the start of a line or sentence and within it.
+    """
     data, offsets = text_bytes(texts)
+    if plain:
+        data = np.where(data == ord("\n"), np.uint8(ord(" ")), data)
+        data[1:][(data[:-1] == ord(" ")) & (data[1:] >= ord("A")) & (data[1:] <= ord("Z"))] += ord("a") - ord("A")
     visible = (data > 0x20) & (data < 0x7F)
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
     cuts[:-2] |= (data[:-1] == ord(" ")) & visible[1:]
+    cuts[1:-1] |= _byte_set(string.ascii_letters)[data[:-1]] & _byte_set(marks)[data[1:]]
     cuts[offsets] = True
     edges = np.flatnonzero(cuts)
     words = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
@@ -55,17 +71,21 @@ class Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
-        pieces = _words(pa.array([_BOUNDARY_TEST]))[0].to_pylist()
-        self.by_word = self._encode(pieces).ids == self._encode([_BOUNDARY_TEST]).ids
-
-    def _encode(self, pieces: list[str]):
+        added_tokens = " ".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        marks = set(string.punctuation) - set(added_tokens) - {"'"}
+        test = " ".join([_BOUNDARY_TEST, *(f"a{mark}b" for mark in marks), added_tokens, added_tokens.title()])
+        splitters = (partial(_words, marks=marks, plain=plain) for plain in (True, False))
+        whole = self._encode([test]).ids
+        self.by_word = next((s for s in splitters if self._encode(s(pa.array([test]))[0].tolist()).ids == whole), None)
+
+    def _encode(self, pieces: list[str]) -> Encoding:
         return self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
 
     def _encode_each(self, pieces: pa.Array) -> list[pa.Array]:
-        encoded = []
-        for some in text_slices(iter([pieces]), _BYTES_PER_CALL):
-            encoding = self._encode(some.to_pylist())
-            edges = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_BYTES
+        encoded, texts = [], pieces.to_numpy(zero_copy_only=False)
+        for run in bounded_runs(text_bytes(pieces)[1][1:], _BYTES_PER_CALL):
+            encoding = self._encode(texts[run].tolist())
+            edges = np.searchsorted(encoding.word_ids, np.arange(run.stop - run.start + 1)) * ID_BYTES
             encoded.append(_binary(edges, np.array(encoding.ids, "<u4")))
         return encoded
 
@@ -73,15 +93,16 @@ class Encoder:
         """The ids of each text, as little-endian unsigned 32-bit numbers."""
         if not self.by_word:
             return pa.concat_arrays(self._encode_each(texts))
-        words, firsts = _words(texts)
+        words, firsts = self.by_word(texts)
         known = len(self.words)
         numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
         self.ids = pa.concat_arrays([self.ids, *self._encode_each(numbered.dictionary[known:])])
         self.words = numbered.dictionary
         ids, edges = text_bytes(self.ids.take(numbered.indices[known:]))
         while self.words.nbytes + self.ids.nbytes > _CACHE_BYTES:
-            # Frequent words turn up early, so the first half is the one worth keeping.
-            self.words, self.ids = self.words[: len(self.words) // 2], self.ids[: len(self.ids) // 2]
+            # Frequent words turn up early, so the latest are the ones to forget.
+            keep = len(self.words) * 7 // 8
+            self.words, self.ids = self.words[:keep], self.ids[:keep]
         return _binary(edges[firsts], ids)
 
 

@@ -31,7 +31,7 @@ def path():
 def test_encoding_by_word_gives_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokenization, "_CACHE_BYTES", 5000)
     chance, encoder = random.Random(4), Encoder(tokenizer_file(name))
-    pieces = [*"   \n\n\t\r\xa0\x1c \u0301\x00.'1éΣİ語😀", "the", "'s", "<|endoftext|>"]
+    pieces = [*"   \n\n\t\r\xa0\x1c \u0301\x00.'1éΣİ語😀", "the", "The", "'s", "#", "-", "<|endoftext|>"]
     assert encoder.by_word
     for _ in range(5):
         texts = ["".join(chance.choices(pieces, k=chance.randint(0, 25))) for _ in range(400)]
