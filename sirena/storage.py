@@ -20,6 +20,7 @@ _GLOB_CHARACTERS = str.maketrans({character: "\\" + character for character in "
 
 # The scratch folders made in the innermost ``scratch_scope``.
 _scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+_proven_folders: set[str] = set()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -27,16 +28,32 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _require_shared(spark: SparkSession, folder: str) -> None:
+    """A local path is shared only if it is a mount. Have an executor look for a file that was put there from here."""
+    if not folder.startswith("file:"):
+        return
+    write_text(spark, probe := f"{folder}/sirena-{uuid.uuid4().hex}", "seen\n")
+    try:
+        if spark.read.option("ignoreMissingFiles", True).text(literal_path(probe)).isEmpty():
+            raise RuntimeError(f"Executors don't see {folder}; set {CHECKPOINT_SETTING} to a shared folder")
+    finally:
+        discard(spark, probe)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session may go without naming one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    on_cluster = context.master.partition("[")[0] != "local"
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if on_cluster:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="sirena-")
         file_system, location = _locate(spark, f"file:{folder}")
         file_system.deleteOnExit(location)
+    if on_cluster and folder not in _proven_folders:
+        _require_shared(spark, qualified(spark, folder))
+        _proven_folders.add(folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -52,9 +69,9 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def discard(spark: SparkSession, own_folder: str) -> None:
-    """Remove a folder that the caller has made itself in this run."""
-    file_system, location = _locate(spark, own_folder)
+def discard(spark: SparkSession, own_path: str) -> None:
+    """Remove a file or folder that the caller has made itself in this run."""
+    file_system, location = _locate(spark, own_path)
     file_system.delete(location, True)
     file_system.cancelDeleteOnExit(location)
 

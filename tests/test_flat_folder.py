@@ -31,6 +31,7 @@ def folder(tmp_path):
         "incidentes_old_georreferenciado.csv": [RAW_HEADER, ";ALTAMAR;ORO;10150;SOL;;"],
         "2021/incidentes_nested.csv": [RAW_HEADER, ";ALTAMAR;ORO;10150;SOL;;"],
         "calls.csv": [RAW_HEADER, ";ALTAMAR;ORO;10150;SOL;;"],
+        "_hidden.csv": [RAW_HEADER, ";ALTAMAR;ORO;10150;SOL;;"],
     }
     return write_files(tmp_path / "in", files)
 
@@ -73,6 +74,7 @@ def test_one_file_of_any_name_replaces_only_its_own_output(spark, folder, output
     [
         ("calls.csv", "broken.xlsx", "missing_columns DPA_DESPRO"),
         ("calls.csv", "absent.xlsx", "no such"),
+        ("_hidden.csv", "parishes.xlsx", "no usable raw file"),
         ("incidentes_bad.csv", "parishes.xlsx", "no usable raw file"),
         ("incidentes_old_georreferenciado.csv", "parishes.xlsx", "no usable raw file"),
     ],

@@ -102,6 +102,17 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
         storage.scratch_folder(spark)
 
 
+def test_a_local_path_on_a_cluster_must_be_a_shared_mount(spark, monkeypatch, tmp_path):
+    storage.shared_folder(spark)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="Executors don't see"):
+        # A probe without content reads like one that lies on another machine.
+        patch.setattr(storage, "write_text", lambda spark, path, _: storage.write_bytes(spark, path, b""))
+        storage.shared_folder(spark)
+    assert storage.shared_folder(spark) == str(tmp_path) and not any(tmp_path.iterdir())
+
+
 def test_row_numbers_survive_the_loss_of_all_shuffle_output(spark):
     rows = spark.range(2000).select(F.xxhash64("id").alias("key"))
     numbered = number_rows(rows, ["key"]).repartition(3, "key")
