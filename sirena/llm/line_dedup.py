@@ -13,14 +13,16 @@ the indexes of the lengths at and just below its own with the few substrings tha
 from collections.abc import Iterator
 from contextlib import ExitStack
 from functools import partial
+from operator import getitem
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirena.functions.expressions import let
-from sirena.llm.arrays import code_points, range_pairs, text_bytes, text_slices
+from sirena.llm.arrays import code_points, decoded, range_pairs, text_bytes, text_slices
 from sirena.llm.documents import WHITE_SPACE, document_key
 from sirena.llm.edit_distance import within_distance
 from sirena.operators.columns import computed_once, spare_name
@@ -42,8 +44,11 @@ _LINE_ID = ("handle", "check")
 def _lines(documents: DataFrame) -> DataFrame:
     """Each line that isn't blank, trimmed, with its ``place`` and the two halves of its hash."""
     keyed = computed_once(documents.select(document_key().alias("document"), "text"), ["document"])
+    # Trimming walks the whole line, and a look at its outer bytes spares most lines that.
+    is_padded = F.expr("least(substr(binary(line), 1, 1), substr(binary(line), -1)) <= X'20'")
+    trimmed = F.when(is_padded, F.btrim("line", F.lit(WHITE_SPACE))).otherwise(F.col("line"))
     lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
-        F.struct("document.*", "line_no").alias("place"), F.btrim("line", F.lit(WHITE_SPACE)).alias("line")
+        F.struct("document.*", "line_no").alias("place"), trimmed.alias("line")
     )
     return lines.where("line != ''").withColumns({"handle": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), "line")})
 
@@ -64,15 +69,27 @@ def _probes(max_edits: int) -> list[tuple[int, int, int]]:
     return sorted(probes, key=lambda probe: (probe[0], abs(probe[2])))
 
 
-def _distinct_lines(lines: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
-    def signature(shorter: int, segment: int, shift: int) -> str:
-        start, end = (f"int((chars - {shorter}) * {edge}L div {max_edits + 1})" for edge in (segment, segment + 1))
-        return f"xxhash64(chars - {shorter}, {segment}, substr(line, {start} + {shift + 1}, {end} - {start}))"
+def _signatures(line: str, max_edits: int, min_near_chars: int) -> Column:
+    """For each probe, a hash of the substring, the length and the segment that it asks for; none for a short line."""
 
-    signatures = F.array(*(F.expr(signature(*probe)) for probe in _probes(max_edits)))
-    signed = lines.withColumn("chars", F.length("line")).select(
-        *_LINE_ID, "place", F.when(F.col("chars") >= min_near_chars, signatures).alias("signatures")
-    )
+    @F.arrow_udf("array<long>")
+    def segment_signatures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lines in map(decoded, text_slices(batches)):
+            lengths, columns = np.array(list(map(len, lines))), []
+            for shorter, segment, shift in _probes(max_edits):
+                other = np.maximum(lengths - shorter, 0)
+                starts, ends = ((other * edge // (max_edits + 1) + shift).tolist() for edge in (segment, segment + 1))
+                substrings, seeds = map(getitem, lines, map(slice, starts, ends)), (other << 16 | segment).tolist()
+                columns.append(np.fromiter(map(xxhash.xxh64_intdigest, map(str.encode, substrings), seeds), np.uint64))
+            long_enough = lengths >= min_near_chars
+            offsets = np.append(0, np.cumsum(long_enough)) * len(columns)
+            yield pa.ListArray.from_arrays(offsets, np.stack(columns, axis=1)[long_enough].view(np.int64).ravel())
+
+    return segment_signatures(line)
+
+
+def _distinct_lines(lines: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
+    signed = lines.select(*_LINE_ID, "place", _signatures("line", max_edits, min_near_chars).alias("signatures"))
     return signed.groupBy(*_LINE_ID).agg(
         F.min("place").alias("place"), F.count("*").alias("copies"), F.any_value("signatures").alias("signatures")
     )
@@ -100,7 +117,7 @@ def _letter_counts(line: str, counters: int) -> Column:
     @F.arrow_udf("binary")
     def letter_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lines in text_slices(batches):
-            points, offsets = code_points(lines.to_pylist())
+            points, offsets = code_points(decoded(lines))
             slots = np.repeat(np.arange(len(lines)) * counters, np.diff(offsets)) + points % counters
             counts = np.bincount(slots, minlength=len(lines) * counters).astype(np.uint8)
             yield pa.array(list(map(bytes, counts.reshape(-1, counters))), pa.binary())
@@ -115,8 +132,8 @@ def _tiles(suspects: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
     of ``2 * max_edits + 1`` groups of letter counts, which splits such a bucket without losing a link.
     """
     groups = [
-        F.xxhash64("signature", F.lit(group), F.substring("counts", group * _COUNTERS_PER_GROUP + 1, _COUNTERS_PER_GROUP))
-        for group in range(2 * max_edits + 1)
+        F.xxhash64("signature", F.lit(n), F.substring("counts", n * _COUNTERS_PER_GROUP + 1, _COUNTERS_PER_GROUP))
+        for n in range(2 * max_edits + 1)
     ]
     hits = suspects.select("place", "room", "counts", F.inline("hits"))
     members = hits.select("place", "room", "indexed", F.explode(F.array(*groups)).alias("bucket"))
@@ -150,7 +167,7 @@ def _verify(max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         places, lines, counts, indexed = batch["lines"].flatten().flatten()
         counts = text_bytes(counts)[0].reshape(len(lines), -1)
         encoded = lines.dictionary_encode()
-        numbers, texts = encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
+        numbers, texts = encoded.indices.to_numpy(), decoded(encoded.dictionary)
         entries = np.flatnonzero(indexed.to_numpy(zero_copy_only=False))
         starts, stops = (np.searchsorted(tile[entries], tile, side) for side in ("left", "right"))
         parents, links = {}, []
