@@ -5,7 +5,7 @@ near the same position. Segments are indexed by their line's length and their nu
 the indexes of the lengths at and just below its own with the few substrings that could be such a segment.
 
 1. Exact copies collapse into one distinct line, known by a 128-bit hash.
-2. The probes meet the index as hashes. Most lines find no other, and their text is never needed again.
+2. The probes meet the index as hashes. Most lines find no other and are settled.
 3. The others are verified with a banded bit-parallel edit distance, in tiles of bounded size.
 4. Linked lines form a class, of which the first line stays.
 """
@@ -22,21 +22,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirena.functions.expressions import let
-from sirena.llm.arrays import code_points, decoded, range_pairs, text_bytes, text_slices
+from sirena.llm.arrays import code_points, decoded, text_slices
 from sirena.llm.documents import WHITE_SPACE, document_key
-from sirena.llm.edit_distance import within_distance
+from sirena.llm.line_links import link_tiles, segment_probes
 from sirena.operators.columns import computed_once, spare_name
 from sirena.operators.components import connected_components
-from sirena.operators.skew import with_group_stats
 from sirena.session import shuffles_freed
 from sirena.storage import materialize, materialized
 
 MAX_EDITS = 2
 MIN_NEAR_CHARS = 20
-BLOCK_LINES = 1024
+BLOCK_LINES = 2**16
 
 # A line takes one place in a block for each time that it starts this many characters.
-_CHARS_PER_PLACE = 1024
+_CHARS_PER_PLACE = 64
 _COUNTERS_PER_GROUP = 6
 _LINE_ID = ("handle", "check")
 
@@ -53,22 +52,6 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.where("line != ''").withColumns({"handle": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), "line")})
 
 
-def _probes(max_edits: int) -> list[tuple[int, int, int]]:
-    """How much shorter the other line is, which of its segments is sought, and how far that may have moved.
-
-    Some segment i has at most i edits before it and ``max_edits - i`` after it, which limits its shift from both
-    sides. The first ``max_edits + 1`` probes are a line's own segments.
-    """
-    probes = [
-        (shorter, segment, shift)
-        for shorter in range(max_edits + 1)
-        for segment in range(max_edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter - shift) <= max_edits - segment
-    ]
-    return sorted(probes, key=lambda probe: (probe[0], abs(probe[2])))
-
-
 def _signatures(line: str, max_edits: int, min_near_chars: int) -> Column:
     """For each probe, a hash of the substring, the length and the segment that it asks for; none for a short line."""
 
@@ -76,7 +59,7 @@ def _signatures(line: str, max_edits: int, min_near_chars: int) -> Column:
     def segment_signatures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lines in map(decoded, text_slices(batches)):
             lengths, columns = np.array(list(map(len, lines))), []
-            for shorter, segment, shift in _probes(max_edits):
+            for shorter, segment, shift in segment_probes(max_edits):
                 other = np.maximum(lengths - shorter, 0)
                 starts, ends = ((other * edge // (max_edits + 1) + shift).tolist() for edge in (segment, segment + 1))
                 substrings, seeds = map(getitem, lines, map(slice, starts, ends)), (other << 16 | segment).tolist()
@@ -125,65 +108,47 @@ def _letter_counts(line: str, counters: int) -> Column:
     return letter_counts(line)
 
 
-def _tiles(suspects: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
-    """Lists of ``lines`` to verify. Any two lines within ``max_edits`` are together in one, of two blocks at most.
+def _members(suspects: DataFrame, max_edits: int) -> DataFrame:
+    """Each line's buckets. Any two lines within ``max_edits`` share one in which the shorter is ``indexed``.
 
-    Lines that merely share a segment, as in a template, would crowd a bucket. But close lines also agree in one
-    of ``2 * max_edits + 1`` groups of letter counts, which splits such a bucket without losing a link.
+    Lines that merely share a segment would crowd its bucket. But close lines also agree in one of
+    ``2 * max_edits + 1`` groups of letter counts, which splits such a bucket without losing a link.
     """
     groups = [
         F.xxhash64("signature", F.lit(n), F.substring("counts", n * _COUNTERS_PER_GROUP + 1, _COUNTERS_PER_GROUP))
         for n in range(2 * max_edits + 1)
     ]
     hits = suspects.select("place", "room", "counts", F.inline("hits"))
-    members = hits.select("place", "room", "indexed", F.explode(F.array(*groups)).alias("bucket"))
-    blocks = F.least(F.ceil(F.sum("room") / block_lines), F.count("*")).cast("int")
-    shared = with_group_stats(
-        members, ["bucket"], {"blocks": blocks}, spread_by="place", having=(F.count("*") > 1) & F.bool_or("indexed")
+    return hits.select("place", "room", "indexed", F.explode(F.array(*groups)).alias("bucket"))
+
+
+def _buckets_to_verify(members: DataFrame, block_lines: int) -> DataFrame:
+    """The buckets that may hold a link, with their number of ``blocks``. Of those with the same lines, one will do."""
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("lines"),
+        F.bool_or("indexed").alias("indexed"),
+        F.least(F.ceil(F.sum("room") / block_lines), F.count("*")).cast("int").alias("blocks"),
+        *(F.bit_xor(F.xxhash64(F.lit(seed), "place", "indexed")).alias(f"content_{seed}") for seed in (1, 2)),
     )
-    seat = F.struct("bucket", "blocks", "indexed")
-    seated = shared.groupBy("place").agg(F.collect_list(seat).alias("seats")).join(suspects, "place")
+    alike = buckets.where("lines > 1 AND indexed").groupBy("content_1", "content_2", "blocks")
+    return alike.agg(F.min("bucket").alias("bucket")).select("bucket", "blocks")
+
+
+def _tiles(suspects: DataFrame, members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The ``lines`` of each bucket or, if it has several blocks, of each two of them."""
+    seats = F.collect_list(F.struct("bucket", "blocks", "indexed")).alias("seats")
+    seated = members.join(buckets, "bucket").groupBy("place").agg(seats).join(suspects, "place")
     own = F.pmod(F.xxhash64("place"), "blocks")
     return (
         seated.select("place", "line", "counts", F.inline("seats"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .where((F.col("blocks") == 1) | (F.col("other") != own))
         .groupBy("bucket", F.least(own, "other"), F.greatest(own, "other"))
         .agg(F.collect_list(F.struct("place", "line", "counts", "indexed")).alias("lines"))
         .select("lines")
     )
 
 
-def _root(parents: dict[int, int], node: int) -> int:
-    while (parent := parents.get(node, node)) != node:
-        parents[node] = parents.get(parent, parent)
-        node = parents[node]
-    return node
-
-
-def _verify(max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The links within tiles. Lines that are connected already are neither compared nor linked again."""
-    for batch in filter(len, batches):
-        tile = batch["lines"].value_parent_indices().to_numpy()
-        places, lines, counts, indexed = batch["lines"].flatten().flatten()
-        counts = text_bytes(counts)[0].reshape(len(lines), -1)
-        encoded = lines.dictionary_encode()
-        numbers, texts = encoded.indices.to_numpy(), decoded(encoded.dictionary)
-        entries = np.flatnonzero(indexed.to_numpy(zero_copy_only=False))
-        starts, stops = (np.searchsorted(tile[entries], tile, side) for side in ("left", "right"))
-        parents, links = {}, []
-        for probe, entry in range_pairs(starts, stops):
-            plausible = (counts[probe] != counts[entries[entry]]).sum(axis=1) <= 2 * max_edits
-            ends = np.sort([numbers[probe[plausible]], numbers[entries[entry[plausible]]]], axis=0).astype(np.int64)
-            for pair in np.unique(ends[0] * len(texts) + ends[1]).tolist():
-                a, b = divmod(pair, len(texts))
-                root_a, root_b = _root(parents, a), _root(parents, b)
-                if root_a != root_b and within_distance(texts[a], texts[b], max_edits):
-                    parents[root_b] = root_a
-                    links.append((a, b))
-        rows = np.unique(numbers, return_index=True)[1][np.array(links, np.int64).reshape(-1, 2)]
-        yield pa.record_batch([places.take(rows[:, 0]), places.take(rows[:, 1])], ["a", "b"])
-
-
 def _repeated_lines(documents: DataFrame, max_edits: int, min_near_chars: int, block_lines: int) -> DataFrame:
     """For each ``document`` that loses lines, the list of them as ``removed``."""
     if not 0 <= max_edits < min_near_chars:
@@ -201,9 +166,9 @@ def _repeated_lines(documents: DataFrame, max_edits: int, min_near_chars: int, b
         texts = lines.join(hits, "place").select("place", "line", "hits").distinct()
         counts = _letter_counts("line", (2 * max_edits + 1) * _COUNTERS_PER_GROUP)
         suspects = stored(texts.withColumns({"counts": counts, "room": F.ceil(F.length("line") / _CHARS_PER_PLACE)}))
-        links = _tiles(suspects, max_edits, block_lines).mapInArrow(
-            partial(_verify, max_edits), f"a {place_type}, b {place_type}"
-        )
+        members = _members(suspects, max_edits)
+        tiles = _tiles(suspects, members, stored(_buckets_to_verify(members, block_lines)))
+        links = tiles.mapInArrow(partial(link_tiles, max_edits), f"a {place_type}, b {place_type}")
         classes = distinct.join(connected_components(links).toDF("place", "root"), "place", "left")
         repeated = classes.where("copies > 1 OR root IS NOT NULL").select(
             *_LINE_ID, F.coalesce("root", "place").alias("kept"), F.isnull("root").alias("exact")

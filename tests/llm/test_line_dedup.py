@@ -1,7 +1,9 @@
 import random
 
+import pyarrow as pa
 import pytest
 
+from sirena.llm import line_links
 from sirena.llm.line_dedup import deduplicate_lines, drop_repeated_lines
 from tests.llm.corpus import CLASHING, distance, documents, edited, first_of_class, prose, with_clashes
 from tests.support import assert_rows
@@ -29,6 +31,27 @@ def test_classes_equal_those_of_all_pairs(spark, max_edits, block_lines):
     assert_rows(deduplicate_lines(table, max_edits, 10, block_lines), expected)
 
 
+@pytest.mark.parametrize("max_edits", [1, 2, 3])
+def test_cutting_a_crowded_tile_again_loses_no_link(monkeypatch, max_edits):
+    monkeypatch.setattr(line_links, "_FEW_LINES", 3)
+    chance = random.Random(max_edits)
+    lines = [f"By {chance.randrange(10**5):05} on {chance.randrange(10**4):04}." for _ in range(60)]
+    lines += [edited(chance.choice(lines), chance.randint(1, max_edits + 1), chance, "01") for _ in range(140)]
+    lines = sorted({line for line in lines if 17 <= len(line) <= 17 + max_edits})
+    tile = [{"place": n, "line": line, "counts": b"\0", "indexed": len(line) == 17} for n, line in enumerate(lines)]
+    [found] = line_links.link_tiles(max_edits, iter([pa.record_batch({"lines": [tile]})]))
+    links = {frozenset(link.values()) for link in found.to_pylist()}
+    firsts = first_of_class(range(len(lines)), lambda a, b: {a, b} in links)
+    needed = first_of_class(lines, lambda a, b: min(len(a), len(b)) == 17 and distance(a, b) <= max_edits)
+    assert [firsts[first] for first in needed] == firsts and len(links) == len(lines) - len(set(firsts))
+    assert all(distance(lines[a], lines[b]) <= max_edits for a, b in links)
+
+
+def test_a_template_that_is_filled_in_thousands_of_times_stays_once(spark):
+    pages = spark.range(20_000).selectExpr("id AS doc_id", "printf('You are visitor number %06d today', id) AS text")
+    assert drop_repeated_lines(pages).collect() == [(0, "You are visitor number 000000 today")]
+
+
 def test_odd_rows_get_the_stated_texts(spark):
     banner, long = "Subscribe to our newsletter today", prose(60_000, "long")
     many = "\n".join(prose(6, n) for n in range(3000))
