@@ -13,7 +13,8 @@ from sirena.llm.documents import WHITE_SPACE
 from sirena.llm.reply_order import depth_first
 from sirena.operators.columns import computed_once
 from sirena.operators.skew import with_group_stats
-from sirena.storage import materialize
+from sirena.session import shuffles_freed
+from sirena.storage import materialize, materialized
 
 MESSAGES_PER_PART = 512
 MESSAGE_TEMPLATE = "<|%s|>\n%s\n"
@@ -40,7 +41,8 @@ def quote_levels(text: Column) -> Column:
         def is_said(line: Column, at: Column) -> Column:
             following = F.get(lines, at + 1)
             after_blank = F.when(following.content == "", F.get(lines, at + 2).level)
-            return (F.greatest(following.level, after_blank, F.lit(0)) <= line.level) | ~line.content.rlike(_ATTRIBUTION)
+            precedes_quote = F.greatest(following.level, after_blank, F.lit(0)) > line.level
+            return ~(precedes_quote & line.content.rlike(_ATTRIBUTION))
 
         return F.filter(lines, is_said)
 
@@ -54,31 +56,48 @@ def _parsed(messages: DataFrame) -> DataFrame:
     return computed_once(parsed, ["message", "lines"])
 
 
+def _letters(passage: Column) -> Column:
+    return F.lower(F.regexp_replace(F.replace(passage, F.lit(" "), F.lit("")), r"[^\p{L}\p{N}]+", ""))
+
+
 def _passages(parsed: DataFrame) -> DataFrame:
-    """The hash and length of each sentence and each line, by level. Sentences survive being wrapped anew."""
+    """The hash and length of each sentence, which survives being wrapped anew, and of its lines, by level."""
     levels = parsed.withColumn("level", F.explode(F.array_distinct("lines.level")))
     of_level = F.transform("lines", lambda line: F.when(line.level == F.col("level"), line.content).otherwise(""))
     pieces = let(
-        F.lower(F.array_join(of_level, "\n")),
-        lambda block: F.array_union(F.split(block, _SENTENCE_BREAK), F.split(block, "\n")),
+        F.split(F.array_join(of_level, "\n"), _SENTENCE_BREAK),
+        lambda sentences: F.array_union(sentences, F.flatten(F.transform(sentences, lambda one: F.split(one, "\n")))),
     )
-    letters = F.array_distinct(F.transform(pieces, lambda piece: F.regexp_replace(piece, r"[^\p{L}\p{N}]+", "")))
+    letters = F.array_distinct(F.transform(pieces, _letters))
     passages = levels.select("conv_id", "message", "level", F.explode(letters).alias("letters")).where("letters != ''")
     return passages.select(
         "conv_id", "message", "level", F.xxhash64("letters").alias("passage"), F.length("letters").alias("letters")
     )
 
 
-def _quote_links(parsed: DataFrame) -> DataFrame:
+def _quote_links(passages: DataFrame) -> DataFrame:
     """How many ``letters`` each message quotes from each ``original``, by level."""
     first_author = F.min(F.when(F.col("level") == 0, F.col("message")))
     traced = with_group_stats(
-        materialize(_passages(parsed)), ["conv_id", "passage"], {"original": first_author}, "message", F.max("level") > 0
+        passages, ["conv_id", "passage"], {"original": first_author}, spread_by="message", having=F.max("level") > 0
     )
     quotes = traced.where("level > 0 AND original < message")
     return quotes.groupBy("conv_id", "message", "level", "original").agg(F.sum("letters").alias("letters"))
 
 
+def _reply_forest(parsed: DataFrame) -> DataFrame:
+    """Each message as a ``node`` of its conversation's ``tree``, with the ``parent`` that it answers."""
+    choice = F.struct((-F.col("level")).alias("shallowness"), "letters", "original").alias("choice")
+    with materialized(_passages(parsed)) as passages:
+        choices = _quote_links(passages).select("conv_id", "message", choice)
+        return materialize(
+            parsed.select("conv_id", "message")
+            .unionByName(choices, allowMissingColumns=True)
+            .groupBy(F.col("conv_id").alias("tree"), F.col("message").alias("node"))
+            .agg(F.max("choice").original.alias("parent"))
+        )
+
+
 def thread_messages(messages: DataFrame) -> DataFrame:
     """One row per message of ``messages`` (``conv_id``, ``turn``, ``role``, ``text``), placed in its reply tree.
 
@@ -92,14 +111,8 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     conversations may have any length. Other columns are ignored, and no rows give no rows.
     """
     parsed = _parsed(messages)
-    choice = F.struct((-F.col("level")).alias("shallowness"), "letters", "original").alias("choice")
-    choices = _quote_links(parsed).select("conv_id", "message", choice)
-    parents = (
-        parsed.select("conv_id", "message")
-        .unionByName(choices, allowMissingColumns=True)
-        .groupBy(F.col("conv_id").alias("tree"), F.col("message").alias("node"))
-        .agg(F.max("choice").original.alias("parent"))
-    )
+    with shuffles_freed(messages.sparkSession):
+        places = depth_first(_reply_forest(parsed))
     own_lines = F.filter("lines", lambda line: line.level == 0)
     said = parsed.select(
         F.struct(F.col("conv_id").alias("tree"), F.col("message").alias("node")).alias("key"),
@@ -107,7 +120,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
         F.btrim(F.array_join(own_lines.content, "\n"), F.lit(WHITE_SPACE)).alias("text"),
         (F.size("lines") - F.size(own_lines)).alias("quoted_lines"),
     ).dropDuplicates(["key"])
-    placed = said.join(depth_first(materialize(parents)), F.col("key") == F.struct("tree", "node"))
+    placed = said.join(places, F.col("key") == F.struct("tree", "node"))
     return placed.selectExpr(
         "tree AS conv_id", "position", "node.turn", "parent.turn AS reply_to", "depth", "role", "text", "quoted_lines"
     )

@@ -25,8 +25,10 @@ def _tour(nodes: DataFrame) -> DataFrame:
         F.min("n").alias("eldest"), F.max("n").alias("youngest")
     )
     heads = families.join(nodes.select(F.struct("tree", "node").alias("head"), "n"), "head", "left")
-    turns = heads.selectExpr("stack(2, 2 * eldest, 2 * n, true, 2 * n + 1, 2 * youngest + 1, true) AS (step, to, turns)")
-    steps = nodes.selectExpr("2 * size AS length", "stack(2, 2 * n, 1L, 0L, 2 * n + 1, 0L, 1L) AS (step, entered, exited)")
+    turns = heads.selectExpr("stack(2, 2 * eldest, 2 * n, 2 * n + 1, 2 * youngest + 1) AS (step, to)", "true AS turns")
+    steps = nodes.selectExpr(
+        "2 * size AS length", "stack(2, 2 * n, 1L, 0L, 2 * n + 1, 0L, 1L) AS (step, entered, exited)"
+    )
     return steps.join(turns.dropna(subset="step"), "step", "left").selectExpr(
         "step", "length", "if(turns, to, step - 1) AS back", "entered", "exited"
     )

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
@@ -22,7 +23,7 @@ from sirena.llm.documents import share, valid_text
 ID_BYTES = 4
 
 _SLICE_BYTES = 2**23
-_CACHE_BYTES = 2**26
+_CACHE_BYTES = 40 * 2**20
 _BYTES_PER_CALL = 2**11
 
 # Awkward word boundaries. A tokenizer is given single words only if that changes none of these ids.
@@ -89,16 +90,25 @@ class Encoder:
             encoded.append(_binary(edges, np.array(encoding.ids, "<u4")))
         return encoded
 
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """Look words up, encoding the new ones. The store probes their hash table, so it needs none of its own."""
+        places = pc.index_in(self.words, distinct).fill_null(len(distinct)).to_numpy()
+        slots = np.full(len(distinct) + 1, -1)
+        slots[places] = np.arange(len(places))
+        new = np.flatnonzero(slots[:-1] < 0)
+        slots[new] = len(places) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, distinct.take(new)])
+        self.ids = pa.concat_arrays([self.ids, *self._encode_each(self.words[len(places) :])])
+        return self.ids.take(slots[:-1])
+
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as little-endian unsigned 32-bit numbers."""
         if not self.by_word:
             return pa.concat_arrays(self._encode_each(texts))
+        pa.default_memory_pool().release_unused()
         words, firsts = self.by_word(texts)
-        known = len(self.words)
-        numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
-        self.ids = pa.concat_arrays([self.ids, *self._encode_each(numbered.dictionary[known:])])
-        self.words = numbered.dictionary
-        ids, edges = text_bytes(self.ids.take(numbered.indices[known:]))
+        words = words.dictionary_encode()
+        ids, edges = text_bytes(self._ids_of(words.dictionary).take(words.indices))
         while self.words.nbytes + self.ids.nbytes > _CACHE_BYTES:
             # Frequent words turn up early, so the latest are the ones to forget.
             keep = len(self.words) * 7 // 8
