@@ -105,7 +105,7 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
 def test_a_local_path_on_a_cluster_must_be_a_shared_mount(spark, monkeypatch, tmp_path):
     storage.shared_folder(spark)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path))
+    monkeypatch.setattr(spark.conf, "get", lambda key, default=None: str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="Executors don't see"):
         # A probe without content reads like one that lies on another machine.
         patch.setattr(storage, "write_text", lambda spark, path, _: storage.write_bytes(spark, path, b""))
