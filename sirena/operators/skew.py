@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 SALTS = 64
 
 
+def _set_bits(mask: str) -> Column:
+    """The positions of the bits that are set. Most groups have a single one, which needs no search."""
+    single = (F.bit_count(mask) == 1) & (F.col(mask) > 0)
+    searched = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda position: F.getbit(mask, position) == 1)
+    return F.when(single, F.array(F.bit_count(F.col(mask) - 1))).otherwise(searched)
+
+
 def with_group_stats(
     rows: DataFrame,
     keys: Sequence[str],
@@ -29,8 +36,6 @@ def with_group_stats(
     )
     if having is not None:
         groups = groups.where(having)
-    results = groups.select(
-        F.struct(*keys).alias("_key"), "_salts", *stats, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_to")
-    ).where(F.getbit("_salts", "_to") == 1)
+    results = groups.select(F.struct(*keys).alias("_key"), *stats, F.explode(_set_bits("_salts")).alias("_to"))
     meets = (F.struct(*keys) == F.col("_key")) & (F.col("_salt") == F.col("_to"))
     return salted.join(results, meets).select(*rows.columns, *stats)
