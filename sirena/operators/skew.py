@@ -9,8 +9,18 @@ from pyspark.sql import functions as F
 SALTS = 64
 
 
-def _set_bits(mask: str) -> Column:
-    """The positions of the bits that are set. Most groups have a single one, which needs no search."""
+def salt_of(spread_by: str) -> Column:
+    """A row's salt. It depends on a column's value alone, so a task that runs again deals its rows alike."""
+    return F.pmod(F.hash(spread_by), F.lit(SALTS))
+
+
+def salt_mask(salt: str) -> Column:
+    """The aggregate that notes which salts a group's rows have."""
+    return F.bit_or(F.expr(f"shiftleft(1L, {salt})"))
+
+
+def salts_in(mask: str) -> Column:
+    """The salts that a ``salt_mask`` has noted. Most groups have a single one, which needs no search."""
     single = (F.bit_count(mask) == 1) & (F.col(mask) > 0)
     searched = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda position: F.getbit(mask, position) == 1)
     return F.when(single, F.array(F.bit_count(F.col(mask) - 1))).otherwise(searched)
@@ -30,12 +40,12 @@ def with_group_stats(
     only to the salts that its rows have, so small groups cost nothing extra. ``having`` keeps only
     some groups. ``rows`` is read twice.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    salted = rows.withColumn("_salt", salt_of(spread_by))
     groups = salted.groupBy(*keys).agg(
-        F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_salts"), *(stat.alias(name) for name, stat in stats.items())
+        salt_mask("_salt").alias("_salts"), *(stat.alias(name) for name, stat in stats.items())
     )
     if having is not None:
         groups = groups.where(having)
-    results = groups.select(F.struct(*keys).alias("_key"), *stats, F.explode(_set_bits("_salts")).alias("_to"))
+    results = groups.select(F.struct(*keys).alias("_key"), *stats, F.explode(salts_in("_salts")).alias("_to"))
     meets = (F.struct(*keys) == F.col("_key")) & (F.col("_salt") == F.col("_to"))
     return salted.join(results, meets).select(*rows.columns, *stats)
