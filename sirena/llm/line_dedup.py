@@ -5,9 +5,10 @@ near the same position. Segments are indexed by their line's length and their nu
 the indexes of the lengths at and just below its own with the few substrings that could be such a segment.
 
 1. Exact copies collapse into one distinct line, known by a 128-bit hash.
-2. The probes meet the index as hashes. Most lines find no other and are settled.
-3. The others are verified with a banded bit-parallel edit distance, in tiles of bounded size.
-4. Linked lines form a class, of which the first line stays.
+2. The probes meet the index as hashes. Most lines have no copy and find no other, and are settled.
+3. One salted join finds where the others occur, and fetches the text of those that found another.
+4. Those are verified with a banded bit-parallel edit distance, in tiles of bounded size.
+5. Linked lines form a class, of which the first line stays.
 """
 
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ from sirena.llm.documents import WHITE_SPACE, document_key
 from sirena.llm.line_links import link_tiles, segment_probes
 from sirena.operators.columns import computed_once, spare_name
 from sirena.operators.components import connected_components
+from sirena.operators.skew import salt_mask, salt_of, salts_in
 from sirena.session import shuffles_freed
 from sirena.storage import materialize, materialized
 
@@ -41,7 +43,7 @@ _LINE_ID = ("handle", "check")
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Each line that isn't blank, trimmed, with its ``place`` and the two halves of its hash."""
+    """Each line that isn't blank, trimmed, with its ``place``, the two halves of its hash and a ``salt``."""
     keyed = computed_once(documents.select(document_key().alias("document"), "text"), ["document"])
     # Trimming walks the whole line, and a look at its outer bytes spares most lines that.
     is_padded = F.expr("least(substr(binary(line), 1, 1), substr(binary(line), -1)) <= X'20'")
@@ -49,7 +51,9 @@ def _lines(documents: DataFrame) -> DataFrame:
     lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
         F.struct("document.*", "line_no").alias("place"), trimmed.alias("line")
     )
-    return lines.where("line != ''").withColumns({"handle": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), "line")})
+    return lines.where("line != ''").withColumns(
+        {"handle": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), "line"), "salt": salt_of("place")}
+    )
 
 
 def _signatures(line: str, max_edits: int, min_near_chars: int) -> Column:
@@ -72,9 +76,12 @@ def _signatures(line: str, max_edits: int, min_near_chars: int) -> Column:
 
 
 def _distinct_lines(lines: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
-    signed = lines.select(*_LINE_ID, "place", _signatures("line", max_edits, min_near_chars).alias("signatures"))
+    signed = lines.withColumn("signatures", _signatures("line", max_edits, min_near_chars))
     return signed.groupBy(*_LINE_ID).agg(
-        F.min("place").alias("place"), F.count("*").alias("copies"), F.any_value("signatures").alias("signatures")
+        F.min("place").alias("first"),
+        F.count("*").alias("copies"),
+        salt_mask("salt").alias("salts"),
+        F.any_value("signatures").alias("signatures"),
     )
 
 
@@ -85,13 +92,24 @@ def _segment_index(distinct: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _hits(distinct: DataFrame, index: DataFrame, max_edits: int) -> DataFrame:
-    """The ``place`` of each line that meets another in the index, with the signatures at which it does."""
+    """The ``handle`` of each line that meets another in the index, with the signatures at which it does."""
     probes = distinct.select("handle", F.posexplode("signatures").alias("number", "signature"))
     met = probes.join(index, "signature").where("NOT `only` <=> handle")
     ends = f"inline(array(struct(handle, number <= {max_edits} AS indexed), struct(`only` AS handle, true AS indexed)))"
     both = met.selectExpr("signature", ends).dropna(subset="handle").distinct()
-    per_line = both.groupBy("handle").agg(F.collect_list(F.struct("signature", "indexed")).alias("hits"))
-    return per_line.join(distinct, "handle").select("place", "hits")
+    return both.groupBy("handle").agg(F.collect_list(F.struct("signature", "indexed")).alias("hits"))
+
+
+def _unsettled(distinct: DataFrame, hits: DataFrame) -> DataFrame:
+    """The lines that have copies or ``hits``, with their ``first`` place, once for each salt that their copies have."""
+    lines = distinct.join(hits, "handle", "left").where("copies > 1 OR hits IS NOT NULL")
+    return lines.select(*_LINE_ID, "first", "hits", F.explode(salts_in("salts")).alias("salt"))
+
+
+def _occurrences(lines: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """Every ``place`` of the unsettled lines. At its first, a line with hits is a ``suspect`` and keeps its text."""
+    suspect = F.expr("if(place = first AND hits IS NOT NULL, struct(line, hits), NULL)").alias("suspect")
+    return lines.join(unsettled, [*_LINE_ID, "salt"]).select("place", "first", "salt", suspect)
 
 
 def _letter_counts(line: str, counters: int) -> Column:
@@ -149,6 +167,16 @@ def _tiles(suspects: DataFrame, members: DataFrame, buckets: DataFrame) -> DataF
     )
 
 
+def _removals(occurrences: DataFrame, roots: DataFrame) -> DataFrame:
+    """The occurrences that aren't the first of their class, listed by ``document`` as ``removed``."""
+    classed = occurrences.join(roots, ["first", "salt"], "left").select(
+        "place", F.coalesce("root", "first").alias("kept"), F.isnull("root").alias("exact")
+    )
+    entry = F.expr("struct(place.line_no, kept.doc_id AS kept_doc_id, kept.line_no AS kept_line_no, exact)")
+    document = F.struct("place.doc_id", "place.text_hash").alias("document")
+    return classed.where("place != kept").groupBy(document).agg(F.sort_array(F.collect_set(entry)).alias("removed"))
+
+
 def _repeated_lines(documents: DataFrame, max_edits: int, min_near_chars: int, block_lines: int) -> DataFrame:
     """For each ``document`` that loses lines, the list of them as ``removed``."""
     if not 0 <= max_edits < min_near_chars:
@@ -160,23 +188,20 @@ def _repeated_lines(documents: DataFrame, max_edits: int, min_near_chars: int, b
         def stored(df: DataFrame) -> DataFrame:
             return tables.enter_context(materialized(df))
 
-        distinct = stored(_distinct_lines(lines, max_edits, min_near_chars))
-        with materialized(_segment_index(distinct, max_edits)) as index:
-            hits = stored(_hits(distinct, index, max_edits))
-        texts = lines.join(hits, "place").select("place", "line", "hits").distinct()
+        with (
+            materialized(_distinct_lines(lines, max_edits, min_near_chars)) as distinct,
+            materialized(_segment_index(distinct, max_edits)) as index,
+        ):
+            unsettled = stored(_unsettled(distinct, _hits(distinct, index, max_edits)))
+        occurrences = stored(_occurrences(lines, unsettled))
+        texts = occurrences.where("suspect IS NOT NULL").select("place", "suspect.*").distinct()
         counts = _letter_counts("line", (2 * max_edits + 1) * _COUNTERS_PER_GROUP)
         suspects = stored(texts.withColumns({"counts": counts, "room": F.ceil(F.length("line") / _CHARS_PER_PLACE)}))
         members = _members(suspects, max_edits)
         tiles = _tiles(suspects, members, stored(_buckets_to_verify(members, block_lines)))
         links = tiles.mapInArrow(partial(link_tiles, max_edits), f"a {place_type}, b {place_type}")
-        classes = distinct.join(connected_components(links).toDF("place", "root"), "place", "left")
-        repeated = classes.where("copies > 1 OR root IS NOT NULL").select(
-            *_LINE_ID, F.coalesce("root", "place").alias("kept"), F.isnull("root").alias("exact")
-        )
-        removed = lines.join(stored(repeated), list(_LINE_ID)).where("place != kept")
-        entry = F.expr("struct(place.line_no, kept.doc_id AS kept_doc_id, kept.line_no AS kept_line_no, exact)")
-        document = F.struct("place.doc_id", "place.text_hash").alias("document")
-        return materialize(removed.groupBy(document).agg(F.sort_array(F.collect_set(entry)).alias("removed")))
+        roots = connected_components(links).toDF("first", "root").join(unsettled.select("first", "salt"), "first")
+        return materialize(_removals(occurrences, roots))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

@@ -52,6 +52,13 @@ def test_a_template_that_is_filled_in_thousands_of_times_stays_once(spark):
     assert drop_repeated_lines(pages).collect() == [(0, "You are visitor number 000000 today")]
 
 
+def test_every_copy_of_a_very_common_line_follows_it_into_an_earlier_class(spark):
+    banner = "Subscribe to our newsletter today"
+    rows = [(0, f"{banner}!"), *((doc_id, f"page {doc_id}\n{banner}") for doc_id in range(1, 2000))]
+    expected = [(0, f"{banner}!", []), *((doc_id, f"page {doc_id}", [(1, 0, 0, False)]) for doc_id in range(1, 2000))]
+    assert_rows(deduplicate_lines(documents(spark, rows)), expected)
+
+
 def test_odd_rows_get_the_stated_texts(spark):
     banner, long = "Subscribe to our newsletter today", prose(60_000, "long")
     many = "\n".join(prose(6, n) for n in range(3000))
