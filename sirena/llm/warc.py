@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from sirena import storage
 from sirena.llm.warc_records import DIGEST_PREFIX, RecordWriter, read_chunks
 from sirena.operators.columns import computed_once
-from sirena.operators.skew import with_group_stats
+from sirena.operators.skew import salt_mask, salt_of, salts_in, with_group_stats
 from sirena.sources.task_files import open_file_system
 
 CHUNK_BYTES = 2**16
@@ -58,16 +58,18 @@ def page_chunks(pages: DataFrame, fetched_at: datetime | None = None, chunk_byte
     Of equal payloads of at least 100 bytes, the smallest id is the response; the others are revisits without
     payload. A null id comes last, and a row that repeats is written again as the same record. Null html is an
     empty payload, a null address is ``about:blank``, and line breaks in one are escaped. Other columns are ignored.
+    The copies of a payload meet their response on a salted key, so no task gets all of them.
     """
-    records = _identified(pages)
+    records = _identified(pages).withColumn("salt", salt_of("record_id"))
     first = F.min(F.struct(F.isnull("page_id"), "page_id", "record_id")).record_id
     originals = (
         records.where(F.length("payload") >= MIN_REVISIT_BYTES)
         .groupBy("digest")
-        .agg(first.alias("original"), F.count("*").alias("copies"))
+        .agg(first.alias("original"), F.count("*").alias("copies"), salt_mask("salt").alias("salts"))
         .where("copies > 1")
+        .select("digest", "original", F.explode(salts_in("salts")).alias("salt"))
     )
-    linked = records.join(storage.materialize(originals.drop("copies")), "digest", "left")
+    linked = records.join(storage.materialize(originals), ["digest", "salt"], "left")
     revisits = F.col("original") != F.col("record_id")
     http_head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
     blocks = linked.withColumns(

@@ -6,6 +6,7 @@ import io
 import random
 import tracemalloc
 import zlib
+from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sirena.llm import warc
 from sirena.llm.warc_records import read_chunks
+from sirena.session import settings_applied
 from tests.llm.corpus import prose, with_clashes
 from tests.made_up import write_files
 from tests.support import assert_rows
@@ -60,6 +62,15 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
         warc.write_archives(chunks, str(tmp_path / "a b"))
 
 
+def test_the_copies_of_a_very_common_page_are_spread_over_tasks(spark):
+    copies = spark.range(3000).selectExpr("id AS page_id", "'http://a.example/' AS url", "repeat('gone ', 40) AS html")
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        chunks = warc.page_chunks(copies)
+        tasks, kinds = zip(*chunks.select(F.spark_partition_id(), warc.header("WARC-Type")).collect())
+    assert Counter(kinds) == {"response": 1, "revisit": 2999}
+    assert max(Counter(tasks).values()) < 1000
+
+
 def test_each_record_is_a_gzip_member_in_the_standard_layout(spark, tmp_path):
     table = pages(spark, [(1, "http://a.example/", "<p>ñ"), (2, None, None)]).coalesce(1)
     chunks = warc.page_chunks(table, datetime(2024, 5, 6, 7, 8, 9, tzinfo=UTC), chunk_bytes=2)
