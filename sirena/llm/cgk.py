@@ -7,9 +7,10 @@ keys sample a few positions of the embedding. Many walks with several keys each
 
 An item is indexed by several windows that start near its beginning and reach almost to its end. A key also
 covers the window's opening letters, so the walk is spared wherever no item's window opens the same way.
+To find parts of items, a second index has a short window at every letter.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
@@ -18,6 +19,7 @@ from sirena.llm.arrays import MIX, code_points, equal_pairs
 OPENING_LETTERS = 10
 
 _WINDOWS_PER_ITEM = 16
+_PART_WINDOW = 20
 _KEYS_PER_WALK = 12
 # Four sampled letters of one byte make the 32 bits of a key.
 _SAMPLES_PER_KEY = 4
@@ -36,6 +38,17 @@ def _window_starts(letters: int) -> range:
     return range(0, last + 1, min(OPENING_LETTERS // 2, last // _WINDOWS_PER_ITEM + 1))[:_WINDOWS_PER_ITEM]
 
 
+def item_windows(letters: int) -> list[tuple[int, int]]:
+    """Start and length of the windows by which an item is found as a whole."""
+    return [(start, _window_length(letters - start)) for start in _window_starts(letters)]
+
+
+def part_windows(letters: int) -> list[tuple[int, int]]:
+    """Start and length of the windows by which any part of an item is found."""
+    starts = range(letters - OPENING_LETTERS + 1)
+    return [(start, _PART_WINDOW if start + _PART_WINDOW <= letters else OPENING_LETTERS) for start in starts]
+
+
 def _openings(symbols: np.ndarray, count: int) -> np.ndarray:
     """A hash of the opening letters at each of the first ``count`` positions, read as two overlapping words."""
     first, last = (np.ndarray(count, "<u8", symbols, offset, (1,)) for offset in (0, OPENING_LETTERS - 8))
@@ -82,14 +95,12 @@ def embed(symbols: np.ndarray, starts: np.ndarray, length: int, coins: np.ndarra
 class WindowIndex:
     """Hash tables of the windows of some items, each of at least ``OPENING_LETTERS`` letters."""
 
-    def __init__(self, items: Sequence[str], walks: int):
+    def __init__(self, items: Sequence[str], walks: int, windows_of: Callable[[int], list[tuple[int, int]]]):
         random = np.random.default_rng(_SEED)
         self.coins = random.integers(0, 2, (1024, walks, 256), np.uint8)
         self.samples = random.random((walks, _KEYS_PER_WALK, _SAMPLES_PER_KEY))
         windows = [
-            (number, start, _window_length(len(item) - start))
-            for number, item in enumerate(items)
-            for start in _window_starts(len(item))
+            (number, start, length) for number, item in enumerate(items) for start, length in windows_of(len(item))
         ]
         self.items, self.starts, lengths = np.array(windows).T
         self.longest = int(lengths.max())
@@ -121,8 +132,8 @@ class WindowIndex:
                 words = np.ascontiguousarray(sampled.swapaxes(2, 3)).view("<u4").reshape(len(tables), -1)
                 yield chosen, ((words | tables) + (openings[chosen] + np.uint64(length)) * MIX) * MIX
 
-    def candidates(self, points: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """For each window of a text that collides with an item's: the item, the window's start and the item's."""
+    def collisions(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For some colliding windows at a time: their items, and their starts in the text and in the item."""
         symbols = self._symbols(points)
         openings = _openings(symbols, len(points))
         for starts, lengths in self.lengths_by_opening.lookup(openings):
@@ -130,4 +141,9 @@ class WindowIndex:
                 for probe, window in self.windows_by_key.lookup(keys.ravel()):
                     pairs = np.unique(starts[chosen[probe % len(chosen)]] * len(self.items) + window)
                     at, window = np.divmod(pairs, len(self.items))
-                    yield from zip(self.items[window].tolist(), at.tolist(), (at - self.starts[window]).tolist())
+                    yield self.items[window], at, self.starts[window]
+
+    def candidates(self, points: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """For each window of a text that collides with an item's: the item, the window's start and the item's."""
+        for items, at, within in self.collisions(points):
+            yield from zip(items.tolist(), at.tolist(), (at - within).tolist())

@@ -1,9 +1,10 @@
-"""Finding benchmark items that have leaked into documents, verbatim or with edits.
+"""Finding benchmark items that have leaked into documents, whole or in part, verbatim or with edits.
 
 Only letters and digits are compared, in lower case, so spacing, punctuation and markup symbols hide nothing.
 Item-sized windows at every position of a document are looked up in a CGK index of the benchmark, and each
 collision is verified by exact edit distance. So nothing is reported wrongly and a verbatim item is always
 found; the number of walks is raised until items with the most edits allowed reach the target recall.
+The same goes for parts of items, which start at every letter and have an index of shorter windows.
 
 The corpus is never shuffled. The benchmark is broadcast in blocks of bounded size, with one pass for each.
 """
@@ -15,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirena.llm.arrays import code_points, text_slices
-from sirena.llm.cgk import OPENING_LETTERS, WindowIndex
+from sirena.llm.cgk import OPENING_LETTERS, WindowIndex, item_windows, part_windows
 from sirena.llm.documents import share, valid_text
-from sirena.llm.edit_distance import closest_substring
+from sirena.llm.edit_distance import closest_substring, prefix_distances
 from sirena.operators.columns import spare_name
 from sirena.storage import materialize
 
@@ -35,8 +37,8 @@ _WALKS = (4, 8, 12, 16, 24, 32, 48, 64)
 # Recall is estimated on this many edited items, or on fewer if they are very long.
 _TRIALS = 400
 _TRIAL_LETTERS = 1_000_000
-# An item's keys take as much room as this many letters, whatever its length.
-_LETTERS_PER_ENTRY = 1000
+# An item takes one more place in its block for the keys of this many letters.
+_LETTERS_PER_ENTRY = 64
 _LEAKS = "array<struct<item_id: long, distance: long, start: long, end: long>>"
 _ARROW_LEAKS = pa.list_(pa.struct([(name, pa.int64()) for name in ("item_id", "distance", "start", "end")]))
 
@@ -45,7 +47,8 @@ _ARROW_LEAKS = pa.list_(pa.struct([(name, pa.int64()) for name in ("item_id", "d
 class LeakSearch:
     """What counts as a leak, and how hard to look for one.
 
-    An item has leaked if a passage is within ``edit_rate`` times its letters, and ``max_edits``, of all of it.
+    An item has leaked if a passage is within ``edit_rate`` times its letters, and ``max_edits``, of all of it,
+    or as close to any ``part_letters`` consecutive letters of it. Forty letters are about eight words.
     An item of fewer than ``min_letters`` letters, such as "yes", is no evidence and matches nothing. A block of
     the benchmark holds at most ``block_items`` items, fewer if they are long; its index takes about 50 kB for each.
     """
@@ -55,6 +58,7 @@ class LeakSearch:
     min_letters: int = 20
     target_recall: float = 0.95
     block_items: int = 4000
+    part_letters: int = 40
 
     def allowed_edits(self, letters: int) -> int:
         """The largest distance at which an item of this length has leaked."""
@@ -89,12 +93,20 @@ def _regions(starts: set[int], length: int, margin: int) -> list[list[int]]:
     return regions
 
 
+def _read(letters: np.ndarray, at: np.ndarray, bounds: np.ndarray, owners: np.ndarray, outside: int) -> np.ndarray:
+    """The letters at some positions, one column for each of ``owners``, and ``outside`` beyond that one's bounds."""
+    return np.where((at >= bounds[owners]) & (at < bounds[owners + 1]), letters.take(at, mode="clip"), outside)
+
+
 class LeakFinder:
     """Searches texts for the items of one block, given by id and letters."""
 
     def __init__(self, items: Sequence[tuple[int | None, str]], search: LeakSearch, walks: int):
         self.items, self.search, self.walks = items, search, walks
-        self.index = WindowIndex([letters for _, letters in items], walks)
+        patterns = [letters for _, letters in items]
+        self.index = WindowIndex(patterns, walks, item_windows)
+        self.part_index = WindowIndex(patterns, walks, part_windows)
+        self.letters, self.bounds = code_points(patterns)
 
     @classmethod
     def calibrated(cls, items: Sequence[tuple[int | None, str]], search: LeakSearch) -> "LeakFinder":
@@ -104,9 +116,13 @@ class LeakFinder:
         del trials[1 + bisect(list(accumulate(len(items[item][1]) for item in trials)), _TRIAL_LETTERS) :]
         originals = [items[item][1] for item in trials]
         letters, bounds = code_points([_edited(text, search.allowed_edits(len(text)), chance) for text in originals])
+        divisible = [item for item in trials if len(items[item][1]) > search.part_letters]
+        parts = code_points([_edited_part(items[item][1], search, chance) for item in divisible])
         for walks in _WALKS:
             finder = cls(items, search, walks)
             recall = len(finder._suspects(letters, bounds).keys() & enumerate(trials)) / len(trials)
+            if divisible:
+                recall = min(recall, len(finder._parts(*parts).keys() & enumerate(divisible)) / len(divisible))
             if recall >= search.target_recall:
                 return finder
         log.warning("Only %.0f%% of the most edited items are found; allow fewer edits", 100 * recall)
@@ -119,6 +135,42 @@ class LeakFinder:
             suspects[int(bounds.searchsorted(window_start, "right")) - 1, item].add(item_start)
         return suspects
 
+    def _parts(self, letters: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], set[tuple[int, int, int]]]:
+        """For each text and item, the parts that have leaked: their distance, and starts in ``letters`` and item."""
+        size, parts = self.search.part_letters, defaultdict(set)
+        limit, before = self.search.allowed_edits(size), np.arange(size + 1)[:, None]
+        ahead = np.arange(size + limit)[:, None]
+        for items, at, within in self.part_index.collisions(letters):
+            texts = bounds.searchsorted(at, "right") - 1
+            # Aligning both ways from a collision verifies all parts around it at once.
+            back, forth = (
+                prefix_distances(
+                    _read(self.letters, self.bounds[items] + within + steps[:size], self.bounds, items, 0),
+                    _read(letters, at + steps, bounds, texts, 1),
+                    limit,
+                )
+                for steps in (-1 - ahead, ahead)
+            )
+            fits = (before <= within) & (within - before + size <= np.diff(self.bounds)[items])
+            distances = np.where(fits, back + forth[::-1], limit + 1)
+            lead, least = distances.argmin(axis=0), distances.min(axis=0)
+            found = np.stack([texts, items, least, at - lead, within - lead], axis=1)[least <= limit]
+            for text, item, *part in found.tolist():
+                parts[text, item].add(tuple(part))
+        return parts
+
+    def _passage(self, pattern: str, within: int, letters: np.ndarray, near: int) -> tuple[int, int, int]:
+        """Distance to the whole item, start and end of a leaked part, with what goes on verbatim around it."""
+        size = self.search.part_letters
+        limit = self.search.allowed_edits(size)
+        origin = max(0, near - limit)
+        around = _as_text(letters[origin : near + size + limit])
+        _, start, end = closest_substring(pattern[within : within + size], around, limit)
+        start, end = origin + start, origin + end
+        start -= len(commonprefix([pattern[:within][::-1], _as_text(letters[max(0, start - within) : start])[::-1]]))
+        end += len(commonprefix([pattern[within + size :], _as_text(letters[end : end + len(pattern)])]))
+        return closest_substring(pattern, _as_text(letters[start:end]), len(pattern))[0], start, end
+
     def __call__(self, texts: list[str]) -> list[list[tuple]]:
         """For each text its leaks, as item id, distance, start and end."""
         points, offsets = code_points(texts)
@@ -126,15 +178,23 @@ class LeakFinder:
         positions = np.flatnonzero(folded > 0)
         letters, bounds = folded.take(positions), np.searchsorted(positions, offsets)
         leaks = [[] for _ in texts]
-        for (text, item), starts in sorted(self._suspects(letters, bounds).items()):
+        suspects, parts = self._suspects(letters, bounds), self._parts(letters, bounds)
+        for pair, found in parts.items():
+            suspects[pair].update(at - within for _, at, within in found)
+        for (text, item), starts in sorted(suspects.items()):
             item_id, pattern = self.items[item]
             limit, matches = self.search.allowed_edits(len(pattern)), []
             for start, end in np.clip(_regions(starts, len(pattern), limit), bounds[text], bounds[text + 1]):
                 if match := closest_substring(pattern, _as_text(letters[start:end]), limit):
-                    first, last = positions[[start + match[1], start + match[2] - 1]] - offsets[text]
-                    matches.append((match[0], first, last + 1))
+                    matches.append((match[0], start + match[1], start + match[2]))
+            if not matches and (text, item) in parts:
+                (_, at, within), origin = min(parts[text, item]), bounds[text]
+                distance, start, end = self._passage(pattern, within, letters[origin : bounds[text + 1]], at - origin)
+                matches.append((distance, origin + start, origin + end))
             if matches:
-                leaks[text].append((item_id, *min(matches)))
+                distance, start, end = min(matches)
+                first, last = positions[[start, end - 1]] - offsets[text]
+                leaks[text].append((item_id, distance, first, last + 1))
         return leaks
 
 
@@ -146,6 +206,11 @@ def _edited(letters: str, edits: int, chance: random.Random) -> str:
     return "".join(changed)
 
 
+def _edited_part(letters: str, search: LeakSearch, chance: random.Random) -> str:
+    start = chance.randrange(len(letters) - search.part_letters + 1)
+    return _edited(letters[start : start + search.part_letters], search.allowed_edits(search.part_letters), chance)
+
+
 def _blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[list[tuple[int | None, str]]]:
     items = benchmark.select("item_id", valid_text().alias("text")).distinct().orderBy("item_id", "text")
     block, room = [], search.block_items
@@ -175,13 +240,18 @@ def with_leaks(
     """Add to every row the items of ``benchmark`` (``item_id``, ``text``) that its text holds, in order of id.
 
     A leak has ``item_id``, the edit ``distance``, and the ``start`` and ``end`` of the closest passage in code
-    points; of equally close ones the first. Texts of any length are searched whole, and null or empty ones hold
-    nothing. Each row is judged alone, so null ids and repeated rows need no care. Repeated items count once, an
-    item without text matches nothing, and one without id is reported with a null id. An empty benchmark finds
-    nothing, and no documents give no rows. A column named ``report_as`` is replaced.
+    points; of equally close ones the first. If only parts have leaked, the passage is the closest part with what goes
+    on verbatim around it, and ``distance`` still counts to the whole item, so it exceeds the edits allowed.
+
+    Texts of any length are searched whole, and null or empty ones hold nothing. Each row is judged alone, so null ids
+    and repeated rows need no care. Repeated items count once, an item without text matches nothing, and one without
+    id is reported with a null id. An empty benchmark finds nothing, and no documents give no rows. A column named
+    ``report_as`` is replaced.
     """
     if search.min_letters < OPENING_LETTERS or not 0 <= search.edit_rate < 0.5:
         raise ValueError(f"min_letters must be at least {OPENING_LETTERS}, and edit_rate below 0.5")
+    if search.part_letters < 2 * OPENING_LETTERS:
+        raise ValueError(f"part_letters must be at least {2 * OPENING_LETTERS}")
     searched = documents.withColumn(report_as, F.array().cast(_LEAKS))
     for number, block in enumerate(_blocks(benchmark, search)):
         if number:

@@ -5,6 +5,8 @@ A column of the distance matrix is held as two bit vectors: the rows where it ri
 
 from bisect import bisect_left
 
+import numpy as np
+
 
 def _common_prefix(a: str, b: str) -> int:
     return bisect_left(range(1, min(len(a), len(b)) + 1), True, key=lambda length: a[:length] != b[:length])
@@ -75,3 +77,21 @@ def closest_substring(pattern: str, text: str, limit: int) -> tuple[int, int, in
         return None
     _, length = _best_end(pattern[::-1], text[max(0, end - len(pattern) - distance) : end][::-1])
     return distance, end - length, end
+
+
+def prefix_distances(patterns: np.ndarray, texts: np.ndarray, limit: int) -> np.ndarray:
+    """By length and pair, the distance of each prefix of a pattern to the closest prefix of its text.
+
+    Each pair is a column of both arrays, and ``texts`` has ``limit`` more rows. Distances stop at ``limit + 1``.
+    """
+    diagonals = np.arange(-limit, limit + 1)
+    first = np.where(diagonals < 0, limit + 1, diagonals).astype(np.min_scalar_type(len(texts) + 2))
+    band, texts = np.repeat(first[:, None], patterns.shape[1], axis=1), np.pad(texts, ((limit, 0), (0, 0)))
+    distances = [band.min(axis=0)]
+    for row, letters in enumerate(patterns):
+        above, band = band, band + (texts[row : row + len(band)] != letters)
+        np.minimum(band[:-1], above[1:] + 1, out=band[:-1])
+        for before, cell in zip(band, band[1:]):
+            np.minimum(cell, before + 1, out=cell)
+        distances.append(band.min(axis=0))
+    return np.minimum(distances, limit + 1)

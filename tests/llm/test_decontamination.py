@@ -7,6 +7,7 @@ import numpy as np
 from sirena.llm import queries
 from sirena.llm.decontamination import LeakFinder, LeakSearch, drop_contaminated, letters_of, with_leaks
 from sirena.llm.edit_distance import closest_substring
+from sirena.llm.line_dedup import drop_repeated_lines
 from tests.llm.corpus import CLASHING, documents, edited, prose, with_clashes
 from tests.support import assert_rows, data_folder, fetch, plan_of
 
@@ -18,6 +19,10 @@ def benchmark(spark, rows):
     return spark.createDataFrame(list(rows), "item_id long, text string")
 
 
+def holds_a_part(text, item):
+    return any(closest_substring(item[at : at + 40], letters_of(text), 4) for at in range(len(item) - 39))
+
+
 def test_recall_against_aligning_every_item_with_every_text():
     chance, search = random.Random(3), LeakSearch()
     items = [(n, letters_of(prose(chance.randint(6, 70), n))) for n in range(12)]
@@ -34,6 +39,9 @@ def test_recall_against_aligning_every_item_with_every_text():
     }
     leaks = LeakFinder.calibrated(items, search)(texts)
     found = {(n, item_id, distance) for n, own in enumerate(leaks) for item_id, distance, _, _ in own}
+    partial = {leak for leak in found if leak[2] > search.allowed_edits(len(items[leak[1]][1]))}
+    assert all(holds_a_part(texts[n], items[item_id][1]) for n, item_id, _ in partial)
+    found -= partial
     assert found <= truth and len(truth) > 150 and len(found) >= 0.95 * len(truth)
 
 
@@ -41,7 +49,7 @@ def test_a_very_long_item_is_compared_whole():
     item = letters_of(prose(1500, "long item"))
     finder = LeakFinder.calibrated([(1, item)], LeakSearch())
     texts = [edited(item, 30, random.Random(1)), item[:-100] + letters_of(prose(30, "other end"))]
-    assert list(map(len, finder(texts))) == [1, 0]
+    assert list(map(len, finder(texts))) == [1, 1]
 
 
 def test_the_hash_keys_turn_away_most_windows_that_only_open_like_an_item():
@@ -90,3 +98,27 @@ def test_the_filter_hands_on_all_columns_without_a_shuffle(spark):
 def test_empty_tables(spark):
     assert with_leaks(documents(spark, []), benchmark(spark, [(1, QUESTION)])).collect() == []
     assert with_leaks(documents(spark, [(1, QUESTION)]), benchmark(spark, [])).collect() == [(1, QUESTION, [])]
+
+
+def test_what_line_deduplication_leaves_of_an_item_is_still_a_leak(spark):
+    lines = [prose(12, "first"), prose(20, "inner"), prose(4, "last")]
+    item = "\n".join(lines)
+    rows = [(n, f"{prose(40, n)} {item} {prose(40, -n)}") for n in (1, 2)] + [(3, "clean")]
+    shortened = drop_repeated_lines(documents(spark, rows))
+    assert lines[1] not in shortened.where("doc_id = 2").first().text
+    assert_rows(drop_contaminated(shortened, benchmark(spark, [(1, item)])), [(3, "clean")])
+
+
+def test_a_verbatim_part_is_found_wherever_it_lies_in_the_item():
+    item = letters_of(prose(60, "item"))
+    texts = [f"12345{item[at : at + 40]}67890" for at in range(len(item) - 39)]
+    assert LeakFinder.calibrated([(1, item)], LeakSearch())(texts) == [[(1, len(item) - 40, 5, 45)]] * len(texts)
+
+
+def test_recall_of_edited_parts_against_aligning_every_part():
+    chance, item = random.Random(4), letters_of(prose(30, "item"))
+    parts = [item[at : at + chance.randint(34, 50)] for at in chance.choices(range(len(item) - 34), k=400)]
+    texts = [edited(part, chance.randint(0, 7), chance) for part in parts]
+    truth = {n for n, text in enumerate(texts) if holds_a_part(text, item)}
+    found = {n for n, leaks in enumerate(LeakFinder.calibrated([(1, item)], LeakSearch())(texts)) if leaks}
+    assert found <= truth and 100 < len(truth) < 350 and len(found) >= 0.95 * len(truth)
