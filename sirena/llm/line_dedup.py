@@ -3,6 +3,7 @@
 A line is cut into ``max_edits + 1`` segments, so a line within ``max_edits`` of it holds one of them unchanged,
 near the same position. Segments are indexed by their line's length and their number, and every line probes
 the indexes of the lengths at and just below its own with the few substrings that could be such a segment.
+Lines long enough for ``edit_rate`` to allow more edits get more segments, and meet by length band (``line_bands``).
 
 1. Exact copies collapse into one distinct line, known by a 128-bit hash.
 2. The probes meet the index as hashes. Most lines have no copy and find no other, and are settled.
@@ -14,6 +15,7 @@ the indexes of the lengths at and just below its own with the few substrings tha
 from collections.abc import Iterator
 from contextlib import ExitStack
 from functools import partial
+from itertools import compress
 from operator import getitem
 
 import numpy as np
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from sirena.functions.expressions import let
 from sirena.llm.arrays import code_points, decoded, text_slices
 from sirena.llm.documents import WHITE_SPACE, document_key
+from sirena.llm.line_bands import STRETCHES, Bands
 from sirena.llm.line_links import link_tiles, segment_probes
 from sirena.operators.columns import computed_once, spare_name
 from sirena.operators.components import connected_components
@@ -33,6 +36,7 @@ from sirena.session import shuffles_freed
 from sirena.storage import materialize, materialized
 
 MAX_EDITS = 2
+EDIT_RATE = 0.05
 MIN_NEAR_CHARS = 20
 BLOCK_LINES = 2**16
 
@@ -56,27 +60,31 @@ def _lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(line: str, max_edits: int, min_near_chars: int) -> Column:
-    """For each probe, a hash of the substring, the length and the segment that it asks for; none for a short line."""
+def _signatures(line: str, max_edits: int, min_near_chars: int, edit_rate: float) -> Column:
+    """For each probe, a hash of the substring, the length and the segment that it asks for.
+
+    A line has none if it is too short for near copies, or long enough to find them in its band.
+    """
 
     @F.arrow_udf("array<long>")
     def segment_signatures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lines in map(decoded, text_slices(batches)):
             lengths, columns = np.array(list(map(len, lines))), []
+            signed = (lengths >= min_near_chars) & (edit_rate * lengths < max_edits + 1)
+            lines, lengths = list(compress(lines, signed)), lengths[signed]
             for shorter, segment, shift in segment_probes(max_edits):
                 other = np.maximum(lengths - shorter, 0)
                 starts, ends = ((other * edge // (max_edits + 1) + shift).tolist() for edge in (segment, segment + 1))
                 substrings, seeds = map(getitem, lines, map(slice, starts, ends)), (other << 16 | segment).tolist()
                 columns.append(np.fromiter(map(xxhash.xxh64_intdigest, map(str.encode, substrings), seeds), np.uint64))
-            long_enough = lengths >= min_near_chars
-            offsets = np.append(0, np.cumsum(long_enough)) * len(columns)
-            yield pa.ListArray.from_arrays(offsets, np.stack(columns, axis=1)[long_enough].view(np.int64).ravel())
+            offsets = np.append(0, np.cumsum(signed)) * len(columns)
+            yield pa.ListArray.from_arrays(offsets, np.stack(columns, axis=1).view(np.int64).ravel())
 
     return segment_signatures(line)
 
 
-def _distinct_lines(lines: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
-    signed = lines.withColumn("signatures", _signatures("line", max_edits, min_near_chars))
+def _distinct_lines(lines: DataFrame, max_edits: int, min_near_chars: int, edit_rate: float) -> DataFrame:
+    signed = lines.withColumn("signatures", _signatures("line", max_edits, min_near_chars, edit_rate))
     return signed.groupBy(*_LINE_ID).agg(
         F.min("place").alias("first"),
         F.count("*").alias("copies"),
@@ -92,17 +100,28 @@ def _segment_index(distinct: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _hits(distinct: DataFrame, index: DataFrame, max_edits: int) -> DataFrame:
-    """The ``handle`` of each line that meets another in the index, with the signatures at which it does."""
+    """The ``handle`` of each line that meets another in the index, once for each signature at which it does."""
     probes = distinct.select("handle", F.posexplode("signatures").alias("number", "signature"))
     met = probes.join(index, "signature").where("NOT `only` <=> handle")
     ends = f"inline(array(struct(handle, number <= {max_edits} AS indexed), struct(`only` AS handle, true AS indexed)))"
-    both = met.selectExpr("signature", ends).dropna(subset="handle").distinct()
-    return both.groupBy("handle").agg(F.collect_list(F.struct("signature", "indexed")).alias("hits"))
+    return met.selectExpr("signature", ends, "false AS banded").dropna(subset="handle").distinct()
+
+
+def _band_hits(lines: DataFrame, bands: Bands) -> DataFrame:
+    """Like ``_hits``, for the lines that meet another in a band."""
+
+    def meetings(stretch: pa.Table) -> pa.Table:
+        return bands.meetings(stretch)
+
+    stretches = lines.select("handle", "line").mapInArrow(bands.stretches, STRETCHES)
+    met = stretches.groupBy("band", "stretch").applyInArrow(meetings, "handle long, signature long")
+    return met.selectExpr("*", "true AS indexed", "true AS banded")
 
 
 def _unsettled(distinct: DataFrame, hits: DataFrame) -> DataFrame:
     """The lines that have copies or ``hits``, with their ``first`` place, once for each salt that their copies have."""
-    lines = distinct.join(hits, "handle", "left").where("copies > 1 OR hits IS NOT NULL")
+    listed = hits.groupBy("handle").agg(F.collect_list(F.struct("signature", "indexed", "banded")).alias("hits"))
+    lines = distinct.join(listed, "handle", "left").where("copies > 1 OR hits IS NOT NULL")
     return lines.select(*_LINE_ID, "first", "hits", F.explode(salts_in("salts")).alias("salt"))
 
 
@@ -127,17 +146,19 @@ def _letter_counts(line: str, counters: int) -> Column:
 
 
 def _members(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """Each line's buckets. Any two lines within ``max_edits`` share one in which the shorter is ``indexed``.
+    """Each line's buckets. Any two close lines share one in which the shorter is ``indexed``.
 
     Lines that merely share a segment would crowd its bucket. But close lines also agree in one of
-    ``2 * max_edits + 1`` groups of letter counts, which splits such a bucket without losing a link.
+    ``2 * max_edits + 1`` groups of letter counts, which splits such a bucket without losing a link. That doesn't
+    hold for the lines of a band, which may differ more, so their buckets stay whole.
     """
     groups = [
         F.xxhash64("signature", F.lit(n), F.substring("counts", n * _COUNTERS_PER_GROUP + 1, _COUNTERS_PER_GROUP))
         for n in range(2 * max_edits + 1)
     ]
     hits = suspects.select("place", "room", "counts", F.inline("hits"))
-    return hits.select("place", "room", "indexed", F.explode(F.array(*groups)).alias("bucket"))
+    buckets = F.when(F.col("banded"), F.array("signature")).otherwise(F.array(*groups))
+    return hits.select("place", "room", "indexed", F.explode(buckets).alias("bucket"))
 
 
 def _buckets_to_verify(members: DataFrame, block_lines: int) -> DataFrame:
@@ -177,10 +198,14 @@ def _removals(occurrences: DataFrame, roots: DataFrame) -> DataFrame:
     return classed.where("place != kept").groupBy(document).agg(F.sort_array(F.collect_set(entry)).alias("removed"))
 
 
-def _repeated_lines(documents: DataFrame, max_edits: int, min_near_chars: int, block_lines: int) -> DataFrame:
+def _repeated_lines(
+    documents: DataFrame, max_edits: int, min_near_chars: int, block_lines: int, edit_rate: float
+) -> DataFrame:
     """For each ``document`` that loses lines, the list of them as ``removed``."""
     if not 0 <= max_edits < min_near_chars:
         raise ValueError("max_edits must be at least 0 and below min_near_chars")
+    if not 0 <= edit_rate < 0.5:
+        raise ValueError("edit_rate must be at least 0 and below 0.5")
     lines = _lines(documents)
     place_type = lines.schema["place"].dataType.simpleString()
     with shuffles_freed(documents.sparkSession), ExitStack() as tables:
@@ -188,18 +213,19 @@ def _repeated_lines(documents: DataFrame, max_edits: int, min_near_chars: int, b
         def stored(df: DataFrame) -> DataFrame:
             return tables.enter_context(materialized(df))
 
+        band_hits = stored(_band_hits(lines, Bands(max_edits, edit_rate, min_near_chars)))
         with (
-            materialized(_distinct_lines(lines, max_edits, min_near_chars)) as distinct,
+            materialized(_distinct_lines(lines, max_edits, min_near_chars, edit_rate)) as distinct,
             materialized(_segment_index(distinct, max_edits)) as index,
         ):
-            unsettled = stored(_unsettled(distinct, _hits(distinct, index, max_edits)))
+            unsettled = stored(_unsettled(distinct, _hits(distinct, index, max_edits).unionByName(band_hits)))
         occurrences = stored(_occurrences(lines, unsettled))
         texts = occurrences.where("suspect IS NOT NULL").select("place", "suspect.*").distinct()
         counts = _letter_counts("line", (2 * max_edits + 1) * _COUNTERS_PER_GROUP)
         suspects = stored(texts.withColumns({"counts": counts, "room": F.ceil(F.length("line") / _CHARS_PER_PLACE)}))
         members = _members(suspects, max_edits)
         tiles = _tiles(suspects, members, stored(_buckets_to_verify(members, block_lines)))
-        links = tiles.mapInArrow(partial(link_tiles, max_edits), f"a {place_type}, b {place_type}")
+        links = tiles.mapInArrow(partial(link_tiles, max_edits, edit_rate=edit_rate), f"a {place_type}, b {place_type}")
         roots = connected_components(links).toDF("first", "root").join(unsettled.select("first", "salt"), "first")
         return materialize(_removals(occurrences, roots))
 
@@ -218,11 +244,13 @@ def deduplicate_lines(
     min_near_chars: int = MIN_NEAR_CHARS,
     block_lines: int = BLOCK_LINES,
     report_as: str = "removed_lines",
+    edit_rate: float = EDIT_RATE,
 ) -> DataFrame:
     """Every row of ``documents``, with the repeated lines taken out of ``text`` and listed in ``report_as``.
 
     Lines end at line feeds and are compared without the white space around them. Equal lines are linked, and so
-    are lines of at least ``min_near_chars`` characters within ``max_edits`` edits. Of each class of connected lines
+    are lines of at least ``min_near_chars`` characters within ``edit_rate`` times the length of the longer one,
+    rounded down, or within ``max_edits`` edits if that is more. No such pair is missed. Of each class of linked lines
     the first stays, by ``doc_id`` and then position. A removed line is listed as ``line_no`` (from 0), the line
     that stands for its class (``kept_doc_id``, ``kept_line_no``), and whether it is an ``exact`` copy of that one.
 
@@ -232,17 +260,17 @@ def deduplicate_lines(
     ``block_lines`` only sets the size of the tiles in which lines are verified.
     """
     key, removed = spare_name(documents, "losing_document"), spare_name(documents, "lost_lines")
-    repeated = _repeated_lines(documents, max_edits, min_near_chars, block_lines).toDF(key, removed)
+    repeated = _repeated_lines(documents, max_edits, min_near_chars, block_lines, edit_rate).toDF(key, removed)
     joined = documents.join(repeated, document_key() == F.col(key), "left")
     text = _without_lines(F.col("text"), F.col(removed).line_no)
     return joined.withColumns({"text": text, report_as: F.coalesce(removed, F.array())}).drop(key, removed)
 
 
 def drop_repeated_lines(
-    documents: DataFrame, max_edits: int = MAX_EDITS, min_near_chars: int = MIN_NEAR_CHARS
+    documents: DataFrame, max_edits: int = MAX_EDITS, min_near_chars: int = MIN_NEAR_CHARS, edit_rate: float = EDIT_RATE
 ) -> DataFrame:
     """Like ``deduplicate_lines`` without the report. A document that loses all its lines is left out."""
     report = spare_name(documents, "removed_lines")
-    shortened = deduplicate_lines(documents, max_edits, min_near_chars, report_as=report)
+    shortened = deduplicate_lines(documents, max_edits, min_near_chars, report_as=report, edit_rate=edit_rate)
     has_content = (F.size(report) == 0) | (F.btrim("text", F.lit(WHITE_SPACE)) != "")
     return computed_once(shortened, ["text"]).where(has_content).drop(report)

@@ -2,7 +2,8 @@
 
 Most tiles are a handful of lines, which are simply compared. A crowded one, such as a template filled in
 thousands of times, is first cut into segments again where its lines differ. Lines that are connected already
-are never compared, so a task returns a spanning forest rather than all pairs.
+are never compared, so a task returns a spanning forest rather than all pairs. Long lines are not cut again; the
+runs of four characters that they hold tell most of them apart.
 """
 
 from collections import defaultdict
@@ -13,12 +14,14 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 
-from sirena.llm.arrays import decoded, range_pairs, text_bytes
+from sirena.llm.arrays import MIX, code_points, decoded, range_pairs, text_bytes
 from sirena.llm.edit_distance import within_distance
 
 # Up to this many lines, comparing their letter counts is cheaper than cutting them again.
 _FEW_LINES = 32
 _AT_ONCE = 1024
+_GRAM_CHARS = 4
+_GRAM_HASH_BITS = 12
 _LOW_BITS = np.uint64(0x5555555555555555)
 
 # A row of the batch, whether its own segment put it in this bucket, and its text without what the bucket shares.
@@ -61,15 +64,35 @@ def _cut_again(members: list[_Member], max_edits: int) -> list[list[_Member]] |
     return shared if sum(len(bucket) ** 2 for bucket in shared) < 1.25 * len(members) ** 2 else None
 
 
+def _gram_set(text: str) -> np.ndarray:
+    """One bit for the hash of each run of ``_GRAM_CHARS`` characters. An edit clears or sets that many at most."""
+    points, hashes = code_points([text])[0], np.zeros(max(0, len(text) - _GRAM_CHARS + 1), np.uint64)
+    for offset in range(_GRAM_CHARS):
+        hashes = (hashes + points[offset : offset + len(hashes)]) * MIX
+    present = np.zeros(1 << _GRAM_HASH_BITS, bool)
+    present[hashes >> np.uint64(64 - _GRAM_HASH_BITS)] = True
+    return np.packbits(present).view(np.uint64)
+
+
+def _close(a: str, b: str, limit: int) -> bool:
+    """Like ``within_distance``. A very wide band is slow, so narrower ones are tried first."""
+    return limit > 512 and _close(a, b, limit // 16) or within_distance(a, b, limit)
+
+
 class _Tiles:
     """The lines of a batch of tiles, and the classes that the links found so far make of their texts."""
 
-    def __init__(self, tiles: pa.ListArray, max_edits: int):
+    def __init__(self, tiles: pa.ListArray, max_edits: int, edit_rate: float):
         self.max_edits, self.edges = max_edits, tiles.offsets.to_numpy() - tiles.offsets[0].as_py()
         self.places, lines, counts, indexed = map(tiles.flatten().field, ("place", "line", "counts", "indexed"))
         self.indexed = indexed.to_numpy(zero_copy_only=False)
         encoded = lines.dictionary_encode()
         self.text_of, self.texts = encoded.indices.to_numpy(), decoded(encoded.dictionary)
+        lengths = np.array(list(map(len, self.texts)))
+        limits = np.maximum(max_edits, (edit_rate * lengths).astype(np.int64))
+        self.lengths, self.limits = lengths[self.text_of], limits[self.text_of]
+        self.gram_set_of = (np.cumsum(limits > max_edits) - 1)[self.text_of]
+        self.gram_sets = np.array([_gram_set(self.texts[text]) for text in np.flatnonzero(limits > max_edits)])
         # Two bits of each of up to 32 letter counts, so that one exclusive or compares them all.
         low = text_bytes(counts)[0].reshape(len(lines), -1)[:, :32] & 3
         self.sketches = sum(column.astype(np.uint64) << np.uint64(2 * n) for n, column in enumerate(low.T))
@@ -89,15 +112,26 @@ class _Tiles:
             text = self.parents.item(text)
         return text
 
+    def _sharing_grams(self, pairs: np.ndarray) -> np.ndarray:
+        """The pairs of rows, less those of two long lines that differ in too many runs of characters."""
+        long = np.flatnonzero(self.limits[pairs].min(axis=1) > self.max_edits)
+        if not len(long):
+            return pairs
+        a, b = self.gram_sets[self.gram_set_of[pairs[long].T]]
+        lost = np.maximum(np.bitwise_count(a & ~b).sum(axis=1), np.bitwise_count(b & ~a).sum(axis=1))
+        return np.delete(pairs, long[lost > _GRAM_CHARS * self.limits[pairs[long]].max(axis=1)], axis=0)
+
     def _compare(self, left: np.ndarray, right: np.ndarray) -> None:
+        limits = np.maximum(self.limits[left], self.limits[right])
         differing = self.sketches[left] ^ self.sketches[right]
-        plausible = np.bitwise_count((differing | differing >> np.uint64(1)) & _LOW_BITS) <= 2 * self.max_edits
+        plausible = np.bitwise_count((differing | differing >> np.uint64(1)) & _LOW_BITS) <= 2 * limits
+        plausible &= abs(self.lengths[left] - self.lengths[right]) <= limits
         pairs = np.stack([left[plausible], right[plausible]], axis=1)
         for some in np.array_split(pairs, len(pairs) // _AT_ONCE + 1):
-            apart = some[self._classes(some[:, 0]) != self._classes(some[:, 1])]
+            apart = self._sharing_grams(some[self._classes(some[:, 0]) != self._classes(some[:, 1])])
             for rows, (a, b) in zip(apart.tolist(), self.text_of[apart].tolist()):
                 roots = self._root(a), self._root(b)
-                if roots[0] != roots[1] and within_distance(self.texts[a], self.texts[b], self.max_edits):
+                if roots[0] != roots[1] and _close(self.texts[a], self.texts[b], max(map(self.limits.item, rows))):
                     self.parents[max(roots)] = min(roots)
                     self.links.append(rows)
 
@@ -116,6 +150,7 @@ class _Tiles:
     def _open_buckets(self, tile: int) -> Iterator[list[int]]:
         """The rows of a crowded tile in buckets as small as cutting makes them, less those that are all connected."""
         rows = range(self.edges[tile], self.edges[tile + 1])
+        all_short = self.limits[rows].max() == self.max_edits
         pending = [[(row, self.indexed.item(row), self.texts[self.text_of.item(row)]) for row in rows]]
         while pending:
             members, smaller = pending.pop(), None
@@ -123,7 +158,10 @@ class _Tiles:
                 # Neighbours in sorted order are often enough to connect a whole bucket.
                 in_order = np.array([row for row, _, _ in sorted(members, key=lambda member: member[2])])
                 self._compare(in_order[:-1], in_order[1:])
-                smaller = _cut_again(members, self.max_edits) if np.ptp(self._classes(in_order)) else []
+                if not np.ptp(self._classes(in_order)):
+                    smaller = []
+                elif all_short:
+                    smaller = _cut_again(members, self.max_edits)
             if smaller is None:
                 yield [row for row, _, _ in members]
             else:
@@ -142,7 +180,7 @@ class _Tiles:
         return pa.record_batch([self.places.take(rows) for rows in ends], ["a", "b"])
 
 
-def link_tiles(max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def link_tiles(max_edits: int, batches: Iterator[pa.RecordBatch], edit_rate: float = 0) -> Iterator[pa.RecordBatch]:
     """The links within tiles, each a list of ``lines`` with place, text, letter counts and whether it is indexed."""
     for batch in filter(len, batches):
-        yield _Tiles(batch["lines"], max_edits).spanning_links()
+        yield _Tiles(batch["lines"], max_edits, edit_rate).spanning_links()

@@ -75,7 +75,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier one, exactly or within two edits."""
+    """Every document without the lines that repeat an earlier one, exactly or within 5% edits (two at least)."""
     shortened = line_dedup.deduplicate_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return shortened.select("doc_id", "text", F.size("removed_lines").alias("n_removed"), "removed_lines")
 

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 
 from sirena.llm import line_links
+from sirena.llm.edit_distance import within_distance
 from sirena.llm.line_dedup import deduplicate_lines, drop_repeated_lines
 from tests.llm.corpus import CLASHING, distance, documents, edited, first_of_class, prose, with_clashes
 from tests.support import assert_rows
@@ -87,3 +88,18 @@ def test_no_documents_give_no_rows(spark):
     assert deduplicate_lines(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="max_edits"):
         deduplicate_lines(documents(spark, []), max_edits=20)
+
+
+def test_the_edits_allowed_grow_with_the_length_of_a_line(spark):
+    # The lines and their corrupted copies are made up for the test.
+    chance, lines = random.Random(5), []
+    for length in (*range(56, 90), 100, 119, 120, 200, 305, 629, 1500):
+        for edits in (length // 20, length // 20 + 1):
+            a, b, c, d = (prose(length, (length, edits, n), "abcé😀").replace(" ", "_")[:length] for n in range(4))
+            spread = "".join("#" if at % 19 == 9 and at < 19 * edits else letter for at, letter in enumerate(d))
+            lines += [a, edited(a, edits, chance), b, b[edits:], c, "#" * edits + c, d, spread]
+    lines += [f"{prose(20, 'common passage')} {prose(2, n, 'abc')}" for n in range(80)]
+    chance.shuffle(lines)
+    firsts = first_of_class(lines, lambda a, b: within_distance(a, b, max(2, max(len(a), len(b)) // 20)))
+    found = deduplicate_lines(documents(spark, enumerate(lines))).select("doc_id", "removed_lines.kept_doc_id")
+    assert_rows(found, [(n, [first] if first != n else []) for n, first in enumerate(firsts)])

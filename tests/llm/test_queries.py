@@ -19,6 +19,7 @@ TEXTS = {
     7: "buy now " * 50,
     8: None,
     9: "",
+    10: LONG[:15_000] + LONG[15_000:].replace(" ", "\n", 1) + " with just a few more words",
 }
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -56,7 +57,7 @@ def test_query_matches_its_sql(spark, corpus_dir, tables, query, statement, colu
 def test_each_stage_takes_out_its_own_cases_and_keeps_all_columns(spark, corpus_dir):
     odd = spark.createDataFrame([(None, prose(30, "no id"), None, None, None)] * 2, DOCUMENTS)
     docs = with_clashes(spark.read.parquet(f"{corpus_dir}/documents.parquet").union(odd))
-    survivors = [[1, 2, 3, 4, 5, 6], [1, 2, 3, 4, 6], [1, 2, 3, 6], [1, 2, 3]]
+    survivors = [[1, 2, 3, 4, 5, 6, 10], [1, 2, 3, 6, 10], [1, 2, 3, 6], [1, 2, 3]]
     for (_, stage), ids in zip(corpus_pipeline.STAGES, survivors):
         before, docs = docs, materialize(stage(spark, docs, corpus_dir))
         assert docs.dtypes == before.dtypes
@@ -68,7 +69,7 @@ def test_each_stage_takes_out_its_own_cases_and_keeps_all_columns(spark, corpus_
 
 
 def test_later_stages_accept_null_and_empty_texts(spark, corpus_dir):
-    blanks = spark.read.parquet(f"{corpus_dir}/documents.parquet").where("doc_id >= 8")
+    blanks = spark.read.parquet(f"{corpus_dir}/documents.parquet").where("doc_id IN (8, 9)")
     results = [stage(spark, blanks, corpus_dir).collect() for _, stage in corpus_pipeline.STAGES]
     assert [sorted(row.doc_id for row in rows) for rows in results] == [[], [8, 9], [8], [8, 9], [8, 9]]
 
