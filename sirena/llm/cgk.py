@@ -19,6 +19,7 @@ from sirena.llm.arrays import MIX, code_points, equal_pairs
 OPENING_LETTERS = 10
 
 _WINDOWS_PER_ITEM = 16
+_PIECE_LETTERS = 400
 _PART_WINDOW = 20
 _KEYS_PER_WALK = 12
 # Four sampled letters of one byte make the 32 bits of a key.
@@ -39,8 +40,10 @@ def _window_starts(letters: int) -> range:
 
 
 def item_windows(letters: int) -> list[tuple[int, int]]:
-    """Start and length of the windows by which an item is found as a whole."""
-    return [(start, _window_length(letters - start)) for start in _window_starts(letters)]
+    """Start and length of the windows by which an item is found as a whole, a long one in overlapping pieces."""
+    step = _PIECE_LETTERS // 2
+    pieces = [(first, min(_PIECE_LETTERS, letters - first)) for first in range(0, max(1, letters - step), step)]
+    return [(first + start, _window_length(size - start)) for first, size in pieces for start in _window_starts(size)]
 
 
 def part_windows(letters: int) -> list[tuple[int, int]]:

@@ -1,7 +1,7 @@
 """Finding benchmark items that have leaked into documents, whole or in part, verbatim or with edits.
 
 Only letters and digits are compared, in lower case, so spacing, punctuation and markup symbols hide nothing.
-Item-sized windows at every position of a document are looked up in a CGK index of the benchmark, and each
+Windows at every position of a document are looked up in a CGK index of the benchmark, and each
 collision is verified by exact edit distance. So nothing is reported wrongly and a verbatim item is always
 found; the number of walks is raised until items with the most edits allowed reach the target recall.
 The same goes for parts of items, which start at every letter and have an index of shorter windows.
@@ -47,14 +47,13 @@ _ARROW_LEAKS = pa.list_(pa.struct([(name, pa.int64()) for name in ("item_id", "d
 class LeakSearch:
     """What counts as a leak, and how hard to look for one.
 
-    An item has leaked if a passage is within ``edit_rate`` times its letters, and ``max_edits``, of all of it,
+    An item has leaked if a passage is within ``edit_rate`` times its letters of all of it, however long it is,
     or as close to any ``part_letters`` consecutive letters of it. Forty letters are about eight words.
     An item of fewer than ``min_letters`` letters, such as "yes", is no evidence and matches nothing. A block of
     the benchmark holds at most ``block_items`` items, fewer if they are long; its index takes about 50 kB for each.
     """
 
     edit_rate: float = 0.1
-    max_edits: int = 40
     min_letters: int = 20
     target_recall: float = 0.95
     block_items: int = 4000
@@ -62,7 +61,7 @@ class LeakSearch:
 
     def allowed_edits(self, letters: int) -> int:
         """The largest distance at which an item of this length has leaked."""
-        return min(int(self.edit_rate * letters), self.max_edits)
+        return int(self.edit_rate * letters)
 
 
 def _folded(points: np.ndarray) -> np.ndarray:

@@ -19,6 +19,10 @@ def benchmark(spark, rows):
     return spark.createDataFrame(list(rows), "item_id long, text string")
 
 
+def substituted(item, places):
+    return "".join("0" if at in places else letter for at, letter in enumerate(item))
+
+
 def holds_a_part(text, item):
     return any(closest_substring(item[at : at + 40], letters_of(text), 4) for at in range(len(item) - 39))
 
@@ -122,3 +126,11 @@ def test_recall_of_edited_parts_against_aligning_every_part():
     truth = {n for n, text in enumerate(texts) if holds_a_part(text, item)}
     found = {n for n, leaks in enumerate(LeakFinder.calibrated([(1, item)], LeakSearch())(texts)) if leaks}
     assert found <= truth and 100 < len(truth) < 350 and len(found) >= 0.95 * len(truth)
+
+
+def test_a_long_item_is_allowed_its_full_share_of_edits():
+    item = letters_of(prose(600, "long item"))[:2000]
+    texts = [substituted(item, random.Random(edits).sample(range(1, 1999), edits)) for edits in (41, 200, 201)]
+    whole = [[(1, 41, 0, 2000)], [(1, 200, 0, 2000)]]
+    assert LeakFinder([(1, item)], LeakSearch(), walks=4)(texts[:2]) == whole
+    assert LeakFinder([(1, item)], LeakSearch(part_letters=2000), walks=4)(texts[2:]) == [[]]
