@@ -5,7 +5,7 @@ writes the current letter, and a coin that depends on the step and the letter de
 walks that an edit has put out of step tend to meet again, so few edits become a small Hamming distance. Hash
 keys sample a few positions of the embedding. Many walks with several keys each make up the recall.
 
-An item is indexed by several windows that start near its beginning and reach almost to its end. A key also
+An item is indexed by windows that start all along it and reach almost to its end, or 400 letters on. A key also
 covers the window's opening letters, so the walk is spared wherever no item's window opens the same way.
 To find parts of items, a second index has a short window at every letter.
 """
@@ -18,7 +18,8 @@ from sirena.llm.arrays import MIX, code_points, equal_pairs
 
 OPENING_LETTERS = 10
 
-_WINDOWS_PER_ITEM = 16
+# The stride between windows grows by one for each this many letters, up to half an opening.
+_LETTERS_PER_STRIDE = 32
 _PIECE_LETTERS = 400
 _PART_WINDOW = 20
 _KEYS_PER_WALK = 12
@@ -35,15 +36,13 @@ def _window_length(letters: int) -> int:
 
 
 def _window_starts(letters: int) -> range:
-    last = min(letters // 2, letters - OPENING_LETTERS)
-    return range(0, last + 1, min(OPENING_LETTERS // 2, last // _WINDOWS_PER_ITEM + 1))[:_WINDOWS_PER_ITEM]
+    last = letters - OPENING_LETTERS
+    return range(0, last + 1, min(OPENING_LETTERS // 2, last // _LETTERS_PER_STRIDE + 1))
 
 
 def item_windows(letters: int) -> list[tuple[int, int]]:
     """Start and length of the windows by which an item is found as a whole, a long one in overlapping pieces."""
-    step = _PIECE_LETTERS // 2
-    pieces = [(first, min(_PIECE_LETTERS, letters - first)) for first in range(0, max(1, letters - step), step)]
-    return [(first + start, _window_length(size - start)) for first, size in pieces for start in _window_starts(size)]
+    return [(start, _window_length(min(_PIECE_LETTERS, letters - start))) for start in _window_starts(letters)]
 
 
 def part_windows(letters: int) -> list[tuple[int, int]]:
@@ -75,6 +74,8 @@ class _HashTable:
     def lookup(self, probes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions of probes that are keys, with the values of those keys."""
         likely = np.flatnonzero(self.present.take((probes >> self.shift).view(np.int64)))
+        # Probes in order stay close to each other in memory as they search.
+        likely = likely[np.argsort(probes[likely])]
         for probe, entry in equal_pairs(probes[likely], self.keys):
             yield likely[probe], self.values[entry]
 

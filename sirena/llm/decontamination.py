@@ -109,17 +109,23 @@ class LeakFinder:
 
     @classmethod
     def calibrated(cls, items: Sequence[tuple[int | None, str]], search: LeakSearch) -> "LeakFinder":
-        """The finder with the fewest walks that reaches the target recall on items edited as far as allowed."""
+        """The finder with the fewest walks that reaches the target recall on items edited as far as allowed.
+
+        It must do so for edits anywhere, for edits clustered at the start, and for edited parts.
+        """
         chance = random.Random(0)
         trials = chance.choices(range(len(items)), k=_TRIALS)
         del trials[1 + bisect(list(accumulate(len(items[item][1]) for item in trials)), _TRIAL_LETTERS) :]
         originals = [items[item][1] for item in trials]
-        letters, bounds = code_points([_edited(text, search.allowed_edits(len(text)), chance) for text in originals])
+        copies = [
+            code_points([edit(text, search.allowed_edits(len(text)), chance) for text in originals])
+            for edit in (_edited, _edited_at_start)
+        ]
         divisible = [item for item in trials if len(items[item][1]) > search.part_letters]
         parts = code_points([_edited_part(items[item][1], search, chance) for item in divisible])
         for walks in _WALKS:
             finder = cls(items, search, walks)
-            recall = len(finder._suspects(letters, bounds).keys() & enumerate(trials)) / len(trials)
+            recall = min(len(finder._suspects(*texts).keys() & enumerate(trials)) for texts in copies) / len(trials)
             if divisible:
                 recall = min(recall, len(finder._parts(*parts).keys() & enumerate(divisible)) / len(divisible))
             if recall >= search.target_recall:
@@ -205,6 +211,13 @@ def _edited(letters: str, edits: int, chance: random.Random) -> str:
     return "".join(changed)
 
 
+def _edited_at_start(letters: str, edits: int, chance: random.Random) -> str:
+    """One edit in every half opening, from the start for as far as the edits last."""
+    step = OPENING_LETTERS // 2
+    pieces = [letters[at : at + step] for at in range(0, len(letters), step)]
+    return "".join([_edited(piece, 1, chance) for piece in pieces[:edits]] + pieces[edits:])
+
+
 def _edited_part(letters: str, search: LeakSearch, chance: random.Random) -> str:
     start = chance.randrange(len(letters) - search.part_letters + 1)
     return _edited(letters[start : start + search.part_letters], search.allowed_edits(search.part_letters), chance)

@@ -72,6 +72,9 @@ def closest_substring(pattern: str, text: str, limit: int) -> tuple[int, int, in
     """Distance, start and end of the first part of ``text`` closest to ``pattern``; None if beyond ``limit``."""
     if (start := text.find(pattern)) >= 0:
         return 0, start, start + len(pattern)
+    # An edit spoils at most one of these pieces, which turns most texts away without aligning them.
+    if sum(pattern[at : at + 5] not in text for at in range(0, len(pattern), 5)) > limit:
+        return None
     distance, end = _best_end(pattern, text)
     if distance > limit:
         return None

@@ -134,3 +134,12 @@ def test_a_long_item_is_allowed_its_full_share_of_edits():
     whole = [[(1, 41, 0, 2000)], [(1, 200, 0, 2000)]]
     assert LeakFinder([(1, item)], LeakSearch(), walks=4)(texts[:2]) == whole
     assert LeakFinder([(1, item)], LeakSearch(part_letters=2000), walks=4)(texts[2:]) == [[]]
+
+
+def test_edits_clustered_at_the_start_hide_no_item():
+    for letters, edits in ((39, 2), (300, 8), (300, 27), (1000, 90)):
+        item = letters_of(prose(300, letters))[:letters]
+        text = substituted(item, range(9, 10 * edits, 10))
+        finder = LeakFinder([(1, item)], LeakSearch(), walks=4)
+        assert finder([text]) == [[(1, edits, 0, letters)]]
+        assert any(finder.index.candidates(np.array([*map(ord, text)])))
