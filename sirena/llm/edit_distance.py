@@ -4,8 +4,26 @@ A column of the distance matrix is held as two bit vectors: the rows where it ri
 """
 
 from bisect import bisect_left
+from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+_COLUMNS_AT_ONCE = 48
+# From this limit on, a band is so wide that cheaper tests pay.
+_WIDE_LIMIT = 256
+
+
+class Spans(NamedTuple):
+    """Texts as stretches of one array of characters."""
+
+    characters: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    def points(self, number: int) -> np.ndarray:
+        """The characters of one of them, as code points."""
+        return self.characters[self.starts[number] :][: self.lengths[number]].astype("<u4")
 
 
 def _common_prefix(a: str, b: str) -> int:
@@ -50,6 +68,87 @@ def within_distance(a: str, b: str, limit: int) -> bool:
     return True
 
 
+def _enough_in_common(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
+    """Whether ``b`` has enough of the short runs of characters in ``a``. An edit spoils ``width`` of them at most."""
+    runs, slots = (a, b), min(2 * len(a), 2**16) + 1
+    for width in range(1, 4):
+        in_a, in_b = (np.bincount(hashes % slots, minlength=slots) for hashes in runs)
+        if np.maximum(in_a - in_b, 0).sum() > width * limit:
+            return False
+        runs = [hashes[:-1] * np.uint32(0x9E3779B1) + text[width:] for hashes, text in zip(runs, (a, b))]
+    return True
+
+
+def _as_number(lanes: np.ndarray) -> int:
+    return int.from_bytes(lanes.tobytes(), "little")
+
+
+def _as_lanes(number: int, lanes: int, lane_bytes: int) -> np.ndarray:
+    return np.frombuffer(number.to_bytes(lanes * lane_bytes, "little"), np.uint8).reshape(lanes, lane_bytes)
+
+
+def _within_band(a: Spans, b: Spans, limits: np.ndarray, pairs: np.ndarray, lane_bytes: int) -> np.ndarray:
+    """Those of the ``pairs`` that are close. Their bands lie side by side in one integer, one lane for each.
+
+    The last bit of a lane is left free to take the carry. A pair gives up its lane once it is decided.
+    """
+    bits, distances = np.arange(8 * lane_bytes), a.lengths[pairs] - b.lengths[pairs]
+    above = (len(bits) - 2 - distances) // 2
+    in_band, is_above = np.broadcast_arrays(bits < bits[-1], bits < above[:, None])
+    masks = [in_band, bits == (above + distances)[:, None], in_band & ~is_above, is_above]
+    state, columns = np.packbits(masks, axis=2, bitorder="little"), np.arange(_COLUMNS_AT_ONCE + len(bits) - 1)
+    close, counter_bits = [pairs[:0]], np.arange(_COLUMNS_AT_ONCE.bit_length())
+    while len(pairs):
+        # Rows before a text's start or past its end don't affect its distance, whatever they hold.
+        down = a.characters.take((a.starts[pairs] - above)[:, None] + columns, mode="clip")
+        across = b.characters.take(b.starts[pairs, None] + columns[:_COLUMNS_AT_ONCE], mode="clip")
+        matches = np.packbits(sliding_window_view(down, len(bits), axis=1) == across[:, :, None], bitorder="little")
+        matches = matches.reshape(len(pairs), _COLUMNS_AT_ONCE, lane_bytes)
+        # Columns past the end match every row, and so cost nothing.
+        matches[columns[:_COLUMNS_AT_ONCE] >= b.lengths[pairs, None]] = 0xFF
+        (band, final_diagonal, rises, falls), free_steps = map(_as_number, state), 0
+        for equal in map(_as_number, matches.view(f"V{lane_bytes}")[:, :, 0].T):
+            unchanged = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
+            free_steps += unchanged & final_diagonal
+            grows, lower = falls | (unchanged | rises) ^ band, unchanged >> 1 & band
+            rises, falls = unchanged & rises | (lower | grows) ^ band, lower & grows
+        state[2:] = [_as_lanes(number, len(pairs), lane_bytes) for number in (rises, falls)]
+        counters = np.unpackbits(_as_lanes(free_steps, len(pairs) + 1, lane_bytes), bitorder="little")
+        lowest = np.arange(len(pairs)) * len(bits) + above + a.lengths[pairs] - b.lengths[pairs]
+        distances += _COLUMNS_AT_ONCE - (counters[lowest[:, None] + counter_bits] << counter_bits).sum(axis=1)
+        columns += _COLUMNS_AT_ONCE
+        within, ended = distances <= limits[pairs], columns[0] >= b.lengths[pairs]
+        close.append(pairs[within & ended])
+        going_on = np.flatnonzero(within & ~ended)
+        pairs, distances, above, state = pairs[going_on], distances[going_on], above[going_on], state.take(going_on, 1)
+    return np.concatenate(close)
+
+
+def _close_pairs(a: Spans, b: Spans, limits: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    pairs = pairs[(a.lengths - b.lengths <= limits)[pairs]]
+    close = [pairs[:0]]
+    if (wide := limits[pairs] >= _WIDE_LIMIT).any():
+        alike = pairs[wide][[_enough_in_common(a.points(pair), b.points(pair), limits[pair]) for pair in pairs[wide]]]
+        close.append(_close_pairs(a, b, limits // 16, alike))
+        pairs = np.append(pairs[~wide], np.setdiff1d(alike, close[-1]))
+    # Lanes come in few sizes, so that many pairs share one.
+    needed = np.maximum(2, (limits[pairs] + 9) // 8)
+    unit = 1 << np.log2(needed).astype(np.int64) - 1
+    sizes = -(-needed // unit) * unit
+    close += [_within_band(a, b, limits, pairs[sizes == size], size) for size in np.unique(sizes).tolist()]
+    return np.concatenate(close)
+
+
+def pairs_within_distance(a: Spans, b: Spans, limits: np.ndarray) -> np.ndarray:
+    """``within_distance`` for many pairs at once, of which the text in ``a`` is never the shorter.
+
+    A path of ``limit`` edits keeps to ``limit + 1`` diagonals, and little more than those are computed.
+    """
+    close = np.zeros(len(limits), bool)
+    close[_close_pairs(a, b, limits, np.arange(len(limits)))] = True
+    return close
+
+
 def _best_end(pattern: str, text: str) -> tuple[int, int]:
     rows: dict[str, int] = {}
     for row, character in enumerate(pattern):

@@ -1,123 +1,183 @@
 """The segment join for long lines, whose allowance of edits grows with their length.
 
-Lines of similar length form a band. They are cut at the same places, into one segment more than the longest of them
-is allowed edits. A line close to one of them holds some segment i of it unchanged and moved by i places at most.
-That makes about one probe for each character, too many to shuffle. So lines are dealt out in stretches of a few
-segments, and the probes are made in the task that holds one stretch of all lines of a band.
+Such a line makes about one probe for each character, too many to shuffle. So the lines go to the probes' task: in
+order of length they are cut into bands of bounded size, and a task indexes one band (``line_segments``). The band's
+own lines probe it, and so do the shorter ones within reach, which only stream past. Nothing but links leaves a task.
+
+Lines travel in compressed parcels.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sirena.llm.line_segments import BandJoin, Lines
 
-from sirena.llm.arrays import MIX, code_points, decoded, star_links, text_slices
+BAND_CHARS = 2**26
+LINE_ID = ("handle", "check")
+LINKS = "a struct<handle: long, check: long>, b struct<handle: long, check: long>"
 
-STRETCHES = "band long, stretch long, handle long, indexed boolean, text string"
-_SEGMENTS_PER_STRETCH = 4
-_STRETCHES_PER_LINE = 8
+_PARCELS = "own int, first int, last int, lines binary"
+# What a line costs beside its text, in characters.
+_LINE_CHARS = 32
+_SMALLEST_BAND_CHARS = 2**20
+_RUN_CHARS = 2**23
 
 
 @dataclass(frozen=True)
 class Bands:
-    """The bands of the lengths at which ``edit_rate`` allows more than ``max_edits``, each known by its shortest."""
+    """Which lines meet in which task.
+
+    A line ranks by its length plus a fraction taken from its hash, so that even one length can fill several bands.
+    Each band begins at one of the ``bounds``, and the first at the shortest line that is allowed extra edits.
+    """
 
-    max_edits: int
     edit_rate: float
-    min_near_chars: int
-
-    def _edits(self, length: int) -> int:
-        return max(self.max_edits, int(self.edit_rate * length))
-
-    @staticmethod
-    def _longest(band: int) -> int:
-        return band + band // 10
-
-    def _within_reach(self, length: int) -> Iterator[int]:
-        """The bands with lines that one of at most this length can be close to."""
-        band = self.min_near_chars
-        while band - self._edits(band) <= length:
-            if self._edits(self._longest(band)) > self.max_edits:
-                yield band
-            band = self._longest(band) + 1
-
-    def _layout(self, band: int) -> tuple[int, list[range]]:
-        """The width of a band's segments, and their numbers by stretch."""
-        segments = range(self._edits(self._longest(band)) + 1)
-        step = max(_SEGMENTS_PER_STRETCH, -(-len(segments) // _STRETCHES_PER_LINE))
-        return band // len(segments), [segments[first : first + step] for first in segments[::step]]
-
-    def stretches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The stretches of each ``line`` in its own band, where it is ``indexed``, and in those just above."""
-        for batch in batches:
-            handles, firsts = np.unique(batch["handle"].to_numpy(), return_index=True)
-            for lines in map(decoded, text_slices([batch["line"].take(firsts)])):
-                own, handles = np.split(handles, [len(lines)])
-                if cut := list(self._cut(lines, own)):
-                    yield from pa.Table.from_batches(cut).combine_chunks().to_batches()
-
-    def _cut(self, lines: list[str], handles: np.ndarray) -> Iterator[pa.RecordBatch]:
-        lengths = np.array(list(map(len, lines)))
-        for band in self._within_reach(lengths.max()):
-            shortest = max(self.min_near_chars, band - self._edits(band))
-            rows = np.flatnonzero((lengths >= shortest) & (lengths <= self._longest(band)))
-            if not len(rows):
-                continue
-            chosen, (width, stretches) = [lines[row] for row in rows.tolist()], self._layout(band)
-            for number, segments in enumerate(stretches):
-                reach = slice(segments[0] * (width - 1), segments[-1] * (width + 1) + width)
-                yield pa.record_batch(
-                    {
-                        "band": np.full(len(rows), band),
-                        "stretch": np.full(len(rows), number),
-                        "handle": handles[rows],
-                        "indexed": lengths[rows] >= band,
-                        "text": pa.array([line[reach] for line in chosen], pa.string()),
-                    }
-                )
-
-    def meetings(self, stretch: pa.Table) -> pa.Table:
-        """The ``handle`` of each line that meets another in one stretch, and a ``signature`` for all that connect."""
-        band, number = stretch["band"][0].as_py(), stretch["stretch"][0].as_py()
-        width, stretches = self._layout(band)
-        links = [np.empty((2, 0), np.int64)]
-        if entries := list(_substrings(stretch.filter(stretch["indexed"]), width, stretches[number], 0)):
-            keys, owners = map(np.concatenate, zip(*entries))
-            keys, firsts = np.unique(keys, return_index=True)
-            owners, bits = owners[firsts], min(27, len(keys).bit_length() + 4)
-            present, shift = np.zeros(1 << bits, bool), np.uint64(64 - bits)
-            present[keys >> shift] = True
-            for probes, handles in _substrings(stretch, width, stretches[number], stretches[number][-1]):
-                likely = np.flatnonzero(present.take((probes >> shift).view(np.int64)))
-                probes, handles = probes[likely], handles[likely]
-                entry = np.minimum(keys.searchsorted(probes), len(keys) - 1)
-                met = (keys[entry] == probes) & (owners[entry] != handles)
-                links.append(star_links(np.stack([handles[met], owners[entry[met]]])))
-        nodes, roots = star_links(np.concatenate(links, axis=1))
-        centres = np.unique(roots)
-        signatures = np.append(roots, centres) ^ (band * _STRETCHES_PER_LINE + number)
-        return pa.table({"handle": np.append(nodes, centres), "signature": signatures})
-
-
-def _substrings(stretch: pa.Table, width: int, segments: range, moved: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes of the substrings that start within ``moved`` places of one of the segments, and their lines' handles."""
-    places = np.array(segments) * width - segments[0] * (width - 1)
-    starts = np.arange(places[-1] + moved + 1)
-    nearest = np.clip((starts - places[0] + width // 2) // width, 0, len(places) - 1)
-    in_reach = abs(starts - places[nearest]) <= moved
-    # A hash names its segment, unless segments can move far enough to be taken for their neighbours.
-    starts, seeds = starts[in_reach], nearest[in_reach].astype(np.uint64) * MIX * (2 * segments[-1] < width)
-    handles = stretch["handle"].to_numpy()
-    for texts in text_slices(stretch["text"].chunks, 2**18):
-        own, handles = np.split(handles, [len(texts)])
-        points, offsets = code_points(decoded(texts))
-        # One byte per character, read eight at a time. Characters that share it only add candidates.
-        words = np.ndarray(len(points), "<u8", np.pad(points.astype(np.uint8), (0, 8)), 0, (1,))
-        rows, columns = np.nonzero(starts + width <= np.diff(offsets)[:, None])
-        at, hashes = offsets[rows] + starts[columns], seeds[columns]
-        for read in range(0, width, 8):
-            hashes += words[at + read] & np.uint64(256 ** min(8, width - read) - 1)
-            hashes ^= hashes >> np.uint64(32)
-            hashes *= MIX
-        yield hashes, own[rows]
+    bounds: np.ndarray
+
+    def longest_near(self, lengths: np.ndarray) -> np.ndarray:
+        """No line longer than this is close to one of the given length."""
+        longest = (lengths / (1 - self.edit_rate)).astype(np.int64) + 1
+        return longest - (longest - self._limits(longest) > lengths)
+
+    def _limits(self, lengths: np.ndarray) -> np.ndarray:
+        return (self.edit_rate * lengths).astype(np.int64)
+
+    def visited(self, lengths: np.ndarray, fractions: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+        """Each line's own band and the last one that it probes; -1 is before the first band."""
+        own = self.bounds.searchsorted(lengths + fractions, "right") - 1
+        return own, self.bounds.searchsorted(self.longest_near(lengths) + 1) - 1
+
+    def parcels(self, bands: slice, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The distinct lines of each batch, packed by their ``own`` band and the range of ``bands`` that they visit."""
+        for batch in filter(len, batches):
+            rows = _first_copies(_ids(batch))
+            fractions = (batch["handle"].to_numpy()[rows] & 0xFFFFF) / 2**20
+            own, last = self.visited(pc.utf8_length(batch["line"]).to_numpy()[rows], fractions)
+            routes = np.stack([own, np.maximum(own, bands.start), np.minimum(last, bands.stop - 1)], dtype=np.int32)
+            order = np.lexsort(routes)
+            if len(order := order[(routes[1] <= routes[2])[order]]):
+                groups = np.split(order, np.flatnonzero(np.diff(routes[:, order]).any(axis=0)) + 1)
+                packed = pa.array([_packed(batch.take(rows[group])) for group in groups], pa.binary())
+                labels = routes[:, [group[0] for group in groups]]
+                yield pa.record_batch([*labels, packed], ["own", "first", "last", "lines"])
+
+    def links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The links in bands whose parcels come together, first those with the band's own lines."""
+        parcels = ((band.as_py(), own.as_py(), lines) for batch in batches for band, own, lines in zip(*batch.columns))
+        for _, of_band in groupby(parcels, itemgetter(0)):
+            yield from self._join(of_band)
+
+    def _join(self, parcels: Iterator[tuple[int, bool, pa.Scalar]]) -> Iterator[pa.RecordBatch]:
+        sides = groupby(parcels, itemgetter(1))
+        has_lines, own = next(sides)
+        if not has_lines:
+            return
+        band_ids, band = _distinct(_unpacked(lines for _, _, lines in own))
+        join = BandJoin(band, self._limits(band.lengths))
+        join.connect(band, self._reach(band))
+        for _, shorter in sides:
+            for table in _unpacked(lines for _, _, lines in shorter):
+                ids, others = _distinct([table])
+                rows, roots = join.connect(others, self._reach(others))
+                yield _links(ids[:, rows], band_ids[:, roots])
+        yield _links(*(band_ids[:, rows] for rows in join.own_links()))
+
+    def _reach(self, lines: Lines) -> np.ndarray:
+        return self._limits(self.longest_near(lines.lengths))
+
+
+def _links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.StructArray.from_arrays(list(ids), LINE_ID) for ids in (a, b)], ["a", "b"])
+
+
+def _ids(lines: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.stack([lines[half].to_numpy() for half in LINE_ID])
+
+
+def _first_copies(ids: np.ndarray) -> np.ndarray:
+    """The rows that don't repeat the first one with their handle."""
+    _, firsts, numbers = np.unique(ids[0], return_index=True, return_inverse=True)
+    kept = ids[1] != ids[1, firsts[numbers]]
+    kept[firsts] = True
+    return np.flatnonzero(kept)
+
+
+def _packed(lines: pa.RecordBatch) -> bytes:
+    parcel, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(parcel, lines.schema, options=options) as writer:
+        writer.write_batch(lines)
+    return parcel.getvalue().to_pybytes()
+
+
+def _unpacked(parcels: Iterable[pa.Scalar]) -> Iterator[pa.Table]:
+    """The lines of the parcels, in tables of about one run."""
+    tables, size = [], 0
+    for parcel in parcels:
+        table = pa.ipc.open_stream(parcel.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+        if tables and size + table.nbytes > _RUN_CHARS:
+            yield pa.concat_tables(tables)
+            tables, size = [], 0
+        tables.append(table)
+        size += table.nbytes
+    yield pa.concat_tables(tables)
+
+
+def _distinct(tables: Iterable[pa.Table]) -> tuple[np.ndarray, Lines]:
+    """The ids and texts of distinct lines. Copies are dropped as they arrive, so they take no memory."""
+    ids, texts = np.empty((2, 0), np.int64), []
+    for table in tables:
+        known = ids.shape[1]
+        kept = _first_copies(ids := np.append(ids, _ids(table), axis=1))
+        ids = ids[:, kept]
+        texts += table["line"].take(kept[known:] - known).chunks
+    texts = pa.concat_arrays(texts)
+    pa.default_memory_pool().release_unused()
+    return ids, Lines(texts)
+
+
+def _plan(
+    lengths: np.ndarray, counts: np.ndarray, is_long: np.ndarray, edit_rate: float, tasks: int
+) -> Iterator[tuple[Bands, slice, np.ndarray]]:
+    """For ``counts`` lines of each of the ascending ``lengths``, each pass with its bands and the lengths it reads."""
+    sizes = counts * (lengths + _LINE_CHARS)
+    ends = np.cumsum(long_sizes := sizes[is_long])
+    number = max(-(-ends[-1] // BAND_CHARS), min(3 * tasks, ends[-1] // _SMALLEST_BAND_CHARS))
+    cuts = np.linspace(0, ends[-1], number, endpoint=False)
+    at = ends.searchsorted(cuts, "right")
+    bands = Bands(edit_rate, lengths[is_long][at] + 1 - (ends[at] - cuts) / long_sizes[at])
+    yield bands, slice(0, int(number)), lengths
+
+
+def long_line_links(
+    lines: DataFrame, distinct: DataFrame, max_edits: int, min_near_chars: int, edit_rate: float
+) -> Iterator[DataFrame]:
+    """For each pass, ``LINKS`` that together connect all close lines of which one is allowed over ``max_edits``.
+
+    ``lines`` has each ``line`` with its id, and ``distinct`` the ``length`` of each distinct one. Only the number of
+    lines of each length is gathered.
+    """
+    histogram = distinct.where(F.col("length") >= min_near_chars).groupBy("length").count()
+    lengths, counts = np.array(sorted(histogram.collect()), np.int64).reshape(-1, 2).T
+    if not (is_long := edit_rate * lengths >= max_edits + 1).any():
+        return
+    tasks = lines.sparkSession.sparkContext.defaultParallelism
+    for bands, run, read in _plan(lengths, counts, is_long, edit_rate, tasks):
+        needed = lines.where(F.col("length").between(int(read[0]), int(read[-1]))).select(*LINE_ID, "line")
+        # The longest lines are the slowest to verify, so their tasks come first.
+        yield (
+            needed.mapInArrow(partial(bands.parcels, run), _PARCELS)
+            .withColumn("band", F.explode(F.sequence("first", "last")))
+            .selectExpr("band", "band = own AS own", "lines")
+            .repartitionById(run.stop - run.start, run.stop - 1 - F.col("band"))
+            .sortWithinPartitions("band", F.desc("own"))
+            .mapInArrow(partial(Bands.links, bands), LINKS)
+        )

@@ -6,16 +6,15 @@ the indexes of the lengths at and just below its own with the few substrings tha
 Lines long enough for ``edit_rate`` to allow more edits get more segments, and meet by length band (``line_bands``).
 
 1. Exact copies collapse into one distinct line, known by a 128-bit hash.
-2. The probes meet the index as hashes. Most lines have no copy and find no other, and are settled.
-3. One salted join finds where the others occur, and fetches the text of those that found another.
-4. Those are verified with a banded bit-parallel edit distance, in tiles of bounded size.
-5. Linked lines form a class, of which the first line stays.
+2. The probes of short lines meet the index as hashes. Those that find another line are verified with a banded
+   bit-parallel edit distance, in tiles of bounded size.
+3. Long lines are indexed, probed and verified in the task of their band.
+4. Linked lines form a class, of which the first line stays. One salted join finds where the others occur.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
-from functools import partial
-from itertools import compress
+from functools import partial, reduce
 from operator import getitem
 
 import numpy as np
@@ -27,11 +26,11 @@ from pyspark.sql import functions as F
 from sirena.functions.expressions import let
 from sirena.llm.arrays import code_points, decoded, text_slices
 from sirena.llm.documents import WHITE_SPACE, document_key
-from sirena.llm.line_bands import STRETCHES, Bands
+from sirena.llm.line_bands import LINE_ID, LINKS, long_line_links
 from sirena.llm.line_links import link_tiles, segment_probes
 from sirena.operators.columns import computed_once, spare_name
 from sirena.operators.components import connected_components
-from sirena.operators.skew import salt_mask, salt_of, salts_in
+from sirena.operators.skew import salt_mask, salt_of, salts_in, with_group_stats
 from sirena.session import shuffles_freed
 from sirena.storage import materialize, materialized
 
@@ -43,11 +42,12 @@ BLOCK_LINES = 2**16
 # A line takes one place in a block for each time that it starts this many characters.
 _CHARS_PER_PLACE = 64
 _COUNTERS_PER_GROUP = 6
-_LINE_ID = ("handle", "check")
+
+_Store = Callable[[DataFrame], DataFrame]
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Each line that isn't blank, trimmed, with its ``place``, the two halves of its hash and a ``salt``."""
+    """Each line that isn't blank, trimmed, with its ``place``, the two halves of its hash and its ``length``."""
     keyed = computed_once(documents.select(document_key().alias("document"), "text"), ["document"])
     # Trimming walks the whole line, and a look at its outer bytes spares most lines that.
     is_padded = F.expr("least(substr(binary(line), 1, 1), substr(binary(line), -1)) <= X'20'")
@@ -56,79 +56,50 @@ def _lines(documents: DataFrame) -> DataFrame:
         F.struct("document.*", "line_no").alias("place"), trimmed.alias("line")
     )
     return lines.where("line != ''").withColumns(
-        {"handle": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), "line"), "salt": salt_of("place")}
+        {"handle": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), "line"), "length": F.length("line")}
     )
 
 
-def _signatures(line: str, max_edits: int, min_near_chars: int, edit_rate: float) -> Column:
-    """For each probe, a hash of the substring, the length and the segment that it asks for.
-
-    A line has none if it is too short for near copies, or long enough to find them in its band.
-    """
+def _signatures(line: str, max_edits: int) -> Column:
+    """For each probe, a hash of the substring, the length and the segment that it asks for."""
 
     @F.arrow_udf("array<long>")
     def segment_signatures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lines in map(decoded, text_slices(batches)):
             lengths, columns = np.array(list(map(len, lines))), []
-            signed = (lengths >= min_near_chars) & (edit_rate * lengths < max_edits + 1)
-            lines, lengths = list(compress(lines, signed)), lengths[signed]
             for shorter, segment, shift in segment_probes(max_edits):
                 other = np.maximum(lengths - shorter, 0)
                 starts, ends = ((other * edge // (max_edits + 1) + shift).tolist() for edge in (segment, segment + 1))
                 substrings, seeds = map(getitem, lines, map(slice, starts, ends)), (other << 16 | segment).tolist()
                 columns.append(np.fromiter(map(xxhash.xxh64_intdigest, map(str.encode, substrings), seeds), np.uint64))
-            offsets = np.append(0, np.cumsum(signed)) * len(columns)
+            offsets = np.arange(len(lines) + 1) * len(columns)
             yield pa.ListArray.from_arrays(offsets, np.stack(columns, axis=1).view(np.int64).ravel())
 
     return segment_signatures(line)
 
 
-def _distinct_lines(lines: DataFrame, max_edits: int, min_near_chars: int, edit_rate: float) -> DataFrame:
-    signed = lines.withColumn("signatures", _signatures("line", max_edits, min_near_chars, edit_rate))
-    return signed.groupBy(*_LINE_ID).agg(
+def _distinct_lines(occurrences: DataFrame) -> DataFrame:
+    return occurrences.groupBy(*LINE_ID).agg(
         F.min("place").alias("first"),
         F.count("*").alias("copies"),
         salt_mask("salt").alias("salts"),
-        F.any_value("signatures").alias("signatures"),
+        *(F.any_value(column).alias(column) for column in ("length", "line")),
     )
 
 
-def _segment_index(distinct: DataFrame, max_edits: int) -> DataFrame:
+def _segment_index(short: DataFrame, max_edits: int) -> DataFrame:
     """One row per indexed signature. ``only`` is its line if it has just one."""
-    segments = distinct.select("handle", F.explode(F.slice("signatures", 1, max_edits + 1)).alias("signature"))
+    segments = short.select("handle", F.explode(F.slice("signatures", 1, max_edits + 1)).alias("signature"))
     return segments.groupBy("signature").agg(F.when(F.count("*") == 1, F.min("handle")).alias("only"))
 
 
-def _hits(distinct: DataFrame, index: DataFrame, max_edits: int) -> DataFrame:
-    """The ``handle`` of each line that meets another in the index, once for each signature at which it does."""
-    probes = distinct.select("handle", F.posexplode("signatures").alias("number", "signature"))
+def _hits(short: DataFrame, index: DataFrame, max_edits: int) -> DataFrame:
+    """The ``handle`` of each line that meets another in the index, with the signatures at which it does."""
+    probes = short.select("handle", F.posexplode("signatures").alias("number", "signature"))
     met = probes.join(index, "signature").where("NOT `only` <=> handle")
     ends = f"inline(array(struct(handle, number <= {max_edits} AS indexed), struct(`only` AS handle, true AS indexed)))"
-    return met.selectExpr("signature", ends, "false AS banded").dropna(subset="handle").distinct()
-
-
-def _band_hits(lines: DataFrame, bands: Bands) -> DataFrame:
-    """Like ``_hits``, for the lines that meet another in a band."""
-
-    def meetings(stretch: pa.Table) -> pa.Table:
-        return bands.meetings(stretch)
-
-    stretches = lines.select("handle", "line").mapInArrow(bands.stretches, STRETCHES)
-    met = stretches.groupBy("band", "stretch").applyInArrow(meetings, "handle long, signature long")
-    return met.selectExpr("*", "true AS indexed", "true AS banded")
-
-
-def _unsettled(distinct: DataFrame, hits: DataFrame) -> DataFrame:
-    """The lines that have copies or ``hits``, with their ``first`` place, once for each salt that their copies have."""
-    listed = hits.groupBy("handle").agg(F.collect_list(F.struct("signature", "indexed", "banded")).alias("hits"))
-    lines = distinct.join(listed, "handle", "left").where("copies > 1 OR hits IS NOT NULL")
-    return lines.select(*_LINE_ID, "first", "hits", F.explode(salts_in("salts")).alias("salt"))
-
-
-def _occurrences(lines: DataFrame, unsettled: DataFrame) -> DataFrame:
-    """Every ``place`` of the unsettled lines. At its first, a line with hits is a ``suspect`` and keeps its text."""
-    suspect = F.expr("if(place = first AND hits IS NOT NULL, struct(line, hits), NULL)").alias("suspect")
-    return lines.join(unsettled, [*_LINE_ID, "salt"]).select("place", "first", "salt", suspect)
+    both = met.selectExpr("signature", ends).dropna(subset="handle").distinct()
+    return both.groupBy("handle").agg(F.collect_list(F.struct("signature", "indexed")).alias("hits"))
 
 
 def _letter_counts(line: str, counters: int) -> Column:
@@ -149,16 +120,14 @@ def _members(suspects: DataFrame, max_edits: int) -> DataFrame:
     """Each line's buckets. Any two close lines share one in which the shorter is ``indexed``.
 
     Lines that merely share a segment would crowd its bucket. But close lines also agree in one of
-    ``2 * max_edits + 1`` groups of letter counts, which splits such a bucket without losing a link. That doesn't
-    hold for the lines of a band, which may differ more, so their buckets stay whole.
+    ``2 * max_edits + 1`` groups of letter counts, which splits such a bucket without losing a link.
     """
     groups = [
         F.xxhash64("signature", F.lit(n), F.substring("counts", n * _COUNTERS_PER_GROUP + 1, _COUNTERS_PER_GROUP))
         for n in range(2 * max_edits + 1)
     ]
-    hits = suspects.select("place", "room", "counts", F.inline("hits"))
-    buckets = F.when(F.col("banded"), F.array("signature")).otherwise(F.array(*groups))
-    return hits.select("place", "room", "indexed", F.explode(buckets).alias("bucket"))
+    hits = suspects.select("id", "room", "counts", F.inline("hits"))
+    return hits.select("id", "room", "indexed", F.explode(F.array(*groups)).alias("bucket"))
 
 
 def _buckets_to_verify(members: DataFrame, block_lines: int) -> DataFrame:
@@ -167,7 +136,7 @@ def _buckets_to_verify(members: DataFrame, block_lines: int) -> DataFrame:
         F.count("*").alias("lines"),
         F.bool_or("indexed").alias("indexed"),
         F.least(F.ceil(F.sum("room") / block_lines), F.count("*")).cast("int").alias("blocks"),
-        *(F.bit_xor(F.xxhash64(F.lit(seed), "place", "indexed")).alias(f"content_{seed}") for seed in (1, 2)),
+        *(F.bit_xor(F.xxhash64(F.lit(seed), "id", "indexed")).alias(f"content_{seed}") for seed in (1, 2)),
     )
     alike = buckets.where("lines > 1 AND indexed").groupBy("content_1", "content_2", "blocks")
     return alike.agg(F.min("bucket").alias("bucket")).select("bucket", "blocks")
@@ -176,10 +145,10 @@ def _buckets_to_verify(members: DataFrame, block_lines: int) -> DataFrame:
 def _tiles(suspects: DataFrame, members: DataFrame, buckets: DataFrame) -> DataFrame:
     """The ``lines`` of each bucket or, if it has several blocks, of each two of them."""
     seats = F.collect_list(F.struct("bucket", "blocks", "indexed")).alias("seats")
-    seated = members.join(buckets, "bucket").groupBy("place").agg(seats).join(suspects, "place")
+    seated = members.join(buckets, "bucket").groupBy("id").agg(seats).join(suspects, "id")
     own = F.pmod(F.xxhash64("place"), "blocks")
     return (
-        seated.select("place", "line", "counts", F.inline("seats"))
+        seated.select(F.col("id").alias("place"), "line", "counts", F.inline("seats"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .where((F.col("blocks") == 1) | (F.col("other") != own))
         .groupBy("bucket", F.least(own, "other"), F.greatest(own, "other"))
@@ -188,11 +157,32 @@ def _tiles(suspects: DataFrame, members: DataFrame, buckets: DataFrame) -> DataF
     )
 
 
-def _removals(occurrences: DataFrame, roots: DataFrame) -> DataFrame:
+def _short_line_links(distinct: DataFrame, max_edits: int, block_lines: int, stored: _Store) -> DataFrame:
+    """Links between ids that connect all lines within ``max_edits``, of those that ``distinct`` has the text of."""
+    signatures = _signatures("line", max_edits).alias("signatures")
+    short = stored(distinct.where("line IS NOT NULL").select(*LINE_ID, "line", signatures))
+    met = short.join(_hits(short, stored(_segment_index(short, max_edits)), max_edits), "handle")
+    counts = _letter_counts("line", (2 * max_edits + 1) * _COUNTERS_PER_GROUP).alias("counts")
+    room = F.ceil(F.length("line") / _CHARS_PER_PLACE).alias("room")
+    suspects = stored(met.select(F.struct(*LINE_ID).alias("id"), "line", "hits", counts, room))
+    members = _members(suspects, max_edits)
+    tiles = _tiles(suspects, members, stored(_buckets_to_verify(members, block_lines)))
+    return tiles.mapInArrow(partial(link_tiles, max_edits), LINKS)
+
+
+def _unsettled(distinct: DataFrame, roots: DataFrame) -> DataFrame:
+    """The lines that have copies or links, with the id of one line of their class as ``root``."""
+    classes = roots.union(roots.select("root", "root").distinct()).select("node.*", "root")
+    lines = distinct.join(classes, list(LINE_ID), "left").where("copies > 1 OR root IS NOT NULL")
+    return lines.select(*LINE_ID, "first", "salts", F.coalesce("root", F.struct(*LINE_ID)).alias("root"))
+
+
+def _removals(occurrences: DataFrame, unsettled: DataFrame) -> DataFrame:
     """The occurrences that aren't the first of their class, listed by ``document`` as ``removed``."""
-    classed = occurrences.join(roots, ["first", "salt"], "left").select(
-        "place", F.coalesce("root", "first").alias("kept"), F.isnull("root").alias("exact")
+    lines = with_group_stats(unsettled, ["root"], {"kept": F.min("first")}, spread_by="handle").select(
+        *LINE_ID, "kept", F.expr("first = kept").alias("exact"), F.explode(salts_in("salts")).alias("salt")
     )
+    classed = occurrences.join(lines, [*LINE_ID, "salt"])
     entry = F.expr("struct(place.line_no, kept.doc_id AS kept_doc_id, kept.line_no AS kept_line_no, exact)")
     document = F.struct("place.doc_id", "place.text_hash").alias("document")
     return classed.where("place != kept").groupBy(document).agg(F.sort_array(F.collect_set(entry)).alias("removed"))
@@ -207,27 +197,18 @@ def _repeated_lines(
     if not 0 <= edit_rate < 0.5:
         raise ValueError("edit_rate must be at least 0 and below 0.5")
     lines = _lines(documents)
-    place_type = lines.schema["place"].dataType.simpleString()
+    is_short = (F.col("length") >= min_near_chars) & (F.col("length") * float(edit_rate) < max_edits + 1)
     with shuffles_freed(documents.sparkSession), ExitStack() as tables:
 
         def stored(df: DataFrame) -> DataFrame:
             return tables.enter_context(materialized(df))
 
-        band_hits = stored(_band_hits(lines, Bands(max_edits, edit_rate, min_near_chars)))
-        with (
-            materialized(_distinct_lines(lines, max_edits, min_near_chars, edit_rate)) as distinct,
-            materialized(_segment_index(distinct, max_edits)) as index,
-        ):
-            unsettled = stored(_unsettled(distinct, _hits(distinct, index, max_edits).unionByName(band_hits)))
-        occurrences = stored(_occurrences(lines, unsettled))
-        texts = occurrences.where("suspect IS NOT NULL").select("place", "suspect.*").distinct()
-        counts = _letter_counts("line", (2 * max_edits + 1) * _COUNTERS_PER_GROUP)
-        suspects = stored(texts.withColumns({"counts": counts, "room": F.ceil(F.length("line") / _CHARS_PER_PLACE)}))
-        members = _members(suspects, max_edits)
-        tiles = _tiles(suspects, members, stored(_buckets_to_verify(members, block_lines)))
-        links = tiles.mapInArrow(partial(link_tiles, max_edits, edit_rate=edit_rate), f"a {place_type}, b {place_type}")
-        roots = connected_components(links).toDF("first", "root").join(unsettled.select("first", "salt"), "first")
-        return materialize(_removals(occurrences, roots))
+        occurrences = stored(lines.withColumns({"line": F.when(is_short, F.col("line")), "salt": salt_of("place")}))
+        distinct = stored(_distinct_lines(occurrences))
+        long_links = [stored(links) for links in long_line_links(lines, distinct, max_edits, min_near_chars, edit_rate)]
+        short_links = stored(_short_line_links(distinct, max_edits, block_lines, stored))
+        roots = connected_components(reduce(DataFrame.union, long_links, short_links))
+        return materialize(_removals(occurrences, stored(_unsettled(distinct, roots))))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

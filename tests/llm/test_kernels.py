@@ -1,5 +1,9 @@
 """The small algorithms that tasks run, against their definitions."""
 
+import random
+from bisect import bisect_left
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -7,9 +11,9 @@ from hypothesis import strategies as st
 
 from sirena.llm import arrays
 from sirena.llm.cgk import embed
-from sirena.llm.edit_distance import closest_substring, within_distance
+from sirena.llm.edit_distance import Spans, closest_substring, pairs_within_distance, within_distance
 from sirena.llm.suffix_automaton import SuffixAutomaton
-from tests.llm.corpus import distance, first_of_class
+from tests.llm.corpus import distance, edited, first_of_class, prose
 
 many_examples = settings(max_examples=400, deadline=None, database=None, derandomize=True)
 short_texts = st.text("abñ", max_size=12)
@@ -21,6 +25,20 @@ def test_the_band_decides_like_the_full_matrix(a, b, limit):
     assert within_distance(a, b, limit) == (distance(a, b) <= limit)
 
 
+def test_many_bands_at_once_decide_like_one_by_one():
+    # The texts and their corrupted copies are made up for the test.
+    chance, cases = random.Random(3), []
+    for n, edits in enumerate([*range(70), 130, 260, 400, 500]):
+        text = prose(edits + 1, n, "ab😀")
+        for copy in (edited(text, edits, chance), text[edits:], text[edits // 2 :] + "#" * (edits // 2), text + "!"):
+            pair = sorted((text, copy), key=len, reverse=True)
+            least = bisect_left(range(edits + 2), True, key=partial(within_distance, *pair))
+            cases += [(*pair, limit, limit >= least) for limit in (least - 1, least, edits + 1) if limit >= 0]
+    a, b, limits, expected = map(list, zip(*cases))
+    spans = [Spans(points, offsets[:-1], np.diff(offsets)) for points, offsets in map(arrays.code_points, (a, b))]
+    assert pairs_within_distance(*spans, np.array(limits)).tolist() == expected
+
+
 @many_examples
 @given(st.text("abñ", min_size=3, max_size=9), st.text("abñ", max_size=25), st.integers(0, 2))
 def test_the_closest_substring_is_as_close_as_any(pattern, text, limit):

@@ -1,9 +1,11 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from sirena.llm import line_links
+from sirena import storage
+from sirena.llm import line_bands, line_links, line_segments
 from sirena.llm.edit_distance import within_distance
 from sirena.llm.line_dedup import deduplicate_lines, drop_repeated_lines
 from tests.llm.corpus import CLASHING, distance, documents, edited, first_of_class, prose, with_clashes
@@ -103,3 +105,38 @@ def test_the_edits_allowed_grow_with_the_length_of_a_line(spark):
     firsts = first_of_class(lines, lambda a, b: within_distance(a, b, max(2, max(len(a), len(b)) // 20)))
     found = deduplicate_lines(documents(spark, enumerate(lines))).select("doc_id", "removed_lines.kept_doc_id")
     assert_rows(found, [(n, [first] if first != n else []) for n, first in enumerate(firsts)])
+
+
+def band_classes(texts, edit_rate=0.05):
+    lines = line_segments.Lines(pa.array(texts))
+    join = line_segments.BandJoin(lines, limits := (edit_rate * lines.lengths).astype(np.int64))
+    return join.connect(lines, np.full(len(texts), limits.max()))[1].tolist()
+
+
+@pytest.mark.parametrize("edit_rate", [0.05, 0.12, 0.45])
+def test_the_rarest_segments_lose_no_link(edit_rate):
+    # The lines and their corrupted copies are made up for the test.
+    chance = random.Random(7)
+    lines = [f"{prose(22, 'common passage')} {prose(2, n, 'abé')}" for n in range(70)]
+    lines += [edited("spam " * chance.randint(24, 34), chance.randint(0, 7), chance) for _ in range(50)]
+    lines += [edited(chance.choice(lines), chance.randint(3, 10), chance) for _ in range(60)]
+    lines += ["é" * 130, "©" * 130]
+
+    def linked(a, b):
+        return within_distance(a, b, int(edit_rate * max(len(a), len(b))))
+
+    assert band_classes(lines, edit_rate) == first_of_class(lines, linked)
+
+
+@pytest.mark.parametrize("own_words, classes", [(8, 6000), (0, 1)])
+def test_lines_that_share_a_passage_are_not_compared_pair_by_pair(monkeypatch, own_words, classes):
+    compared, compare = [], line_segments.pairs_within_distance
+
+    def counting(a, b, limits):
+        compared.append(len(limits))
+        return compare(a, b, limits)
+
+    monkeypatch.setattr(line_segments, "pairs_within_distance", counting)
+    lines = [f"{prose(12, 'common passage')} {prose(own_words, n)} {n:04}" for n in range(6000)]
+    assert len(set(band_classes(lines))) == classes
+    assert sum(compared) < 10 * len(lines)
