@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirena.operators import duplicates, quality
-from sirena.operators.ordering import first_per_group, number_rows
+from sirena.operators.ordering import number_rows, smallest_per_group
 from sirena.operators.profiling import null_profile
 from sirena.operators.summaries import value_counts
 from sirena.schema import EVENT_KEY, FILE, INCIDENT_FIELDS, PLACE
@@ -20,12 +20,13 @@ EXAMPLES_PER_FILE = 20
 def diagnose_raw_incidents(raw: DataFrame, output: OutputFolder) -> DataFrame:
     """Write and return the ``diagnosis`` of each raw file, with ``province_values`` and bad ``examples``."""
     invalid = quality.invalid_province_rows(raw).select(*FILE, "row_id", *PLACE, "cod_parroquia", "reason")
-    diagnosis, *_ = concurrently(
-        output.spark,
-        lambda: output.write_table("diagnosis", quality.diagnose_files(raw)),
-        lambda: output.write_table("province_values", value_counts(raw, "provincia")),
-        lambda: output.write_table("examples", first_per_group(invalid, FILE, ["row_id"], EXAMPLES_PER_FILE)),
-    )
+    with scratch_scope(output.spark):
+        diagnosis, *_ = concurrently(
+            output.spark,
+            lambda: output.write_table("diagnosis", quality.diagnose_files(raw)),
+            lambda: output.write_table("province_values", value_counts(raw, "provincia")),
+            lambda: output.write_table("examples", smallest_per_group(invalid, FILE, "row_id", EXAMPLES_PER_FILE)),
+        )
     return diagnosis
 
 

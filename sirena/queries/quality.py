@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sirena.operators import duplicates, profiling, quality, sketches
 from sirena.operators.cleaning import clean_fields, located
 from sirena.operators.matching import is_matched, match_raw
-from sirena.operators.ordering import first_per_group
+from sirena.operators.ordering import smallest_per_group
 from sirena.operators.sampling import stratified_sample
 from sirena.operators.summaries import value_counts
 from sirena.plans import audits
@@ -33,7 +33,7 @@ FROM incidents_raw GROUP BY source_year, archivo_origen
 
 def preview_source_files(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first raw rows of every file, to see each delivery's date and code formats."""
-    first = first_per_group(inputs.raw(spark, data_dir), FILE, ["row_id"], n)
+    first = smallest_per_group(inputs.raw(spark, data_dir), FILE, "row_id", n)
     return first.select(*FILE, "posicion", "row_id", *INCIDENT_FIELDS)
 
 

@@ -55,6 +55,22 @@ def test_bad_lines_are_numbered_without_sorting_all_lines(spark, awkward_dir):
     assert "rangepartitioning" not in plan and "ExistingRDD" not in plan
 
 
+def rows_sorted(node, below_sort: bool = False) -> int:
+    """How many rows went into the sorts of an executed plan."""
+    own, children = 0, node.children()
+    if below_sort and node.metrics().contains("numOutputRows"):
+        own, below_sort = node.metrics().apply("numOutputRows").value(), False
+    below_sort |= node.nodeName() == "Sort"
+    return own + sum(rows_sorted(children.apply(number), below_sort) for number in range(children.size()))
+
+
+def test_a_preview_sorts_little_more_than_the_rows_that_it_shows(spark):
+    with settings_applied(spark, {"spark.sql.adaptive.enabled": "false"}):
+        preview = available_queries()["preview_source_files"](spark, data_folder("sf0.1"))
+        shown = len(preview.collect())
+    assert shown <= rows_sorted(preview._jdf.queryExecution().executedPlan()) < 3 * shown
+
+
 def test_a_scope_removes_the_scratch_tables_of_all_its_threads(spark):
     outside = storage.scratch_folder(spark)
     with storage.scratch_scope(spark):

@@ -146,3 +146,13 @@ def test_pattern_lookups(spark):
     assert lookup_patterns(names, "name", ["río", "carmen"]).count() == 2
     assert lookup_patterns(names, "name", ["carmen.*rio"]).count() == 0
     assert lookup_patterns(names, "name", ["carmen.*rio"], normalized=True).collect() == [("EL CARMEN DEL RÍO",)]
+
+
+@pytest.mark.parametrize("n", [1, 5])
+def test_the_smallest_of_each_group_include_nulls_and_repeats(spark, many_partitions, n):
+    groups = {"large": range(-300, 300), "small": [4, 9], "ties": [1] * 9 + [2], "blank": [None] * 7}
+    groups[None] = [None, 0, 0, *range(1, 200)]
+    rows = [(name, value) for name, values in groups.items() for value in values]
+    random.Random(n).shuffle(rows)
+    found = ordering.smallest_per_group(spark.createDataFrame(rows, "name string, value long"), ["name"], "value", n)
+    assert_rows(found, [(name, value, at) for name, values in groups.items() for at, value in enumerate(values[:n], 1)])
