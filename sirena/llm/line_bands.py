@@ -4,7 +4,8 @@ Such a line makes about one probe for each character, too many to shuffle. So th
 order of length they are cut into bands of bounded size, and a task indexes one band (``line_segments``). The band's
 own lines probe it, and so do the shorter ones within reach, which only stream past. Nothing but links leaves a task.
 
-Lines travel in compressed parcels.
+Lines travel in compressed parcels. Where many bands are within reach of each line, they are joined in several
+passes, so that the disk never holds more than a few copies of the text.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sirena.llm.arrays import bounded_runs
 from sirena.llm.line_segments import BandJoin, Lines
 
 BAND_CHARS = 2**26
@@ -29,6 +31,7 @@ _PARCELS = "own int, first int, last int, lines binary"
 # What a line costs beside its text, in characters.
 _LINE_CHARS = 32
 _SMALLEST_BAND_CHARS = 2**20
+_COPIES_PER_PASS = 2.25
 _RUN_CHARS = 2**23
 
 
@@ -154,7 +157,11 @@ def _plan(
     cuts = np.linspace(0, ends[-1], number, endpoint=False)
     at = ends.searchsorted(cuts, "right")
     bands = Bands(edit_rate, lengths[is_long][at] + 1 - (ends[at] - cuts) / long_sizes[at])
-    yield bands, slice(0, int(number)), lengths
+    own, last = bands.visited(lengths, 0.5)
+    loads = np.cumsum(np.bincount(own.clip(0), sizes, number + 1) - np.bincount(last + 1, sizes, number + 1))[:-1]
+    first, last = bands.visited(lengths, 0)
+    for run in bounded_runs(np.cumsum(loads), _COPIES_PER_PASS * sizes.sum()):
+        yield bands, run, lengths[(first < run.stop) & (last >= run.start)]
 
 
 def long_line_links(

@@ -140,3 +140,28 @@ def test_lines_that_share_a_passage_are_not_compared_pair_by_pair(monkeypatch, o
     lines = [f"{prose(12, 'common passage')} {prose(own_words, n)} {n:04}" for n in range(6000)]
     assert len(set(band_classes(lines))) == classes
     assert sum(compared) < 10 * len(lines)
+
+
+def test_links_are_found_across_many_bands_and_passes(spark, monkeypatch):
+    # The lines and their corrupted copies are made up for the test.
+    monkeypatch.setattr(line_bands, "BAND_CHARS", 1200)
+    chance = random.Random(11)
+    lines = [prose(30, n).replace(" ", "_")[: chance.choice([58, 100, 100, 101])] for n in range(70)]
+    lines += [edited(chance.choice(lines), chance.randint(0, 7), chance) for _ in range(90)]
+    chance.shuffle(lines)
+    firsts = first_of_class(lines, lambda a, b: within_distance(a, b, max(2, max(len(a), len(b)) // 20)))
+    found = deduplicate_lines(documents(spark, enumerate(lines))).select("doc_id", "removed_lines.kept_doc_id")
+    assert_rows(found, [(n, [first] if first != n else []) for n, first in enumerate(firsts)])
+
+
+def test_scratch_tables_hold_no_text_of_long_lines(spark, monkeypatch):
+    sizes, discard = [], storage.discard
+
+    def measuring(spark, folder):
+        sizes.append(storage.size_in_bytes(spark, folder))
+        discard(spark, folder)
+
+    monkeypatch.setattr(storage, "discard", measuring)
+    rows = [(n, prose(1000, n // 2) + "!" * (n % 2)) for n in range(400)]
+    assert_rows(drop_repeated_lines(documents(spark, rows)), rows[::2])
+    assert sum(sizes) < sum(len(text) for _, text in rows) / 10
