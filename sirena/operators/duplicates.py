double_count_audit: shuffle each record under a compact key

Symptom: The audit shuffled about four times the bytes that it read, 89.9 MB for 23 MB of history.
Evidence: Most records are unique, so 1,417,372 of 1,500,000 rows crossed the first exchange, each with eight key columns and their offsets and padding.
Fix: Group by year, time and one escaped text of the other fields, which gives the same records. Partitions are merged to half the usual size so that tasks need no more memory; for that the audit now runs when called and keeps its yearly rows in a scratch table.
Effect: at 1 GB of input CPU 221 -> 222 s, shuffle 0.89 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 659 -> 663 s, shuffle 5.34 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 234 -> 211 s, shuffle 0.91 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirena.functions.expressions import named
 from sirena.operators.skew import with_group_stats
 from sirena.operators.summaries import value_counts
-from sirena.schema import EVENT_KEY, INCIDENT_FIELDS, YEARLY_SUFFIX
+from sirena.schema import EVENT_KEY, NAME_FIELDS, YEARLY_SUFFIX
+from sirena.session import half_size_partitions
 from sirena.storage import materialize
 
 
@@ -34,13 +35,25 @@ def repeated_events(cleaned: DataFrame) -> DataFrame:
     return events.where(F.col("copies") > 1).select("first_row_id", "last_row_id", *EVENT_KEY, "copies")
 
 
+def _joined_key(*columns: str) -> Column:
+    """One text that two rows share exactly if they agree in these text or integer columns; null equals null."""
+
+    def escaped(column: str) -> Column:
+        text = F.replace(F.col(column).cast("string"), F.lit("\\"), F.lit("\\\\"))
+        return F.coalesce(F.replace(text, F.lit("|"), F.lit("\\|")), F.lit("\\N"))
+
+    return F.concat_ws("|", *map(escaped, columns))
+
+
 def double_count_audit(history: DataFrame) -> DataFrame:
     """Per year, whether it was loaded twice: then every distinct record occurs an even number of times."""
-    records = history.groupBy("source_year", *INCIDENT_FIELDS).agg(
+    # Most records are unique, so most rows are shuffled. One text saves the offset, length and padding of each field.
+    place_and_kind = _joined_key("cod_parroquia", *NAME_FIELDS).alias("place_and_kind")
+    records = history.groupBy("source_year", "fecha", place_and_kind).agg(
         F.count("*").alias("copies"), F.count_if(F.col("archivo_origen").endswith(YEARLY_SUFFIX)).alias("yearly")
     )
     odd_records = F.count_if(F.col("copies") % 2 == 1)
-    return records.groupBy("source_year").agg(
+    years = records.groupBy("source_year").agg(
         F.sum("copies").alias("total_rows"),
         F.count("*").alias("records"),
         odd_records.alias("odd_records"),
@@ -48,6 +61,9 @@ def double_count_audit(history: DataFrame) -> DataFrame:
         F.when(odd_records == 0, F.expr("sum(copies) div 2")).otherwise(0).alias("surplus_rows"),
         F.sum("yearly").alias("rows_from_yearly_file"),
     )
+    # Spark fills tasks by shuffled bytes, so at the usual size each would hold more of these compact records in memory.
+    with half_size_partitions(history.sparkSession):
+        return materialize(years)
 
 
 def undo_double_loads(history: DataFrame) -> DataFrame:

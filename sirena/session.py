@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,12 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MERGED_PARTITION_SIZES = (
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+)
+_partition_size_lock = Lock()
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -49,6 +56,17 @@ def shuffles_freed(spark: SparkSession) -> AbstractContextManager[None]:
     return settings_applied(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
+@contextmanager
+def half_size_partitions(spark: SparkSession) -> Iterator[None]:
+    """A block in which adaptive execution merges shuffle partitions to half the session's usual size."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    # Overlapping blocks would halve the sizes twice and restore the wrong ones.
+    with _partition_size_lock:
+        halved = {key: str(max(1, as_bytes(spark.conf.get(key)) // 2)) for key in _MERGED_PARTITION_SIZES}
+        with settings_applied(spark, halved):
+            yield
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sirena import storage
-from sirena.operators import aggregates, layouts
+from sirena.operators import aggregates, duplicates, layouts
 from sirena.operators.ordering import number_rows
 from sirena.queries import available_queries, inputs
+from sirena.schema import INCIDENT_FIELDS
 from sirena.session import concurrently, settings_applied
 from tests.support import data_folder, plan_of
 
@@ -71,6 +72,35 @@ def test_a_preview_sorts_little_more_than_the_rows_that_it_shows(spark):
     assert shown <= rows_sorted(preview._jdf.queryExecution().executedPlan()) < 3 * shown
 
 
+def bytes_shuffled(node) -> int:
+    """How many bytes the exchanges of an executed plan wrote."""
+    own = node.metrics().apply("shuffleBytesWritten").value() if node.nodeName() == "Exchange" else 0
+    children = node.children()
+    return own + sum(bytes_shuffled(children.apply(number)) for number in range(children.size()))
+
+
+def test_the_double_count_audit_shuffles_less_than_the_columns_of_its_records(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "materialize", lambda df: df)
+    with settings_applied(spark, {"spark.sql.adaptive.enabled": "false"}):
+        audit = available_queries()["double_count_audit"](spark, data_folder("sf0.01"))
+        records = inputs.history(spark, data_folder("sf0.01")).select("source_year", *INCIDENT_FIELDS).distinct()
+        plan = final_plan(audit)
+        records.collect()
+    by_key, by_columns = (bytes_shuffled(df._jdf.queryExecution().executedPlan()) for df in (audit, records))
+    assert 0 < by_key < 0.75 * by_columns
+    assert plan.count("FileScan") == 1 and "Broadcast" not in plan
+    # Copies are counted before the shuffle, so a very common record doesn't gather in one task.
+    assert "partial_count" in plan.rpartition("Exchange")[2]
+
+
+def test_double_count_audits_run_on_half_size_partitions_and_restore_the_size(spark, monkeypatch):
+    size, history = "spark.sql.adaptive.advisoryPartitionSizeInBytes", inputs.history(spark, data_folder("sf0.001"))
+    monkeypatch.setattr(duplicates, "materialize", lambda df: df.collect() and spark.conf.get(size))
+    with settings_applied(spark, {size: "8KB"}):
+        assert concurrently(spark, *[lambda: duplicates.double_count_audit(history)] * 3) == ["4096"] * 3
+        assert spark.conf.get(size) == "8KB"
+
+
 def test_a_scope_removes_the_scratch_tables_of_all_its_threads(spark):
     outside = storage.scratch_folder(spark)
     with storage.scratch_scope(spark):
